@@ -1,0 +1 @@
+SELECT * FROM segment_amendments
