@@ -27,13 +27,12 @@ def coerce_numeric(text: str) -> str:
 
 def to_decimal(text: str, decimal_type: str) -> str:
     """The written digits rounded half away from zero, so '1.005' gives 1.01. Overflow gives null."""
-    value = f"try_cast({text} AS {decimal_type})"
     # Spark takes '0e50' for an overflow and stalls on '1e-999999999'; both are plainly zero.
-    return f"""CASE
-        WHEN {wholly_matches(text, _WITHOUT_EXPONENT)} THEN {value}
-        WHEN {is_number(text)}
-        THEN if(abs(try_cast({text} AS double)) < 1e-40D, CAST(0 AS {decimal_type}), {value})
+    number = f"""CASE
+        WHEN {wholly_matches(text, _WITHOUT_EXPONENT)} THEN {text}
+        WHEN {is_number(text)} THEN if(abs(double({text})) < 1e-40D, '0', {text})
     END"""
+    return f"try_cast({number} AS {decimal_type})"
 
 
 def to_exact_number(text: str, data_type: str) -> str:

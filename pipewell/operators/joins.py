@@ -17,6 +17,8 @@ ROWS_PER_TILE_SIDE = 2_000
 # Only the heaviest keys are split. Any other key holds under a thousandth of the rows and joins as is.
 _MAX_HOT_KEYS = 1_000
 _MAX_PARTS = 4_096
+# About the least that a distinct row takes in Parquet. A table too small to crowd a task is not counted.
+_BYTES_PER_ROW = 8
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,7 +41,8 @@ def join_spread(
     count its keys, so it should be a stored or staged table. Its rows should be distinct, since the
     salt is a hash of the row: a random salt could change when a lost task is run again.
     """
-    parts = _parts_per_key(rows, keys, rows_per_task)
+    is_small = _estimated_bytes(rows) <= rows_per_task * _BYTES_PER_ROW
+    parts = {} if is_small else _parts_per_key(rows, keys, rows_per_task)
     if not parts:
         return join_null_safe(rows, lookup, keys, how)
     rows, lookup = _salt(rows, lookup, keys, parts, "_salt")
@@ -69,6 +72,10 @@ def join_tiled(
     return tiles.join(right.repartition(tasks, "_tile"), "_tile").drop("_tile")
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _parts_per_key(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> dict[int, list[int]]:
     """The hashes of the crowded keys, grouped by the number of parts that they need."""
     counts = summarize(rows, [f"{_key_hash(rows, keys)} AS key_hash"], "count(*) AS n")

@@ -179,14 +179,17 @@ def assess(raw: DataFrame, profile: StrictProfile) -> DataFrame:
     rules = profile.deletion_rules() | {"unconvertible": unconvertible}
     reason = "CASE " + " ".join(f"WHEN {rule} THEN '{name}'" for name, rule in rules.items()) + " END"
     kept = [name for name in raw.columns if name not in (*profile.dropped, *profile.depth_columns)]
+
+    def output(name: str) -> str:
+        source, target = typed.get(name, name), profile.renamed.get(name, name)
+        return quoted(source) if source == target else f"{quoted(source)} AS {quoted(target)}"
+
     return (
         raw.selectExpr("*", *(f"{profile.typed_value(name)} AS {value}" for name, value in typed.items()))
-        .selectExpr("*", f"{reason} AS reject_reason")
+        # A filter cannot be pushed below a generator. Otherwise one on the reason would repeat every rule.
+        .selectExpr("*", f"explode(array({reason})) AS reject_reason")
         .selectExpr(
-            *(
-                f"{quoted(typed.get(name, name))} AS {quoted(profile.renamed.get(name, name))}"
-                for name in (*kept, *profile.depth_columns)
-            ),
+            *map(output, (*kept, *profile.depth_columns)),
             "reject_reason",
             f"""CASE WHEN reject_reason = 'unconvertible'
                 THEN struct({", ".join(map(quoted, raw.columns))}) END AS raw_values""",

@@ -1,7 +1,7 @@
 """Backfill the streaming jobs by replaying the delivered tables through them in several batches.
 
 A replay is a new source each time, so it always starts a new output. To follow a live folder, call the
-functions in ``pipewell.streaming`` or use the ``stream`` command.
+functions in ``pipewell.streaming`` or use the ``follow-...`` commands.
 """
 
 from pyspark.sql import DataFrame, SparkSession

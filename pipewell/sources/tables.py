@@ -30,6 +30,12 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows at a path, which may hold a ``StoredTable`` or plain Parquet files."""
+    stored = StoredTable(spark, path)
+    return stored.read() if stored.exists() else spark.read.parquet(path)
+
+
 class StoredTable:
     """The newest complete replacement in a folder, plus the complete appends after it."""
 
