@@ -13,7 +13,8 @@ def literal(value: str | int | float | bool | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would replace ${name} by the value of that setting, even inside quotes.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     if isinstance(value, float):
         return f"{float(value)!r}D"
     return str(value)

@@ -4,23 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pipewell.operators.updates import delete_matching
 from pipewell.plans import deliveries
+from pipewell.schemas import LOAD_COLUMNS
 from pipewell.sources.csv_dataset import read_csv
+from pipewell.sources.scratch import stage
 from pipewell.sources.tables import StoredTable
 
 
 def load_well_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Append the failure files in a folder to a raw text table, and return the table.
+    """Append the failure files in a folder to a raw table that the strict job can read, and return it.
 
     Records with the wrong number of fields go to ``<target>_quarantine``. Each table skips the file
     names that it already holds, so a file can be offered again, also after a stop between the two writes.
     """
     dataset = read_csv(spark, folder, multiline=True)
     deliveries.require_well_layout(dataset)
-    records = deliveries.number_records(dataset.body)
+    records = stage(deliveries.number_records(dataset.body))
     malformed = records.where(f"field_count <> {len(dataset.columns)}").drop("record_seq")
     _append_new_files(StoredTable(spark, f"{target}_quarantine"), malformed)
     table = StoredTable(spark, target)
-    _append_new_files(table, deliveries.raw_well_rows(dataset, records, ("file_name", "record_no")))
+    last_seq = table.read().selectExpr("max(load_seq)").first()[0] if table.exists() else None
+    stamped = deliveries.with_load_columns(records, after=last_seq or 0)
+    _append_new_files(table, deliveries.raw_well_rows(dataset, stamped, (*LOAD_COLUMNS, "file_name", "record_no")))
     return table.read()
 
 

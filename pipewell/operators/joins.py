@@ -63,13 +63,18 @@ def join_tiled(
         return join_null_safe(left, right, keys)
     left, right = _salt(left, right, keys, left_parts, "_left_salt")
     right, left = _salt(right, left, keys, right_parts, "_right_salt")
-    tile = f"struct({', '.join(map(quoted, keys))}, _left_salt, _right_salt) AS _tile"
+    tile = f"xxhash64({_key_hash(left, keys)}, _left_salt, _right_salt) AS _tile"
+    identity = f"struct({', '.join(map(quoted, keys))}, _left_salt, _right_salt)"
     # A fixed task count stops Spark from merging tiles because their input, unlike their output, is small.
     tasks = shuffle_partitions(left.sparkSession)
-    left = left.selectExpr("* EXCEPT (_left_salt, _right_salt)", tile)
-    right = right.selectExpr("* EXCEPT (_left_salt, _right_salt)", tile).drop(*keys)
-    tiles = left.repartition(tasks, "_tile").hint("merge")
-    return tiles.join(right.repartition(tasks, "_tile"), "_tile").drop("_tile")
+
+    def tiled(rows: DataFrame, name: str) -> DataFrame:
+        marked = rows.selectExpr("* EXCEPT (_left_salt, _right_salt)", tile, f"{identity} AS {name}")
+        return marked.repartition(tasks, "_tile")
+
+    # Hashes can collide. The check avoids '=', which would become a join key and bring another shuffle.
+    joined = tiled(left, "_left").hint("merge").join(tiled(right, "_right").drop(*keys), "_tile")
+    return joined.where("_left <= _right AND _left >= _right").drop("_tile", "_left", "_right")
 
 
 def _estimated_bytes(df: DataFrame) -> int:

@@ -20,9 +20,9 @@ def value_positions(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, **shares: Fraction) -> DataFrame:
     """For each group of n values and each named share p, the value at position ceil(p * n) from 1."""
     positions = value_positions(df, keys, value)
-    sized = join_spread(positions, summarize(positions, keys, "sum(copies) AS n"), keys)
+    sized = join_spread(positions, summarize(positions, keys, "sum(copies) AS _size"), keys)
     picks = (
-        f"min({value}) FILTER (WHERE (below + copies) * {p.denominator} >= n * {p.numerator}) AS {name}"
+        f"min({value}) FILTER (WHERE (below + copies) * {p.denominator} >= _size * {p.numerator}) AS {name}"
         for name, p in shares.items()
     )
     return summarize(sized, keys, *picks)

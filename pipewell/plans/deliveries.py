@@ -8,6 +8,7 @@ from pipewell.functions.sql import literal
 from pipewell.functions.text import missing_to_null
 from pipewell.operators.aggregates import stack_labelled, summarize
 from pipewell.operators.dedup import dedup_keep_first, number_within_key
+from pipewell.operators.joins import join_spread
 from pipewell.operators.ordering import head, tail
 from pipewell.schemas import WELL_COLUMNS, WELL_CSV_HEADERS, WELL_KEY
 from pipewell.sources.csv_dataset import FILE_ORDER, CsvDataset
@@ -61,6 +62,16 @@ def number_records(body: DataFrame) -> DataFrame:
     return number_within_key(body, ["file_name"], ["record_seq"], "record_no")
 
 
+def with_load_columns(records: DataFrame, after: int) -> DataFrame:
+    """Give numbered records ``loaded_at`` and a ``load_seq`` in file order. The window sees one row per file."""
+    files = summarize(records, ["file_name"], "max(record_no) AS n").selectExpr(
+        "file_name", f"{after} + sum(n) OVER (ORDER BY file_name) - n AS _before"
+    )
+    return join_spread(records, files, ["file_name"]).selectExpr(
+        "* EXCEPT (_before)", "_before + record_no AS load_seq", "localtimestamp() AS loaded_at"
+    )
+
+
 def raw_well_rows(dataset: CsvDataset, records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """The records with exactly the header's fields as raw failure rows. Nothing becomes null."""
     require_well_layout(dataset)

@@ -6,6 +6,7 @@ from pipewell.jobs import raw_tables
 from pipewell.operators.profiling import null_counts
 from pipewell.plans import deliveries
 from pipewell.queries import inputs
+from pipewell.schemas import LOAD_COLUMNS
 from pipewell.sources.csv_dataset import CsvDataset
 from pipewell.sources.csv_records import archived_records
 from pipewell.sources.tables import scan_table
@@ -29,7 +30,7 @@ def preview_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_well_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the failure files into a raw text table, losing and changing nothing."""
     target = f"{inputs.output_folder(spark, output_dir)}/well_files_raw"
-    return raw_tables.load_well_files(spark, inputs.csv_folder(spark, data_dir, "well_csv"), target)
+    return raw_tables.load_well_files(spark, inputs.csv_folder(spark, data_dir, "well_csv"), target).drop(*LOAD_COLUMNS)
 
 
 def well_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pipewell.functions.csv_fields import count_character
 from pipewell.operators.aggregates import summarize
+from pipewell.sources.filesystem import Folder
 from pipewell.sources.scratch import stage
 
 _SPLIT = ["file_path", "split_start"]
@@ -39,7 +40,7 @@ def restore_files(archive: DataFrame, folder: str) -> str:
 
 def read_records(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """The records of every file in a folder. With ``multiline``, quoted fields may hold line breaks."""
-    return assemble_records(scan_lines(spark.read, folder), multiline)
+    return assemble_records(scan_lines(spark.read, folder), folder, multiline)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -48,14 +49,15 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     return lines.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "line")
 
 
-def assemble_records(lines: DataFrame, multiline: bool = False) -> DataFrame:
+def assemble_records(lines: DataFrame, folder: str, multiline: bool = False) -> DataFrame:
     """Number the records in the output of ``scan_lines`` from 1 within each file.
 
     Each task numbers the lines of its own split. Only one summary row per split is then put in order,
     so no file passes through a single task.
     """
     lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-    records = _multiline_records(lines) if multiline else _single_line_records(lines)
+    file_name = _file_name(Folder(lines.sparkSession, folder).depth())
+    records = _multiline_records(lines, file_name) if multiline else _single_line_records(lines, file_name)
     return records.selectExpr(
         "file_name",
         "record_seq",
@@ -64,21 +66,23 @@ def assemble_records(lines: DataFrame, multiline: bool = False) -> DataFrame:
     )
 
 
-def _file_name(file_path: str) -> str:
+def _file_name(folder_depth: int) -> str:
+    """A file's path below the folder, from its URI. Spark escapes the name of a file in parts once more."""
+
     def decode(text: str) -> str:
         return f"url_decode(replace({text}, '+', '%2B'))"
 
-    path = decode(file_path)
-    parted_name = decode(f"regexp_extract({path}, '/file_name=([^/]+)/[^/]+$')")
-    return f"coalesce(nullif({parted_name}, ''), substring_index({path}, '/', -1))"
+    path = decode(f"regexp_extract(file_path, '^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{folder_depth}}}/(.+)')")
+    parted_name = decode(f"regexp_extract({path}, '^file_name=([^/]+)/[^/]+$')")
+    return f"coalesce(nullif({parted_name}, ''), {path})"
 
 
-def _single_line_records(lines: DataFrame) -> DataFrame:
+def _single_line_records(lines: DataFrame, file_name: str) -> DataFrame:
     lines = stage(lines)
     splits = summarize(
         lines,
         _SPLIT,
-        f"{_file_name('file_path')} AS file_name",
+        f"{file_name} AS file_name",
         "min(line_id) AS first_id",
         "count(*) AS lines",
     ).selectExpr(*_SPLIT, "file_name", f"coalesce(sum(lines) {_EARLIER_SPLITS}, 0) - first_id AS shift")
@@ -87,7 +91,7 @@ def _single_line_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _multiline_records(lines: DataFrame) -> DataFrame:
+def _multiline_records(lines: DataFrame, file_name: str) -> DataFrame:
     """A line starts a record if an even number of quotes comes before it in its file.
 
     A split cannot know whether it begins inside quotes, so it counts its record starts as if it did
@@ -104,7 +108,7 @@ def _multiline_records(lines: DataFrame) -> DataFrame:
         summarize(
             lines,
             _SPLIT,
-            f"{_file_name('file_path')} AS file_name",
+            f"{file_name} AS file_name",
             "sum(quotes) AS quotes",
             "max(line_no) AS lines",
             "max(even_no) AS evens",

@@ -16,6 +16,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._fs.makeQualified(self._path).depth()
+
     def contains(self, name: str) -> bool:
         """Whether the relative path exists below the folder."""
         return self._fs.exists(self._path.suffix(f"/{name}"))

@@ -24,7 +24,7 @@ def clean_arriving_files(
     quarantine = StoredTable(spark, f"{output_dir}/clean_quarantine")
 
     def apply(lines: DataFrame, label: str) -> None:
-        dataset = CsvDataset(assemble_records(lines, profile.multiline))
+        dataset = CsvDataset(assemble_records(lines, folder, profile.multiline))
         if dataset.columns:
             rows = lenient.typed_records(dataset, profile)
             quarantine.append(dataset.long_records(), label)

@@ -11,6 +11,15 @@ from pathlib import Path
 from pipewell import schemas
 from tests.rows import amendment, correction, csv_record, segment, well, write_parquet
 
+_ARCHIVE_SCHEMA = "record_seq bigint, file_name string, csv_text string"
+_SCHEMAS = {
+    "segments_raw": schemas.SEGMENTS_RAW_SCHEMA,
+    "well_failures_raw": schemas.WELLS_RAW_SCHEMA,
+    "segment_amendments": schemas.AMENDMENTS_SCHEMA,
+    "depth_corrections": schemas.CORRECTIONS_SCHEMA,
+    "segment_csv": _ARCHIVE_SCHEMA,
+    "well_csv": _ARCHIVE_SCHEMA,
+}
 _ODD_NUMBERS = [None, "", " ", "0", "-3", ".5", "4.", "+3.2", "1.005", "9.93E+03", " 12.5", "7\t", "8\n", "12f"]
 _ODD_NUMBERS += ["inf", "NaN", "4,960", "9999.995", "1e400", "99999999999999", "2019.5", "NA", "١٢"]
 _ODD_PERMITS = [None, "", "0", "42070", "2958465", "2958466", "99999999999", "2015-03-07", "2015-02-30", "0000-01-01"]
@@ -118,14 +127,21 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     single_line = [[(row[name] or "").replace("\n", " ") for name in schemas.SEGMENT_COLUMNS] for row in segments[:400]]
     release = [row | make.mostly({}, [{"remarks": "new"}, {"licence_number": "NEW"}], 0.2) for row in wells[20:]]
     well_fields = [[row[name] for name in schemas.WELL_COLUMNS] for row in release]
-    archive_schema = "record_seq bigint, file_name string, csv_text string"
     tables = {
-        "segments_raw": (schemas.SEGMENTS_RAW_SCHEMA, segments),
-        "well_failures_raw": (schemas.WELLS_RAW_SCHEMA, wells),
-        "segment_amendments": (schemas.AMENDMENTS_SCHEMA, amendments + make.sample(amendments, 30)),
-        "depth_corrections": (schemas.CORRECTIONS_SCHEMA, corrections + make.sample(corrections, 30)),
-        "segment_csv": (archive_schema, make.archive(list(schemas.SEGMENT_COLUMNS), single_line)),
-        "well_csv": (archive_schema, make.archive(list(schemas.WELL_CSV_HEADERS.values()), well_fields)),
+        "segments_raw": segments,
+        "well_failures_raw": wells,
+        "segment_amendments": amendments + make.sample(amendments, 30),
+        "depth_corrections": corrections + make.sample(corrections, 30),
+        "segment_csv": make.archive(list(schemas.SEGMENT_COLUMNS), single_line),
+        "well_csv": make.archive(list(schemas.WELL_CSV_HEADERS.values()), well_fields),
     }
-    for name, (schema, rows) in tables.items():
-        write_parquet(folder / f"{name}.parquet", schema, make.sample(rows, len(rows)))
+    for name, rows in tables.items():
+        write_parquet(folder / f"{name}.parquet", _SCHEMAS[name], make.sample(rows, len(rows)))
+
+
+def write_empty_tables(folder: Path) -> None:
+    """Write the six tables without rows, but for the headers of the CSV files."""
+    headers = {"segment_csv": schemas.SEGMENT_COLUMNS, "well_csv": schemas.WELL_CSV_HEADERS.values()}
+    for name, schema in _SCHEMAS.items():
+        rows = _Maker().archive(list(headers[name]), []) if name in headers else []
+        write_parquet(folder / f"{name}.parquet", schema, rows)

@@ -1,6 +1,7 @@
 """The shared Spark session and data folders."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests run many tiny plans once each, which the JVM's optimising compiler only slows down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -29,6 +31,19 @@ def spark(tmp_path_factory):
     return build_session("pipewell-tests", settings)
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes a session setting for one test."""
+    with ExitStack() as undo:
+
+        def change(key: str, value: str) -> None:
+            previous = spark.conf.get(key, None)
+            undo.callback(lambda: spark.conf.unset(key) if previous is None else spark.conf.set(key, previous))
+            spark.conf.set(key, value)
+
+        yield change
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
