@@ -1,8 +1,4 @@
-"""Fields of one CSV record.
-
-``from_csv`` needs the number of fields in advance and cannot tell an empty field from an absent one.
-Auditing a delivery needs both, so records are cut with ``split`` or, if they hold quotes, one pattern.
-"""
+"""What ``from_csv`` cannot tell about a CSV record, since it must know the number of fields in advance."""
 
 from pipewell.functions.sql import literal
 
@@ -10,23 +6,14 @@ _FIELD_AND_COMMA = literal(r'("(?:[^"]++|"")*+"|[^,]*+),')
 _OUTER_SPACE = literal(r"(?U)\A\s+|\s+\z")
 
 
-def count_character(text: str, character: str) -> str:
-    """How often an ASCII character occurs."""
-    return f"(octet_length({text}) - octet_length(replace({text}, {literal(character)}, '')))"
-
-
 def split_fields(record: str) -> str:
     """The record's fields as an array, still in their quotes."""
-    return f"""CASE WHEN contains({record}, '"')
-        THEN regexp_extract_all(concat({record}, ','), {_FIELD_AND_COMMA})
-        ELSE split({record}, ',') END"""
+    return f"regexp_extract_all(concat({record}, ','), {_FIELD_AND_COMMA})"
 
 
 def count_fields(record: str) -> str:
     """The number of fields. A trailing comma adds an empty one."""
-    return f"""CASE WHEN contains({record}, '"')
-        THEN regexp_count(concat({record}, ','), {_FIELD_AND_COMMA})
-        ELSE {count_character(record, ",")} + 1 END"""
+    return f"size({split_fields(record)})"
 
 
 def unquote(field: str) -> str:

@@ -1,5 +1,7 @@
 """The CSV job: from folders of delivered files to clean CSV exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pipewell.operators.aggregates import stack_labelled
@@ -7,6 +9,8 @@ from pipewell.operators.columns import require_columns
 from pipewell.operators.profiling import null_counts
 from pipewell.plans import lenient
 from pipewell.plans.lenient import LenientProfile
+from pipewell.schemas import DATASETS
+from pipewell.session import side_by_side
 from pipewell.sources.csv_dataset import CsvDataset, read_csv
 from pipewell.sources.tables import CsvExport, StoredTable
 
@@ -32,25 +36,21 @@ def run_csv_export(spark: SparkSession, segments_dir: str, wells_dir: str, outpu
     Returns one row per export, measured on what was written. The size and missing values of the inputs
     go to the table ``input_profile``.
     """
-    segment_files = open_delivery(spark, segments_dir, lenient.SEGMENTS)
-    well_files = open_delivery(spark, wells_dir, lenient.WELLS)
-    profiles = {"segments": null_counts(segment_files.rows(keep=())), "wells": null_counts(well_files.rows(keep=()))}
-    profile = StoredTable(spark, f"{output_dir}/input_profile").replace(stack_labelled("dataset", profiles))
+    rules = (lenient.SEGMENTS, lenient.WELLS)
+    deliveries = side_by_side(spark, partial(open_delivery, spark), (segments_dir, wells_dir), rules)
+    missing = {name: null_counts(files.rows(keep=())) for name, files in zip(DATASETS, deliveries)}
+    profile = StoredTable(spark, f"{output_dir}/input_profile").replace(stack_labelled("dataset", missing))
+    records = dict(profile.where("column_no = 1").select("dataset", "row_count").collect())
 
-    segments, segment_quarantine = export_clean(segment_files, lenient.SEGMENTS, output_dir)
-    wells, well_quarantine = export_clean(well_files, lenient.WELLS, output_dir)
+    exported = side_by_side(spark, partial(export_clean, output_dir=output_dir), deliveries, rules)
+    summary = {
+        f"{name}_clean": _measure(export, records[name], quarantine.count())
+        for name, (export, quarantine) in zip(DATASETS, exported)
+    }
+    wells, _ = exported[-1]
     by_company = lenient.failures_by_company(wells).orderBy("company_name")
     companies = CsvExport(spark, f"{output_dir}/failures_by_company").replace(by_company)
-
-    records = dict(profile.where("column_no = 1").select("dataset", "row_count").collect())
-    return stack_labelled(
-        "export_name",
-        {
-            "segments_clean": _measure(segments, records["segments"], segment_quarantine.count()),
-            "wells_clean": _measure(wells, records["wells"], well_quarantine.count()),
-            "failures_by_company": _measure(companies, wells.count(), 0),
-        },
-    )
+    return stack_labelled("export_name", summary | {"failures_by_company": _measure(companies, wells.count(), 0)})
 
 
 def _measure(export: DataFrame, rows_in: int, rows_quarantined: int) -> DataFrame:

@@ -19,7 +19,7 @@ def load_well_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
     dataset = read_csv(spark, folder, multiline=True)
     deliveries.require_well_layout(dataset)
     records = stage(deliveries.number_records(dataset.body))
-    malformed = records.where(f"field_count <> {len(dataset.columns)}").drop("record_seq")
+    malformed = dataset.parse(records).where(f"field_count <> {len(dataset.columns)}").drop("record_seq", "parsed")
     _append_new_files(StoredTable(spark, f"{target}_quarantine"), malformed)
     table = StoredTable(spark, target)
     last_seq = table.read().selectExpr("max(load_seq)").first()[0] if table.exists() else None

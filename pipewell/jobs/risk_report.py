@@ -9,6 +9,7 @@ from pipewell.jobs.strict_tables import assess_table
 from pipewell.plans import exposure, geography, inspections, risk_factors, strict, trends
 from pipewell.plans.facts import failure_facts, segment_facts
 from pipewell.plans.strict import StrictProfile
+from pipewell.session import side_by_side
 from pipewell.sources.tables import StoredTable
 
 _DASHBOARD_COLUMNS = ("company_name", "material", "environment", "segment_length_km")
@@ -42,8 +43,8 @@ def run_risk_report(
         step(f"{profile.dataset}_strict_clean_quarantine", lambda: strict.quarantined(assessed()))
         return step(f"{profile.dataset}_strict_clean", lambda: strict.accepted(assessed()))
 
-    segments = segment_facts(typed_table(raw_segments, strict.SEGMENTS))
-    failures = failure_facts(typed_table(raw_wells, strict.WELLS))
+    segments, wells = side_by_side(spark, typed_table, (raw_segments, raw_wells), (strict.SEGMENTS, strict.WELLS))
+    segments, failures = segment_facts(segments), failure_facts(wells)
 
     linked = step("linked_segments", lambda: exposure.with_exposure(segments, failures, _DASHBOARD_COLUMNS, radius_km))
     step("segment_exposure", lambda: exposure.linked_table(_checked_against(linked, segments)))

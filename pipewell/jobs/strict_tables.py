@@ -1,15 +1,18 @@
 """The table job: rebuild the typed tables from the raw ones."""
 
+from collections.abc import Iterable
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from pipewell.errors import UnconvertibleValueError
 from pipewell.operators.aggregates import stack_labelled
-from pipewell.operators.dedup import duplicate_keys
 from pipewell.operators.profiling import describe_schema
 from pipewell.plans import cleaning_audits, strict
 from pipewell.plans.strict import StrictProfile
+from pipewell.schemas import DATASETS
+from pipewell.session import side_by_side
 from pipewell.sources.scratch import stage
 from pipewell.sources.tables import StoredTable
 
@@ -59,22 +62,17 @@ def run_strict_rebuild(
     ``repeated_keys``, ``schemas`` and ``row_accounting``.
     """
     spark = raw_segments.sparkSession
-    profiles = {"segments": strict.SEGMENTS, "wells": strict.WELLS}
-    targets = {"segments": segments_target, "wells": wells_target}
-    raw = {
-        "segments": strict.checked(raw_segments, strict.SEGMENTS, "load_seq"),
-        "wells": strict.checked(raw_wells, strict.WELLS, "load_seq"),
-    }
-    assessed = {name: assess_table(raw[name], profiles[name], on_unconvertible) for name in raw}
-    typed = {name: publish(assessed[name], targets[name]) for name in raw}
-
-    def report(title: str, parts: dict[str, DataFrame]) -> DataFrame:
-        return StoredTable(spark, f"{report_dir}/{title}").replace(stack_labelled("dataset", parts))
-
-    repeated = {name: duplicate_keys(raw[name], [profiles[name].key]).toDF("key_value", "count_dup") for name in raw}
-    report("repeated_keys", repeated)
-    report("schemas", {name: describe_schema(typed[name]) for name in raw})
-    return report("row_accounting", {name: cleaning_audits.row_accounting(raw[name], assessed[name]) for name in raw})
+    profiles = (strict.SEGMENTS, strict.WELLS)
+    raw = [strict.checked(table, profile, "load_seq") for table, profile in zip((raw_segments, raw_wells), profiles)]
+    assessed = side_by_side(spark, partial(assess_table, on_unconvertible=on_unconvertible), raw, profiles)
+    typed = side_by_side(spark, publish, assessed, (segments_target, wells_target))
+
+    def report(title: str, parts: Iterable[DataFrame]) -> DataFrame:
+        return StoredTable(spark, f"{report_dir}/{title}").replace(stack_labelled("dataset", dict(zip(DATASETS, parts))))
+
+    report("repeated_keys", map(cleaning_audits.repeated_keys, raw, profiles))
+    report("schemas", map(describe_schema, typed))
+    return report("row_accounting", map(cleaning_audits.row_accounting, raw, assessed))
 
 
 def store_rejects(raw: DataFrame, profile: StrictProfile, target: str) -> DataFrame:

@@ -22,8 +22,7 @@ class IncrementalCleanTable:
 
     def apply(self, raw_batch: DataFrame, label: str) -> None:
         """Merge one raw batch. Earlier batches are not read."""
-        rows = strict.checked(raw_batch, self.profile, "load_seq").selectExpr("* EXCEPT (load_seq)", "load_seq")
-        self.table.merge(strict.assess(rows, self.profile).drop("loaded_at"), label)
+        self.table.merge(strict.assess_positioned(raw_batch, self.profile), label)
 
     def applied_batches(self) -> list[str]:
         """The labels of the batches that have been merged."""

@@ -15,7 +15,7 @@ from pipewell.operators.aggregates import summarize
 from pipewell.operators.joins import join_spread
 from pipewell.sources.scratch import stage
 
-EDGES_PER_SHARD = 500_000
+EDGES_PER_SHARD = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> DataFrame:
@@ -51,12 +51,15 @@ def _best_joined_node(edges: DataFrame, shards: int, seed: int) -> DataFrame:
     # Nested so that it travels with the task, and workers need not have this package installed.
     def lead_shard(shard):
         import numpy as np
-        import pandas as pd
+        import pyarrow as pa
 
-        ends = np.concatenate([shard["a"], shard["b"]])
-        by_priority = np.argsort(np.concatenate([shard["a_priority"], shard["b_priority"]]))
-        codes = np.empty(len(ends), dtype=np.int64)
-        codes[by_priority], nodes = pd.factorize(ends[by_priority])
+        def both_ends(suffix):
+            return pa.concat_arrays([*shard["a" + suffix].chunks, *shard["b" + suffix].chunks])
+
+        by_priority = np.argsort(both_ends("_priority").to_numpy())
+        encoded = both_ends("").take(by_priority).dictionary_encode()
+        nodes, codes = encoded.dictionary, np.empty(len(by_priority), dtype=np.int64)
+        codes[by_priority] = encoded.indices.to_numpy()
         a, b = np.split(codes, 2)
         leader = np.arange(len(nodes))
         while len(a):
@@ -65,7 +68,7 @@ def _best_joined_node(edges: DataFrame, shards: int, seed: int) -> DataFrame:
                 leader = leader[leader]
             apart = leader[a] != leader[b]
             a, b = leader[a[apart]], leader[b[apart]]
-        return pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+        return pa.table({"node": nodes, "leader": nodes.take(leader)})
 
     node_type = edges.schema["a"].dataType.simpleString()
     led = (
@@ -75,7 +78,8 @@ def _best_joined_node(edges: DataFrame, shards: int, seed: int) -> DataFrame:
             f"xxhash64(b, {seed}) AS b_priority",
             f"pmod(xxhash64(a, b, {seed}), {shards}) AS shard",
         )
+        .repartition(shards, "shard")
         .groupBy("shard")
-        .applyInPandas(lead_shard, f"node {node_type}, leader {node_type}")
+        .applyInArrow(lead_shard, f"node {node_type}, leader {node_type}")
     )
     return summarize(led, ["node"], f"min_by(leader, xxhash64(leader, {seed})) AS leader")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from pipewell.functions.sql import as_rows
 from pipewell.operators.aggregates import summarize
-from pipewell.operators.joins import join_spread, join_tiled
+from pipewell.session import shuffle_partitions
 from pipewell.sources.scratch import stage
 
 _EDITS = 2
@@ -31,25 +31,25 @@ _GROWTHS = [
 ]
 
 
-def near_spellings(texts: DataFrame, column: str, anchors_per_bucket: int = 32) -> DataFrame:
-    """``text_a`` < ``text_b`` and their ``edit_distance``, 1 or 2, from a column of distinct texts."""
-    crowded = texts.selectExpr(f"{column} AS text", f"{column} AS rest", "0L AS bucket", "true AS is_anchor")
+def near_spellings(texts: DataFrame, column: str, anchors_per_bucket: int = 256) -> DataFrame:
+    """``text_a`` < ``text_b`` and their ``edit_distance``, 1 or 2, from a stored column of distinct texts.
+
+    ``anchors_per_bucket`` is where filing a bucket again becomes cheaper than comparing. It never changes
+    the result.
+    """
+    unfiled = texts.selectExpr(f"{column} AS text", f"{column} AS rest", "0L AS bucket", "true AS is_anchor")
     found = []
     while True:
-        filed = stage(_file_in_buckets(crowded))
+        # Filing multiplies the rows by about a hundred, so they are spread over all tasks first.
+        filed = _file_in_buckets(unfiled.repartition(shuffle_partitions(texts.sparkSession), "text", "bucket"))
+        anchors = filed.where("is_anchor")
         # Anchors with at most two characters left are all within two edits of each other: true pairs.
-        buckets = stage(
-            summarize(
-                filed.where("is_anchor"),
-                ["bucket"],
-                f"count(*) > {anchors_per_bucket} AND max(length(rest)) > {_EDITS} AS is_crowded",
-            ).where("is_crowded")
-        )
-        if buckets.isEmpty():
-            found.append(_compare_within_buckets(filed))
+        is_crowded = f"count(*) > {anchors_per_bucket} AND max(length(rest)) > {_EDITS} AS is_crowded"
+        crowded = stage(summarize(anchors, ["bucket"], is_crowded).where("is_crowded"))
+        found.append(_compare(filed, anchors.join(crowded, "bucket", "left_anti")))
+        if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found).distinct()
-        found.append(_compare_within_buckets(stage(join_spread(filed, buckets, ["bucket"], "left_anti"))))
-        crowded = join_spread(filed, buckets, ["bucket"], "left_semi")
+        unfiled = stage(filed.join(crowded, "bucket", "left_semi"))
 
 
 def _file_in_buckets(texts: DataFrame) -> DataFrame:
@@ -84,10 +84,10 @@ def _file_in_buckets(texts: DataFrame) -> DataFrame:
     )
 
 
-def _compare_within_buckets(filed: DataFrame) -> DataFrame:
-    anchors = filed.where("is_anchor").selectExpr("bucket", "text AS anchor")
+def _compare(filed: DataFrame, anchors: DataFrame) -> DataFrame:
+    """A merge join, since Spark underestimates the filed rows. Adaptive execution splits a large bucket."""
     return (
-        join_tiled(filed.select("bucket", "text"), anchors, ["bucket"])
+        filed.join(anchors.selectExpr("bucket", "text AS anchor").hint("merge"), "bucket")
         .where("text <> anchor")
         .selectExpr(
             "least(text, anchor) AS text_a",

@@ -23,7 +23,7 @@ from pipewell.operators.proximity import (
     sites_within,
     with_vector,
 )
-from pipewell.sources.scratch import stage
+from pipewell.sources.scratch import stage, stage_all
 
 # Cube sides on the unit sphere, from its eight octants down to about 3 km. Powers of two nest exactly.
 _SIDES = (2.0, 2.0**-2, 2.0**-5, 2.0**-8, 2.0**-11)
@@ -39,7 +39,7 @@ def nearest_sites(
     ``targets`` has a ``weight``, its number of rows at each site. Sites that tie with the k-th row, or
     lie at most ``tolerance_km`` further, are included, so that the caller can break ties its own way.
     """
-    origins, targets = stage(origins.select(*SITE)), stage(targets.select(*SITE, "weight"))
+    origins, targets = stage_all(origins.select(*SITE), targets.select(*SITE, "weight"))
     slack_km = tolerance_km + 1e-9
     close = _with_reach(sites_within(origins, targets, close_km), "distance_km", k, slack_km)
     answered = stage(close.where(f"_reach <= {literal(close_km)} AND distance_km <= _reach").select(*_PAIR))

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipewell.functions.sql import literal
-from pipewell.functions.text import is_blank
+from pipewell.functions.text import fold_company, is_blank
 from pipewell.operators.aggregates import summarize
 from pipewell.operators.columns import add_column, require_columns
 from pipewell.operators.ordering import with_preceding
 from pipewell.operators.updates import update_from
 from pipewell.plans import strict
 from pipewell.schemas import DEPTH_COLUMNS, LOAD_COLUMNS, SEGMENT_KEY, WELL_KEY
-from pipewell.sources.scratch import stage
+from pipewell.sources.scratch import stage_all
 
 _TRACKED = ("company_name", "segment_status", "pipe_max_operating_pressure_kpa")
 
@@ -55,8 +55,10 @@ def segment_history(clean_segments: DataFrame, changes: DataFrame) -> DataFrame:
     """Dated versions of each segment's owner, status and pressure. Only amended segments are replayed."""
     state = f"CASE WHEN NOT withdrawn THEN struct({', '.join(_TRACKED)}) END"
     segment_id = f"{SEGMENT_KEY} AS segment_id"
-    loaded = stage(as_unamended(clean_segments).selectExpr(segment_id, "issued_at", f"{state} AS state"))
-    amended = stage(summarize(changes, [segment_id, "issued_at"], f"max_by({state}, amendment_id) AS state"))
+    loaded, amended = stage_all(
+        as_unamended(clean_segments).selectExpr(segment_id, "issued_at", f"{state} AS state"),
+        summarize(changes, [segment_id, "issued_at"], f"max_by({state}, amendment_id) AS state"),
+    )
     amended_ids = amended.select("segment_id").distinct()
 
     events = loaded.join(amended_ids, "segment_id", "left_semi").unionByName(amended)
@@ -91,6 +93,18 @@ def history_as_of(history: DataFrame, moment: str) -> DataFrame:
     return history.where(f"(valid_from IS NULL OR valid_from <= {when}) AND (valid_to IS NULL OR valid_to > {when})")
 
 
+def ownership_transfers(history: DataFrame) -> DataFrame:
+    """How many segments passed straight from one company to another in each month. Respellings don't count."""
+    owner = fold_company("company_name")
+    sellers = history.where("valid_to IS NOT NULL").selectExpr("segment_id", "valid_to AS at", f"{owner} AS from_company")
+    buyers = history.where("valid_from IS NOT NULL").selectExpr("segment_id", "valid_from AS at", f"{owner} AS to_company")
+    return summarize(
+        sellers.join(buyers, ["segment_id", "at"]).where("from_company <> to_company"),
+        ["trunc(CAST(at AS date), 'month') AS month_start", "from_company", "to_company"],
+        "count(*) AS transfers",
+    )
+
+
 def apply_depth_corrections(wells: DataFrame, corrections: DataFrame) -> DataFrame:
     """Give each well both depths of its latest correction. A depth that does not convert becomes null."""
     require_columns(corrections.columns, ["correction_id", "issued_at", WELL_KEY, *DEPTH_COLUMNS], "The corrections")

@@ -8,7 +8,7 @@ from pipewell.functions.sql import as_rows, literal
 from pipewell.functions.text import is_blank, wholly_matches
 from pipewell.operators import columns, filters, profiling
 from pipewell.operators.aggregates import stack_labelled, summarize
-from pipewell.operators.dedup import dedup_keep_first, flag_first
+from pipewell.operators.dedup import dedup_keep_first, duplicate_keys, flag_first
 from pipewell.plans import lenient, strict
 from pipewell.plans.facts import SEGMENT_MEASURES
 from pipewell.plans.strict import StrictProfile
@@ -42,6 +42,11 @@ def _dated_segments(raw: DataFrame) -> DataFrame:
     )
 
 
+def repeated_keys(raw: DataFrame, profile: StrictProfile) -> DataFrame:
+    """Each key with more than one raw row, and its number of rows."""
+    return duplicate_keys(raw, [profile.key]).toDF("key_value", "count_dup")
+
+
 def non_numeric_walls(raw: DataFrame) -> DataFrame:
     """The distinct wall-thickness texts that are not plain numbers."""
     return profiling.audit_non_numeric(_segments_before_conversion(raw), "pipe_wall_thickness_mm")

@@ -75,8 +75,8 @@ def with_load_columns(records: DataFrame, after: int) -> DataFrame:
 def raw_well_rows(dataset: CsvDataset, records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """The records with exactly the header's fields as raw failure rows. Nothing becomes null."""
     require_well_layout(dataset)
-    whole = records.where(f"field_count = {len(WELL_COLUMNS)}")
-    return dataset.split(whole, dataset.columns, keep).toDF(*keep, *WELL_COLUMNS)
+    values = (f"coalesce({field}, '') AS {name}" for field, name in zip(dataset.fields(dataset.columns), WELL_COLUMNS))
+    return dataset.parse(records).where(f"field_count = {len(WELL_COLUMNS)}").selectExpr(*keep, *values)
 
 
 def release_diff(stored_raw: DataFrame, release: CsvDataset) -> DataFrame:

@@ -17,18 +17,22 @@ from pipewell.operators.joins import join_spread, join_tiled
 from pipewell.operators.nearest import nearest_sites
 from pipewell.operators.proximity import NEAR_SITE, SITE, sites_of, sites_within
 from pipewell.operators.sketches import distinct_sketch
-from pipewell.sources.scratch import stage
+from pipewell.sources.scratch import stage, stage_all
 
 RADIUS_KM = 5.0
 
 
 def _located(facts: DataFrame, *columns: str) -> DataFrame:
-    return stage(facts.where("located").selectExpr(*SITE, *columns))
+    return facts.where("located").selectExpr(*SITE, *columns)
+
+
+def _failure_sites(failures: DataFrame) -> DataFrame:
+    return sites_of(failures, "count(*) AS n")
 
 
 def link_nearby(segments: DataFrame, failures: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """Every pair of a segment and a failure at most ``radius_km`` apart, with their distance."""
-    segments, failures = _located(segments, "segment_id"), _located(failures, "licence_number")
+    segments, failures = stage_all(_located(segments, "segment_id"), _located(failures, "licence_number"))
     site_pairs = sites_within(sites_of(segments), sites_of(failures), radius_km)
     reached = join_spread(failures.toDF(*NEAR_SITE, "licence_number"), site_pairs, NEAR_SITE, rows_per_task=20_000)
     pairs = join_tiled(stage(reached.drop(*NEAR_SITE)), segments, SITE)
@@ -39,8 +43,8 @@ def with_exposure(
     segments: DataFrame, failures: DataFrame, columns: Sequence[str] = (), radius_km: float = RADIUS_KM
 ) -> DataFrame:
     """Each segment's id, site and named columns, with ``nearby_failures``, ``nearest_km`` and ``exposed``."""
-    segments = stage(segments.selectExpr("segment_id", *SITE, *columns))
-    site_pairs = sites_within(sites_of(segments), sites_of(failures, "count(*) AS n"), radius_km)
+    segments, failure_sites = stage_all(segments.selectExpr("segment_id", *SITE, *columns), _failure_sites(failures))
+    site_pairs = sites_within(sites_of(segments), failure_sites, radius_km)
     per_site = summarize(site_pairs, SITE, "sum(n) AS n", "min(distance_km) AS nearest_km")
     return join_spread(segments, per_site, SITE, "left").selectExpr(
         *segments.columns, "coalesce(n, 0) AS nearby_failures", "nearest_km", "n IS NOT NULL AS exposed"
@@ -56,10 +60,9 @@ def linked_table(exposure: DataFrame) -> DataFrame:
 
 def nearest_segments(segments: DataFrame, failures: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` segments closest to each located failure, by whole metres and then by id."""
-    by_id = F.asc_nulls_last("segment_id")
-    failures = _located(failures, "licence_number")
     # Segments at one site tie on distance, so only the first k ids of a site can ever be chosen.
-    eligible = stage(first_rows(segments.where("located").select(*SITE, "segment_id"), SITE, [by_id], k))
+    eligible = first_rows(_located(segments, "segment_id"), SITE, [F.asc_nulls_last("segment_id")], k)
+    eligible, failures = stage_all(eligible, _located(failures, "licence_number"))
     site_pairs = nearest_sites(sites_of(failures), sites_of(eligible, "count(*) AS weight"), k, tolerance_km=0.001)
     rank = "row_number() OVER (PARTITION BY lat, lon ORDER BY distance_m, segment_id NULLS LAST)"
     chosen = (
@@ -75,8 +78,9 @@ def exposure_by_radius(
     segments: DataFrame, failures: DataFrame, radii_km: Sequence[int] = (2, 5, 10, 20)
 ) -> DataFrame:
     """Each material's exposure at several radii, all from one join at the widest."""
-    groups = stage(sites_of(segments, "count(*) AS segments", keys=["material"]))
-    site_pairs = sites_within(sites_of(groups), sites_of(failures, "count(*) AS n"), max(radii_km))
+    groups = sites_of(segments, "count(*) AS segments", keys=["material"])
+    groups, failure_sites = stage_all(groups, _failure_sites(failures))
+    site_pairs = sites_within(sites_of(groups), failure_sites, max(radii_km))
     per_site = summarize(site_pairs, SITE, *(f"sum(if(distance_km <= {r}, n, 0)) AS within_{r}" for r in radii_km))
     per_radius = as_rows({"radius_km": str(r), "n": f"coalesce(within_{r}, 0)"} for r in radii_km)
     return summarize(
@@ -99,6 +103,7 @@ def exposure_since_permit(
     """
     segments = _located(segments, "segment_id", "permit_approval_date AS day", *columns)
     detections = sites_of(failures, "count(*) AS n", "min(licence_number) AS licence", keys=["detection_date AS day"])
+    segments, detections = stage_all(segments, detections)
     nearby = sites_within(sites_of(segments), detections, radius_km).select(*SITE, "day", "n", "licence")
     permits = segments.selectExpr(*SITE, "day", "0L AS n", "true AS is_permit")
     timeline = summarize(
@@ -149,8 +154,9 @@ def wells_near_company(segments: DataFrame, failures: DataFrame, radius_km: floa
     every level is built from the one below it.
     """
     group = ["company_key", "material"]
-    owned = stage(sites_of(segments.where("company_key IS NOT NULL"), "count(*) AS segments", keys=group))
+    owned = sites_of(segments.where("company_key IS NOT NULL"), "count(*) AS segments", keys=group)
     wells = sites_of(failures, "count(*) AS n", f"{distinct_sketch('licence_number')} AS wells")
+    owned, wells = stage_all(owned, wells)
     per_site = summarize(
         sites_within(sites_of(owned), wells, radius_km), SITE, "sum(n) AS n", "hll_union_agg(wells) AS wells"
     )
@@ -169,7 +175,7 @@ def company_sites(segments: DataFrame) -> DataFrame:
 
 def proximity_alerts(reports: DataFrame, owners: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """One alert for each failure report and each company of ``company_sites`` with pipe in range."""
-    reports = _located(reports, "load_seq", "licence_number")
+    reports = stage(_located(reports, "load_seq", "licence_number"))
     in_range = summarize(
         sites_within(owners, sites_of(reports), radius_km),
         ["near_lat AS lat", "near_lon AS lon", "company_name"],

@@ -5,9 +5,11 @@ Working on facilities, not on pairs of adjacent segments, keeps a hub with n seg
 
 from pyspark.sql import DataFrame
 
+from pipewell.functions.geo import is_located
 from pipewell.operators.aggregates import summarize
 from pipewell.operators.components import connected_components
 from pipewell.operators.joins import join_spread
+from pipewell.operators.proximity import SITE
 from pipewell.operators.reachability import shortest_hops
 from pipewell.sources.scratch import stage
 
@@ -41,3 +43,34 @@ def downstream_of_exposure(exposure: DataFrame) -> DataFrame:
     facilities = shortest_hops(clear.where(_BOTH_ENDS), outlets).toDF("source", "hops")
     reached = join_spread(clear, facilities, ["source"]).selectExpr("segment_id", "int(hops + 1) AS hops")
     return exposed.selectExpr("segment_id", "0 AS hops").unionByName(reached)
+
+
+def propose_locations(segments: DataFrame, max_spread_deg: float = 0.2) -> DataFrame:
+    """Coordinates for each segment that has none, or the placeholder 0, 0, and the ``method`` behind them.
+
+    'swapped' exchanges latitude and longitude where only that order is possible. Otherwise 'neighbours'
+    takes the mean place of the located segments at its two ends, leaving out an end whose segments spread
+    over more than ``max_spread_deg``, as those of a regional hub do. If the ends disagree by more than
+    that, or neither helps, the method is 'none'.
+    """
+    segments = stage(
+        segments.selectExpr(
+            "segment_id",
+            f"array_distinct(array({', '.join(ENDS)})) AS ends",
+            "approx_lat_degrees AS lat",
+            "approx_lon_degrees AS lon",
+            "located AND (approx_lat_degrees <> 0 OR approx_lon_degrees <> 0) AS is_placed",
+        )
+    )
+    is_compact = f"greatest(max(lat) - min(lat), max(lon) - min(lon)) <= {max_spread_deg}"
+    mean_place = [f"CASE WHEN {is_compact} THEN CAST(avg({axis}) AS decimal(9,2)) END AS {axis}" for axis in SITE]
+    known_ends = segments.where("is_placed").selectExpr(*SITE, "explode(ends) AS facility").where("facility <> ''")
+    facilities = summarize(known_ends, ["facility"], *mean_place)
+
+    is_swapped = f"abs(lat) > 90 AND {is_located('lon', 'lat')}"
+    unplaced = segments.where("NOT is_placed")
+    swapped = unplaced.where(is_swapped).selectExpr("segment_id", "lon", "lat", "'swapped' AS method")
+    open_ends = unplaced.where(f"NOT ({is_swapped})").selectExpr("segment_id", "explode(ends) AS facility")
+    inferred = summarize(join_spread(open_ends, facilities, ["facility"], "left"), ["segment_id"], *mean_place)
+    proposals = inferred.selectExpr("*", "if(lat IS NULL, 'none', 'neighbours') AS method").union(swapped)
+    return proposals.toDF("segment_id", "proposed_lat", "proposed_lon", "method")

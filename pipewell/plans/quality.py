@@ -9,6 +9,7 @@ from pipewell.functions.sql import as_rows, literal, literals, quoted
 from pipewell.functions.text import fold_company, fold_key, is_blank, value_shape
 from pipewell.operators.aggregates import constant_rows, summarize
 from pipewell.operators.columns import text_columns
+from pipewell.operators.components import connected_components
 from pipewell.operators.joins import join_spread
 from pipewell.operators.near_spellings import near_spellings
 from pipewell.operators.quantiles import exact_quantiles
@@ -133,3 +134,20 @@ def company_name_variants(names: DataFrame) -> DataFrame:
         .join(counts.toDF("name_b", "rows_b"), "name_b")
         .select("name_a", "name_b", "edit_distance", "rows_a", "rows_b")
     )
+
+
+def company_name_groups(variants: DataFrame, letters_per_edit: int = 6) -> DataFrame:
+    """Each name that ``company_name_variants`` chains to others, with the most used name of its chain.
+
+    Short names lie close together by chance, so a pair counts only with ``letters_per_edit`` letters for each edit.
+    """
+    pairs = stage(variants.where(f"least(length(name_a), length(name_b)) >= {letters_per_edit} * edit_distance"))
+    names = pairs.selectExpr("stack(2, name_a, rows_a, name_b, rows_b) AS (node, name_rows)").distinct()
+    members = stage(connected_components(pairs.selectExpr("name_a AS source", "name_b AS target")).join(names, "node"))
+    groups = summarize(
+        members,
+        ["component"],
+        "min_by(node, struct(-name_rows, node)) AS canonical_name",
+        "sum(name_rows) AS group_rows",
+    )
+    return join_spread(members, groups, ["component"]).selectExpr("node AS name", "canonical_name", "name_rows", "group_rows")

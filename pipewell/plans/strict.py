@@ -16,7 +16,7 @@ from pipewell.functions.text import is_blank, null_unless_matches, replace_empty
 from pipewell.operators.columns import normalize_headers, require_columns, require_distinct
 from pipewell.operators.dedup import dedup_keep_first
 from pipewell.operators.ordering import add_row_id
-from pipewell.schemas import DEPTH_COLUMNS, LOAD_COLUMNS, SEGMENT_KEY, WELL_KEY
+from pipewell.schemas import DEPTH_COLUMNS, SEGMENT_KEY, WELL_KEY
 
 
 @dataclass(frozen=True)
@@ -222,7 +222,15 @@ def clean(raw: DataFrame, profile: StrictProfile) -> DataFrame:
     return accepted(assess_first_rows(raw, profile))
 
 
+def assess_positioned(raw: DataFrame, profile: StrictProfile) -> DataFrame:
+    """``assess`` in the layout of the typed tables, with ``load_seq`` in the place of ``row_id``."""
+    ordered = checked(raw, profile, "load_seq").selectExpr("* EXCEPT (load_seq)", "load_seq")
+    return assess(ordered, profile).drop("loaded_at")
+
+
 def assess_numbered(raw: DataFrame, profile: StrictProfile) -> DataFrame:
     """``assess_first_rows`` as the typed tables store it: ``row_id`` counts all raw rows from 1."""
-    numbered = add_row_id(checked(raw, profile, "load_seq"), "load_seq")
-    return assess_first_rows(numbered, profile).drop(*LOAD_COLUMNS)
+    raw = checked(raw, profile, "load_seq")
+    assessed = assess_positioned(raw, profile)
+    firsts = dedup_keep_first(add_row_id(assessed, "load_seq", source=raw), [profile.key], ["load_seq"])
+    return firsts.selectExpr(*("row_id" if name == "load_seq" else quoted(name) for name in assessed.columns))

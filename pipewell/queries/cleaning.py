@@ -1,6 +1,7 @@
 """From deliveries to clean tables."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from pipewell.operators.profiling import column_info
 from pipewell.plans import lenient, repairs, strict
 from pipewell.plans.strict import StrictProfile
 from pipewell.queries import inputs
+from pipewell.session import side_by_side
 from pipewell.sources.csv_dataset import CsvDataset
 from pipewell.sources.csv_records import archived_records
 from pipewell.sources.scratch import stage
@@ -37,7 +39,7 @@ def failures_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lenient_export_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole CSV job, and give the size and missing values of each export."""
-    folders = (inputs.csv_folder(spark, data_dir, archive) for archive in ("segment_csv", "well_csv"))
+    folders = side_by_side(spark, partial(inputs.csv_folder, spark, data_dir), inputs.CSV_ARCHIVES)
     return csv_export.run_csv_export(spark, *folders, inputs.output_folder(spark, output_dir))
 
 

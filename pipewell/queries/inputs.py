@@ -9,10 +9,14 @@ from pipewell.plans import strict
 from pipewell.plans.exposure import with_exposure
 from pipewell.plans.facts import failure_facts, segment_facts
 from pipewell.plans.strict import StrictProfile
+from pipewell.schemas import DATASETS
+from pipewell.session import side_by_side
 from pipewell.sources.csv_records import archived_records, restore_files
 from pipewell.sources.scratch import scratch_path
 from pipewell.sources.tables import scan_table
 
+CSV_ARCHIVES = ("segment_csv", "well_csv")
+
 
 def raw_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry as it was loaded."""
@@ -78,15 +82,15 @@ def for_raw_tables(
     spark: SparkSession, data_dir: str, plan: Callable[[DataFrame, StrictProfile], DataFrame]
 ) -> DataFrame:
     """Apply a plan to both raw tables and stack the results under ``dataset``."""
-    parts = {
-        "segments": plan(raw_segments(spark, data_dir), strict.SEGMENTS),
-        "wells": plan(raw_wells(spark, data_dir), strict.WELLS),
-    }
-    return stack_labelled("dataset", parts)
+
+    def run(load: Callable[[SparkSession, str], DataFrame], profile: StrictProfile) -> DataFrame:
+        return plan(load(spark, data_dir), profile)
+
+    parts = side_by_side(spark, run, (raw_segments, raw_wells), (strict.SEGMENTS, strict.WELLS))
+    return stack_labelled("dataset", dict(zip(DATASETS, parts)))
 
 
 def for_csv_archives(spark: SparkSession, data_dir: str, plan: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a plan to the records of both CSV archives and stack the results under ``dataset``."""
-    archives = {"segments": "segment_csv", "wells": "well_csv"}
-    parts = {name: plan(archived_records(scan_table(spark, data_dir, table))) for name, table in archives.items()}
-    return stack_labelled("dataset", parts)
+    parts = side_by_side(spark, lambda name: plan(archived_records(scan_table(spark, data_dir, name))), CSV_ARCHIVES)
+    return stack_labelled("dataset", dict(zip(DATASETS, parts)))

@@ -6,7 +6,7 @@ from pipewell.jobs import strict_tables
 from pipewell.operators import dedup, sketches
 from pipewell.operators.columns import text_columns
 from pipewell.operators.ordering import add_row_id
-from pipewell.plans import cleaning_audits, quality, strict
+from pipewell.plans import amendments, cleaning_audits, networks, quality, strict
 from pipewell.plans.strict import StrictProfile
 from pipewell.queries import inputs
 from pipewell.schemas import SEGMENT_KEY
@@ -14,11 +14,7 @@ from pipewell.schemas import SEGMENT_KEY
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the segment ids and well licences that occur more than once."""
-
-    def repeated(raw: DataFrame, profile: StrictProfile) -> DataFrame:
-        return dedup.duplicate_keys(raw, [profile.key]).toDF("key_value", "count_dup")
-
-    return inputs.for_raw_tables(spark, data_dir, repeated)
+    return inputs.for_raw_tables(spark, data_dir, cleaning_audits.repeated_keys)
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +108,27 @@ def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.company_name_variants(_company_names(spark, data_dir))
 
 
+def company_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each probably misspelled company name to its most used spelling, so that totals can be merged."""
+    return quality.company_name_groups(company_name_variants(spark, data_dir))
+
+
 def _company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     owners = inputs.raw_segments(spark, data_dir).select("company_name")
     return owners.union(inputs.raw_wells(spark, data_dir).select("licensee_name"))
 
 
+def segment_location_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose coordinates for the segments that have no usable ones and so can never be linked."""
+    return networks.propose_locations(inputs.segments(spark, data_dir, *networks.ENDS))
+
+
+def amendment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the amendments that can never be applied, each once and with the reason."""
+    unusable = amendments.unusable_amendments(amendments.assess_amendments(inputs.amendment_feed(spark, data_dir)))
+    return unusable.select("amendment_id", "change_type", SEGMENT_KEY, "problem").distinct()
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each raw column's number of distinct values, to tell keys, labels and dead columns apart."""
     return inputs.for_raw_tables(spark, data_dir, lambda raw, _: sketches.column_cardinality(raw, text_columns(raw)))

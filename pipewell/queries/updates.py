@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from pipewell.jobs import raw_tables, strict_tables, table_updates
-from pipewell.plans import strict
+from pipewell.plans import amendments, strict
 from pipewell.queries import inputs
 from pipewell.schemas import DEPTH_COLUMNS, WELL_KEY
 from pipewell.sources.tables import StoredTable
@@ -66,3 +66,8 @@ def segment_history(spark: SparkSession, data_dir: str, output_dir: str | None =
         inputs.amendment_feed(spark, data_dir),
         f"{inputs.output_folder(spark, output_dir)}/segment_history",
     )
+
+
+def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the segments that changed hands each month, so that inspection duties can follow the pipe."""
+    return amendments.ownership_transfers(segment_history(spark, data_dir))

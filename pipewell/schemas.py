@@ -1,5 +1,6 @@
 """Column layouts of the raw tables and change feeds. Delivered values are always text."""
 
+DATASETS = ("segments", "wells")
 SEGMENT_KEY = "pipeline_licence_segment_id"
 WELL_KEY = "licence_number"
 

@@ -1,5 +1,10 @@
-"""The Spark session that the command line and the tests start."""
+"""Start a Spark session and share it between independent pieces of work."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +27,11 @@ def build_session(app_name: str = "pipewell", settings: dict[str, str] | None =
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side[T](spark: SparkSession, work: Callable[..., T], *arguments: Iterable) -> list[T]:
+    """``map`` for a few independent Spark actions, run at once so that a small one fills idle cores."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(copy_context().run, in_session(work), *each) for each in zip(*arguments)]
+    return [future.result() for future in futures]

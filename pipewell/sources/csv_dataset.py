@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pipewell.errors import SchemaError
-from pipewell.functions.csv_fields import count_fields, header_names, split_fields, unquote
+from pipewell.functions.csv_fields import count_fields, header_names
 from pipewell.functions.sql import quoted
 from pipewell.functions.text import MISSING_TOKENS, missing_to_null
 from pipewell.operators.aggregates import summarize
@@ -18,23 +18,35 @@ FILE_ORDER = ("file_name", "record_seq")
 class CsvDataset:
     """Checks the headers of a delivery and gives its records as rows.
 
-    ``columns`` are the normalised header names. ``body`` holds the non-empty records after the headers,
-    each with its ``field_count``.
+    ``columns`` are the normalised header names. ``body`` holds the non-empty records after the headers.
     """
 
     def __init__(self, records: DataFrame):
         self.columns = _shared_header(records)
-        self.body = records.where("NOT is_header AND csv_text <> ''").selectExpr(
-            *FILE_ORDER, "csv_text", f"{count_fields('csv_text')} AS field_count"
+        self.body = records.where("NOT is_header AND csv_text <> ''").drop("is_header")
+
+    def parse(self, records: DataFrame) -> DataFrame:
+        """Add ``field_count`` and the ``parsed`` fields to records of this dataset."""
+        width = len(self.columns)
+        schema = ", ".join([*(f"f{index} string" for index in range(width)), "malformed string"])
+        options = """map('escape', '"', 'columnNameOfCorruptRecord', 'malformed')"""
+        # As a generator the parser runs once per record, however many filters use its result.
+        return records.selectExpr("*", f"explode(array(from_csv(csv_text, '{schema}', {options}))) AS parsed").selectExpr(
+            "*", f"if(parsed.malformed IS NULL, {width}, {count_fields('csv_text')}) AS field_count"
         )
 
+    def fields(self, columns: Sequence[str]) -> list[str]:
+        """Expressions for the columns' values in a parsed record. An empty or absent field is null."""
+        require_columns(self.columns, columns, "The CSV header")
+        return [f"parsed.f{self.columns.index(name)}" for name in columns]
+
     def readable_records(self) -> DataFrame:
-        """The records with no more fields than the header."""
-        return self.body.where(f"field_count <= {len(self.columns)}")
+        """The parsed records with no more fields than the header."""
+        return self.parse(self.body).where(f"field_count <= {len(self.columns)}")
 
     def long_records(self) -> DataFrame:
         """The records with too many fields, whose values cannot be told apart."""
-        return self.body.where(f"field_count > {len(self.columns)}")
+        return self.parse(self.body).where(f"field_count > {len(self.columns)}").drop("parsed")
 
     def rows(
         self,
@@ -44,16 +56,9 @@ class CsvDataset:
     ) -> DataFrame:
         """The readable records in columns. Empty fields, absent fields and missing tokens are null."""
         columns = self.columns if columns is None else columns
-        values = self.split(self.readable_records(), columns, keep)
-        nulled = (f"{missing_to_null(name, missing_tokens)} AS {name}" for name in map(quoted, columns))
-        return values.selectExpr(*keep, *nulled)
-
-    def split(self, records: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns of some of this dataset's records, then their fields as written."""
-        require_columns(self.columns, columns, "The CSV header")
-        fields = {name: f"get(_fields, {self.columns.index(name)})" for name in columns}
-        return records.selectExpr(*keep, f"{split_fields('csv_text')} AS _fields").selectExpr(
-            *keep, *(f"{unquote(field)} AS {quoted(name)}" for name, field in fields.items())
+        values = (missing_to_null(field, missing_tokens) for field in self.fields(columns))
+        return self.readable_records().selectExpr(
+            *keep, *(f"{value} AS {quoted(name)}" for name, value in zip(columns, values))
         )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from pipewell.functions.csv_fields import count_character
 from pipewell.operators.aggregates import summarize
 from pipewell.sources.filesystem import Folder
 from pipewell.sources.scratch import stage
@@ -27,7 +26,7 @@ _EARLIER_SPLITS = """OVER (
 def archived_records(archive: DataFrame) -> DataFrame:
     """The records of an archive table, in which a file's lowest ``record_seq`` is its header."""
     headers = summarize(archive, ["file_name"], "min(record_seq) AS record_seq", "true AS is_header")
-    return archive.join(headers, ["file_name", "record_seq"], "left").fillna({"is_header": False})
+    return archive.join(stage(headers), ["file_name", "record_seq"], "left").fillna({"is_header": False})
 
 
 def restore_files(archive: DataFrame, folder: str) -> str:
@@ -86,7 +85,7 @@ def _single_line_records(lines: DataFrame, file_name: str) -> DataFrame:
         "min(line_id) AS first_id",
         "count(*) AS lines",
     ).selectExpr(*_SPLIT, "file_name", f"coalesce(sum(lines) {_EARLIER_SPLITS}, 0) - first_id AS shift")
-    return lines.join(splits, _SPLIT).selectExpr(
+    return lines.join(stage(splits), _SPLIT).selectExpr(
         "file_name", "line_id + shift + 1 AS record_seq", "line AS text"
     )
 
@@ -99,7 +98,7 @@ def _multiline_records(lines: DataFrame, file_name: str) -> DataFrame:
     """
     so_far = "OVER (PARTITION BY file_path, split_start ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
     lines = stage(
-        lines.withColumn("quotes", F.expr(count_character("line", '"')))
+        lines.selectExpr("*", """regexp_count(line, '"') AS quotes""")
         .selectExpr("*", f"(sum(quotes) {so_far} - quotes) % 2 = 0 AS even_before")
         .selectExpr("*", f"count(*) {so_far} AS line_no", f"count_if(even_before) {so_far} AS even_no")
     )
@@ -125,7 +124,7 @@ def _multiline_records(lines: DataFrame, file_name: str) -> DataFrame:
             f"coalesce(sum(if(in_quotes, lines - evens, evens)) {_EARLIER_SPLITS}, 0) AS records_before",
         )
     )
-    numbered = lines.join(splits, _SPLIT).selectExpr(
+    numbered = lines.join(stage(splits), _SPLIT).selectExpr(
         "*",
         "records_before + if(in_quotes, line_no - even_no, even_no) AS record_seq",
         "even_before <> in_quotes AND quotes % 2 = 0 AS is_whole",

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipewell.session import side_by_side
 from pipewell.sources.filesystem import Folder
 
 _own_folders: dict[str, str] = {}
@@ -49,6 +50,11 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_all(*tables: DataFrame) -> list[DataFrame]:
+    """``stage`` for several independent tables at once."""
+    return side_by_side(tables[0].sparkSession, stage, tables)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables staged inside the block when it ends, so that a stream does not pile them up."""

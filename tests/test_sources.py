@@ -3,6 +3,7 @@
 import gzip
 import random
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -33,6 +34,13 @@ def test_records_keep_their_order_across_file_splits(spark, tmp_path, configure,
     assert values_of(found, "file_name", "record_seq", "csv_text") == expected
 
 
+def test_every_short_value_survives_parsing(spark, tmp_path):
+    values = ["".join(letters) for size in range(5) for letters in product('a ,"\\#\n\r', repeat=size)]
+    write_csv(tmp_path / "a.csv", ["first", "last"], [csv_record([value, value]) for value in values])
+    found = values_of(read_csv(spark, str(tmp_path), multiline=True).rows(), "record_seq", "first", "last")
+    assert found == [(number, value or None, value or None) for number, value in enumerate(values, start=2)]
+
+
 def test_a_byte_order_mark_and_compression_are_transparent(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("﻿Id,Name\n1,x".encode())
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b' ID ,name\n2,"NA"\n3\n4,y,extra\n'))
