@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pipewell.functions.geo import EARTH_RADIUS_KM, chord_for, great_circle_km, squared_chord, unit_vector
 from pipewell.functions.sql import literal
@@ -21,6 +22,8 @@ VECTOR = ("_x", "_y", "_z")
 NEAR_VECTOR = ("_near_x", "_near_y", "_near_z")
 CUBE = ("_i", "_j", "_k")
 
+_BROADCAST_TARGETS = 50_000
+
 
 def sites_of(df: DataFrame, *aggregates: str, keys: Sequence[str] = ()) -> DataFrame:
     """One row per site, or per site and ``keys``, with the aggregates. Rows without a site go."""
@@ -45,11 +48,12 @@ def cube_of(vector: Sequence[str], side: float, names: Sequence[str] = CUBE) ->
     return [f"floor({part} / {literal(side)}) AS {name}" for part, name in zip(vector, names)]
 
 
-def sites_within(origins: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
+def sites_within(origins: DataFrame, targets: DataFrame, radius_km: float, most_targets: int | None = None) -> DataFrame:
     """Every pair of an origin site and a target site at most ``radius_km`` apart, once.
 
     A pair has the columns of both sides, the target's site as ``near_lat`` and ``near_lon``, and
-    ``distance_km``. Each target is sent to up to eight cubes, so pass the smaller side as targets.
+    ``distance_km``. Each target is sent to up to eight cubes, so pass the smaller side as targets. If
+    the caller has counted that there are few, at most ``most_targets``, the origins are not shuffled.
     """
     if radius_km <= 0:
         raise ValueError("radius_km must be above 0")
@@ -61,12 +65,16 @@ def sites_within(origins: DataFrame, targets: DataFrame, radius_km: float) -> Da
             floor(({part} + {literal(reach)}) / {literal(side)}))) AS {name}"""
         for part, name in zip(NEAR_VECTOR, CUBE)
     )
-    # The comparisons far outweigh the input, so the task count is fixed instead of sized by input bytes.
-    tasks = shuffle_partitions(origins.sparkSession)
-    left = with_vector(origins).selectExpr("*", *cube_of(VECTOR, side)).repartition(tasks, *CUBE)
-    right = as_targets(targets).selectExpr("*", *reached_cubes).repartition(tasks, *CUBE)
+    left = with_vector(origins).selectExpr("*", *cube_of(VECTOR, side))
+    right = as_targets(targets).selectExpr("*", *reached_cubes)
+    if most_targets is not None and most_targets <= _BROADCAST_TARGETS:
+        right = F.broadcast(right)
+    else:
+        # The comparisons far outweigh the input, so the task count is fixed instead of sized by input bytes.
+        tasks = shuffle_partitions(origins.sparkSession)
+        left, right = left.repartition(tasks, *CUBE), right.repartition(tasks, *CUBE).hint("merge")
     return (
-        left.join(right.hint("merge"), list(CUBE))
+        left.join(right, list(CUBE))
         .where(f"{squared_chord(VECTOR, NEAR_VECTOR)} <= {literal(reach**2)}")
         .selectExpr(
             f"* EXCEPT ({', '.join(CUBE + VECTOR + NEAR_VECTOR)})",

@@ -1,82 +1,101 @@
-"""One-pass estimates whose memory does not grow with the table or with any group in it."""
+"""One-pass estimates whose memory does not grow with the table or with any group in it.
 
-from collections.abc import Sequence
+Sketches are merged in two steps. In one step a single task would have to merge a sketch from every
+other task, which for a very large table is itself hundreds of gigabytes.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from pipewell.functions.sql import as_rows, literal, literals, quoted
-from pipewell.operators.aggregates import summarize
+from pipewell.operators.aggregates import constant_rows, summarize
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
-HLL_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+_HLL_BITS = 14
+# At this size a quantile's rank has a standard error of about 0.03 percentage points.
+_KLL_SIZE = 4_000
 # With this many counters a frequent value's count is off by under 0.1% of the rows.
 _TRACKED_VALUES = 3_000
+_MERGE_GROUPS = 1_024
+
+
+def _partial_sketches(df: DataFrame, keys: Sequence[str], rows: Iterable[dict[str, str]]) -> DataFrame:
+    """The given rows of aggregates, for each key and each group of input partitions."""
+    grouped = df.selectExpr("*", f"spark_partition_id() % {_MERGE_GROUPS} AS _merge_group")
+    return summarize(grouped, [*keys, "_merge_group"], as_rows(rows))
 
 
 def distinct_sketch(value: str) -> str:
     """An aggregate that sketches the distinct non-null texts. The prefix keeps '', which it would skip."""
-    return f"hll_sketch_agg(concat('=', {value}), {HLL_BITS})"
+    return f"hll_sketch_agg(concat('=', {value}), {_HLL_BITS})"
 
 
 def column_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column, the exact number of values and an estimate of the distinct ones."""
-    return df.selectExpr(
-        as_rows(
-            {
-                "column_name": literal(name),
-                "non_null_count": f"count({quoted(name)})",
-                "distinct_estimate": f"hll_sketch_estimate({distinct_sketch(quoted(name))})",
-            }
-            for name in columns
-        )
+    per_column = (
+        {"column_name": literal(name), "n": f"count({quoted(name)})", "sketch": distinct_sketch(quoted(name))}
+        for name in columns
+    )
+    every_column = constant_rows(df.sparkSession, ({"column_name": name, "n": 0} for name in columns))
+    return summarize(
+        _partial_sketches(df, [], per_column).unionByName(every_column, allowMissingColumns=True),
+        ["column_name"],
+        "sum(n) AS non_null_count",
+        "hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate",
     )
 
 
 def measure_quantiles(
     df: DataFrame, keys: Sequence[str], measures: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Estimated percentiles of each measure in each group that has values of it."""
-    shares = literals(percent / 100 for percent in percents)
-    per_measure = as_rows(
+    """Estimated percentiles of each measure in each group that has values of it, in the measures' common type."""
+    common_type = df.selectExpr(f"coalesce({', '.join(measures)})").dtypes[0][1]
+    per_measure = (
         {
             "measure_name": literal(name),
-            "value_count": f"count({name})",
-            "estimates": f"percentile_approx({name}, array({shares}), {_QUANTILE_ACCURACY})",
+            "n": f"count({name})",
+            "sketch": f"kll_sketch_agg_double(double({name}), {_KLL_SIZE})",
         }
         for name in measures
     )
-    per_percent = as_rows(
-        {"pct": str(percent), "quantile_estimate": f"estimates[{index}]"}
-        for index, percent in enumerate(percents)
+    merged = summarize(
+        _partial_sketches(df, keys, per_measure).where("n > 0"),
+        [*keys, "measure_name"],
+        "sum(n) AS value_count",
+        f"kll_merge_agg_double(sketch, {_KLL_SIZE}) AS sketch",
     )
-    return (
-        summarize(df, keys, per_measure)
-        .where("value_count > 0")
-        .selectExpr(*keys, "measure_name", "value_count", per_percent)
-        .select(*keys, "measure_name", "pct", "value_count", "quantile_estimate")
+    estimates = f"kll_sketch_get_quantile_double(sketch, array({literals(percent / 100 for percent in percents)}))"
+    return merged.selectExpr("*", f"posexplode({estimates}) AS (position, estimate)").selectExpr(
+        *keys,
+        "measure_name",
+        f"array({literals(percents)})[position] AS pct",
+        "value_count",
+        f"CAST(estimate AS {common_type}) AS quantile_estimate",
     )
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
-    """The values, null included, that fill at least ``min_share`` of a column, with estimated counts.
+    """The values, null included, that fill at least ``min_share`` of a text column, with estimated counts.
 
     None is missed, and none that fills less than half that share is listed.
     """
     if not 0.004 <= min_share <= 1:
         raise ValueError("min_share must lie between 0.004 and 1")
     cut = 0.75 * min_share
-    per_column = as_rows(
+    per_column = (
         {
             "column_name": literal(name),
-            "top": f"approx_top_k({quoted(name)}, {int(2 / cut)}, {_TRACKED_VALUES})",
-            "row_count": "count(*)",
+            "n": "count(*)",
+            "sketch": f"approx_top_k_accumulate({quoted(name)}, {_TRACKED_VALUES})",
         }
         for name in columns
     )
-    return (
-        df.selectExpr(per_column)
-        .selectExpr("column_name", "inline(top) AS (frequent_value, count_estimate)", "row_count")
-        .where(f"count_estimate >= {literal(cut)} * row_count")
+    merged = summarize(
+        _partial_sketches(df, [], per_column),
+        ["column_name"],
+        "sum(n) AS row_count",
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {int(2 / cut)}) AS top",
     )
+    listed = merged.selectExpr("column_name", "inline(top) AS (frequent_value, count_estimate)", "row_count")
+    return listed.where(f"count_estimate >= {literal(cut)} * row_count")

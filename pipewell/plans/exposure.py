@@ -177,7 +177,7 @@ def proximity_alerts(reports: DataFrame, owners: DataFrame, radius_km: float = R
     """One alert for each failure report and each company of ``company_sites`` with pipe in range."""
     reports = stage(_located(reports, "load_seq", "licence_number"))
     in_range = summarize(
-        sites_within(owners, sites_of(reports), radius_km),
+        sites_within(owners, sites_of(reports), radius_km, most_targets=reports.count()),
         ["near_lat AS lat", "near_lon AS lon", "company_name"],
         "sum(segments) AS segments",
         "min(distance_km) AS nearest_km",

@@ -49,12 +49,10 @@ def appended_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def reloaded_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the amendments without redeliveries, then reset the table to the whole feed."""
-    feed = inputs.amendment_feed(spark, data_dir)
-    table = StoredTable(spark, scratch_path(spark, "output"))
-    table.append(feed.distinct())
-    return table.replace(feed)
+def reloaded_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace whatever the registry's working copy holds with the raw rows."""
+    copy = StoredTable(spark, f"{inputs.output_folder(spark, output_dir)}/segments_working_copy")
+    return copy.replace(inputs.raw_segments(spark, data_dir))
 
 
 def exported_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pipewell import schemas
 from pipewell.plans import lenient, strict
 from pipewell.queries import inputs
-from pipewell.sources.csv_records import restore_files
+from pipewell.sources.filesystem import Folder
 from pipewell.sources.scratch import scratch_path
-from pipewell.sources.tables import scan_table
 from pipewell.streaming import clean_tables, monitors
 from pipewell.streaming.correction_match import match_corrections
 from pipewell.streaming.feeds import replay_table
@@ -24,13 +23,17 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_segment_csv_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the leniently cleaned segments current while the registry files land in no particular order."""
-    archive = scan_table(spark, data_dir, "segment_csv")
+    """Keep the leniently cleaned segments current while the registry files land, the last ones first."""
+    files = Folder(spark, inputs.csv_folder(spark, data_dir, "segment_csv"))
     landing, output = scratch_path(spark, "landing"), scratch_path(spark, "stream")
-    for wave in range(_FILE_WAVES):
-        restore_files(archive.where(f"pmod(xxhash64(file_name), {_FILE_WAVES}) = {wave}"), landing)
-        table = clean_tables.clean_arriving_files(spark, landing, lenient.SEGMENTS, output)
-    return table.read().drop("record_seq")
+    waiting = [name for name in reversed(files.names()) if name != "_SUCCESS"]
+    per_wave = max(1, len(waiting) // _FILE_WAVES)
+    while waiting:
+        for name in waiting[:per_wave]:
+            files.move_entry(name, Folder(spark, landing))
+        waiting = waiting[per_wave:]
+        clean_tables.clean_arriving_files(spark, landing, lenient.SEGMENTS, output)
+    return clean_tables.cleaned_files(spark, lenient.SEGMENTS, output).read().drop("record_seq")
 
 
 def stream_wells_strict_clean(spark: SparkSession, data_dir: str) -> DataFrame:

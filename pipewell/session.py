@@ -3,16 +3,25 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a longer method, so Spark should split such code instead of running it slowly.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    # No row is ever too late, so streaming state only grows and must live on disk, not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,7 +38,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side[T](spark: SparkSession, work: Callable[..., T], *arguments: Iterable) -> list[T]:
+def side_by_side(spark: SparkSession, work: Callable[..., T], *arguments: Iterable) -> list[T]:
     """``map`` for a few independent Spark actions, run at once so that a small one fills idle cores."""
     in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:

@@ -31,6 +31,12 @@ class Folder:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def move_entry(self, name: str, destination: "Folder") -> None:
+        """Move an entry that this application wrote into another folder, where it appears whole."""
+        self._fs.mkdirs(destination._path)
+        if not self._fs.rename(self._path.suffix(f"/{name}"), destination._path.suffix(f"/{name}")):
+            raise OSError(f"Cannot move {name} from {self._path.toString()} to {destination._path.toString()}")
+
     def remove(self) -> None:
         """Remove the folder. Only for scratch tables that this application wrote."""
         self._fs.delete(self._path, True)

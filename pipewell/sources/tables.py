@@ -31,7 +31,9 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows at a path, which may hold a ``StoredTable`` or plain Parquet files."""
+    """The rows of a ``StoredTable``, of plain Parquet files or, given ``table:<name>``, of a catalog table."""
+    if path.startswith("table:"):
+        return spark.table(path.removeprefix("table:"))
     stored = StoredTable(spark, path)
     return stored.read() if stored.exists() else spark.read.parquet(path)
 
@@ -51,7 +53,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._completed_writes())
+        return bool(self._current_writes())
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, oldest first, for tools that read the files."""
@@ -65,11 +67,11 @@ class StoredTable:
 
     def labels(self) -> list[str]:
         """The labels of all completed writes, oldest first: the record of what has been applied."""
-        return [write.label for write in self._completed_writes() if write.label]
+        return [write.label for write in self._writes() if write.label and self._is_complete(write)]
 
     def current_label(self) -> str | None:
         """The label of the latest completed write."""
-        writes = self._completed_writes()
+        writes = self._current_writes()
         return writes[-1].label if writes else None
 
     def schema(self) -> StructType:
@@ -91,10 +93,9 @@ class StoredTable:
 
     def append(self, df: DataFrame, label: str | None = None) -> None:
         """Add rows, matching columns by position. A label that was applied before adds nothing."""
-        writes = self._completed_writes()
-        if label and any(write.label == label for write in writes):
+        if label and any(write.label == label and self._is_complete(write) for write in self._writes()):
             return
-        if writes:
+        if self.exists():
             stored = self._schema or self.schema()
             if [kind for _, kind in df.dtypes] != [field.dataType.simpleString() for field in stored]:
                 raise SchemaError(
@@ -108,16 +109,18 @@ class StoredTable:
         matches = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
         return [_Write(match[0], int(match[1]), match[2] == "full", match[3]) for match in matches]
 
-    def _completed_writes(self) -> list[_Write]:
-        writes = self._writes()
-        unchecked = {write.name for write in writes} - self._complete
-        self._complete.update(name for name in unchecked if self._folder.contains(f"{name}/_SUCCESS"))
-        return [write for write in writes if write.name in self._complete]
+    def _is_complete(self, write: _Write) -> bool:
+        if write.name not in self._complete and self._folder.contains(f"{write.name}/_SUCCESS"):
+            self._complete.add(write.name)
+        return write.name in self._complete
 
     def _current_writes(self) -> list[_Write]:
-        writes = self._completed_writes()
-        start = max((index for index, write in enumerate(writes) if write.is_full), default=0)
-        return writes[start:]
+        current = []
+        for write in filter(self._is_complete, reversed(self._writes())):
+            current.append(write)
+            if write.is_full:
+                break
+        return current[::-1]
 
     def _write(self, df: DataFrame, kind: str, label: str | None) -> str:
         number = max((write.number for write in self._writes()), default=0) + 1

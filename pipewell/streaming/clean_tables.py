@@ -13,6 +13,11 @@ from pipewell.sources.tables import StoredTable
 from pipewell.streaming.feeds import for_each_batch, run_stream
 
 
+def cleaned_files(spark: SparkSession, profile: LenientProfile, output_dir: str) -> KeyedTable:
+    """The table that ``clean_arriving_files`` keeps, for readers while it runs."""
+    return KeyedTable(spark, f"{output_dir}/clean", [profile.key], FILE_ORDER)
+
+
 def clean_arriving_files(
     spark: SparkSession, folder: str, profile: LenientProfile, output_dir: str, every: str | None = None
 ) -> KeyedTable:
@@ -20,7 +25,7 @@ def clean_arriving_files(
 
     A key's first record goes by file name and position, never by arrival, so a late file can replace rows.
     """
-    table = KeyedTable(spark, f"{output_dir}/clean", [profile.key], FILE_ORDER)
+    table = cleaned_files(spark, profile, output_dir)
     quarantine = StoredTable(spark, f"{output_dir}/clean_quarantine")
 
     def apply(lines: DataFrame, label: str) -> None:
