@@ -20,7 +20,7 @@ OnUnconvertible = Literal["quarantine", "stop"]
 
 
 def assess_table(raw: DataFrame, profile: StrictProfile, on_unconvertible: OnUnconvertible) -> DataFrame:
-    """Judge each key's first row, once for all outputs. In 'stop' mode an unconvertible value is an error."""
+    """Assess each key's first row, once for all outputs. In 'stop' mode an unconvertible value is an error."""
     if on_unconvertible not in ("quarantine", "stop"):
         raise ValueError(f"on_unconvertible must be 'quarantine' or 'stop', not {on_unconvertible!r}")
     assessed = stage(strict.assess_numbered(raw, profile))
@@ -58,7 +58,7 @@ def run_strict_rebuild(
 ) -> DataFrame:
     """Rebuild both typed tables, and return how many rows each stage removed.
 
-    Both inputs are checked and judged before anything is published. The report folder gets the tables
+    Both inputs are checked and assessed before anything is published. The report folder gets the tables
     ``repeated_keys``, ``schemas`` and ``row_accounting``.
     """
     spark = raw_segments.sparkSession
@@ -68,7 +68,8 @@ def run_strict_rebuild(
     typed = side_by_side(spark, publish, assessed, (segments_target, wells_target))
 
     def report(title: str, parts: Iterable[DataFrame]) -> DataFrame:
-        return StoredTable(spark, f"{report_dir}/{title}").replace(stack_labelled("dataset", dict(zip(DATASETS, parts))))
+        both = stack_labelled("dataset", dict(zip(DATASETS, parts)))
+        return StoredTable(spark, f"{report_dir}/{title}").replace(both)
 
     report("repeated_keys", map(cleaning_audits.repeated_keys, raw, profiles))
     report("schemas", map(describe_schema, typed))

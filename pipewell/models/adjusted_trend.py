@@ -93,11 +93,12 @@ def _indexes(periods: DataFrame, years: int) -> DataFrame:
     completed = log_growth("completed", "completed", 1)
     evident = f"coalesce({log_growth('evident', 'evident', _MIN_FAILURES)}, {completed})"
     panel = log_growth("panel_as_later", "panel_as_earlier", _MIN_FAILURES)
+    follows_directly = f"period_start - lag(period_start) {in_order} = {years}"
     steps = {
         "observed_index": log_growth("failures", "failures", 1),
         "with_late_reports_index": completed,
         "evident_only_index": evident,
-        "adjusted_index": f"coalesce(if(period_start - lag(period_start) {in_order} = {years}, {panel}, NULL), {evident})",
+        "adjusted_index": f"coalesce(if({follows_directly}, {panel}, NULL), {evident})",
     }
     own = ("period_start", "years", "failures")
     return (

@@ -30,7 +30,7 @@ def examples(segments: DataFrame) -> DataFrame:
             "pipe_material",
             "material",
             "double(pipe_outside_diameter_mm) AS diameter",
-            "CASE WHEN pipe_max_operating_pressure_kpa > 0 THEN double(pipe_max_operating_pressure_kpa) END AS pressure",
+            "if(pipe_max_operating_pressure_kpa > 0, double(pipe_max_operating_pressure_kpa), NULL) AS pressure",
         )
     )
 

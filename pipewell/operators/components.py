@@ -76,9 +76,9 @@ def _best_joined_node(edges: DataFrame, shards: int, seed: int) -> DataFrame:
             "*",
             f"xxhash64(a, {seed}) AS a_priority",
             f"xxhash64(b, {seed}) AS b_priority",
-            f"pmod(xxhash64(a, b, {seed}), {shards}) AS shard",
+            f"int(pmod(xxhash64(a, b, {seed}), {shards})) AS shard",
         )
-        .repartition(shards, "shard")
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(lead_shard, f"node {node_type}, leader {node_type}")
     )

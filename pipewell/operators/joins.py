@@ -41,8 +41,8 @@ def join_spread(
     count its keys, so it should be a stored or staged table. Its rows should be distinct, since the
     salt is a hash of the row: a random salt could change when a lost task is run again.
     """
-    is_small = _estimated_bytes(rows) <= rows_per_task * _BYTES_PER_ROW
-    parts = {} if is_small else _parts_per_key(rows, keys, rows_per_task)
+    cannot_crowd = _estimated_bytes(rows) <= rows_per_task * _BYTES_PER_ROW or _will_be_broadcast(lookup)
+    parts = {} if cannot_crowd else _parts_per_key(rows, keys, rows_per_task)
     if not parts:
         return join_null_safe(rows, lookup, keys, how)
     rows, lookup = _salt(rows, lookup, keys, parts, "_salt")
@@ -81,6 +81,11 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _will_be_broadcast(df: DataFrame) -> bool:
+    """Whether the table is under Spark's own size limit for a broadcast, so that nothing is shuffled by key."""
+    return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _parts_per_key(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> dict[int, list[int]]:
     """The hashes of the crowded keys, grouped by the number of parts that they need."""
     counts = summarize(rows, [f"{_key_hash(rows, keys)} AS key_hash"], "count(*) AS n")

@@ -48,7 +48,9 @@ def cube_of(vector: Sequence[str], side: float, names: Sequence[str] = CUBE) ->
     return [f"floor({part} / {literal(side)}) AS {name}" for part, name in zip(vector, names)]
 
 
-def sites_within(origins: DataFrame, targets: DataFrame, radius_km: float, most_targets: int | None = None) -> DataFrame:
+def sites_within(
+    origins: DataFrame, targets: DataFrame, radius_km: float, most_targets: int | None = None
+) -> DataFrame:
     """Every pair of an origin site and a target site at most ``radius_km`` apart, once.
 
     A pair has the columns of both sides, the target's site as ``near_lat`` and ``near_lon``, and

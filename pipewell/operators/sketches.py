@@ -27,8 +27,8 @@ def _partial_sketches(df: DataFrame, keys: Sequence[str], rows: Iterable[dict[st
 
 
 def distinct_sketch(value: str) -> str:
-    """An aggregate that sketches the distinct non-null texts. The prefix keeps '', which it would skip."""
-    return f"hll_sketch_agg(concat('=', {value}), {_HLL_BITS})"
+    """An aggregate that sketches the distinct non-null values. Hashing first keeps '', which it would skip."""
+    return f"hll_sketch_agg(CASE WHEN {value} IS NOT NULL THEN xxhash64({value}) END, {_HLL_BITS})"
 
 
 def column_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:

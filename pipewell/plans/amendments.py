@@ -96,8 +96,8 @@ def history_as_of(history: DataFrame, moment: str) -> DataFrame:
 def ownership_transfers(history: DataFrame) -> DataFrame:
     """How many segments passed straight from one company to another in each month. Respellings don't count."""
     owner = fold_company("company_name")
-    sellers = history.where("valid_to IS NOT NULL").selectExpr("segment_id", "valid_to AS at", f"{owner} AS from_company")
-    buyers = history.where("valid_from IS NOT NULL").selectExpr("segment_id", "valid_from AS at", f"{owner} AS to_company")
+    sellers = history.selectExpr("segment_id", "valid_to AS at", f"{owner} AS from_company")
+    buyers = history.selectExpr("segment_id", "valid_from AS at", f"{owner} AS to_company")
     return summarize(
         sellers.join(buyers, ["segment_id", "at"]).where("from_company <> to_company"),
         ["trunc(CAST(at AS date), 'month') AS month_start", "from_company", "to_company"],

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pipewell.functions.dates import MDY, serial_to_date
 from pipewell.functions.numbers import DIGITS, UNSIGNED, is_number
-from pipewell.functions.sql import as_rows, literal
+from pipewell.functions.sql import as_rows, literal, quoted
 from pipewell.functions.text import is_blank, wholly_matches
 from pipewell.operators import columns, filters, profiling
 from pipewell.operators.aggregates import stack_labelled, summarize
@@ -65,10 +65,9 @@ def misshapen_dates(raw: DataFrame) -> DataFrame:
 def rejected_rows(raw: DataFrame, profile: StrictProfile) -> DataFrame:
     """Every raw row that does not reach the clean table, whole, with the first ``reason`` that applies."""
     raw = strict.checked(raw, profile, "load_seq")
-    flagged = flag_first(raw, [profile.key], "load_seq").selectExpr("*", "struct(* EXCEPT (is_first)) AS original")
     return (
-        strict.assess(flagged, profile)
-        .selectExpr("original.*", "if(is_first, reject_reason, 'duplicate') AS reason")
+        strict.with_verdict(flag_first(raw, [profile.key], "load_seq"), profile)
+        .selectExpr(*map(quoted, raw.columns), "if(is_first, reject_reason, 'duplicate') AS reason")
         .where("reason IS NOT NULL")
     )
 

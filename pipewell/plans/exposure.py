@@ -54,7 +54,13 @@ def with_exposure(
 def linked_table(exposure: DataFrame) -> DataFrame:
     """The columns of the published linked table."""
     return exposure.selectExpr(
-        "segment_id", "material", "environment", "lat IS NOT NULL AS located", "nearby_failures", "nearest_km", "exposed"
+        "segment_id",
+        "material",
+        "environment",
+        "lat IS NOT NULL AS located",
+        "nearby_failures",
+        "nearest_km",
+        "exposed",
     )
 
 

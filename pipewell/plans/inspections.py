@@ -14,7 +14,7 @@ from pipewell.plans.geography import CELL, CELL_DEG, map_cell
 from pipewell.plans.risk_factors import RISK_GROUP
 from pipewell.sources.scratch import stage
 
-# Engineering judgement, not fitted values: how much each threat counts, summing to 1.
+# Chosen by hand, not fitted: how much each threat counts, summing to 1.
 SCORE_WEIGHTS = {"material": 0.20, "service": 0.20, "stress": 0.15, "age": 0.15, "failures": 0.30}
 # How prone a material is to degrade in service, and how corrosive an environment is, from 0 to 1.
 MATERIAL_THREAT = {"steel": 1.0, "aluminum": 0.6, "fibreglass": 0.35, "composite": 0.3, "polyethylene": 0.2}
@@ -74,7 +74,11 @@ def company_plans(exposure: DataFrame, risk: DataFrame, one_in: int = 10) -> Dat
         "company_key", "segment_id", "segment_length_km", "risk_ratio", "nearby_failures"
     )
     ordered = with_preceding(
-        candidates, ["company_key"], _priority_order(), ranks_before=("sum", "1"), km_before=("sum", "segment_length_km")
+        candidates,
+        ["company_key"],
+        _priority_order(),
+        ranks_before=("sum", "1"),
+        km_before=("sum", "segment_length_km"),
     )
     return (
         join_spread(ordered, company_km, ["company_key"])

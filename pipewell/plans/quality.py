@@ -45,12 +45,10 @@ def failed_checks(clean: DataFrame, key: str, checks: Mapping[str, str]) -> Data
 
 def value_shapes(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each text format occurs in each column, with its lowest value as an example."""
-    return summarize(
-        raw.unpivot([], list(columns), "column_name", "value"),
-        ["column_name", f"{value_shape('value')} AS shape"],
-        "count(*) AS row_count",
-        "min(value) AS example_value",
-    )
+    cells = raw.unpivot([], list(columns), "column_name", "value")
+    values = summarize(cells, ["column_name", "value"], "count(*) AS n")
+    shape = f"{value_shape('value')} AS shape"
+    return summarize(values, ["column_name", shape], "sum(n) AS row_count", "min(value) AS example_value")
 
 
 def duplicate_conflicts(raw: DataFrame, key: str) -> DataFrame:
@@ -150,4 +148,5 @@ def company_name_groups(variants: DataFrame, letters_per_edit: int = 6) -> DataF
         "min_by(node, struct(-name_rows, node)) AS canonical_name",
         "sum(name_rows) AS group_rows",
     )
-    return join_spread(members, groups, ["component"]).selectExpr("node AS name", "canonical_name", "name_rows", "group_rows")
+    grouped = join_spread(members, groups, ["component"])
+    return grouped.selectExpr("node AS name", "canonical_name", "name_rows", "group_rows")

@@ -165,35 +165,41 @@ def checked(raw: DataFrame, profile: StrictProfile, *also_needed: str) -> DataFr
     return raw
 
 
+def with_verdict(raw: DataFrame, profile: StrictProfile) -> DataFrame:
+    """Add the first rule that each ``checked`` row fails on its own, as ``reject_reason``; null if it passes."""
+    unconvertible = any_of(
+        f"({_typed(name)} IS NULL AND {profile.repaired_text(name)} IS NOT NULL)" for name in profile.converted_columns
+    )
+    rules = profile.deletion_rules() | {"unconvertible": unconvertible}
+    reason = "CASE " + " ".join(f"WHEN {rule} THEN '{name}'" for name, rule in rules.items()) + " END"
+    values = (f"{profile.typed_value(name)} AS {_typed(name)}" for name in profile.converted_columns)
+    # A filter cannot be pushed below a generator. Otherwise one on the reason would repeat every rule.
+    return raw.selectExpr("*", *values).selectExpr("*", f"explode(array({reason})) AS reject_reason")
+
+
+def _typed(column: str) -> str:
+    return f"_typed_{column}"
+
+
 def assess(raw: DataFrame, profile: StrictProfile) -> DataFrame:
-    """Judge and convert every row on its own, without a shuffle.
+    """Check and convert every row on its own, without a shuffle.
 
     The result has the clean columns, any further columns of the input, and ``reject_reason``, which is
     null for a good row. An unconvertible row also carries its ``raw_values``.
     """
     raw = checked(raw, profile)
-    typed = {name: f"_typed_{name}" for name in profile.converted_columns}
-    unconvertible = any_of(
-        f"({value} IS NULL AND {profile.repaired_text(name)} IS NOT NULL)" for name, value in typed.items()
-    )
-    rules = profile.deletion_rules() | {"unconvertible": unconvertible}
-    reason = "CASE " + " ".join(f"WHEN {rule} THEN '{name}'" for name, rule in rules.items()) + " END"
     kept = [name for name in raw.columns if name not in (*profile.dropped, *profile.depth_columns)]
 
     def output(name: str) -> str:
-        source, target = typed.get(name, name), profile.renamed.get(name, name)
+        source = _typed(name) if name in profile.converted_columns else name
+        target = profile.renamed.get(name, name)
         return quoted(source) if source == target else f"{quoted(source)} AS {quoted(target)}"
 
-    return (
-        raw.selectExpr("*", *(f"{profile.typed_value(name)} AS {value}" for name, value in typed.items()))
-        # A filter cannot be pushed below a generator. Otherwise one on the reason would repeat every rule.
-        .selectExpr("*", f"explode(array({reason})) AS reject_reason")
-        .selectExpr(
-            *map(output, (*kept, *profile.depth_columns)),
-            "reject_reason",
-            f"""CASE WHEN reject_reason = 'unconvertible'
-                THEN struct({", ".join(map(quoted, raw.columns))}) END AS raw_values""",
-        )
+    raw_values = f"struct({', '.join(map(quoted, raw.columns))})"
+    return with_verdict(raw, profile).selectExpr(
+        *map(output, (*kept, *profile.depth_columns)),
+        "reject_reason",
+        f"CASE WHEN reject_reason = 'unconvertible' THEN {raw_values} END AS raw_values",
     )
 
 

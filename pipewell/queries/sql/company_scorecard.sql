@@ -9,6 +9,7 @@ WITH pipe AS (
 )
 SELECT company_key, coalesce(n, 0) AS segments, coalesce(km, 0)::DECIMAL(19,2) AS total_km,
     coalesce(hits, 0) AS exposed_segments, coalesce(hit_km, 0)::DECIMAL(19,2) AS exposed_km,
-    coalesce(failed, 0) AS failed_wells, if(total_km > 0, 100 * failed_wells / total_km::DOUBLE, NULL) AS failures_per_100km
+    coalesce(failed, 0) AS failed_wells,
+    if(total_km > 0, 100 * failed_wells / total_km::DOUBLE, NULL) AS failures_per_100km
 FROM pipe FULL JOIN wells USING (company_key)
 WHERE company_key <> ''

@@ -4,7 +4,8 @@ WITH complete AS (
     FROM linked_segments
     WHERE located AND COLUMNS('^segment_length_km$|_(mm|kpa|strength|percentage)$') IS NOT NULL
 ), names AS (
-    SELECT measure FROM (SELECT count(COLUMNS(* EXCLUDE (row_id))) FROM complete) UNPIVOT (n FOR measure IN (COLUMNS(*)))
+    SELECT measure
+    FROM (SELECT count(COLUMNS(* EXCLUDE (row_id))) FROM complete) UNPIVOT (n FOR measure IN (COLUMNS(*)))
 ), ranked AS (
     SELECT *, rank() OVER (PARTITION BY measure ORDER BY x) + (count(*) OVER (PARTITION BY measure, x) - 1) / 2 AS r
     FROM complete UNPIVOT (x FOR measure IN (COLUMNS(* EXCLUDE (row_id))))

@@ -1,6 +1,7 @@
 -- uses: wells_strict_clean
 WITH dated AS (
-    SELECT company_name, date_trunc('month', detection_date)::DATE AS month FROM wells_strict_clean WHERE company_name <> ''
+    SELECT company_name, date_trunc('month', detection_date)::DATE AS month
+    FROM wells_strict_clean WHERE company_name <> ''
 ), calendar AS (
     SELECT company_name, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month_start
     FROM dated GROUP BY company_name

@@ -2,7 +2,8 @@
 WITH pairs AS (
     SELECT f.licence_number, s.segment_id,
         floor(0.5 + 2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(f.lat - s.lat) / 2), 2)
-            + cos(radians(s.lat)) * cos(radians(f.lat)) * pow(sin(radians(f.lon - s.lon) / 2), 2)))))::BIGINT AS distance_m
+            + cos(radians(s.lat)) * cos(radians(f.lat)) * pow(sin(radians(f.lon - s.lon) / 2), 2)))))::BIGINT
+            AS distance_m
     FROM located_failures f, labelled_segments s
     WHERE s.located
 )

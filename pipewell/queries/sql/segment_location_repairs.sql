@@ -9,7 +9,7 @@ WITH ends AS (
     SELECT facility, round(avg(y)) AS mean_y, round(avg(x)) AS mean_x
     FROM ends WHERE is_placed AND facility <> ''
     GROUP BY facility HAVING max(y) - min(y) <= 20 AND max(x) - min(x) <= 20
-), judged AS (
+), proposals AS (
     SELECT segment_id, y, x, round(avg(mean_y)) AS near_y, round(avg(mean_x)) AS near_x,
         CASE WHEN abs(y) BETWEEN 9001 AND 18000 AND abs(x) <= 9000 THEN 'swapped'
             WHEN max(mean_y) - min(mean_y) <= 20 AND max(mean_x) - min(mean_x) <= 20 THEN 'neighbours'
@@ -20,4 +20,4 @@ SELECT segment_id,
     (CASE method WHEN 'swapped' THEN x WHEN 'neighbours' THEN near_y END / 100)::DECIMAL(9,2) AS proposed_lat,
     (CASE method WHEN 'swapped' THEN y WHEN 'neighbours' THEN near_x END / 100)::DECIMAL(9,2) AS proposed_lon,
     method
-FROM judged
+FROM proposals

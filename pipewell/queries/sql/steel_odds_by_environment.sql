@@ -1,8 +1,10 @@
 -- uses: linked_segments
 WITH counts AS (
     SELECT environment,
-        count(*) FILTER (material = 'steel' AND exposed) AS a, count(*) FILTER (material = 'steel' AND NOT exposed) AS b,
-        count(*) FILTER (material <> 'steel' AND exposed) AS c, count(*) FILTER (material <> 'steel' AND NOT exposed) AS d,
+        count(*) FILTER (material = 'steel' AND exposed) AS a,
+        count(*) FILTER (material = 'steel' AND NOT exposed) AS b,
+        count(*) FILTER (material <> 'steel' AND exposed) AS c,
+        count(*) FILTER (material <> 'steel' AND NOT exposed) AS d,
         count(*) AS n
     FROM linked_segments WHERE located AND material <> 'unknown' GROUP BY ALL
 )

@@ -6,7 +6,8 @@ WITH stages(stage_no, stage, reasons) AS (
     SELECT 'segments' AS dataset, count(*) AS n FROM segments_raw
     UNION ALL SELECT 'wells', count(*) FROM well_failures_raw
 ), removed AS (
-    SELECT *, (SELECT count(*) FROM strict_rejects r WHERE r.dataset = sizes.dataset AND reason IN reasons) AS rows_removed
+    SELECT *,
+        (SELECT count(*) FROM strict_rejects r WHERE r.dataset = sizes.dataset AND reason IN reasons) AS rows_removed
     FROM sizes, stages
 )
 SELECT dataset, stage_no, stage, rows_removed,

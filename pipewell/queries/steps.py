@@ -88,7 +88,8 @@ def misshapen_detection_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measured_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the registry's key and the columns that become numbers or dates."""
-    return columns.select_columns(inputs.raw_segments(spark, data_dir), [SEGMENT_KEY, *_SEGMENT_RULES.converted_columns])
+    names = [SEGMENT_KEY, *_SEGMENT_RULES.converted_columns]
+    return columns.select_columns(inputs.raw_segments(spark, data_dir), names)
 
 
 def columns_with_units(spark: SparkSession, data_dir: str) -> DataFrame:

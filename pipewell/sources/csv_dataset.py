@@ -31,7 +31,8 @@ class CsvDataset:
         schema = ", ".join([*(f"f{index} string" for index in range(width)), "malformed string"])
         options = """map('escape', '"', 'columnNameOfCorruptRecord', 'malformed')"""
         # As a generator the parser runs once per record, however many filters use its result.
-        return records.selectExpr("*", f"explode(array(from_csv(csv_text, '{schema}', {options}))) AS parsed").selectExpr(
+        parsed = records.selectExpr("*", f"explode(array(from_csv(csv_text, '{schema}', {options}))) AS parsed")
+        return parsed.selectExpr(
             "*", f"if(parsed.malformed IS NULL, {width}, {count_fields('csv_text')}) AS field_count"
         )
 

@@ -29,7 +29,11 @@ def match_corrections(
         return f"floor(unix_date(CAST({moment} AS date)) / {within_days})"
 
     reports = drop_missing(reports, [WELL_KEY]).selectExpr(
-        "load_seq", WELL_KEY, "loaded_at", f"{slot('loaded_at')} AS slot", f"int(pmod(xxhash64(load_seq), {salts})) AS salt"
+        "load_seq",
+        WELL_KEY,
+        "loaded_at",
+        f"{slot('loaded_at')} AS slot",
+        f"int(pmod(xxhash64(load_seq), {salts})) AS salt",
     )
     issued = drop_missing(corrections, [WELL_KEY]).select("correction_id", WELL_KEY, "issued_at")
     probes = issued.dropDuplicates(["correction_id"]).selectExpr(

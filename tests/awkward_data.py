@@ -111,18 +111,25 @@ class _Maker(random.Random):
         records = [(name, csv_record(map(spell, header))) for name, spell in zip([*names, "bare.csv"], spellings)]
         for row in rows:
             fields = self.mostly(row, [[], [" "], row[:3], row[:-1], [*row, ""], [*row, "x,y"], header], 0.1)
-            records.append((self.choice(names), csv_record(fields, self.mostly(csv.QUOTE_MINIMAL, [csv.QUOTE_ALL], 0.2))))
-        return [{"record_seq": 3 * i - 9, "file_name": name, "csv_text": text} for i, (name, text) in enumerate(records)]
+            file_name, quoting = self.choice(names), self.mostly(csv.QUOTE_MINIMAL, [csv.QUOTE_ALL], 0.2)
+            records.append((file_name, csv_record(fields, quoting)))
+        return [dict(record_seq=3 * i - 9, file_name=name, csv_text=text) for i, (name, text) in enumerate(records)]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     """Write the six tables into a folder."""
     make = _Maker(seed)
-    segments = [segment(i, make.key(2000), loaded_at=make.moment(), **make.segment_values()) for i in make.positions(900)]
+    segments = [
+        segment(i, make.key(2000), loaded_at=make.moment(), **make.segment_values()) for i in make.positions(900)
+    ]
     wells = [well(i, make.key(500), loaded_at=make.moment(), **make.well_values()) for i in make.positions(400)]
     kinds = ["upsert"] * 6 + ["withdraw", "withdraw", "Upsert", None]
-    amendments = [amendment(i, make.key(60), make.moment(), make.choice(kinds), **make.segment_values()) for i in range(300)]
-    corrections = [correction(i, make.key(500), make.moment(), make.number(0, 9), make.number(9, 99)) for i in range(200)]
+    amendments = [
+        amendment(i, make.key(60), make.moment(), make.choice(kinds), **make.segment_values()) for i in range(300)
+    ]
+    corrections = [
+        correction(i, make.key(500), make.moment(), make.number(0, 9), make.number(9, 99)) for i in range(200)
+    ]
 
     single_line = [[(row[name] or "").replace("\n", " ") for name in schemas.SEGMENT_COLUMNS] for row in segments[:400]]
     release = [row | make.mostly({}, [{"remarks": "new"}, {"licence_number": "NEW"}], 0.2) for row in wells[20:]]

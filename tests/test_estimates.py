@@ -85,8 +85,8 @@ def test_factor_effects_minimise_the_penalised_loss(spark, data_dir):
     rows = stated("linked_segments", data_dir).query("located")
     steel, sour, wet = rows.material == "steel", rows.environment == "sour", rows.environment == "wet"
     decades = [(day.year - 2000) / 10 for day in rows.permit_approval_date]
-    terms = dict(steel=steel, sour=sour, wet=wet, steel_sour=steel & sour, steel_wet=steel & wet, permit_decades=decades)
-    inputs = pd.DataFrame(terms).assign(intercept=1).astype(float)
+    terms = dict(steel=steel, sour=sour, wet=wet, steel_sour=steel & sour, steel_wet=steel & wet)
+    inputs = pd.DataFrame(terms).assign(intercept=1, permit_decades=decades).astype(float)
 
     found = risk.exposure_factor_effects(spark, data_dir).toPandas().set_index("term")
     coefficients = np.log(found.odds_ratio)
@@ -151,13 +151,14 @@ def test_inspection_zones(spark, sample_dir):
 
 def test_the_forecast_beats_repeating_last_year(spark, data_root):
     folder = str(data_root / "sf0.1")
-    counts = Counter((f.cell_row, f.cell_col, f.detection_date.year) for f in stated("located_failures", folder).itertuples())
-    latest = max(year for *_, year in counts)
+    failures = stated("located_failures", folder).itertuples()
+    counts = Counter(((f.cell_row, f.cell_col), f.detection_date.year) for f in failures)
+    latest = max(year for _, year in counts)
     found = maps.cell_failure_forecast(spark, folder).collect()
     assert sorted(row[:5] for row in found) == sorted(
         {
-            (*cell, year, counts[*cell, year - 1], counts[*cell, year] if year == latest else None)
-            for *cell, seen in counts
+            (*cell, year, counts[cell, year - 1], counts[cell, year] if year == latest else None)
+            for cell, seen in counts
             for year in (latest, latest + 1)
             if seen < year
         }
@@ -206,6 +207,6 @@ def test_each_threat_raises_the_integrity_score(spark):
     }
     rows = [segment(n, name, **mild | change) for n, (name, change) in enumerate([("mild", {}), *worse.items()])]
     failures = failure_facts(strict.clean(raw_wells(spark, well(1, "w")), strict.WELLS))
-    scored = inspections.integrity_scores(exposure.with_exposure(facts(spark, *rows), failures, inspections.SCORE_INPUTS))
-    scores = dict(values_of(scored, "segment_id", "risk_score"))
+    linked = exposure.with_exposure(facts(spark, *rows), failures, inspections.SCORE_INPUTS)
+    scores = dict(values_of(inspections.integrity_scores(linked), "segment_id", "risk_score"))
     assert all(0 < scores["mild"] < scores[name] <= 100 for name in worse)

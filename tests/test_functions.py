@@ -5,6 +5,7 @@ import re
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from functools import partial
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -59,7 +60,8 @@ def test_decimals_agree_with_python(spark, texts):
         value = Decimal(written).quantize(Decimal("0.01"), ROUND_HALF_UP)
         return value if abs(value) < 10_000 else None
 
-    assert evaluate(spark, partial(numbers.to_decimal, decimal_type="decimal(6,2)"), texts) == list(map(expected, texts))
+    found = evaluate(spark, partial(numbers.to_decimal, decimal_type="decimal(6,2)"), texts)
+    assert found == list(map(expected, texts))
 
 
 def test_month_first_dates(spark, either_ansi_mode):
@@ -74,7 +76,8 @@ def test_dates_in_any_known_form(spark):
 
 
 def test_two_digit_years_agree_with_python(spark):
-    texts = [f"{day}-{month}-{year:02}" for day in (0, 1, 29, 31) for month in ("FEB", "dec", "anf") for year in range(100)]
+    combinations = product((0, 1, 29, 31), ("FEB", "dec", "anf"), range(100))
+    texts = [f"{day}-{month}-{year:02}" for day, month, year in combinations]
 
     def expected(written: str) -> date | None:
         try:

@@ -30,7 +30,8 @@ def tangled_edges() -> list[tuple[str, str]]:
     make = random.Random(3)
     chain = [f"c{n}" for n in make.sample(range(300), 300)]
     edges = [*zip(chain, chain[1:]), *((f"r{n}", f"r{(n + 1) % 7}") for n in range(7)), ("self", "self"), ("r0", "r1")]
-    return edges + [(f"h{n}", "hub") for n in range(150)] + [(f"x{make.randrange(80)}", f"x{make.randrange(80)}") for _ in range(90)]
+    edges += [(f"h{n}", "hub") for n in range(150)]
+    return edges + [(f"x{make.randrange(80)}", f"x{make.randrange(80)}") for _ in range(90)]
 
 
 @pytest.mark.parametrize("edges_per_shard", [40, 10_000])
@@ -72,6 +73,7 @@ def test_near_spellings(spark, anchors_per_bucket):
             at = make.randint(0, len(text))
             text = text[:at] + make.choice(["", "a", "𝒜"]) + text[at + make.randint(0, 1) :]
     texts.discard("")
-    expected = [(a, b, n) for a, b in combinations(sorted(texts), 2) if abs(len(a) - len(b)) < 3 and (n := edit_distance(a, b)) < 3]
+    similar_lengths = [(a, b) for a, b in combinations(sorted(texts), 2) if abs(len(a) - len(b)) < 3]
+    expected = [(a, b, n) for a, b in similar_lengths if (n := edit_distance(a, b)) < 3]
     found = near_spellings(frame(spark, "name string", zip(texts)), "name", anchors_per_bucket)
     assert values_of(found, "text_a", "text_b", "edit_distance") == expected

@@ -51,7 +51,8 @@ def test_the_csv_job_checks_both_headers_before_it_writes(spark, tmp_path):
 def test_the_csv_job_gives_the_same_exports_twice(spark, tmp_path):
     records = [rows.segment_record(key) + ",x" for key in ("1", "1", "NA")] + [rows.segment_record("2") + ",x,y"]
     rows.write_csv(tmp_path / "segments/a.csv", [*schemas.SEGMENT_COLUMNS, "File Name"], records)
-    rows.write_csv(tmp_path / "wells/a.csv", WELL_HEADER, [rows.well_record("007"), rows.well_record("7", remarks="a\nb")])
+    reports = [rows.well_record("007"), rows.well_record("7", remarks="a\nb")]
+    rows.write_csv(tmp_path / "wells/a.csv", WELL_HEADER, reports)
     for _ in range(2):
         summary = csv_export.run_csv_export(spark, f"{tmp_path}/segments", f"{tmp_path}/wells", f"{tmp_path}/out")
         assert values_of(summary, *summary.columns) == [
@@ -67,7 +68,8 @@ def test_loading_a_file_again_adds_nothing(spark, tmp_path):
     raw_tables.load_well_files(spark, f"{tmp_path}/in", f"{tmp_path}/raw")
     rows.write_csv(tmp_path / "in/b.csv", WELL_HEADER, [rows.well_record("1")])
     table = raw_tables.load_well_files(spark, f"{tmp_path}/in", f"{tmp_path}/raw")
-    assert values_of(table, "file_name", "record_no", "licence_number") == [("a.csv", 1, "1"), ("a.csv", 3, "NA"), ("b.csv", 1, "1")]
+    loaded = values_of(table, "file_name", "record_no", "licence_number")
+    assert loaded == [("a.csv", 1, "1"), ("a.csv", 3, "NA"), ("b.csv", 1, "1")]
     assert values_of(read_table(spark, f"{tmp_path}/raw_quarantine"), "record_no", "csv_text") == [(2, "too,short")]
 
     typed = strict_tables.rebuild_table(table, strict.WELLS, f"{tmp_path}/typed")
@@ -82,8 +84,18 @@ def test_a_working_copy_resets_whatever_it_held(spark, tmp_path):
 
 def test_incremental_batches_settle_on_each_ids_lowest_position(spark, tmp_path):
     batches = {
-        "first": [segment(10, "replaced"), segment(11, "removed"), segment(12, "absent", licence_number=""), segment(13, None)],
-        "late": [segment(1, "replaced"), segment(2, "removed", segment_length="x"), segment(20, "absent"), segment(21, None)],
+        "first": [
+            segment(10, "replaced"),
+            segment(11, "removed"),
+            segment(12, "absent", licence_number=""),
+            segment(13, None),
+        ],
+        "late": [
+            segment(1, "replaced"),
+            segment(2, "removed", segment_length="x"),
+            segment(20, "absent"),
+            segment(21, None),
+        ],
     }
     for label in ("first", "late", "late"):
         table = table_updates.IncrementalCleanTable(spark, str(tmp_path), strict.SEGMENTS)
@@ -94,7 +106,8 @@ def test_incremental_batches_settle_on_each_ids_lowest_position(spark, tmp_path)
 
 
 def test_amendments_merge_once_and_unusable_ones_are_quarantined(spark, tmp_path):
-    clean = strict.clean(raw_segments(spark, segment(1, "kept"), segment(2, "gone")).selectExpr("*", "'x' AS extra"), strict.SEGMENTS)
+    raw = raw_segments(spark, segment(1, "kept"), segment(2, "gone"))
+    clean = strict.clean(raw.selectExpr("*", "'x' AS extra"), strict.SEGMENTS)
     changes = [amendment(1, "gone", day(1), "withdraw"), amendment(2, "new", day(1)), amendment(3, "", day(1))]
     changes += [amendment(4, "kept", day(1), "delete"), amendment(5, "kept", day(1), approx_lat="north")]
     for _ in range(2):
@@ -106,10 +119,18 @@ def test_amendments_merge_once_and_unusable_ones_are_quarantined(spark, tmp_path
 
 
 def test_history_reads_as_of_any_moment(spark, tmp_path):
-    changes = [amendment(1, "s", day(1)), amendment(2, "s", day(2), company_name="Loser"), amendment(3, "s", day(2), company_name="B")]
-    changes += [amendment(4, "s", day(4), "withdraw"), amendment(5, "s", day(5), "withdraw"), amendment(6, "s", day(6), company_name="B")]
+    changes = [
+        amendment(1, "s", day(1)),
+        amendment(2, "s", day(2), company_name="Loser"),
+        amendment(3, "s", day(2), company_name="B"),
+        amendment(4, "s", day(4), "withdraw"),
+        amendment(5, "s", day(5), "withdraw"),
+        amendment(6, "s", day(6), company_name="B"),
+    ]
     history = table_updates.store_segment_history(
-        strict.clean(raw_segments(spark, segment(1, "s")), strict.SEGMENTS), frame(spark, schemas.AMENDMENTS_SCHEMA, changes), str(tmp_path)
+        strict.clean(raw_segments(spark, segment(1, "s")), strict.SEGMENTS),
+        frame(spark, schemas.AMENDMENTS_SCHEMA, changes),
+        str(tmp_path),
     )
     assert values_of(history, "version_no", "company_name", "valid_from", "valid_to") == [
         (1, "Acme", None, day(2)),
@@ -122,11 +143,13 @@ def test_history_reads_as_of_any_moment(spark, tmp_path):
 
 def test_corrections_apply_twice_without_change(spark, tmp_path):
     typed = strict_tables.rebuild_table(raw_wells(spark, well(1, "a"), well(2, "b")), strict.WELLS, f"{tmp_path}/wells")
-    feed = frame(spark, schemas.CORRECTIONS_SCHEMA, [rows.correction(9, "a", day(1)), rows.correction(1, "a", day(2), "7.005", "")])
+    corrections = [rows.correction(9, "a", day(1)), rows.correction(1, "a", day(2), "7.005", "")]
+    feed = frame(spark, schemas.CORRECTIONS_SCHEMA, corrections)
     for _ in range(2):
         updated = table_updates.backfill_depths(StoredTable(spark, f"{tmp_path}/wells"), feed)
         assert updated.columns == [*typed.columns, "correction_id"]
-        assert values_of(updated, "correction_id", *schemas.DEPTH_COLUMNS) == [(1, Decimal("7.01"), None), (None, 100, 110)]
+        depths = values_of(updated, "correction_id", *schemas.DEPTH_COLUMNS)
+        assert depths == [(1, Decimal("7.01"), None), (None, 100, 110)]
 
 
 def test_the_risk_report_resumes_and_notices_new_settings(spark, tmp_path, monkeypatch):

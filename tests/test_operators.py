@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -107,7 +107,8 @@ def test_a_collation_merges_case_and_accents(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_a_join(spark, skewed, how):
+def test_salting_does_not_change_a_join(spark, skewed, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     _, df = skewed
     lookup = frame(spark, "key string, label string", [("hot", "a"), ("hot", "b"), (None, "c"), ("3", "d"), ("?", "e")])
     plain = joins.join_null_safe(df, lookup, ["key"], how)
@@ -129,13 +130,14 @@ def test_a_key_that_crowds_both_sides_is_tiled(spark):
     left = spark.range(120).selectExpr("id AS a", "if(id < 100, NULL, id) AS key")
     right = spark.range(110).selectExpr("id AS b", "if(id < 50, NULL, id) AS key")
     joined = joins.join_tiled(left, right, ["key"], rows_per_side=8)
-    assert values_of(joined, "a", "b") == [(a, b) for a in range(100) for b in range(50)] + [(n, n) for n in range(100, 110)]
+    assert values_of(joined, "a", "b") == [*product(range(100), range(50)), *((n, n) for n in range(100, 110))]
     assert largest_task_share(joined) < 0.25
 
 
 def test_an_update_copies_nulls_and_ignores_null_keys(spark):
     table = frame(spark, "key string, depth int", [("a", 1), ("b", 2), ("c", 3), (None, 4)])
-    source = frame(spark, "key string, depth int, position int", [("a", 9, 2), ("a", 8, 1), ("b", None, 3), (None, 7, 4)])
+    changes = [("a", 9, 2), ("a", 8, 1), ("b", None, 3), (None, 7, 4)]
+    source = frame(spark, "key string, depth int, position int", changes)
     updated = updates.update_from(table, source, ["key"], ["depth"], ["position"])
     assert values_of(updated, "key", "depth") == [("a", 8), ("b", None), ("c", 3), (None, 4)]
 

@@ -70,7 +70,8 @@ def assert_settled_zones(rows: list[tuple], k: int) -> None:
 
     points, own = vectors(lat, lon), zone.astype(int) - 1
     means = np.array([np.average(points[own == index], 0, weight[own == index]) for index in range(k)])
-    assert np.allclose(vectors(centre_lat, centre_lon), (means / np.linalg.norm(means, axis=1)[:, None])[own], atol=1e-9)
+    directions = means / np.linalg.norm(means, axis=1)[:, None]
+    assert np.allclose(vectors(centre_lat, centre_lon), directions[own], atol=1e-9)
     gaps = ((points[:, None] - means[None]) ** 2).sum(axis=2)
     assert weight @ gaps.min(axis=1) >= 0.99 * (weight @ gaps[np.arange(len(own)), own]) - 1e-20
 

@@ -51,7 +51,8 @@ def test_a_late_file_that_sorts_earlier_replaces_rows(spark, tmp_path, output):
         rows.write_csv(tmp_path / "in" / name, header, records)
         return clean_tables.clean_arriving_files(spark, f"{tmp_path}/in", lenient.SEGMENTS, output).read()
 
-    deliver("b.csv", schemas.SEGMENT_COLUMNS, *map(rows.segment_record, ["1", "2", "NA"]), rows.segment_record("3") + ",x")
+    too_long = rows.segment_record("3") + ",x"
+    deliver("b.csv", schemas.SEGMENT_COLUMNS, *map(rows.segment_record, ["1", "2", "NA"]), too_long)
     forget_last_commit(output)
     table = deliver("a.csv", schemas.SEGMENT_COLUMNS, *map(rows.segment_record, ["1", ""]))
     assert values_of(table, "pipeline_id", "file_name") == [("1", "a.csv"), ("2", "b.csv"), (None, "a.csv")]
@@ -79,7 +80,8 @@ def test_only_a_newer_upsert_undoes_a_withdrawal(spark, tmp_path, output):
 
 
 def test_a_late_report_moves_a_well_to_another_company(reports, output):
-    reports.deliver(well(5, "w", licensee_name="Old", failure_top_depth_mkb="1e300"), well(6, "N/A", licensee_name="New"))
+    absurdly_deep = well(5, "w", licensee_name="Old", failure_top_depth_mkb="1e300")
+    reports.deliver(absurdly_deep, well(6, "N/A", licensee_name="New"))
     monitors.summarize_companies(reports.stream, output)
     forget_last_commit(output)
     reports.deliver(well(1, "w", licensee_name="New", failure_top_depth_mkb="300"), well(7, None, licensee_name="Old"))
@@ -94,7 +96,8 @@ def test_each_alert_is_stored_once(spark, reports, output):
     forget_last_commit(output)
     reports.deliver(well(3, "w"))
     alerts = monitors.alert_nearby_companies(segments, reports.stream, output)
-    assert values_of(alerts, "load_seq", "company_name", "segments") == [(1, "Acme", 2), (1, None, 1), (3, "Acme", 2), (3, None, 1)]
+    stored = values_of(alerts, "load_seq", "company_name", "segments")
+    assert stored == [(1, "Acme", 2), (1, None, 1), (3, "Acme", 2), (3, None, 1)]
 
 
 def test_daily_counts_survive_a_stop_and_take_very_late_rows(spark, tmp_path, output):
@@ -118,4 +121,5 @@ def test_either_side_of_a_match_may_come_first(spark, tmp_path, reports, output)
     reports.deliver(well(3, "b"))
     corrections.deliver(early, correction(2, "a", limit), correction(3, "a", limit + timedelta(microseconds=1)))
     matches = match_corrections(reports.stream, corrections.stream, output)
-    assert values_of(matches, "load_seq", "correction_id", "wait_seconds") == [(1, 2, 30 * 86_400), (2, None, None), (3, 1, 1)]
+    stored = values_of(matches, "load_seq", "correction_id", "wait_seconds")
+    assert stored == [(1, 2, 30 * 86_400), (2, None, None), (3, 1, 1)]
