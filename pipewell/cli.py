@@ -6,15 +6,17 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pipewell import schemas
 from pipewell.errors import SchemaError, UnconvertibleValueError
 from pipewell.jobs import csv_export, raw_tables, risk_report, strict_tables, table_updates
-from pipewell.plans import exposure, geography, lenient, strict
+from pipewell.plans import deliveries, exposure, geography, lenient, strict
 from pipewell.plans.facts import segment_facts
 from pipewell.queries.catalog import all_queries
 from pipewell.session import build_session
+from pipewell.sources.csv_records import read_records
 from pipewell.sources.tables import StoredTable, read_table
 from pipewell.streaming import clean_tables, monitors
 from pipewell.streaming.correction_match import match_corrections
@@ -29,6 +31,12 @@ def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None =
     return StoredTable(spark, f"{output}/results/{name}").replace(result) if output else result
 
 
+def audit_files(spark: SparkSession, files: str, *, multiline: bool = False) -> DataFrame:
+    """Check the headers and count the malformed records of a folder of CSV files, worst first."""
+    audit = deliveries.audit_files(read_records(spark, files, multiline))
+    return audit.orderBy((audit.short_records + audit.long_records).desc(), "file_name")
+
+
 def export_csv(spark: SparkSession, segment_files: str, well_files: str, output: str) -> DataFrame:
     """Clean two folders of CSV files leniently, and export them with the company summary."""
     return csv_export.run_csv_export(spark, segment_files, well_files, output)
@@ -138,6 +146,7 @@ def _reports(spark: SparkSession, folder: str) -> DataFrame:
 
 _COMMANDS = (
     query,
+    audit_files,
     export_csv,
     load_wells,
     rebuild,
@@ -190,7 +199,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("pipewell").setLevel(logging.INFO)
     try:
         command(build_session(), **arguments).show(truncate=40)
-    except (SchemaError, UnconvertibleValueError, FileNotFoundError) as error:
+    except (SchemaError, UnconvertibleValueError, FileNotFoundError, AnalysisException) as error:
         print(f"pipewell: {error}", file=sys.stderr)
         return 1
     return 0

@@ -23,11 +23,10 @@ def open_delivery(spark: SparkSession, folder: str, profile: LenientProfile) ->
 
 
 def export_clean(dataset: CsvDataset, profile: LenientProfile, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Replace ``<dataset>_clean`` and ``<dataset>_quarantine``, and return both as they read back."""
-    spark = dataset.body.sparkSession
-    quarantine = StoredTable(spark, f"{output_dir}/{profile.dataset}_quarantine").replace(dataset.long_records())
-    export = CsvExport(spark, f"{output_dir}/{profile.dataset}_clean").replace(lenient.clean(dataset, profile))
-    return export, quarantine
+    """Replace the export ``<dataset>_clean`` and its quarantine table, and return both as they read back."""
+    spark, target = dataset.body.sparkSession, f"{output_dir}/{profile.dataset}_clean"
+    quarantine = StoredTable(spark, f"{target}_quarantine").replace(dataset.long_records())
+    return CsvExport(spark, target).replace(lenient.clean(dataset, profile)), quarantine
 
 
 def run_csv_export(spark: SparkSession, segments_dir: str, wells_dir: str, output_dir: str) -> DataFrame:

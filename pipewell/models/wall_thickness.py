@@ -14,7 +14,9 @@ from pipewell.sources.scratch import stage
 
 _SIZE = ("material", "diameter")
 _TRAIN = "data_split = 'train'"
-_MEDIAN_WALL = "percentile_approx(double(known_mm), 0.5)"
+# Ranks are right to one part in this many, which keeps the sketches that one task merges small.
+_ACCURACY = 1_000
+_MEDIAN_WALL = f"percentile_approx(double(known_mm), 0.5, {_ACCURACY})"
 # A line needs this many rows, and must explain this share of the variance, to replace its median.
 _LINE_MIN_ROWS = 20
 _LINE_MIN_R2 = 0.15
@@ -36,9 +38,8 @@ def examples(segments: DataFrame) -> DataFrame:
 
 
 def _size_models(train: DataFrame) -> DataFrame:
-    medians = stage(
-        summarize(train, _SIZE, f"{_MEDIAN_WALL} AS usual_mm", "percentile_approx(pressure, 0.5) AS usual_pressure")
-    )
+    median_pressure = f"percentile_approx(pressure, 0.5, {_ACCURACY})"
+    medians = stage(summarize(train, _SIZE, f"{_MEDIAN_WALL} AS usual_mm", f"{median_pressure} AS usual_pressure"))
     typical = join_spread(train, medians, _SIZE).where(
         "known_mm BETWEEN usual_mm / 2 AND usual_mm * 2 AND pressure <= 4 * usual_pressure"
     )
@@ -63,8 +64,8 @@ def predict(rows: DataFrame) -> DataFrame:
     materials = summarize(
         train,
         ["material"],
-        "percentile_approx(CASE WHEN diameter > 0 THEN known_mm / diameter END, 0.5) AS ratio",
-        "percentile_approx(double(known_mm), array(0.01, 0.5, 0.99)) AS walls",
+        f"percentile_approx(CASE WHEN diameter > 0 THEN known_mm / diameter END, 0.5, {_ACCURACY}) AS ratio",
+        f"percentile_approx(double(known_mm), array(0.01, 0.5, 0.99), {_ACCURACY}) AS walls",
     )
     estimate = """CASE
         WHEN slope IS NOT NULL AND pressure <= 4 * usual_pressure

@@ -33,17 +33,19 @@ def _priority_order() -> list[Column]:
     return [F.desc("risk_ratio"), F.desc("nearby_failures"), F.asc_nulls_last("segment_id")]
 
 
-def _with_risk_ratio(exposure: DataFrame, risk: DataFrame) -> DataFrame:
-    ratios = risk.where("factor_level = 'both'").select(*RISK_GROUP, "risk_ratio")
-    return join_spread(exposure, ratios, RISK_GROUP)
+def _with_risk_ratio(exposure: DataFrame, risk: DataFrame, factors: tuple[str, str] = RISK_GROUP) -> DataFrame:
+    ratios = risk.where("factor_level = 'both'").select(*factors, "risk_ratio")
+    return join_spread(exposure, ratios, factors)
 
 
-def inspection_priority(exposure: DataFrame, risk: DataFrame, k: int = 100) -> DataFrame:
+def inspection_priority(
+    exposure: DataFrame, risk: DataFrame, k: int = 100, factors: tuple[str, str] = RISK_GROUP
+) -> DataFrame:
     """The ``k`` segments to inspect first: riskiest group of ``risk_by_factor``, then most failures nearby."""
     order = _priority_order()
-    top = _with_risk_ratio(exposure, risk).orderBy(*order).limit(k)
+    top = _with_risk_ratio(exposure, risk, factors).orderBy(*order).limit(k)
     ranked = top.withColumn("priority_rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked.selectExpr("priority_rank", "segment_id", *RISK_GROUP, "risk_ratio", "nearby_failures")
+    return ranked.selectExpr("priority_rank", "segment_id", *factors, "risk_ratio", "nearby_failures")
 
 
 def dashboard_segments(

@@ -21,20 +21,17 @@ RISK_GROUP = ("material", "environment")
 FACTORS = ("material", "environment", "substance", "status", "permit_decade")
 
 
-def risk_by_factor(exposure: DataFrame) -> DataFrame:
-    """The exposed share of each material, environment and combination, and its ratio to the overall share."""
-    groups = summarize(exposure, RISK_GROUP, "count(*) AS segments", "count_if(exposed) AS exposed_segments")
+def risk_by_factor(exposure: DataFrame, factors: tuple[str, str] = RISK_GROUP) -> DataFrame:
+    """The exposed share by each of two factors and by both, and its ratio to the overall share."""
+    groups = summarize(exposure, factors, "count(*) AS segments", "count_if(exposed) AS exposed_segments")
     levels = as_rows(
-        [
-            {"factor_level": "'material'", "material": "material", "environment": "NULL"},
-            {"factor_level": "'environment'", "material": "NULL", "environment": "environment"},
-            {"factor_level": "'both'", "material": "material", "environment": "environment"},
-        ]
+        {"factor_level": literal(level)} | {name: name if level in (name, "both") else "NULL" for name in factors}
+        for level in (*factors, "both")
     )
     share = "sum(exposed_segments) / sum(segments)"
     return summarize(
         with_totals(groups, f"{share} AS overall").selectExpr(levels, "segments", "exposed_segments", "overall"),
-        ["factor_level", *RISK_GROUP],
+        ["factor_level", *factors],
         "sum(segments) AS segments",
         "sum(exposed_segments) AS exposed_segments",
         f"{share} AS exposed_share",

@@ -12,7 +12,7 @@ from pipewell.plans.strict import StrictProfile
 from pipewell.schemas import DATASETS
 from pipewell.session import side_by_side
 from pipewell.sources.csv_records import archived_records, restore_files
-from pipewell.sources.scratch import scratch_path
+from pipewell.sources.scratch import scratch_folder
 from pipewell.sources.tables import scan_table
 
 CSV_ARCHIVES = ("segment_csv", "well_csv")
@@ -70,12 +70,12 @@ def located_exposure(spark: SparkSession, data_dir: str, *columns: str) -> DataF
 
 def csv_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
     """A new folder with the files of the archive table ``segment_csv`` or ``well_csv``."""
-    return restore_files(scan_table(spark, data_dir, archive), scratch_path(spark, archive))
+    return restore_files(scan_table(spark, data_dir, archive), scratch_folder(spark, archive).path)
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a query publishes its tables."""
-    return output_dir or scratch_path(spark, "output")
+def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
+    """Where a query publishes its tables: the given folder, or new scratch space."""
+    return output_dir or scratch_folder(spark, "output").path
 
 
 def for_raw_tables(

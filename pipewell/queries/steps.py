@@ -9,7 +9,6 @@ from pipewell.queries import inputs
 from pipewell.schemas import DEPTH_COLUMNS, SEGMENT_KEY, WELL_COLUMNS, WELL_KEY
 from pipewell.sources.csv_dataset import CsvDataset, read_csv
 from pipewell.sources.csv_records import archived_records
-from pipewell.sources.scratch import scratch_path
 from pipewell.sources.tables import CsvExport, StoredTable, scan_table
 
 _PERMIT = "permit_approval_date"
@@ -43,7 +42,7 @@ def raw_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def appended_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty table like the depth corrections and append them to it."""
     feed = inputs.correction_feed(spark, data_dir)
-    table = StoredTable(spark, scratch_path(spark, "output"))
+    table = StoredTable(spark, inputs.output_folder(spark))
     table.create_like(feed)
     table.append(feed)
     return table.read()

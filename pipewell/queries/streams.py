@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pipewell import schemas
 from pipewell.plans import lenient, strict
 from pipewell.queries import inputs
-from pipewell.sources.filesystem import Folder
-from pipewell.sources.scratch import scratch_path
+from pipewell.session import shuffle_partitions
+from pipewell.sources.csv_records import restore_files
+from pipewell.sources.scratch import scratch_folder
+from pipewell.sources.tables import scan_table
 from pipewell.streaming import clean_tables, monitors
 from pipewell.streaming.correction_match import match_corrections
 from pipewell.streaming.feeds import replay_table
 
 _FILE_WAVES = 3
+_ROWS_PER_STATE_PARTITION = 5_000
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,48 +27,56 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_segment_csv_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the leniently cleaned segments current while the registry files land, the last ones first."""
-    files = Folder(spark, inputs.csv_folder(spark, data_dir, "segment_csv"))
-    landing, output = scratch_path(spark, "landing"), scratch_path(spark, "stream")
+    files, landing = scratch_folder(spark, "restored"), scratch_folder(spark, "landing")
+    restore_files(scan_table(spark, data_dir, "segment_csv"), files.path)
+    landing.create()
+    output = inputs.output_folder(spark)
     waiting = [name for name in reversed(files.names()) if name != "_SUCCESS"]
     per_wave = max(1, len(waiting) // _FILE_WAVES)
     while waiting:
         for name in waiting[:per_wave]:
-            files.move_entry(name, Folder(spark, landing))
+            files.move_entry(name, landing)
         waiting = waiting[per_wave:]
-        clean_tables.clean_arriving_files(spark, landing, lenient.SEGMENTS, output)
+        clean_tables.clean_arriving_files(spark, landing.path, lenient.SEGMENTS, output)
     return clean_tables.cleaned_files(spark, lenient.SEGMENTS, output).read().drop("record_seq")
 
 
 def stream_wells_strict_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the typed failure table current while reports arrive."""
-    return clean_tables.clean_arriving_rows(_reports(spark, data_dir), strict.WELLS, scratch_path(spark, "stream"))
+    return clean_tables.clean_arriving_rows(_reports(spark, data_dir), strict.WELLS, inputs.output_folder(spark))
 
 
 def stream_segment_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the typed segment table current while late and redelivered amendments arrive."""
     feed = replay_table(inputs.amendment_feed(spark, data_dir), schemas.AMENDMENTS_SCHEMA)
     segments = inputs.clean_segments(spark, data_dir)
-    return clean_tables.apply_arriving_amendments(segments, feed, scratch_path(spark, "stream"))
+    return clean_tables.apply_arriving_amendments(segments, feed, inputs.output_folder(spark))
 
 
 def stream_company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each company's count of failed wells and mean depth current while reports arrive."""
-    return monitors.summarize_companies(_reports(spark, data_dir), scratch_path(spark, "stream"))
+    return monitors.summarize_companies(_reports(spark, data_dir), inputs.output_folder(spark))
 
 
 def stream_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """As each report arrives, alert every company that has pipe within 5 km of it."""
     segments = inputs.segments(spark, data_dir)
-    return monitors.alert_nearby_companies(segments, _reports(spark, data_dir), scratch_path(spark, "stream"))
+    return monitors.alert_nearby_companies(segments, _reports(spark, data_dir), inputs.output_folder(spark))
 
 
 def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's incoming registry rows and their faults, so that a broken delivery shows at once."""
     rows = replay_table(inputs.raw_segments(spark, data_dir), schemas.SEGMENTS_RAW_SCHEMA)
-    return monitors.watch_load_quality(rows, scratch_path(spark, "stream"))
+    return monitors.watch_load_quality(rows, inputs.output_folder(spark))
 
 
 def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each arriving report with the depth corrections issued for its well in the next 30 days."""
-    corrections = replay_table(inputs.correction_feed(spark, data_dir), schemas.CORRECTIONS_SCHEMA)
-    return match_corrections(_reports(spark, data_dir), corrections, scratch_path(spark, "stream"))
+    reports, corrections = inputs.raw_wells(spark, data_dir), inputs.correction_feed(spark, data_dir)
+    rows = reports.count() + corrections.count()
+    return match_corrections(
+        replay_table(reports, schemas.WELLS_RAW_SCHEMA),
+        replay_table(corrections, schemas.CORRECTIONS_SCHEMA),
+        inputs.output_folder(spark),
+        state_partitions=min(shuffle_partitions(spark), 2 + rows // _ROWS_PER_STATE_PARTITION),
+    )

@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's reader and writer lack, on any store that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Folder:
     """A folder on the file system that its path names: HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -24,19 +27,26 @@ class Folder:
         """Whether the relative path exists below the folder."""
         return self._fs.exists(self._path.suffix(f"/{name}"))
 
-    def create_until_exit(self) -> None:
-        """Make a new folder that lasts as long as the application."""
-        if self._fs.exists(self._path):
-            raise FileExistsError(self._path.toString())
+
+class OwnFolder(Folder):
+    """A subfolder under a new random name. It can hold nobody else's files, so only it can be emptied."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+
+    def create(self) -> None:
+        """Make the folder, empty. Spark's writer does that by itself."""
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
 
-    def move_entry(self, name: str, destination: "Folder") -> None:
-        """Move an entry that this application wrote into another folder, where it appears whole."""
-        self._fs.mkdirs(destination._path)
+    def move_entry(self, name: str, destination: "OwnFolder") -> None:
+        """Move an entry into another folder, where it appears whole."""
         if not self._fs.rename(self._path.suffix(f"/{name}"), destination._path.suffix(f"/{name}")):
-            raise OSError(f"Cannot move {name} from {self._path.toString()} to {destination._path.toString()}")
+            raise OSError(f"Cannot move {name} from {self.path} to {destination.path}")
 
     def remove(self) -> None:
-        """Remove the folder. Only for scratch tables that this application wrote."""
+        """Remove the folder now."""
         self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must have been made, when the application ends."""
+        self._fs.deleteOnExit(self._path)

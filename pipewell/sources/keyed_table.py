@@ -38,11 +38,6 @@ class KeyedTable(StoredTable):
         if len(self.folders()) > self.compact_after:
             self.compact()
 
-    def compact(self) -> None:
-        """Fold the merged batches into one snapshot, which then reads as a plain scan."""
-        if len(self.folders()) > 1:
-            self.replace(self.read())
-
     def read(self) -> DataFrame:
         """The winning row of each key."""
         folders = self.folders()

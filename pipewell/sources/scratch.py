@@ -5,7 +5,6 @@ optimiser true sizes and lets each later pass read only the columns it needs.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,10 +12,10 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from pipewell.session import side_by_side
-from pipewell.sources.filesystem import Folder
+from pipewell.sources.filesystem import OwnFolder
 
-_own_folders: dict[str, str] = {}
-_staged_in_scope: ContextVar[list[Folder] | None] = ContextVar("staged_in_scope", default=None)
+_application_folders: dict[str, str] = {}
+_staged_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("staged_in_scope", default=None)
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -30,24 +29,24 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in a folder of this application's own, which is removed when it ends."""
-    root = _checkpoint_dir(spark).rstrip("/")
-    if root not in _own_folders:
-        folder = f"{root}/pipewell-{uuid.uuid4().hex}"
-        Folder(spark, folder).create_until_exit()
-        _own_folders[root] = folder
-    return f"{_own_folders[root]}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """An unused folder inside one of this application's own, which is removed when the application ends."""
+    root = _checkpoint_dir(spark)
+    if root not in _application_folders:
+        folder = OwnFolder(spark, root, "pipewell")
+        folder.create()
+        folder.remove_at_exit()
+        _application_folders[root] = folder.path
+    return OwnFolder(spark, _application_folders[root], purpose)
 
 
 def stage(df: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a scan, without their lineage."""
-    spark = df.sparkSession
-    path = scratch_path(spark, "stage")
-    df.write.parquet(path)
+    folder = scratch_folder(df.sparkSession, "stage")
     if (scope := _staged_in_scope.get()) is not None:
-        scope.append(Folder(spark, path))
-    return spark.read.schema(df.schema).parquet(path)
+        scope.append(folder)
+    df.write.parquet(folder.path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
 
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
@@ -58,7 +57,7 @@ def stage_all(*tables: DataFrame) -> list[DataFrame]:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables staged inside the block when it ends, so that a stream does not pile them up."""
-    staged: list[Folder] = []
+    staged: list[OwnFolder] = []
     token = _staged_in_scope.set(staged)
     try:
         yield

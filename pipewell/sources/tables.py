@@ -67,7 +67,7 @@ class StoredTable:
 
     def labels(self) -> list[str]:
         """The labels of all completed writes, oldest first: the record of what has been applied."""
-        return [write.label for write in self._writes() if write.label and self._is_complete(write)]
+        return list(dict.fromkeys(write.label for write in self._writes() if write.label and self._is_complete(write)))
 
     def current_label(self) -> str | None:
         """The label of the latest completed write."""
@@ -105,6 +105,11 @@ class StoredTable:
             df = df.toDF(*stored.names)
         self._write(df, "add", label)
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one folder. It keeps the latest label, so that batch stays applied."""
+        if len(self.folders()) > 1:
+            self.replace(self.read(), self.current_label())
+
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
         return [_Write(match[0], int(match[1]), match[2] == "full", match[3]) for match in matches]

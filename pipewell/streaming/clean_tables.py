@@ -10,7 +10,7 @@ from pipewell.sources.csv_dataset import FILE_ORDER, CsvDataset
 from pipewell.sources.csv_records import assemble_records, scan_lines
 from pipewell.sources.keyed_table import KeyedTable
 from pipewell.sources.tables import StoredTable
-from pipewell.streaming.feeds import for_each_batch, run_stream
+from pipewell.streaming.feeds import for_each_batch, start_stream
 
 
 def cleaned_files(spark: SparkSession, profile: LenientProfile, output_dir: str) -> KeyedTable:
@@ -35,14 +35,14 @@ def clean_arriving_files(
             quarantine.append(dataset.long_records(), label)
             table.merge(rows, label)
 
-    run_stream(for_each_batch(scan_lines(spark.readStream, folder), apply), output_dir, every)
+    start_stream(for_each_batch(scan_lines(spark.readStream, folder), apply), output_dir, every).awaitTermination()
     return table
 
 
 def clean_arriving_rows(raw: DataFrame, profile: StrictProfile, output_dir: str, every: str | None = None) -> DataFrame:
     """Clean raw rows strictly as they arrive."""
     table = IncrementalCleanTable(raw.sparkSession, f"{output_dir}/clean", profile)
-    run_stream(for_each_batch(raw, table.apply), output_dir, every)
+    start_stream(for_each_batch(raw, table.apply), output_dir, every).awaitTermination()
     return table.rows()
 
 
@@ -52,5 +52,5 @@ def apply_arriving_amendments(
     """Apply amendments as they arrive to a table that starts as ``clean_segments``."""
     table = AmendedSegments(feed.sparkSession, f"{output_dir}/segments")
     table.start_from(clean_segments)
-    run_stream(for_each_batch(feed, table.apply), output_dir, every)
+    start_stream(for_each_batch(feed, table.apply), output_dir, every).awaitTermination()
     return table.rows()

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from pipewell.operators.filters import drop_missing
 from pipewell.schemas import WELL_KEY
-from pipewell.streaming.feeds import run_stream
+from pipewell.session import shuffle_partitions
+from pipewell.streaming.feeds import start_stream, state_on_disk
 
 
 def match_corrections(
@@ -13,6 +14,7 @@ def match_corrections(
     output_dir: str,
     within_days: int = 30,
     salts: int = 8,
+    state_partitions: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Pair each report with its well's corrections issued from its arrival to ``within_days`` later.
@@ -24,6 +26,7 @@ def match_corrections(
     A report can never be declared unmatched for good, so the sink also logs each report by itself, and
     the returned view shows that entry, with a null ``correction_id``, for as long as it has no match.
     """
+    spark = reports.sparkSession
 
     def slot(moment: str) -> str:
         return f"floor(unix_date(CAST({moment} AS date)) / {within_days})"
@@ -48,9 +51,11 @@ def match_corrections(
     )
     log = matches.unionByName(reports.select("load_seq", WELL_KEY), allowMissingColumns=True)
     path = f"{output_dir}/matches"
-    run_stream(log.writeStream.format("parquet").option("path", path), output_dir, every)
+    with state_on_disk(spark, state_partitions or shuffle_partitions(spark)):
+        query = start_stream(log.writeStream.format("parquet").option("path", path), output_dir, every)
+    query.awaitTermination()
 
-    stored = reports.sparkSession.read.schema(log.schema).parquet(path)
+    stored = spark.read.schema(log.schema).parquet(path)
     matched = stored.where("correction_id IS NOT NULL")
     waiting = stored.where("correction_id IS NULL").join(matched.select("load_seq").distinct(), "load_seq", "left_anti")
     return matched.unionByName(waiting)

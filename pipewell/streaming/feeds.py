@@ -1,36 +1,63 @@
 """Start streams and run them."""
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pipewell.sources.scratch import scratch_path, scratch_scope
+from pipewell.sources.scratch import scratch_folder, scratch_scope
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_changing_settings = threading.Lock()
 
-def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+
+def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or 1000).parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay_table(table: DataFrame, schema: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a streaming job from history."""
     spark = table.sparkSession
-    folder = scratch_path(spark, "replay")
+    folder = scratch_folder(spark, "replay").path
     table.write.option("maxRecordsPerFile", max(1, math.ceil(table.count() / batches))).parquet(folder)
     files = len(spark.read.schema(schema).parquet(folder).inputFiles())
     return watch_table(spark, folder, schema, max(1, files // batches))
 
 
-def run_stream(writer: DataStreamWriter, output_dir: str, every: str | None = None) -> None:
-    """Run a stream from its checkpoint until it has caught up or, with ``every``, until it is stopped."""
+def start_stream(writer: DataStreamWriter, output_dir: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream from its checkpoint, to run until it has caught up or, with ``every``, for good."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A stream started in this block keeps its state in RocksDB, in that many partitions.
+
+    No row is ever too late, so state only grows and must not live in the heap. Spark takes these
+    settings from the session at a stream's first start, and from its checkpoint after that.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    with _changing_settings:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], object]) -> DataStreamWriter:

@@ -5,13 +5,17 @@ from pyspark.sql import DataFrame
 from pipewell.functions.numbers import coerce_numeric
 from pipewell.functions.text import is_blank, missing_to_null
 from pipewell.operators.aggregates import summarize
+from pipewell.operators.proximity import SITE
 from pipewell.plans import exposure, lenient, strict
 from pipewell.plans.facts import failure_facts
 from pipewell.schemas import SEGMENT_KEY, WELL_KEY
 from pipewell.sources.keyed_table import KeyedTable
 from pipewell.sources.scratch import stage
 from pipewell.sources.tables import StoredTable
-from pipewell.streaming.feeds import for_each_batch, run_stream
+from pipewell.streaming.feeds import for_each_batch, start_stream, state_on_disk
+
+# Each task reduces its rows to daily counts before the shuffle, so a few partitions suffice at any size.
+_DAY_PARTITIONS = 4
 
 
 def summarize_companies(reports: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
@@ -35,7 +39,7 @@ def summarize_companies(reports: DataFrame, output_dir: str, every: str | None =
         wells.merge(batch, label)
         summary.replace(lenient.failures_by_company(wells.read()), label)
 
-    run_stream(for_each_batch(typed, apply), output_dir, every)
+    start_stream(for_each_batch(typed, apply), output_dir, every).awaitTermination()
     return summary.read()
 
 
@@ -52,7 +56,9 @@ def watch_load_quality(raw_segments: DataFrame, output_dir: str, every: str | No
         f"count_if(NOT {rules['no_date']} AND {rules['date_shape']}) AS bad_date_shape",
     )
     table = StoredTable(raw_segments.sparkSession, f"{output_dir}/daily_quality")
-    run_stream(for_each_batch(days, table.replace).outputMode("complete"), output_dir, every)
+    with state_on_disk(raw_segments.sparkSession, _DAY_PARTITIONS):
+        query = start_stream(for_each_batch(days, table.replace).outputMode("complete"), output_dir, every)
+    query.awaitTermination()
     return table.read()
 
 
@@ -70,6 +76,6 @@ def alert_nearby_companies(
     def apply(batch: DataFrame, label: str) -> None:
         alerts.append(exposure.proximity_alerts(batch, owners, radius_km), label)
 
-    valid = failure_facts(strict.valid_rows(reports, strict.WELLS))
-    run_stream(for_each_batch(valid.select("load_seq", WELL_KEY, "located", "lat", "lon"), apply), output_dir, every)
+    valid = failure_facts(strict.valid_rows(reports, strict.WELLS)).select("load_seq", WELL_KEY, "located", *SITE)
+    start_stream(for_each_batch(valid, apply), output_dir, every).awaitTermination()
     return alerts.read()

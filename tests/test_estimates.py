@@ -13,6 +13,7 @@ from pipewell.models import cell_forecast, exposure_model, wall_thickness
 from pipewell.models.adjusted_trend import adjusted_trend
 from pipewell.plans import exposure, inspections, strict
 from pipewell.plans.facts import failure_facts, segment_facts
+from pipewell.queries import failures as failure_queries
 from pipewell.queries import links, maps, quality, risk
 from pipewell.sources.tables import read_table
 from tests.comparing import run_statement
@@ -134,15 +135,31 @@ def test_wall_thickness_beats_the_median_of_each_size(spark, sample_dir, tmp_pat
     assert report == pytest.approx((len(test), *errors), rel=0.02)
 
 
-def test_wall_thickness_is_positive_whatever_the_inputs(spark, awkward_dir):
-    predicted = np.array(values_of(risk.impute_wall_thickness(spark, awkward_dir), "predicted_mm"), dtype=float)
-    assert len(predicted) == len(stated("labelled_segments", awkward_dir))
-    assert (np.isfinite(predicted) & (predicted > 0)).all()
+@pytest.mark.parametrize(
+    ("query", "estimate", "highest"),
+    [
+        (risk.impute_wall_thickness, "predicted_mm", 20_000),
+        (risk.exposure_model_scores, "probability", 1),
+        (risk.segment_integrity_score, "risk_score", 100),
+    ],
+)
+def test_every_awkward_segment_gets_an_estimate(spark, awkward_dir, query, estimate, highest):
+    found = query(spark, awkward_dir).toPandas()
+    assert Counter(found.segment_id) == Counter(stated("labelled_segments", awkward_dir).segment_id)
+    assert found[estimate].between(0, highest, inclusive="right").all()
 
 
-def test_inspection_zones(spark, sample_dir):
-    exposed = stated("linked_segments", sample_dir).query("exposed").assign(weight=1)
-    zones = risk.inspection_zones(spark, sample_dir).toPandas()
+def test_the_adjusted_trend_copes_with_awkward_reports(spark, awkward_dir):
+    trend = failure_queries.bias_adjusted_trend(spark, awkward_dir).toPandas().sort_values("period_start")
+    indexes = trend.filter(like="_index")
+    assert (indexes.iloc[0] == 1).all() and np.isfinite(indexes).all(axis=None) and (indexes > 0).all(axis=None)
+    per_year = trend.failures / trend.years
+    assert list(trend.observed_index) == pytest.approx(list(per_year / per_year.iloc[0]))
+
+
+def test_inspection_zones(spark, data_dir):
+    exposed = stated("linked_segments", data_dir).query("exposed").assign(weight=1)
+    zones = risk.inspection_zones(spark, data_dir).toPandas()
     rows = exposed.merge(zones, validate="1:1")
     assert len(rows) == len(exposed) == len(zones)
     assert rows.groupby(["lat", "lon"]).zone_id.nunique().max() == 1

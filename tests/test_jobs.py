@@ -60,7 +60,7 @@ def test_the_csv_job_gives_the_same_exports_twice(spark, tmp_path):
             ("segments_clean", 3, 1, 2, 10, 1),
             ("wells_clean", 2, 0, 2, 9, 0),
         ]
-    assert values_of(read_table(spark, f"{tmp_path}/out/segments_quarantine"), "csv_text") == records[-1:]
+    assert values_of(read_table(spark, f"{tmp_path}/out/segments_clean_quarantine"), "csv_text") == records[-1:]
 
 
 def test_loading_a_file_again_adds_nothing(spark, tmp_path):
@@ -190,3 +190,5 @@ def test_the_command_line(spark, tmp_path, capsys, monkeypatch):
     assert values_of(read_table(spark, f"{tmp_path}/out/results/failure_trend"), "period_start") == [2010]
     assert cli.main(["rebuild", str(segments), str(wells), f"{tmp_path}/out", "--stop-at-bad-value"]) == 1
     assert "segment_length = 'long'" in capsys.readouterr().err
+    assert cli.main(["rebuild", f"{tmp_path}/nowhere", str(wells), f"{tmp_path}/out"]) == 1
+    assert "nowhere" in capsys.readouterr().err

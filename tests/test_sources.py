@@ -14,7 +14,7 @@ from pipewell.errors import SchemaError
 from pipewell.sources.csv_dataset import read_csv
 from pipewell.sources.csv_records import read_records
 from pipewell.sources.keyed_table import KeyedTable
-from pipewell.sources.scratch import scratch_path, scratch_scope, stage
+from pipewell.sources.scratch import scratch_folder, scratch_scope, stage
 from pipewell.sources.tables import CsvExport, StoredTable, read_table
 from tests.rows import csv_record, frame, values_of, write_csv
 
@@ -126,11 +126,11 @@ def test_a_scope_removes_only_what_was_staged_in_it(spark):
 
 
 def test_scratch_lies_in_the_checkpoint_folder(spark):
-    path = scratch_path(spark, "test")
+    path = scratch_folder(spark, "test").path
     assert path.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "test")
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
