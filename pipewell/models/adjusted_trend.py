@@ -39,7 +39,8 @@ def _arrived_shares(counts: DataFrame) -> list[float]:
 def adjusted_trend(failures: DataFrame, years: int = 10) -> DataFrame:
     """One row per period, with the observed index, the index after each allowance and the rise that remains.
 
-    Failures dated after their own arrival cannot be placed in time and are left out.
+    ``adjusted_low`` and ``adjusted_high`` are a rough 95% interval. Failures dated after their own arrival
+    cannot be placed in time and are left out.
     """
     counts = summarize(
         failures.where("greatest(detection_date, report_date) <= CAST(loaded_at AS date)"),
@@ -100,12 +101,18 @@ def _indexes(periods: DataFrame, years: int) -> DataFrame:
         "evident_only_index": evident,
         "adjusted_index": f"coalesce(if({follows_directly}, {panel}, NULL), {evident})",
     }
+    # Chance in the periods between cancels along the chain, which leaves the Poisson error of its two ends.
+    variance = f"1 / greatest(first(evident) {in_order}, 1) + 1 / greatest(evident, 1)"
+    margin = f"if(lag(period_start) {in_order} IS NULL, 1, exp(1.96 * sqrt({variance}))) AS margin"
     own = ("period_start", "years", "failures")
     return (
         periods.selectExpr("*", f"{ends} - {starts} AS years")
-        .selectExpr(*own, *(f"{step} AS {name}" for name, step in steps.items()))
-        .selectExpr(*own, *(f"exp(coalesce(sum({name}) {in_order}, 0)) AS {name}" for name in steps))
+        .selectExpr(*own, margin, *(f"{step} AS {name}" for name, step in steps.items()))
+        .selectExpr(*own, "margin", *(f"exp(coalesce(sum({name}) {in_order}, 0)) AS {name}" for name in steps))
         .selectExpr(
-            "*", "CASE WHEN observed_index > 1 THEN (adjusted_index - 1) / (observed_index - 1) END AS rise_remaining"
+            "* EXCEPT (margin)",
+            "adjusted_index / margin AS adjusted_low",
+            "adjusted_index * margin AS adjusted_high",
+            "CASE WHEN observed_index > 1 THEN (adjusted_index - 1) / (observed_index - 1) END AS rise_remaining",
         )
     )

@@ -1,45 +1,51 @@
 """Fewest steps from a set of start nodes along directed edges.
 
 A breadth-first search needs one Spark job per step, which is too slow for long chains. So each node
-also keeps one shortcut, whose length doubles with every pass. Where flow never divides, as in chains,
-gathering trees and rings, the passes are logarithmic in the longest distance. Branches are followed
-along the plain edges, and the search ends only when no edge can shorten any distance.
+also keeps one shortcut downstream and one upstream, whose length doubles with every pass. The first
+covers every path where flow only merges, the second where it only divides. Chains, rings, gathering
+trees and distribution trees thus take a number of passes that is logarithmic in the longest distance.
+A mesh takes more, along its plain edges: the search ends only when no edge can shorten any distance.
 """
 
 from pyspark.sql import DataFrame
 
 from pipewell.operators.aggregates import summarize
 from pipewell.operators.joins import join_spread
-from pipewell.sources.scratch import stage
+from pipewell.sources.scratch import stage, stage_all
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` that the edges ``source`` to ``target`` reach from a start ``node``, with its ``hops``."""
-    edges = stage(edges.where("source <> target").select("source", "target").distinct())
-    longest_path = edges.count()
-    shortcuts = summarize(edges, ["source"], "min_by(target, xxhash64(source, target)) AS target")
-    span = 1
-    reached = stage(starts.selectExpr("node", "0L AS hops", "true AS improved").distinct())
-    while not (frontier := reached.where("improved")).isEmpty():
-        stepped = join_spread(edges, frontier.selectExpr("node AS source", "hops"), ["source"])
-        offers = stepped.selectExpr("target AS node", "hops + 1 AS offered")
-        if 2 * span <= longest_path:
-            shortcuts, span = stage(_doubled(shortcuts)), 2 * span
-            jumped = shortcuts.join(reached.selectExpr("node AS source", "hops"), "source")
-            offers = offers.unionByName(jumped.selectExpr("target AS node", f"hops + {span} AS offered"))
-        reached = stage(
-            summarize(
-                reached.unionByName(offers, allowMissingColumns=True),
-                ["node"],
-                "least(min(hops), min(offered)) AS hops",
-                "min(hops) IS NULL OR min(offered) < min(hops) AS improved",
-            )
-        )
+    edges, reached = stage_all(
+        edges.where("source <> target").select("source", "target").distinct(),
+        starts.selectExpr("node", "0L AS hops", "true AS improved").distinct(),
+    )
+    both_ways = edges.selectExpr("stack(2, true, source, target, false, target, source) AS (is_downstream, node, far)")
+    shortcuts = stage(summarize(both_ways, ["is_downstream", "node"], "min_by(far, xxhash64(node, far)) AS far"))
+    span, longest_path = 1, edges.count()
+    while not reached.where("improved").isEmpty():
+        # Around a ring shortcuts could double for ever, but no shortest path uses an edge twice.
+        longer = _doubled(shortcuts) if 2 * span <= longest_path else shortcuts.limit(0)
+        reached, shortcuts = stage_all(_advanced(reached, edges, shortcuts, span), longer)
+        span = min(2 * span, longest_path)
     return reached.select("node", "hops")
 
 
+def _advanced(reached: DataFrame, edges: DataFrame, shortcuts: DataFrame, span: int) -> DataFrame:
+    """The distances after one more edge from each improved node and one shortcut from each reached node."""
+    known = reached.selectExpr("node AS source", "hops", "improved")
+    jumps = shortcuts.selectExpr("if(is_downstream, node, far) AS source", "if(is_downstream, far, node) AS target")
+    stepped = join_spread(edges, known.where("improved"), ["source"]).selectExpr("target", "hops + 1")
+    jumped = join_spread(jumps, known, ["source"]).selectExpr("target", f"hops + {span}")
+    return summarize(
+        reached.unionByName(stepped.union(jumped).toDF("node", "offered"), allowMissingColumns=True),
+        ["node"],
+        "least(min(hops), min(offered)) AS hops",
+        "min(hops) IS NULL OR min(offered) < min(hops) AS improved",
+    )
+
+
 def _doubled(shortcuts: DataFrame) -> DataFrame:
     """Two shortcuts in a row as one. Shortcuts converge on hubs, hence the spread join."""
-    first = shortcuts.selectExpr("source", "target AS via")
-    second = shortcuts.selectExpr("source AS via", "target")
-    return join_spread(first, second, ["via"]).where("source <> target").select("source", "target")
+    first, second = shortcuts.withColumnRenamed("far", "via"), shortcuts.withColumnRenamed("node", "via")
+    return join_spread(first, second, ["is_downstream", "via"]).where("node <> far").drop("via")

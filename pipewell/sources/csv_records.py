@@ -5,7 +5,7 @@ record's position and its untouched text. Spark's CSV source gives neither, and
 line breaks in a single task. Files are therefore read with the text source, which splits them freely.
 
 A delivery is a folder of files, or an archive table with one row per record. In a folder, a very large
-file may come in consecutive parts, as a subfolder named ``file_name=<name>``.
+file may come in numbered parts, as a subfolder named ``file_name=<name>``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pipewell.sources.scratch import stage
 
 _SPLIT = ["file_path", "split_start"]
 _EARLIER_SPLITS = """OVER (
-    PARTITION BY file_name ORDER BY file_path, split_start
+    PARTITION BY file_name ORDER BY length(file_path), file_path, split_start
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
@@ -121,6 +121,7 @@ def _multiline_records(lines: DataFrame, file_name: str) -> DataFrame:
             *_SPLIT,
             "file_name",
             "in_quotes",
+            f"count(*) {_EARLIER_SPLITS} AS split_no",
             f"coalesce(sum(if(in_quotes, lines - evens, evens)) {_EARLIER_SPLITS}, 0) AS records_before",
         )
     )
@@ -130,7 +131,7 @@ def _multiline_records(lines: DataFrame, file_name: str) -> DataFrame:
         "even_before <> in_quotes AND quotes % 2 = 0 AS is_whole",
     )
     whole = numbered.where("is_whole").selectExpr("file_name", "record_seq", "line AS text")
-    pieces = "sort_array(collect_list(struct(file_path, split_start, line_no, line)))"
+    pieces = "sort_array(collect_list(struct(split_no, line_no, line)))"
     joined = summarize(
         numbered.where("NOT is_whole"),
         ["file_name", "record_seq"],

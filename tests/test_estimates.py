@@ -208,6 +208,7 @@ def test_the_adjusted_trend_recovers_the_real_growth(spark, real_growth):
     trend = adjusted_trend(frame(spark, schema, rows)).toPandas().sort_values("period_start")
     assert list(trend.adjusted_index) == pytest.approx([real_growth**decade for decade in range(4)])
     assert trend.observed_index.iloc[-1] == pytest.approx(29 * real_growth**3)
+    assert trend.adjusted_low.iloc[-1] < real_growth**3 < trend.adjusted_high.iloc[-1] < trend.observed_index.iloc[-1]
 
 
 def test_each_threat_raises_the_integrity_score(spark):

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from itertools import combinations, product
+from unittest.mock import Mock
 
 import pytest
 
@@ -53,6 +54,16 @@ def test_hops_through_chains_rings_and_branches(spark):
     assert values_of(found, "node", "hops") == sorted(breadth_first(edges, starts).items())
 
 
+@pytest.mark.parametrize("spur", [lambda n: (f"spur{n}", str(n)), lambda n: (str(n), f"spur{n}")], ids=["in", "out"])
+def test_a_long_line_with_spurs_takes_few_passes(spark, monkeypatch, spur):
+    edges = [edge for n in range(200) for edge in ((str(n), str(n + 1)), spur(n))]
+    advance = Mock(wraps=reachability._advanced)
+    monkeypatch.setattr(reachability, "_advanced", advance)
+    found = reachability.shortest_hops(frame(spark, EDGES, edges), frame(spark, "node string", [("0",)]))
+    assert values_of(found, "node", "hops") == sorted(breadth_first(edges, ["0"]).items())
+    assert advance.call_count <= 9
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, letter in enumerate(a, start=1):

@@ -56,6 +56,15 @@ def test_files_of_one_name_in_two_subfolders_stay_apart(spark, tmp_path):
     assert found == [("february/export.csv", "february"), ("january/export.csv", "january")]
 
 
+def test_the_parts_of_a_file_go_by_number_and_may_cut_a_record(spark, tmp_path):
+    parts = tmp_path / "file_name=a.csv"
+    parts.mkdir()
+    (parts / "part-9").write_text('id,text\n1,"up\n')
+    (parts / "part-10").write_text('down"\n2,x\n')
+    found = values_of(read_csv(spark, str(tmp_path), multiline=True).rows(), "file_name", "id", "text")
+    assert found == [("a.csv", "1", "up\ndown"), ("a.csv", "2", "x")]
+
+
 def test_an_unclosed_quote_is_an_error(spark, tmp_path):
     write_csv(tmp_path / "a.csv", ["id", "text"], ['1,"never closed', "2,b"])
     with pytest.raises(SparkRuntimeException, match="never closed in a.csv"):
