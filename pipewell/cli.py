@@ -71,7 +71,7 @@ def load_batch(spark: SparkSession, raw_segments: str, label: str, table: str) -
 def amend(spark: SparkSession, typed_segments: str, amendments: str, table: str) -> DataFrame:
     """Apply amendments to a table that starts as the typed segments."""
     target = table_updates.AmendedSegments(spark, table)
-    target.start_from(read_table(spark, typed_segments))
+    target.start_from(table_updates.read_segments(spark, typed_segments))
     target.apply(read_table(spark, amendments))
     return target.rows()
 
@@ -111,7 +111,8 @@ def follow_amendments(
 ) -> DataFrame:
     """Keep the typed segment table current from a folder of amendments."""
     feed = watch_table(spark, amendments, schemas.AMENDMENTS_SCHEMA)
-    return clean_tables.apply_arriving_amendments(read_table(spark, typed_segments), feed, output, every)
+    segments = table_updates.read_segments(spark, typed_segments)
+    return clean_tables.apply_arriving_amendments(segments, feed, output, every)
 
 
 def follow_companies(spark: SparkSession, reports: str, output: str, *, every: str | None = None) -> DataFrame:
@@ -123,7 +124,7 @@ def follow_alerts(
     spark: SparkSession, typed_segments: str, reports: str, output: str, *, every: str | None = None
 ) -> DataFrame:
     """Alert the owners of nearby pipe as reports land."""
-    segments = segment_facts(read_table(spark, typed_segments))
+    segments = segment_facts(table_updates.read_segments(spark, typed_segments))
     return monitors.alert_nearby_companies(segments, _reports(spark, reports), output, every=every)
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pipewell.plans import amendments, strict
 from pipewell.plans.strict import StrictProfile
 from pipewell.schemas import SEGMENT_KEY
-from pipewell.sources.keyed_table import KeyedTable
-from pipewell.sources.tables import StoredTable
+from pipewell.sources.keyed_table import MERGED_BATCHES, KeyedTable
+from pipewell.sources.tables import CATALOG_PREFIX, StoredTable, read_table
 
 
 class IncrementalCleanTable:
@@ -63,6 +63,15 @@ class AmendedSegments:
         return self.table.read().where("NOT withdrawn").drop("issued_at", "withdrawn")
 
 
+def read_segments(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a typed segment table, whether it was rebuilt, loaded in batches or amended."""
+    if path.startswith(CATALOG_PREFIX) or not (batches := StoredTable(spark, f"{path}/{MERGED_BATCHES}")).exists():
+        return read_table(spark, path)
+    if "withdrawn" in batches.schema().names:
+        return AmendedSegments(spark, path).rows()
+    return IncrementalCleanTable(spark, path, strict.SEGMENTS).rows()
+
+
 def backfill_depths(wells: StoredTable, corrections: DataFrame) -> DataFrame:
     """Update a stored failure table from depth corrections, and return it."""
     return wells.replace(amendments.apply_depth_corrections(wells.read(), corrections))

@@ -46,7 +46,7 @@ def unusable_amendments(assessed: DataFrame) -> DataFrame:
 
 def as_unamended(clean_segments: DataFrame) -> DataFrame:
     """Clean segments in the shape of ``usable_changes``, older than any amendment."""
-    return clean_segments.drop("row_id", *LOAD_COLUMNS).selectExpr(
+    return clean_segments.drop("row_id", "amendment_id", *LOAD_COLUMNS).selectExpr(
         "*", "bigint(NULL) AS amendment_id", "CAST(NULL AS timestamp_ntz) AS issued_at", "false AS withdrawn"
     )
 

@@ -8,6 +8,8 @@ from pipewell.operators.dedup import dedup_keep_first
 from pipewell.operators.joins import join_null_safe
 from pipewell.sources.tables import StoredTable
 
+MERGED_BATCHES = "merged_batches"
+
 
 class KeyedTable(StoredTable):
     """Holds, for each key, the row that comes first in ``order`` among all rows ever merged.
@@ -27,7 +29,8 @@ class KeyedTable(StoredTable):
         order: Sequence[str | Column],
         compact_after: int = 16,
     ):
-        super().__init__(spark, path)
+        # One level down, so that a plain reader of the path fails instead of taking unsettled batches for rows.
+        super().__init__(spark, f"{path}/{MERGED_BATCHES}")
         self.keys = list(keys)
         self.order = list(order)
         self.compact_after = compact_after

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from pipewell.errors import SchemaError
 from pipewell.sources.filesystem import Folder
 
+CATALOG_PREFIX = "table:"
 _WRITE_NAME = re.compile(r"(\d{8})-(full|add)(?:-([\w.-]+))?")
 
 
@@ -32,8 +33,8 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a ``StoredTable``, of plain Parquet files or, given ``table:<name>``, of a catalog table."""
-    if path.startswith("table:"):
-        return spark.table(path.removeprefix("table:"))
+    if path.startswith(CATALOG_PREFIX):
+        return spark.table(path.removeprefix(CATALOG_PREFIX))
     stored = StoredTable(spark, path)
     return stored.read() if stored.exists() else spark.read.parquet(path)
 

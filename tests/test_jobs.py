@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from pipewell import cli, schemas
 from pipewell.errors import SchemaError, UnconvertibleValueError
@@ -103,6 +104,9 @@ def test_incremental_batches_settle_on_each_ids_lowest_position(spark, tmp_path)
     assert values_of(table.rows(), "load_seq", SEGMENT_KEY) == [(1, "replaced"), (13, None)]
     assert values_of(table.quarantined(), "load_seq", "segment_length") == [(2, "x")]
     assert table.applied_batches() == ["first", "late"]
+    assert values_of(table_updates.read_segments(spark, str(tmp_path)), "load_seq") == [1, 13]
+    with pytest.raises(AnalysisException):
+        read_table(spark, str(tmp_path))
 
 
 def test_amendments_merge_once_and_unusable_ones_are_quarantined(spark, tmp_path):
@@ -116,6 +120,12 @@ def test_amendments_merge_once_and_unusable_ones_are_quarantined(spark, tmp_path
         table.apply(frame(spark, schemas.AMENDMENTS_SCHEMA, changes))
     assert values_of(table.rows(), SEGMENT_KEY, "amendment_id", "extra") == [("kept", None, "x"), ("new", 2, None)]
     assert values_of(table.quarantine.read(), "problem") == ["no_id", "unconvertible", "unknown_change_type"]
+    assert values_of(table_updates.read_segments(spark, f"{tmp_path}/segments"), SEGMENT_KEY) == ["kept", "new"]
+
+
+def test_a_catalog_table_can_stand_for_a_path(spark):
+    spark.range(2).createOrReplaceTempView("typed")
+    assert values_of(table_updates.read_segments(spark, "table:typed"), "id") == [0, 1]
 
 
 def test_history_reads_as_of_any_moment(spark, tmp_path):
