@@ -1,6 +1,6 @@
 """Connected components by randomised contraction.
 
-Each pass gives the nodes fresh pseudo-random priorities and deals the edges into shards of even size.
+Each pass gives the nodes fresh pseudo-random priorities and cuts the edges into shards of even size.
 A task finds the components of its own shard, and every node moves to the best node that any shard
 joined it to. That is at least as good as moving to its best neighbour, which is known to remove a
 constant share of the nodes (Boegeholz, Brand and Todor, "In-database connected component analysis").
@@ -46,15 +46,19 @@ def _follow(df: DataFrame, column: str, moves: DataFrame) -> DataFrame:
 
 
 def _best_joined_node(edges: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Shards go by the hash of the whole edge, so a hub's edges spread over all of them."""
+    """Shards are even ranges of the sorted edges. That splits a hub, and keeps nodes of similar name together."""
 
     # Nested so that it travels with the task, and workers need not have this package installed.
-    def lead_shard(shard):
+    def lead_shard(batches):
         import numpy as np
         import pyarrow as pa
 
+        batches = list(batches)
+        if not batches:
+            return
+
         def both_ends(suffix):
-            return pa.concat_arrays([*shard["a" + suffix].chunks, *shard["b" + suffix].chunks])
+            return pa.concat_arrays([batch[end + suffix] for end in "ab" for batch in batches])
 
         by_priority = np.argsort(both_ends("_priority").to_numpy())
         encoded = both_ends("").take(by_priority).dictionary_encode()
@@ -68,18 +72,12 @@ def _best_joined_node(edges: DataFrame, shards: int, seed: int) -> DataFrame:
                 leader = leader[leader]
             apart = leader[a] != leader[b]
             a, b = leader[a[apart]], leader[b[apart]]
-        return pa.table({"node": nodes, "leader": nodes.take(leader)})
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
 
     node_type = edges.schema["a"].dataType.simpleString()
     led = (
-        edges.selectExpr(
-            "*",
-            f"xxhash64(a, {seed}) AS a_priority",
-            f"xxhash64(b, {seed}) AS b_priority",
-            f"int(pmod(xxhash64(a, b, {seed}), {shards})) AS shard",
-        )
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(lead_shard, f"node {node_type}, leader {node_type}")
+        edges.repartitionByRange(shards, "a", "b")
+        .selectExpr("*", f"xxhash64(a, {seed}) AS a_priority", f"xxhash64(b, {seed}) AS b_priority")
+        .mapInArrow(lead_shard, f"node {node_type}, leader {node_type}")
     )
     return summarize(led, ["node"], f"min_by(leader, xxhash64(leader, {seed})) AS leader")

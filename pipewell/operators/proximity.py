@@ -89,7 +89,8 @@ def sites_within(
 def grid_nodes_within(sites: DataFrame, radius_km: float, nodes_per_degree: int) -> DataFrame:
     """Each site with the nodes of a world grid that are less than ``radius_km`` away.
 
-    The nodes are listed from the site's own bounding box, so the grid itself is never built.
+    The nodes are listed from the site's own bounding box, so the grid itself is never built. That
+    multiplies the rows, so the sites are first spread over all tasks.
     """
     angle = radius_km / EARTH_RADIUS_KM
     half_height = literal(math.degrees(angle))
@@ -100,6 +101,7 @@ def grid_nodes_within(sites: DataFrame, radius_km: float, nodes_per_degree: int)
     own = [*sites.columns, *VECTOR]
     return (
         with_vector(sites)
+        .repartition(shuffle_partitions(sites.sparkSession), *VECTOR)
         .selectExpr(
             "*",
             f"int(floor((lon - {half_width}) * {nodes_per_degree})) AS _west",
