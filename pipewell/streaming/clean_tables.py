@@ -40,7 +40,11 @@ def clean_arriving_files(
 
 
 def clean_arriving_rows(raw: DataFrame, profile: StrictProfile, output_dir: str, every: str | None = None) -> DataFrame:
-    """Clean raw rows strictly as they arrive."""
+    """Clean raw rows strictly as they arrive.
+
+    Unconvertible rows are stored with their raw values in the same write as the good ones;
+    ``IncrementalCleanTable.quarantined`` reads them from ``<output_dir>/clean``.
+    """
     table = IncrementalCleanTable(raw.sparkSession, f"{output_dir}/clean", profile)
     start_stream(for_each_batch(raw, table.apply), output_dir, every).awaitTermination()
     return table.rows()

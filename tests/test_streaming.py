@@ -1,5 +1,7 @@
 """The streaming jobs under late rows, redeliveries, restarts and a stop in the middle of a batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -7,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pipewell import schemas
+from pipewell.jobs.table_updates import IncrementalCleanTable
 from pipewell.plans import lenient, strict
 from pipewell.plans.facts import segment_facts
 from pipewell.sources.tables import read_table
@@ -26,7 +29,9 @@ class Feed:
         self.stream = watch_table(spark, str(folder), schema)
 
     def deliver(self, *batch: dict) -> None:
-        rows.write_parquet(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.schema, batch)
+        name = f"{len(list(self.folder.iterdir()))}.parquet"
+        rows.write_parquet(self.folder / f".{name}", self.schema, batch)
+        (self.folder / f".{name}").rename(self.folder / name)
 
 
 def forget_last_commit(output: str) -> None:
@@ -70,6 +75,23 @@ def test_a_bad_first_report_keeps_its_well_out_across_restarts(reports, output):
     assert values_of(table, "licence_number", "load_seq") == [("replaced", 2)]
 
 
+def test_a_job_with_an_interval_keeps_running_until_it_is_stopped(spark, reports, output):
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(clean_tables.clean_arriving_rows, reports.stream, strict.WELLS, output, "100 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for report in (well(1, "a"), well(2, "b", approx_lat="north"), well(3, "c")):
+                reports.deliver(report)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values_of(job.result(), "licence_number") == ["a", "c"]
+    quarantine = IncrementalCleanTable(spark, f"{output}/clean", strict.WELLS).quarantined()
+    assert values_of(quarantine, "licence_number", "approx_lat") == [("b", "north")]
+
+
 def test_only_a_newer_upsert_undoes_a_withdrawal(spark, tmp_path, output):
     feed = Feed(spark, tmp_path / "feed", schemas.AMENDMENTS_SCHEMA)
     clean = strict.clean(raw_segments(spark, segment(1, "a"), segment(2, "b")), strict.SEGMENTS)
