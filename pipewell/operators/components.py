@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from pipewell.operators.aggregates import summarize
 from pipewell.operators.joins import join_spread
-from pipewell.sources.scratch import stage
+from pipewell.sources.scratch import release, stage
 
 EDGES_PER_SHARD = 250_000
 
@@ -27,12 +27,18 @@ def connected_components(edges: DataFrame, edges_per_shard: int = EDGES_PER_SHAR
         moves.append(stage(_best_joined_node(edges, shards, seed=len(moves))))
         if shards == 1:
             break
-        moved = _follow(stage(_follow(edges, "a", moves[-1])), "b", moves[-1])
+        half_moved = stage(_follow(edges, "a", moves[-1]))
+        release(edges)
+        moved = _follow(half_moved, "b", moves[-1])
         edges = stage(moved.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        release(half_moved)
+    release(edges)
 
     labels = moves.pop()
     while moves:
-        labels = stage(_follow(moves.pop(), "leader", labels))
+        earlier, later = moves.pop(), labels
+        labels = stage(_follow(earlier, "leader", later))
+        release(earlier, later)
     lowest = summarize(labels, ["leader"], "min(node) AS component")
     return join_spread(labels, lowest, ["leader"]).select("node", "component")
 

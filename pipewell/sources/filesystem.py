@@ -19,6 +19,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._fs.makeQualified(self._path).depth()

@@ -5,9 +5,10 @@ optimiser true sizes and lets each later pass read only the columns it needs.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from pipewell.session import side_by_side
 from pipewell.sources.filesystem import OwnFolder
 
 _application_folders: dict[str, str] = {}
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _staged_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -25,7 +27,10 @@ def _checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pipewell-"))
+    folder = OwnFolder(spark, tempfile.gettempdir(), "pipewell")
+    folder.create()
+    folder.remove_at_exit()
+    context.setCheckpointDir(folder.path)
     return context.getCheckpointDir()
 
 
@@ -46,7 +51,9 @@ def stage(df: DataFrame) -> DataFrame:
     if (scope := _staged_in_scope.get()) is not None:
         scope.append(folder)
     df.write.parquet(folder.path)
-    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    _folder_of[staged] = folder
+    return staged
 
 
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
@@ -54,13 +61,30 @@ def stage_all(*tables: DataFrame) -> list[DataFrame]:
     return side_by_side(tables[0].sparkSession, stage, tables)
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``stage`` returned and that nothing will read again."""
+    for table in tables:
+        _folder_of.pop(table).remove()
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends, so that a stream does not pile them up."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables staged inside the block when it ends, so that loops and streams do not pile them up.
+
+    It gives a function that lets one staged table, the block's result, outlive the block.
+    """
     staged: list[OwnFolder] = []
+    outer = _staged_in_scope.get()
+
+    def keep(table: DataFrame) -> DataFrame:
+        staged.remove(_folder_of[table])
+        if outer is not None:
+            outer.append(_folder_of[table])
+        return table
+
     token = _staged_in_scope.set(staged)
     try:
-        yield
+        yield keep
     finally:
         _staged_in_scope.reset(token)
         for folder in staged:
