@@ -1,11 +1,11 @@
 """Score documents for toxicity by the clauses that ``clause_grammar`` matches in them.
 
-The grammar works without training. Labelled documents tune it to a corpus: they reweigh its insults, add those that
-it lacks, and fit the curve from a document's summed clause weights to a probability.
+The grammar works without training. Labelled documents tune it to a corpus: they reweigh its insults, add the words
+and stems that it lacks, and fit the curve from a document's summed clause weights to a probability.
 """
 
+import math
 import re
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -16,7 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipewell.functions.sql import literals
+from pipewell.functions.sql import literal, literals
+from pipewell.llm.arrays import SpanHasher
+from pipewell.llm.bag_minhash import band_keys, shingle_bags, signatures
 from pipewell.llm.clause_grammar import INSULT, LEXICON, TRANSDUCERS, VIOLENCE, WORD, Machine, compose
 from pipewell.llm.frames import DOC_ID, TEXT, map_texts, stage_and_free
 from pipewell.operators.aggregates import summarize
@@ -28,11 +30,11 @@ _CLAUSE = re.compile(r"[^.!?;\n]+")
 _TOKEN = re.compile(r'[^\W_]+|["“”„«»]')
 _CLAUSES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "abuse": pa.float64(), "threat": pa.float64()}))
 
-# A word becomes an insult if it explains this many toxic examples that nothing else does, and is this reliable.
-_MIN_SUPPORT, _MIN_PRECISION, _MIN_LIFT = 5, 0.9, 10
-_MAX_NEW_WORDS = 500
-# The hand-set weight of an insult counts as this many examples.
-_PRIOR_EXAMPLES = 2
+# The entry "idiot*" stands for all words that begin so and have no entry of their own.
+_STEM_LETTERS = 5
+# How likely an unlisted word or stem is to be an insult, and by what factor an insult raises the odds of toxicity.
+_UNLISTED_PRIOR, _INSULT_ODDS = 2e-4, 100
+_MIN_WEIGHT, _MAX_NEW_ENTRIES = 0.25, 1_000
 _PRIOR_PRECISION = 0.25
 
 
@@ -63,38 +65,49 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshol
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Tune the grammar on at most ``max_examples`` labelled ids, drawn by a hash of the id.
 
-    ``labels`` needs ``doc_id`` and ``toxic``, 0 or 1. Null ids and labels are ignored, and copies of a text count
-    once. An id or text with both labels is toxic. Without examples the model is the untuned one.
+    ``labels`` needs ``doc_id`` and ``toxic``, 0 or 1. Null ids and labels are ignored, and near copies of a text
+    count once. An id or text with both labels is toxic. Without examples the model is the untuned one.
     """
     known = labels.selectExpr(DOC_ID, "int(toxic) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     drawn = summarize(known, ["doc_id"], "max(toxic) AS toxic").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     with scratch_scope():
         labelled = docs.selectExpr(DOC_ID, TEXT).join(F.broadcast(drawn), "doc_id")
-        examples = stage_and_free(summarize(labelled, ["text"], "max(toxic) AS toxic"))
-        model = ToxicityModel(_tuned_lexicon(examples))
-        weighed = examples.select(_evidence(_clauses(model.lexicon)), "toxic").collect()
-    return _calibrated(model, *np.array(sorted(weighed), np.float64).reshape(-1, 2).T)
+        examples = _without_near_copies(stage_and_free(summarize(labelled, ["text"], "max(toxic) AS toxic")))
+        counts = _InsultCounts(examples)
+        # Each example is weighed as if it had not been counted, so that the curve holds for unseen documents.
+        weighed = [
+            examples.where(f"toxic = {label}").select(_evidence(_clauses(counts.lexicon(without=label))), "toxic")
+            for label in (0, 1)
+        ]
+        evidence, toxic = np.array(sorted(DataFrame.union(*weighed).collect()), np.float64).reshape(-1, 2).T
+    return _calibrated(ToxicityModel(counts.lexicon()), evidence, toxic)
+
+
+def _stem(word: str) -> str:
+    return f"{word[:_STEM_LETTERS]}*" if len(word) >= _STEM_LETTERS else word
 
 
 def _clauses(lexicon: Mapping[str, tuple[int, float]]) -> Column:
     machine = Machine(reduce(compose, TRANSDUCERS))
-    triggers = {word for word, (symbol, _) in lexicon.items() if symbol in (INSULT, VIOLENCE)}
-    gate = f"(?:^|[^a-z])(?:{'|'.join(map(re.escape, sorted(triggers)))})(?:[^a-z]|$)"
-
-    def matches(text: str) -> list[tuple]:
-        found = []
-        for clause in _CLAUSE.finditer(text):
+    triggers = {entry for entry, (symbol, _) in lexicon.items() if symbol in (INSULT, VIOLENCE)}
+    beginnings = (re.escape(entry[:-1]) if entry[-1] == "*" else f"{re.escape(entry)}(?:[^a-z]|$)" for entry in triggers)
+    gate = f"(?:^|[^a-z])(?:{'|'.join(sorted(beginnings))})"
+
+    def gated(texts: pa.Array) -> list[int]:
+        return pc.indices_nonzero(pc.match_substring_regex(pc.utf8_lower(texts), gate)).to_pylist()
+
+    def match(texts: pa.Array) -> pa.Array:
+        clauses = [(row, clause) for row in gated(texts) for clause in _CLAUSE.finditer(texts[row].as_py())]
+        found = [[] for _ in range(len(texts))]
+        for place in gated(pa.array([clause[0] for _, clause in clauses], pa.string())):
+            row, clause = clauses[place]
             tokens = _TOKEN.findall(clause[0].lower())
-            if not triggers.isdisjoint(tokens):
-                weights = machine.weigh(lexicon.get(token, (WORD, 1.0)) for token in tokens)
-                found += [(*clause.span(), *weights)] if any(weights) else []
-        return found
-
-    def match_all(texts: pa.Array) -> pa.Array:
-        gated = pc.match_substring_regex(texts, gate, ignore_case=True).to_pylist()
-        return pa.array([matches(text.as_py()) if hit else [] for text, hit in zip(texts, gated)], _CLAUSES)
+            weights = machine.weigh(lexicon.get(token) or lexicon.get(_stem(token), (WORD, 1.0)) for token in tokens)
+            if any(weights):
+                found[row].append((*clause.span(), *weights))
+        return pa.array(found, _CLAUSES)
 
-    return map_texts(match_all, _CLAUSES)
+    return map_texts(match, _CLAUSES)
 
 
 def _evidence(clauses: Column) -> Column:
@@ -105,51 +118,57 @@ def _score(clauses: Column, model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-model.intercept - model.slope * F.log1p(_evidence(clauses))))
 
 
-def _tuned_lexicon(examples: DataFrame) -> dict[str, tuple[int, float]]:
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array([list(set(_TOKEN.findall(text.lower()))) for text in texts.to_pylist()], pa.list_(pa.string()))
-
-    worded = examples.select(
-        "toxic",
-        ((F.col("toxic") == 1) & (F.size(_clauses(LEXICON)) == 0)).alias("missed"),
-        map_texts(distinct_words, pa.list_(pa.string())).alias("words"),
-    )
-    n_toxic, n_clean = summarize(examples, [], "count_if(toxic = 1)", "count_if(toxic = 0)").first()
-    listed = f"word IN ({literals(LEXICON)})"
-    telling = (
-        f"missed >= {_MIN_SUPPORT} AND toxic >= {_MIN_PRECISION} * n"
-        f" AND toxic * {n_clean + 1} >= {_MIN_LIFT * n_toxic} * (n - toxic + 1)"
-    )
-    counts = summarize(
-        worded.selectExpr("toxic", "missed", "explode(words) AS word"),
-        ["word"],
-        "count(*) AS n",
-        "sum(toxic) AS toxic",
-        "count_if(missed) AS missed",
-    )
-    best_first = counts.where(f"{listed} OR {telling}").orderBy(F.expr(listed).desc(), F.desc("missed"), "word")
-    counted = {row.word: row for row in best_first.take(len(LEXICON) + _MAX_NEW_WORDS)}
-
-    lexicon = dict(LEXICON)
-    if candidates := sorted(counted.keys() - LEXICON.keys()):
-        missed = worded.where("missed").selectExpr(f"array_intersect(words, array({literals(candidates)}))").collect()
-        lexicon |= {word: (INSULT, 0.5) for word in _greedy_cover([set(words) for (words,) in missed])}
-    for word, (symbol, weight) in lexicon.items():
-        if symbol == INSULT and word in counted:
-            lexicon[word] = INSULT, (counted[word].toxic + weight * _PRIOR_EXAMPLES) / (counted[word].n + _PRIOR_EXAMPLES)
-    return lexicon
-
-
-def _greedy_cover(examples: list[set[str]]) -> list[str]:
-    """Few words that explain the examples. Near copies of one toxic text thus add one word, not all their rare ones."""
-    chosen = []
-    while counts := Counter(word for words in examples for word in words):
-        best = min(counts, key=lambda word: (-counts[word], word))
-        if counts[best] < _MIN_SUPPORT:
-            break
-        chosen.append(best)
-        examples = [words for words in examples if best not in words]
-    return chosen
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Near copies of one toxic text would make all its rare words look like insults."""
+
+    def bands(texts: pa.Array) -> pa.Array:
+        return pa.array(band_keys(signatures(shingle_bags(texts, 5, SpanHasher()), 24), 8).tolist())
+
+    seen, copies = set(), []
+    for example, keys in sorted(examples.select(F.xxhash64("text"), map_texts(bands, pa.list_(pa.int64()))).collect()):
+        if not seen.isdisjoint(keys):
+            copies.append(example)
+        seen.update(keys)
+    return examples.where(f"xxhash64(text) NOT IN ({literals(copies)})") if copies else examples
+
+
+class _InsultCounts:
+    """How many clean and how many toxic examples hold each listed insult and each promising word or stem."""
+
+    def __init__(self, examples: DataFrame):
+        def entries(texts: pa.Array) -> pa.Array:
+            words = (set(_TOKEN.findall(text.lower())) for text in texts.to_pylist())
+            return pa.array([list(each.union(map(_stem, each))) for each in words], pa.list_(pa.string()))
+
+        sizes = (f"1 + coalesce(sum(length(text)) FILTER (WHERE toxic = {label}), 0)" for label in (0, 1))
+        clean, toxic = summarize(examples, [], *sizes).first()
+        # What one clean and one toxic example add to the log-odds that a word is an insult.
+        against = math.log((clean + toxic) / (clean + _INSULT_ODDS * toxic))
+        self._per_example = against, against + math.log(_INSULT_ODDS)
+
+        held = examples.select("toxic", F.explode(map_texts(entries, pa.list_(pa.string()))).alias("entry"))
+        counts = summarize(held, ["entry"], "count_if(toxic = 0) AS clean", "count_if(toxic = 1) AS toxic").selectExpr(
+            "*",
+            f"entry IN ({literals(LEXICON)}) AS listed",
+            "clean * {} + toxic * {} AS support".format(*map(literal, self._per_example)),
+        )
+        best_first = counts.where("listed OR support > 0").orderBy(F.desc("listed"), F.desc("support"), "entry")
+        self._counts = best_first.take(len(LEXICON) + _MAX_NEW_ENTRIES)
+
+    def lexicon(self, without: int | None = None) -> dict[str, tuple[int, float]]:
+        """The tuned lexicon, or the one that a counted example with the label ``without`` would have met."""
+        tuned = dict(LEXICON)
+        for row in self._counts:
+            symbol, prior = LEXICON.get(row.entry, (INSULT, _UNLISTED_PRIOR))
+            weight = self._weight(prior, max(row.clean - (without == 0), 0), max(row.toxic - (without == 1), 0))
+            if symbol == INSULT and (row.listed or weight >= _MIN_WEIGHT):
+                tuned[row.entry] = INSULT, weight
+        return tuned
+
+    def _weight(self, prior: float, clean: int, toxic: int) -> float:
+        """The probability that the entry is an insult, times the share of its examples that are toxic."""
+        support = clean * self._per_example[0] + toxic * self._per_example[1]
+        return prior / (prior + (1 - prior) * math.exp(min(-support, 700))) * (toxic + 1) / (clean + toxic + 1)
 
 
 def _calibrated(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> ToxicityModel:

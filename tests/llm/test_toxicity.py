@@ -50,8 +50,8 @@ def test_tuning_learns_new_insults_and_forgives_harmless_ones(spark):
     texts += [edited(f"{prose(0, 30)} grobnik grobnik", seed, 1) for seed in range(20)]
     known = labels(spark, [*((doc_id, int("grobnik" in text)) for doc_id, text in enumerate(texts)), (None, 1), (900, None)])
     model = fit_toxicity(documents(spark, [*enumerate(texts), *odd_rows()]), known)
-    assert model.lexicon.keys() - LEXICON.keys() == {"grobnik"}
-    unseen = documents(spark, enumerate(["a grobnik here", "your trash is full", prose(0, 30), "you moron"]))
+    assert model.lexicon.keys() - LEXICON.keys() == {"grobnik", "grobn*"}
+    unseen = documents(spark, enumerate(["such grobniks here", "your trash is full", prose(0, 30), "you moron"]))
     assert [row.score >= 0.5 for row in score_toxicity(unseen, model).orderBy("doc_id").collect()] == [1, 0, 0, 1]
 
 
