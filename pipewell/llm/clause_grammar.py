@@ -17,7 +17,8 @@ ABUSE, THREAT = 9, 10
 _WORD_CLASSES = [
     (INSULT, 1.0, "arsehole asshole assholes bastard bastards bitch bitches cretin cretins cunt dickhead dimwit"),
     (INSULT, 1.0, "dipshit douchebag dumbass fucker fuckwit halfwit idiot idiotic idiots imbecile imbeciles jackass"),
-    (INSULT, 1.0, "lowlife moron moronic morons motherfucker nitwit scum scumbag shithead slut stupid twat wanker whore"),
+    (INSULT, 1.0, "lowlife moron moronic morons motherfucker nitwit scum scumbag shithead slut stupid twat"),
+    (INSULT, 1.0, "wanker whore"),
     (INSULT, 0.5, "brainless clown clowns coward creep degenerate despicable disgusting dumb filth fool fools freak"),
     (INSULT, 0.5, "garbage jerk liar loser losers parasite pathetic prick repulsive trash ugly vermin vile worthless"),
     (INSULT, 1.0, "abschaum arschloch drecksau dummkopf hurensohn missgeburt mistkerl schlampe trottel vollidiot"),
@@ -27,7 +28,8 @@ _WORD_CLASSES = [
     (INTENSIFIER, 1.0, "verdammte verdammter espèce putain maldita maldito"),
     (TARGET, 1.0, "you your yourself yourselves he him she her they them everyone"),
     (TARGET, 1.0, "dich dir euch ihn tu toi vous usted ustedes eres"),
-    (INTENT, 1.0, "will ll shall gonna going want wanna should must deserve deserves werde werden vais allons voy vamos"),
+    (INTENT, 1.0, "will ll shall gonna going want wanna should must deserve deserves"),
+    (INTENT, 1.0, "werde werden vais allons voy vamos"),
     (VIOLENCE, 1.0, "behead butcher exterminate kill lynch maim murder rape slaughter stab strangle torture"),
     (VIOLENCE, 1.0, "erschieße ersteche töte töten égorger tuer matar mataré"),
     (NEGATION, 1.0, "hardly neither never no nobody nor not t kein keine nicht nie jamais pas nunca"),

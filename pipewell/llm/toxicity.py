@@ -6,6 +6,7 @@ and stems that it lacks, and fit the curve from a document's summed clause weigh
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -28,13 +29,14 @@ MAX_EXAMPLES = 10_000
 
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _TOKEN = re.compile(r'[^\W_]+|["“”„«»]')
+_WORDS = pa.list_(pa.string())
 _CLAUSES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "abuse": pa.float64(), "threat": pa.float64()}))
 
 # The entry "idiot*" stands for all words that begin so and have no entry of their own.
 _STEM_LETTERS = 5
 # How likely an unlisted word or stem is to be an insult, and by what factor an insult raises the odds of toxicity.
 _UNLISTED_PRIOR, _INSULT_ODDS = 2e-4, 100
-_MIN_WEIGHT, _MAX_NEW_ENTRIES = 0.25, 1_000
+_MIN_WEIGHT, _MAX_NEW_WORDS = 0.25, 2_000
 _PRIOR_PRECISION = 0.25
 
 
@@ -89,9 +91,10 @@ def _stem(word: str) -> str:
 
 def _clauses(lexicon: Mapping[str, tuple[int, float]]) -> Column:
     machine = Machine(reduce(compose, TRANSDUCERS))
-    triggers = {entry for entry, (symbol, _) in lexicon.items() if symbol in (INSULT, VIOLENCE)}
-    beginnings = (re.escape(entry[:-1]) if entry[-1] == "*" else f"{re.escape(entry)}(?:[^a-z]|$)" for entry in triggers)
-    gate = f"(?:^|[^a-z])(?:{'|'.join(sorted(beginnings))})"
+    triggers = sorted(entry for entry, (symbol, _) in lexicon.items() if symbol in (INSULT, VIOLENCE))
+    shapes = (re.escape(entry.rstrip("*")) + ("" if entry.endswith("*") else "(?:[^a-z]|$)") for entry in triggers)
+    # No clause has any weight without an insult or a violent verb, so only such texts and clauses are parsed.
+    gate = f"(?:^|[^a-z])(?:{'|'.join(shapes)})"
 
     def gated(texts: pa.Array) -> list[int]:
         return pc.indices_nonzero(pc.match_substring_regex(pc.utf8_lower(texts), gate)).to_pylist()
@@ -133,42 +136,57 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 
 class _InsultCounts:
-    """How many clean and how many toxic examples hold each listed insult and each promising word or stem."""
+    """How many clean and how many toxic examples hold each listed word, and each with a promising count or stem."""
 
     def __init__(self, examples: DataFrame):
-        def entries(texts: pa.Array) -> pa.Array:
-            words = (set(_TOKEN.findall(text.lower())) for text in texts.to_pylist())
-            return pa.array([list(each.union(map(_stem, each))) for each in words], pa.list_(pa.string()))
+        def distinct_words(texts: pa.Array) -> pa.Array:
+            return pa.array([list(set(_TOKEN.findall(text.lower()))) for text in texts.to_pylist()], _WORDS)
 
         sizes = (f"1 + coalesce(sum(length(text)) FILTER (WHERE toxic = {label}), 0)" for label in (0, 1))
         clean, toxic = summarize(examples, [], *sizes).first()
         # What one clean and one toxic example add to the log-odds that a word is an insult.
         against = math.log((clean + toxic) / (clean + _INSULT_ODDS * toxic))
-        self._per_example = against, against + math.log(_INSULT_ODDS)
+        self._per_example = np.array([against, against + math.log(_INSULT_ODDS)])
 
-        held = examples.select("toxic", F.explode(map_texts(entries, pa.list_(pa.string()))).alias("entry"))
-        counts = summarize(held, ["entry"], "count_if(toxic = 0) AS clean", "count_if(toxic = 1) AS toxic").selectExpr(
+        held = examples.select("toxic", F.explode(map_texts(distinct_words, _WORDS)).alias("word"))
+        counts = summarize(held, ["word"], "count_if(toxic = 0) AS clean", "count_if(toxic = 1) AS toxic")
+        support = "clean * {} + toxic * {}".format(*map(literal, self._per_example))
+        promising = counts.selectExpr(
             "*",
-            f"entry IN ({literals(LEXICON)}) AS listed",
-            "clean * {} + toxic * {} AS support".format(*map(literal, self._per_example)),
+            f"word IN ({literals(LEXICON)}) AS listed",
+            f"sum({support}) OVER (PARTITION BY left(word, {_STEM_LETTERS})) AS stem_support",
         )
-        best_first = counts.where("listed OR support > 0").orderBy(F.desc("listed"), F.desc("support"), "entry")
-        self._counts = best_first.take(len(LEXICON) + _MAX_NEW_ENTRIES)
+        order = F.desc("listed"), F.expr(f"round(greatest({support}, stem_support), 6)").desc(), "word"
+        self._families, self._stem_support = defaultdict(dict), {}
+        for row in promising.orderBy(*order).take(len(LEXICON) + _MAX_NEW_WORDS):
+            self._families[_stem(row.word)][row.word] = np.array([row.clean, row.toxic])
+            self._stem_support[_stem(row.word)] = round(row.stem_support, 6)
 
     def lexicon(self, without: int | None = None) -> dict[str, tuple[int, float]]:
-        """The tuned lexicon, or the one that a counted example with the label ``without`` would have met."""
+        """The tuned lexicon, or the one that a counted example with the label ``without`` would have met.
+
+        A word weighs its probability of being an insult, which its stem's other words raise, times the toxic share
+        of its examples. A stem stands for unseen words, so it takes that share from the words seen only once.
+        """
         tuned = dict(LEXICON)
-        for row in self._counts:
-            symbol, prior = LEXICON.get(row.entry, (INSULT, _UNLISTED_PRIOR))
-            weight = self._weight(prior, max(row.clean - (without == 0), 0), max(row.toxic - (without == 1), 0))
-            if symbol == INSULT and (row.listed or weight >= _MIN_WEIGHT):
-                tuned[row.entry] = INSULT, weight
+        for stem, family in self._families.items():
+            support = self._stem_support[stem]
+            once = 1 + sum((counts for counts in family.values() if counts.sum() == 1), np.zeros(2))
+            weight = _posterior(_UNLISTED_PRIOR, support) * once[1] / once.sum()
+            if stem.endswith("*") and weight >= _MIN_WEIGHT:
+                tuned[stem] = INSULT, float(weight)
+            for word, counts in family.items():
+                inherited = max(_posterior(_UNLISTED_PRIOR, support - counts @ self._per_example) / 2, _UNLISTED_PRIOR)
+                symbol, prior = LEXICON.get(word, (INSULT, inherited))
+                counts = np.maximum(counts - [without == 0, without == 1], 0)
+                weight = _posterior(prior, counts @ self._per_example) * (counts[1] + 1) / (counts.sum() + 1)
+                if symbol == INSULT and (weight >= _MIN_WEIGHT or word in tuned or stem in tuned):
+                    tuned[word] = INSULT, float(weight)
         return tuned
 
-    def _weight(self, prior: float, clean: int, toxic: int) -> float:
-        """The probability that the entry is an insult, times the share of its examples that are toxic."""
-        support = clean * self._per_example[0] + toxic * self._per_example[1]
-        return prior / (prior + (1 - prior) * math.exp(min(-support, 700))) * (toxic + 1) / (clean + toxic + 1)
+
+def _posterior(prior: float, support: float) -> float:
+    return prior / (prior + (1 - prior) * math.exp(min(-support, 700)))
 
 
 def _calibrated(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> ToxicityModel:

@@ -48,15 +48,17 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark):
 def test_tuning_learns_new_insults_and_forgives_harmless_ones(spark):
     texts = [f"{prose(seed, 30)} {'you grobnik' if seed < 12 else 'take your trash out'}" for seed in range(100)]
     texts += [edited(f"{prose(0, 30)} grobnik grobnik", seed, 1) for seed in range(20)]
-    known = labels(spark, [*((doc_id, int("grobnik" in text)) for doc_id, text in enumerate(texts)), (None, 1), (900, None)])
+    known = labels(spark, [*enumerate(int("grobnik" in text) for text in texts), (None, 1), (900, None)])
     model = fit_toxicity(documents(spark, [*enumerate(texts), *odd_rows()]), known)
     assert model.lexicon.keys() - LEXICON.keys() == {"grobnik", "grobn*"}
-    unseen = documents(spark, enumerate(["such grobniks here", "your trash is full", prose(0, 30), "you moron"]))
-    assert [row.score >= 0.5 for row in score_toxicity(unseen, model).orderBy("doc_id").collect()] == [1, 0, 0, 1]
+    unseen = documents(spark, enumerate(["a grobnik here", "your trash", prose(0, 30), "you moron", "you grobniks"]))
+    assert [row.score >= 0.5 for row in score_toxicity(unseen, model).orderBy("doc_id").collect()] == [1, 0, 0, 1, 1]
 
 
-def test_held_out_documents_are_told_apart(spark, sample_dir):
-    judged = toxicity_scores(spark, sample_dir).where("held_out").join(scan_table(spark, sample_dir, "labels"), "doc_id")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_documents_are_told_apart(spark, data_root, scale):
+    folder = str(data_root / scale)
+    judged = toxicity_scores(spark, folder).where("held_out").join(scan_table(spark, folder, "labels"), "doc_id")
     rates = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert rates[1] >= 0.9 and rates[0] <= 0.02
 
