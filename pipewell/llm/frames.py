@@ -1,7 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pipewell.llm.arrays import slices
+from pipewell.operators.aggregates import summarize
 from pipewell.sources.scratch import stage
 
 DOC_ID = "bigint(doc_id) AS doc_id"
@@ -38,6 +39,15 @@ def stage_and_free(df: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def in_groups(rows: DataFrame, keys: Sequence[str], *aggregates: str, having: str = "true") -> DataFrame:
+    """The rows whose group's aggregates meet a condition, with those aggregates. A group may be of any size.
+
+    Unlike a window, this reduces each group before the shuffle. The groups are staged because Spark splits a
+    crowded key of a join only if both sides come straight from a shuffle, and not from an aggregate.
+    """
+    return rows.join(stage_and_free(summarize(rows, keys, *aggregates).where(having)), list(keys))
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], result: pa.DataType, column: str = "text") -> Column:
     """A column of the function's results. It gets the texts in slices of bounded size, with null as empty."""
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pipewell.functions.sql import literal
-from pipewell.llm.frames import DOC_ID, document_key, stage_and_free
+from pipewell.llm.frames import DOC_ID, document_key, in_groups, stage_and_free
 from pipewell.operators.aggregates import summarize
 from pipewell.sources.scratch import scratch_scope
 
@@ -41,8 +41,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     keyed = docs.selectExpr(document_key("text"), DOC_ID, "string(text) AS text")
     with scratch_scope() as keep:
         lines = _with_templates(keyed, tree)
-        counted = summarize(lines, ["leaf", "template_id"], "count(DISTINCT doc) AS documents")
-        recurring = lines.join(counted.where(f"documents >= {tree.min_documents}"), ["leaf", "template_id"], "left_semi")
+        spread = "count(DISTINCT doc) AS documents"
+        recurring = in_groups(lines, ["leaf", "template_id"], spread, having=f"documents >= {tree.min_documents}")
         dropped = summarize(recurring, ["doc"], "sort_array(collect_set(struct(line, template_id))) AS dropped")
         dropped = keep(stage_and_free(dropped))
     marked = keyed.join(dropped, "doc", "left").selectExpr(
@@ -81,19 +81,19 @@ def _with_templates(keyed: DataFrame, tree: TemplateTree) -> DataFrame:
         )
     )
     # Only leaves with different lines have anything to generalise, so only their text is fetched, once per line.
-    varied = summarize(lines, ["leaf"], "min(shape) <> max(shape) AS varied").where("varied")
-    examples = summarize(lines.join(varied, "leaf", "left_semi"), ["leaf", "shape"], "min(struct(doc, line)) AS at")
-    wanted = summarize(examples, ["at.doc AS doc"], "collect_list(struct(leaf, shape, at.line)) AS wanted")
+    examples = stage_and_free(summarize(lines, ["leaf", "shape"], "min(struct(doc, line)) AS at"))
+    varied = in_groups(examples, ["leaf"], "count(*) AS shapes", having="shapes > 1")
+    wanted = summarize(varied, ["at.doc AS doc"], "collect_list(struct(leaf, shape, at.line)) AS wanted")
     variants = stage_and_free(
         keyed.join(wanted, "doc")
         .selectExpr("wanted", f"{_LINES} AS lines")
         .selectExpr("lines", "inline(wanted)")
         .selectExpr("leaf", "shape", f"{_masked('lines[line]')} AS masked")
+        .distinct()
     )
     templates = stage_and_free(_generalise(variants, tree.similarity))
-    return lines.join(templates, ["leaf", "shape"], "left").selectExpr(
-        "doc", "line", "leaf", "coalesce(template_id, shape) AS template_id"
-    )
+    parsed = lines.join(templates, ["leaf", "shape"], "left")
+    return stage_and_free(parsed.selectExpr("doc", "line", "leaf", "coalesce(template_id, shape) AS template_id"))
 
 
 def _generalise(variants: DataFrame, similarity: float) -> DataFrame:
@@ -102,13 +102,11 @@ def _generalise(variants: DataFrame, similarity: float) -> DataFrame:
     A token's support is the number of the leaf's distinct lines that have it in that position. The line's own
     support is what ``similarity`` of its tokens reach, and a token with at most half of that is a variable field.
     """
-    cells = (
-        variants.selectExpr("leaf", "shape", "split(masked, ' ') AS tokens")
-        .selectExpr("leaf", "shape", "size(tokens) AS width", "posexplode(tokens) AS (position, token)")
+    cells = variants.selectExpr("leaf", "shape", "split(masked, ' ') AS tokens").selectExpr(
+        "leaf", "shape", "size(tokens) AS width", "posexplode(tokens) AS (position, token)"
     )
-    supports = summarize(cells, ["leaf", "position", "token"], "count(*) AS support").where("support > 1")
     shared = summarize(
-        cells.join(supports, ["leaf", "position", "token"]),
+        in_groups(cells, ["leaf", "position", "token"], "count(*) AS support", having="support > 1"),
         ["leaf", "shape", "width"],
         "sort_array(collect_list(struct(position, token, support))) AS cells",
         f"greatest(int(ceil(width * {literal(similarity)} - 1e-9)), 1) AS needed",

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pipewell.functions.sql import literal
 from pipewell.llm.arrays import SpanHasher, lists, slices
 from pipewell.llm.bag_minhash import band_keys, shingle_bags, signatures
-from pipewell.llm.frames import DOC_ID, TEXT, stage_and_free
+from pipewell.llm.frames import DOC_ID, TEXT, in_groups, stage_and_free
 from pipewell.operators.aggregates import summarize
 from pipewell.operators.components import connected_components
 from pipewell.sources.scratch import scratch_scope
@@ -78,14 +78,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         components = connected_components(copies.union(_near_links(distinct, texts, similarity)))
         members = sketches.join(components, "node", "left")
         members = keep(stage_and_free(members.selectExpr("node", "doc_id", "coalesce(component, node) AS component")))
-    groups = summarize(
-        members,
-        ["component"],
-        "min(doc_id) AS cluster_id",
-        "count(*) AS cluster_size",
-        "coalesce(min(doc_id), component) AS keeper",
-    )
-    return members.join(groups, "component")
+    keeper = "coalesce(min(doc_id), component) AS keeper"
+    return in_groups(members, ["component"], "min(doc_id) AS cluster_id", "count(*) AS cluster_size", keeper)
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,8 +110,8 @@ def _near_links(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -
     """Enough verified links between different bags to connect all similar members of each bucket."""
     banded = distinct.selectExpr("node", "explode(bands) AS bucket")
     # One order for all bands, so that a document meets the same few pivots again and again.
-    pivots = summarize(banded, ["bucket"], "min_by(node, xxhash64(node)) AS pivot", "count(*) AS members")
-    shared = stage_and_free(banded.join(pivots.where("members > 1"), "bucket"))
+    pivot = "min_by(node, xxhash64(node)) AS pivot"
+    shared = stage_and_free(in_groups(banded, ["bucket"], pivot, "count(*) AS members", having="members > 1"))
     sets = stage_and_free(_shingle_sets(texts, shared, similarity))
 
     spokes = shared.where("node <> pivot")
@@ -129,11 +123,13 @@ def _near_links(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -
     )
     least_share = similarity.threshold / (1 + similarity.threshold) - _SLACK
     similar = f"size(array_intersect(shingles, others)) >= {literal(least_share)} * (size(shingles) + size(others))"
-    stars = stage_and_free(connected_components(compared.where(similar).selectExpr("node AS source", "pivot AS target")))
+    verified = compared.where(similar).selectExpr("node AS source", "pivot AS target")
+    stars = stage_and_free(connected_components(verified))
     links = stars.selectExpr("node AS source", "component AS target")
 
     labelled = spokes.where("members > 2").join(stars, "node", "left")
-    mixed = stage_and_free(_in_mixed_buckets(labelled.selectExpr("bucket", "node", "coalesce(component, node) AS star")))
+    labelled = stage_and_free(labelled.selectExpr("bucket", "node", "coalesce(component, node) AS star"))
+    mixed = stage_and_free(_shared_by_stars(labelled, "bucket"))
     if mixed.isEmpty():
         return links
     hopeful = _sharing_enough(mixed.select("node", "star").distinct().join(sets, "node"), similarity.threshold)
@@ -141,16 +137,14 @@ def _near_links(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -
     return links.union(_tile_links(remaining, sets, least_share, similarity.block_shingles))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    mixed = summarize(members, ["bucket"], "min(star) <> max(star) AS mixed").where("mixed")
-    return members.join(mixed, "bucket", "left_semi")
+def _shared_by_stars(rows: DataFrame, key: str) -> DataFrame:
+    return in_groups(rows, [key], "min(star) <> max(star) AS is_shared", having="is_shared").drop("is_shared")
 
 
 def _sharing_enough(sets: DataFrame, threshold: float) -> DataFrame:
     """The nodes, with their ``weight``, of which other stars hold at least the threshold's share."""
     elements = sets.selectExpr("node", "star", "size(shingles) AS weight", "explode(shingles) AS shingle")
-    common = summarize(elements, ["shingle"], "min(star) <> max(star) AS common").where("common")
-    counted = summarize(elements.join(common, "shingle", "left_semi"), ["node", "weight"], "count(*) AS shared")
+    counted = summarize(_shared_by_stars(elements, "shingle"), ["node", "weight"], "count(*) AS shared")
     return counted.where(f"shared >= {literal(threshold - _SLACK)} * weight").select("node", "weight")
 
 
@@ -163,7 +157,7 @@ def _tile_links(members: DataFrame, sets: DataFrame, least_share: float, block_s
         f"ceil(max(weight) / {block_shingles}) AS main_blocks",
         f"ceil((sum(weight) - max(weight)) / {block_shingles}) AS other_blocks",
     )
-    placed = members.join(blocks.where("other_blocks > 0"), "bucket").selectExpr(
+    placed = members.join(stage_and_free(blocks.where("other_blocks > 0")), "bucket").selectExpr(
         "bucket",
         "node",
         "star",

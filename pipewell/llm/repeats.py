@@ -32,7 +32,7 @@ from pipewell.llm.arrays import (
     spread,
     substrings,
 )
-from pipewell.llm.frames import DOC_ID, TEXT, document_key, stage_and_free
+from pipewell.llm.frames import DOC_ID, TEXT, document_key, in_groups, stage_and_free
 from pipewell.llm.suffix_array import SuffixArray
 from pipewell.operators.aggregates import summarize
 from pipewell.sources.scratch import release, scratch_scope
@@ -97,7 +97,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: in
             counts = repeats.high - repeats.low
             for first, last in even_ranges(counts, _WORK_BYTES):
                 low, length = repeats.low[first:last], repeats.length[first:last]
-                digests = [hashlib.md5(index.data[at : at + n]).digest() for at, n in zip(repeats.positions[low], length)]
+                strings = (index.data[start : start + size] for start, size in zip(repeats.positions[low], length))
+                digests = [hashlib.md5(string).digest() for string in strings]
                 group = np.repeat(np.arange(last - first), counts[first:last])
                 starts = repeats.positions[spread(low, counts[first:last])]
                 occurrences = _spans(regions, index, starts, starts + length[group])
@@ -105,9 +106,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: in
 
     regions = _regions(docs, min_length, shard_bytes)
     whole = _by_shard(regions.where("NOT crowded")).mapInArrow(scan, f"{_DOC}, start long, end long, digest binary")
-    windows = _windows(regions.where("crowded"), min_length)
-    repeated = summarize(windows, ["digest"], "count(*) AS n").where("n > 1")
-    occurrences = whole.unionByName(windows.join(repeated, "digest", "left_semi")).distinct()
+    windows = in_groups(_windows(regions.where("crowded"), min_length), ["digest"], "count(*) AS n", having="n > 1")
+    occurrences = whole.unionByName(windows.drop("n")).distinct()
     return occurrences.join(docs.selectExpr(document_key("text"), DOC_ID), "doc").selectExpr(
         "lower(hex(digest)) AS repeat_id", "end - start AS length", "doc_id", "start"
     )
@@ -119,8 +119,8 @@ def _regions(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
     anchors = stage_and_free(
         texts.mapInArrow(lambda batches: _anchor(batches, min_length), f"{_DOC}, start int, windows int, anchor long")
     )
-    homes = summarize(anchors, ["anchor"], f"min(xxhash64(doc, start div {_BLOCK_BYTES})) AS home", "count(*) AS n")
-    shared = anchors.join(homes.where("n > 1"), "anchor")
+    home = f"min(xxhash64(doc, start div {_BLOCK_BYTES})) AS home"
+    shared = in_groups(anchors, ["anchor"], home, "count(*) AS n", having="n > 1")
     runs = stage_and_free(summarize(shared, ["doc"], "sort_array(collect_set(struct(start, windows, home))) AS runs"))
     release(anchors)
 

@@ -38,7 +38,7 @@ def test_templates_with_variable_fields_go_and_prose_stays(spark):
         f"Posted by {name} on {seed * 7} May\n{body}\n  Page {seed}/9\t\r\nAccept all cookies"
         for seed, (name, body) in enumerate(zip(["ann", "bob", "bob", "bob", "cy", "dee"], bodies))
     ]
-    found = drop_template_lines(documents(spark, enumerate([*texts, "again\nagain\nagain"]))).orderBy("doc_id").collect()
+    found = sorted(drop_template_lines(documents(spark, enumerate([*texts, "again\nagain\nagain"]))).collect())
     assert [row.text for row in found] == [*bodies, "again\nagain\nagain"]
     assert [line for line, _ in found[0].dropped] == [0, 4, 5] and found[0].dropped == found[5].dropped
 
@@ -47,9 +47,11 @@ def test_random_and_odd_rows_equal_the_plain_tree(spark):
     rng = random.Random(1)
 
     def line():
-        return rng.choice([" ", "  ", "\t"]).join(rng.choices(["a", "b", "c", "dé", "x1"], [9, 3, 2, 1, 1], k=rng.randint(0, 9)))
+        tokens = rng.choices(["a", "b", "c", "dé", "x1"], [9, 3, 2, 1, 1], k=rng.randint(0, 9))
+        return rng.choice([" ", "  ", "\t"]).join(tokens)
 
-    rows = [(doc_id, "\n".join(line() for _ in range(6))) for doc_id in range(80)] + odd_rows() + [(904, prose(904, 60))]
+    rows = [(doc_id, "\n".join(line() for _ in range(6))) for doc_id in range(80)]
+    rows += [*odd_rows(), *rows[:20], (904, prose(904, 60))]
     assert in_order(drop_template_lines(documents(spark, rows)).drop("dropped").collect()) == in_order(plain_tree(rows))
 
 
