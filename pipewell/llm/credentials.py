@@ -37,7 +37,8 @@ class _Detector(NamedTuple):
 
 
 _ASSIGNED = r"(?i)(?:password|passwd|secret|token|api_?key)"
-_NAME = r"(?i)(?:pass(?:word|wd|phrase|code|wort)|pwd|secret|token|credentials?|(?:api|access|auth|private|secret)[_-]?key)"
+_KEY_NAME = "(?:api|access|auth|private|secret)[_-]?key"
+_NAME = f"(?i)(?:pass(?:word|wd|phrase|code|wort)|pwd|secret|token|credentials?|{_KEY_NAME})"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`,;]*[^\s"'`,;.)]))"""
 _DETECTORS = [
     _Detector("assign", _ASSIGNED, _ASSIGNED + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),

@@ -12,6 +12,7 @@ block costs two scans: one counts its shingles and one joins.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -68,11 +69,10 @@ def _with_overlap(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> D
 
     if not others:
         return searched(first)
-    hits = None
-    for block in others:
-        found = stage(searched(block).where("size(overlap.spans) > 0").select("doc", "overlap.*"))
-        hits = found if hits is None else hits.union(found)
-    hits = summarize(hits, ["doc"], "flatten(collect_set(spans)) AS spans", "flatten(collect_set(item_ids)) AS item_ids")
+    # Behind a generator the filter cannot be pushed into a second evaluation of the join.
+    unpacked = (searched(block).selectExpr("doc", "inline(array(overlap))") for block in others)
+    found = reduce(DataFrame.union, (stage(each.where("size(spans) > 0")) for each in unpacked))
+    hits = summarize(found, ["doc"], *(f"flatten(collect_set({name})) AS {name}" for name in ("spans", "item_ids")))
 
     @F.arrow_udf("array<struct<start: long, end: long>>")
     def merged(spans: pa.Array) -> pa.Array:
@@ -188,6 +188,8 @@ class _Postings:
 
 
 class _PrefixIndex:
+    """Windows by their rarest shingles: one more of those than a contained window may lack."""
+
     def __init__(self, windows: _Windows, frequency: np.ndarray):
         self._windows = windows
         self._needed = np.maximum(np.ceil(windows.sizes * windows.rule.threshold - 1e-9), 1)
@@ -202,7 +204,8 @@ class _PrefixIndex:
         pairs = np.empty(0, np.int64)
         for hit, item in windows.items.join(window):
             pairs = np.union1d(pairs, text[hit] * items + item)
-        item_ids = lists(np.searchsorted(pairs // items, np.arange(len(texts) + 1)), windows.item_ids.take(pairs % items))
+        offsets = np.searchsorted(pairs // items, np.arange(len(texts) + 1))
+        item_ids = lists(offsets, windows.item_ids.take(pairs % items))
         spans = span_lists(len(texts), text, start, start + windows.lengths[window])
         return pa.StructArray.from_arrays([words.counts, spans, item_ids], _OVERLAP.names)
 
@@ -214,7 +217,9 @@ class _PrefixIndex:
         for probe, entry in self._prefixes.join(shingles):
             text, window = words.text_of(positions[probe]), windows.window[entry]
             start = positions[probe] - windows.offset[entry] - words.offsets[text]
-            fits = (start >= 0) & (start <= words.counts[text] - windows.lengths[window])
+            room = words.counts[text] - windows.lengths[window]
+            # The length bound, room >= 0, and the positional bound on either side.
+            fits = (start >= 0) & (start <= room)
             text, start, window = text[fits], start[fits], window[fits]
             contained = self._shared_shingles(codes, words.offsets[text] + start, window) >= self._needed[window]
             found.append((text[contained], start[contained], window[contained]))

@@ -4,10 +4,12 @@ The model follows Wheeler, "zxcvbn: low-budget password strength estimation" (US
 bits, the base-2 logarithm of guesses, so those of consecutive patterns add up. Time is linear in the length.
 """
 
+import heapq
 import math
 import re
-from collections.abc import Iterator, Sequence
-from itertools import chain, groupby
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 # Much-used passwords, placeholders from documentation and everyday words, the most likely first.
@@ -50,7 +52,7 @@ _DATES = [
     ]
 ]
 _REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
-_ALPHABETS = [(re.compile(pattern), size) for pattern, size in [("[0-9]", 10), ("[a-z]", 26), ("[A-Z]", 26), (r"[\W_]", 33)]]
+_ALPHABETS = {"[0-9]": 10, "[a-z]": 26, "[A-Z]": 26, r"[\W_]": 33, r"[^\x00-\x7F]": 100}
 # What it costs to guess that a pattern begins, and of which kind.
 _BITS_PER_PATTERN = 2.0
 
@@ -74,24 +76,25 @@ class GuessCost:
 
     def cheapest(self, value: str) -> tuple[float, list[str]]:
         """The least cost of the value in bits, and the kinds of its parts."""
-        ending: dict[int, list[Pattern]] = {}
-        for pattern in self.patterns(value):
-            ending.setdefault(pattern.end, []).append(pattern)
-        per_character = bits_per_character(value)
-        best = [(0.0, 0, "")]
-        for end in range(1, len(value) + 1):
-            options = [(best[part.start][0] + part.bits, part.start, part.kind) for part in ending.get(end, ())]
-            best.append(min([(best[end - 1][0] + per_character, end - 1, "random"), *options]))
-        kinds, end = [], len(value)
+        size, per_character = len(value), bits_per_character(value)
+        brute_force = (Pattern("random", start, start + 1, per_character) for start in range(size))
+        # For each prefix: its least cost, and the start and kind of the last part of that split.
+        least, starts, last_kinds = array("d", [0] + [math.inf] * size), array("l", [0]) * (size + 1), [""] * (size + 1)
+        for kind, start, end, bits in heapq.merge(brute_force, self.patterns(value), key=lambda part: part.start):
+            if least[start] + bits < least[end]:
+                least[end], starts[end], last_kinds[end] = least[start] + bits, start, kind
+        kinds, end = [], size
         while end:
-            _, end, kind = best[end]
-            if kind != "random" or kinds[-1:] != [kind]:
-                kinds.append(kind)
-        return best[-1][0], kinds[::-1]
+            if last_kinds[end] != "random" or kinds[-1:] != ["random"]:
+                kinds.append(last_kinds[end])
+            end = starts[end]
+        return least[size], kinds[::-1]
 
     def patterns(self, value: str) -> Iterator[Pattern]:
-        """All words, dates, repeats, keyboard walks and sequences in the value."""
-        for found in chain(self._dictionary(value), _dates(value), self._repeats(value), _walks(value), _sequences(value)):
+        """All words, dates, repeats, keyboard walks and sequences in the value, in order of their start."""
+        dates = (_dates(value, *shape) for shape in _DATES)
+        matchers = (self._dictionary(value), *dates, self._repeats(value), _walks(value), _sequences(value))
+        for found in heapq.merge(*matchers, key=lambda part: part.start):
             yield found._replace(bits=found.bits + _BITS_PER_PATTERN)
 
     def _dictionary(self, value: str) -> Iterator[Pattern]:
@@ -116,16 +119,15 @@ def bits_per_character(value: str) -> float:
     """What brute force pays for each character, given the kinds of characters in the value."""
     if re.fullmatch("[0-9a-f]+|[0-9A-F]+", value) and not value.isdigit():
         return 4.0
-    return math.log2(sum(size for kind, size in _ALPHABETS if kind.search(value)) + 100 * (not value.isascii()) or 1)
+    return math.log2(sum(size for kind, size in _ALPHABETS.items() if re.search(kind, value)) or 1)
 
 
-def _dates(value: str) -> Iterator[Pattern]:
-    for pattern, bits in _DATES:
-        for date in pattern.finditer(value):
-            yield Pattern("date", *date.span(1), bits)
+def _dates(value: str, shape: re.Pattern, bits: float) -> Iterator[Pattern]:
+    for date in shape.finditer(value):
+        yield Pattern("date", *date.span(1), bits)
 
 
-def _runs(steps: list, key) -> Iterator[tuple[int, list]]:
+def _runs(steps: Iterable, key: Callable) -> Iterator[tuple[int, list]]:
     """The runs of at least two steps with the same true key, each with its start."""
     start = 0
     for value, run in groupby(steps, key):
@@ -144,12 +146,12 @@ def _walks(value: str) -> Iterator[Pattern]:
             return (down, right > 0) if abs(down) <= 1 and abs(right) <= 1 else None
         return None
 
-    for start, run in _runs(list(map(direction, value, value[1:])), bool):
+    for start, run in _runs(map(direction, value, value[1:]), bool):
         stretches = sum(1 for _ in groupby(run))
         yield Pattern("walk", start, start + len(run) + 1, math.log2(len(_KEYS) * len(run)) + stretches * math.log2(6))
 
 
 def _sequences(value: str) -> Iterator[Pattern]:
-    steps = [ord(b) - ord(a) for a, b in zip(value, value[1:])]
+    steps = (ord(b) - ord(a) for a, b in zip(value, value[1:]))
     for start, run in _runs(steps, lambda step: step if abs(step) == 1 else 0):
         yield Pattern("sequence", start, start + len(run) + 1, math.log2(2 * 26 * len(run)))

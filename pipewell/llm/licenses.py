@@ -112,7 +112,7 @@ class _Scanner:
         if not matches:
             return []
         spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == SPACE)
-        spans = np.searchsorted(spaces, [span for _, span in matches]).tolist()
+        in_words = ((rule, np.searchsorted(spaces, span).tolist()) for rule, span in matches)
         return suppress_contained(
-            [Detection(rule.label, rule.evidence, EVIDENCE[rule.evidence], *span) for (rule, _), span in zip(matches, spans)]
+            [Detection(rule.label, rule.evidence, EVIDENCE[rule.evidence], *span) for rule, span in in_words]
         )

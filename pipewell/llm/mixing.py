@@ -39,7 +39,7 @@ class Recipe:
 
 
 def mixing_plan(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """Each row's ``doc_id``, ``source``, ``size`` in words, its source's ``source_size`` and ``target``, and ``copies``.
+    """Each row's ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target`` and ``copies``.
 
     Null is a source like any other. A null or blank text has size 0, and a source of only such texts is not taken.
     Texts of any length are counted whole. Equal sizes are ordered by id, so reruns agree. Repeated rows and rows
@@ -78,7 +78,8 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     If the sources before some point in the order of limit per weight are at their limits, the rest share what is
     left. No such level is too high, and the true one is among them, so it is their maximum.
     """
-    weighed = stage(_with_weights(sources, recipe.weights).selectExpr("*", f"source_size * {recipe.max_epochs} AS most"))
+    most = f"source_size * {recipe.max_epochs} AS most"
+    weighed = stage(_with_weights(sources, recipe.weights).selectExpr("*", most))
     words, weight = summarize(weighed, [], "coalesce(sum(source_size), 0)", "coalesce(sum(weight), 0D)").first()
     filling = weighed.where("weight > 0").selectExpr("*", "most / weight AS full_at")
     filled = with_preceding(filling, [], ["full_at", "source"], given=("sum", "most"), served=("sum", "weight"))

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pipewell.operators.aggregates import summarize
 from pipewell.session import shuffle_partitions
 
 _LEAF_SIZE = 128
@@ -46,20 +47,16 @@ def nearest_neighbours(
     Vectors meet only those of their own length. Rows that share an id count once, by the first of their vectors in
     sort order. If either table has no rows, neither has the result.
     """
+    corpus, queries = (_usable(table) for table in (corpus, queries))
     shards = max(1, math.ceil(corpus.count() / search.shard_rows))
     blocks = max(1, math.ceil(queries.count() / search.block_queries))
 
     def tiled(table: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        usable = table.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector").where(_USABLE)
-        return (
-            usable.groupBy("vec_id")
-            .agg({"vector": "min"})
-            .toDF("vec_id", "vector")
-            .selectExpr("*", f"pmod(hash(vec_id), {parts}) AS {own}", f"explode(sequence(0, {copies - 1})) AS {other}")
-            .selectExpr("*", "size(vector) AS dimensions", f"{own == 'block'} AS is_query")
-        )
-
-    tiles = tiled(corpus, "shard", shards, "block", blocks).unionByName(tiled(queries, "block", blocks, "shard", shards))
+        one, every = f"pmod(hash(vec_id), {parts})", f"explode(sequence(0, {copies - 1}))"
+        return table.selectExpr("*", "size(vector) AS dimensions", f"{one} AS {own}", f"{every} AS {other}")
+
+    indexed = tiled(corpus, "shard", shards, "block", blocks).selectExpr("*", "false AS is_query")
+    tiles = indexed.unionByName(tiled(queries, "block", blocks, "shard", shards).selectExpr("*", "true AS is_query"))
     # A fixed task count stops Spark from merging tiles because their input, unlike their work, is small.
     found = (
         tiles.repartition(shuffle_partitions(corpus.sparkSession), "shard", "block")
@@ -70,6 +67,11 @@ def nearest_neighbours(
     return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
+def _usable(table: DataFrame) -> DataFrame:
+    rows = table.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector").where(_USABLE)
+    return summarize(rows, ["vec_id"], "min(vector) AS vector")
+
+
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value below which a chi-square variable stays with that probability."""
 

@@ -25,6 +25,29 @@ from pipewell.sources.tables import scan_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
+# What ``benchmark_leaks`` returns, in DuckDB's dialect.
+BENCHMARK_LEAKS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id::TEXT AS item_id, text FROM benchmark)
+), widths AS (
+    SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE doc_id IS NULL AND len(words) > 0
+), runs AS (
+    SELECT doc_id, item_id, width, unnest(generate_series(1, len(words) - width + 1)) AS start,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+    FROM texts JOIN widths ON doc_id IS NOT NULL OR width = least(len(words), 10)
+), hits AS (
+    SELECT own.doc_id, item.item_id, unnest(range(own.start, own.start + own.width)) AS word
+    FROM runs own JOIN runs item USING (run) WHERE item.doc_id IS NULL
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT hits.item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), '')) AS items_sha256,
+    n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id
+"""
+
 _HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
 

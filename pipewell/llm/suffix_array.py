@@ -99,7 +99,8 @@ class SuffixArray:
                 return order
             slots, suffixes = slots[tied], suffixes[tied]
             ended = self._remaining.take(suffixes) < depth
-            keys = ranks[tied].astype(np.int64) << 32 | np.where(ended, suffixes, rank.take(suffixes + depth, mode="clip"))
+            following = np.where(ended, suffixes, rank.take(suffixes + depth, mode="clip"))
+            keys = ranks[tied].astype(np.int64) << 32 | following
             by_key = np.argsort(keys, kind="stable")
             suffixes, keys, depth = suffixes[by_key], keys[by_key], 2 * depth
 

@@ -44,7 +44,7 @@ def test_values_split_into_their_patterns(value, parts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["pass", "word", "1999", "12", "qwe", "rty", "abab", "Z", "!", "é"]), max_size=6).map("".join))
+@given(st.lists(st.sampled_from("pass word 1999 12 qwe rty abab Z ! é".split()), max_size=6).map("".join))
 def test_the_cost_is_the_least_over_all_splits(value):
     patterns = list(MODEL.patterns(value))
 

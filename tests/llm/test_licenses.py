@@ -52,7 +52,7 @@ def test_every_rule_matches_only_where_one_of_its_keywords_stands():
 
 @given(st.lists(st.tuples(st.sampled_from(list(EVIDENCE)), st.integers(0, 6), st.integers(1, 4))))
 def test_the_sweep_equals_comparing_all_pairs(drawn):
-    found = [Detection(str(n), kind, EVIDENCE[kind], start, start + size) for n, (kind, start, size) in enumerate(drawn)]
+    found = [Detection(str(n), kind, EVIDENCE[kind], at, at + size) for n, (kind, at, size) in enumerate(drawn)]
 
     def suppresses(outer, inner):
         wins = int(outer.label) < int(inner.label) if outer[2:] == inner[2:] else outer.confidence >= inner.confidence

@@ -37,7 +37,7 @@ def test_recall_reaches_nine_tenths_with_exact_scores(spark, norm_spread):
     products[np.arange(150), np.arange(0, 3_000, 20)] = -np.inf
     best = np.argsort(-products, axis=1)[:, :20]
     assert sorted(row[:2] for row in found) == [(query, rank) for query in range(0, 3_000, 20) for rank in range(1, 21)]
-    assert [row.score for row in found] == pytest.approx([products[row.query_id // 20, row.vec_id] for row in found], 1e-12)
+    assert all(math.isclose(row.score, products[row.query_id // 20, row.vec_id], rel_tol=1e-12) for row in found)
     assert np.mean([row.vec_id in best[row.query_id // 20] for row in found]) >= 0.9
 
 

@@ -71,7 +71,8 @@ def test_removal_equals_counting_every_window(spark, min_length, shard_bytes):
 
 def test_very_long_repeats_go_whole(spark):
     rows = [(1, "a" * 300_000), *[(2, prose(1, 30_000))] * 3]
-    assert removal(spark, rows) == [(doc_id, len(text.encode()), [(0, len(text.encode()))], b"") for doc_id, text in rows]
+    sizes = [(doc_id, len(text.encode())) for doc_id, text in rows]
+    assert removal(spark, rows) == [(doc_id, size, [(0, size)], b"") for doc_id, size in sizes]
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 500])

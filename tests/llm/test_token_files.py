@@ -14,6 +14,8 @@ from pipewell.llm.bit_packing import bits_for, pack, unpack
 from pipewell.llm.token_files import Encoder, read_ids, read_tokens, write_tokens
 from tests.llm.corpora import documents, odd_rows, prose
 
+EDGE_PIECES = [*" \t\n\x0b\x1c\x85\xa0\u0301Σ'", "'s", "<|endoftext|>"]
+
 
 def tokenizer_file(name):
     return str(Path(os.environ["TOKENIZER_DIR"], name))
@@ -39,13 +41,15 @@ def test_ids_take_the_fewest_bits_and_must_fit():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*" \t\n\x0b\x1c\x85\xa0́Σ'", "'s", "<|endoftext|>"]) | st.text()).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(EDGE_PIECES) | st.text()).map("".join)))
 def test_remembering_words_changes_no_id(encoders, texts):
     by_word, whole = ([part.tolist() for part in each.encode(pa.array(texts, pa.string()))] for each in encoders)
     assert by_word == whole
 
 
-@pytest.mark.parametrize("name, end_id, by_word", [("word_bpe_49k.json", 2, True), ("byte_bpe_50k.json", 70_000, False)])
+@pytest.mark.parametrize(
+    "name, end_id, by_word", [("word_bpe_49k.json", 2, True), ("byte_bpe_50k.json", 70_000, False)]
+)
 def test_files_give_back_every_row_in_order(spark, configure, tmp_path, name, end_id, by_word):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(doc_id * 37 % 50, prose(doc_id, doc_id)) for doc_id in range(50)] + odd_rows()
