@@ -12,6 +12,9 @@ Three allowances are made in turn, and each gives an index of failures per year,
 The data has no count of sound wells, so what remains still includes the growth and ageing of the stock.
 """
 
+from itertools import accumulate
+from operator import mul
+
 from pyspark.sql import DataFrame
 
 from pipewell.functions.dates import period_start
@@ -20,27 +23,29 @@ from pipewell.operators.aggregates import summarize, with_totals
 
 EVIDENT_KINDS = ("parted", "collapse")
 
-# Delays up to this long are allowed for. They are learned from the ten years that have had that long.
-_DELAY_MONTHS = 24
-_LEARNING_MONTHS = 120
-# With fewer failures in either of two periods, an allowance is skipped between them as too noisy.
-_MIN_FAILURES = 10
-
 
 def _arrived_shares(counts: DataFrame) -> list[float]:
-    """For 0, 1, 2... months after the month of detection, the share of reports that are in."""
-    settled = counts.where(
-        f"waited BETWEEN {_DELAY_MONTHS} AND {_DELAY_MONTHS + _LEARNING_MONTHS} AND delay BETWEEN 0 AND {_DELAY_MONTHS}"
-    )
-    arrived = settled.selectExpr(*(f"sum(if(delay <= {m}, n, 0))" for m in range(_DELAY_MONTHS + 1))).first()
-    return [count / arrived[-1] if (count or 0) >= _MIN_FAILURES else 1.0 for count in arrived]
+    """For 0, 1, 2... months after the month of detection, the share of reports that are in.
+
+    Recent failures cannot show long delays yet. So the chance of each delay is taken among the reports that came
+    no later and had the time to come that late, and the shares are chained from the longest delay down. Every
+    report takes part, and the calendar bounds the list.
+    """
+    events = counts.selectExpr("stack(2, delay, n, 0L, waited + 1, 0L, n) AS (months, arrived, expired)")
+    by_month = summarize(events, ["months"], "sum(arrived) AS arrived", "sum(expired) AS expired").collect()
+    sooner, comparable = [1.0] * (max((row.months for row in by_month), default=0) + 1), 0
+    for months, arrived, expired in sorted(by_month):
+        comparable += arrived - expired
+        sooner[months] = 1 - arrived / (comparable + 1)
+    return list(accumulate(reversed(sooner[1:]), mul, initial=1.0))[::-1]
 
 
 def adjusted_trend(failures: DataFrame, years: int = 10) -> DataFrame:
     """One row per period, with the observed index, the index after each allowance and the rise that remains.
 
     ``adjusted_low`` and ``adjusted_high`` are a rough 95% interval. Failures dated after their own arrival
-    cannot be placed in time and are left out.
+    cannot be placed in time and are left out. Every allowance is made however few the failures, with half a
+    failure for none, so thin periods show as a wide interval.
     """
     counts = summarize(
         failures.where("greatest(detection_date, report_date) <= CAST(loaded_at AS date)"),
@@ -53,9 +58,11 @@ def adjusted_trend(failures: DataFrame, years: int = 10) -> DataFrame:
         "count(*) AS n",
     )
     counts = with_totals(counts, "max(greatest(month, report_month)) AS closing_month").selectExpr(
-        "*", "int(months_between(report_month, month)) AS delay", "int(months_between(closing_month, month)) AS waited"
+        "*",
+        "greatest(int(months_between(report_month, month)), 0) AS delay",
+        "int(months_between(closing_month, month)) AS waited",
     )
-    weight = f"n / array({literals(_arrived_shares(counts))})[least(waited, {_DELAY_MONTHS})]"
+    weight = f"n / array({literals(_arrived_shares(counts))})[waited]"
     per_company = summarize(
         counts,
         ["company_key", f"{period_start('month', years)} AS period_start"],
@@ -64,19 +71,20 @@ def adjusted_trend(failures: DataFrame, years: int = 10) -> DataFrame:
         "sum(n) AS failures",
         f"sum({weight}) AS completed",
         f"sum(if(is_evident, {weight}, 0)) AS evident",
-    ).selectExpr(
-        "*", "if(company_key IS NULL, 0, period_start - min(period_start) OVER (PARTITION BY company_key)) AS seniority"
+    ).selectExpr("*", "min(if(company_key IS NULL, NULL, period_start)) OVER (PARTITION BY company_key) AS since")
+    totals = (
+        "min(first_year) AS first_year",
+        "max(last_year) AS last_year",
+        *(f"sum({name}) AS {name}" for name in ("failures", "completed", "evident")),
     )
+    before = "max(period_start) OVER (ORDER BY period_start RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    cohorts = summarize(per_company, ["period_start", "since"], *totals).selectExpr("*", f"{before} AS before")
     periods = summarize(
-        per_company,
+        cohorts,
         ["period_start"],
-        "min(first_year) AS first_year",
-        "max(last_year) AS last_year",
-        "sum(failures) AS failures",
-        "sum(completed) AS completed",
-        "sum(evident) AS evident",
-        f"sum(if(seniority >= {years}, evident, 0)) AS panel_as_earlier",
-        f"sum(if(seniority >= {2 * years}, evident, 0)) AS panel_as_later",
+        *totals,
+        "sum(if(since < period_start, evident, 0)) AS panel_as_earlier",
+        "sum(if(since < before, evident, 0)) AS panel_as_later",
     )
     return _indexes(periods, years)
 
@@ -87,26 +95,26 @@ def _indexes(periods: DataFrame, years: int) -> DataFrame:
     starts = f"if(lag(period_start) {in_order} IS NULL, first_year, period_start)"
     ends = f"if(lead(period_start) {in_order} IS NULL, last_year + 1, period_start + {years})"
 
-    def log_growth(later: str, earlier: str, at_least: int) -> str:
-        enough = f"{later} >= {at_least} AND lag({earlier}) {in_order} >= {at_least}"
-        return f"CASE WHEN {enough} THEN ln({later} / years / lag({earlier} / years) {in_order}) END"
+    def log_growth(count: str) -> str:
+        return f"ln({count} / years / lag({count} / years) {in_order})"
 
-    completed = log_growth("completed", "completed", 1)
-    evident = f"coalesce({log_growth('evident', 'evident', _MIN_FAILURES)}, {completed})"
-    panel = log_growth("panel_as_later", "panel_as_earlier", _MIN_FAILURES)
-    follows_directly = f"period_start - lag(period_start) {in_order} = {years}"
+    evident, later, earlier = "greatest(evident, 0.5)", "panel_as_later", f"lag(panel_as_earlier) {in_order}"
+    at_common_growth = f"{earlier} * {evident} / lag({evident}) {in_order}"
     steps = {
-        "observed_index": log_growth("failures", "failures", 1),
-        "with_late_reports_index": completed,
-        "evident_only_index": evident,
-        "adjusted_index": f"coalesce(if({follows_directly}, {panel}, NULL), {evident})",
+        "observed_index": log_growth("failures"),
+        "with_late_reports_index": log_growth("completed"),
+        "evident_only_index": log_growth(evident),
+        "adjusted_index": f"{log_growth(evident)} + ln(greatest({later}, 0.5) / greatest({at_common_growth}, 0.5))",
     }
-    # Chance in the periods between cancels along the chain, which leaves the Poisson error of its two ends.
-    variance = f"1 / greatest(first(evident) {in_order}, 1) + 1 / greatest(evident, 1)"
+    # Chance in the periods between cancels along the chain. That leaves the Poisson error of its two ends, and in
+    # each step what the panel's counts vary more than everyone's.
+    panel_variance = f"""if({later} + {earlier} > 0, 1 / greatest({later}, 0.5) - 1 / {evident}
+        + 1 / greatest({earlier}, 0.5) - 1 / lag({evident}) {in_order}, 0) AS panel_variance"""
+    variance = f"1 / first({evident}) {in_order} + 1 / {evident} + sum(panel_variance) {in_order}"
     margin = f"if(lag(period_start) {in_order} IS NULL, 1, exp(1.96 * sqrt({variance}))) AS margin"
     own = ("period_start", "years", "failures")
     return (
-        periods.selectExpr("*", f"{ends} - {starts} AS years")
+        periods.selectExpr("*", f"{ends} - {starts} AS years", panel_variance)
         .selectExpr(*own, margin, *(f"{step} AS {name}" for name, step in steps.items()))
         .selectExpr(*own, "margin", *(f"exp(coalesce(sum({name}) {in_order}, 0)) AS {name}" for name in steps))
         .selectExpr(

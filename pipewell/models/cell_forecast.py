@@ -1,44 +1,74 @@
 """Forecast next year's well failures in each map cell.
 
-A cell's own count is noisy, but its share of all failures changes slowly. So the forecast is the cell's
-share over past years, with older years counting less, times the expected total: the previous year's,
-carried forward at a damped rate of growth.
+The forecast starts from the cell's last count and moves part of the way to its usual share of the last total, a
+share in which older years count less. How long that memory is and how far to move are chosen by a backtest on the
+earlier years, so where cells have trends the forecast stays at the last count. It also moves only as far as noise
+can explain the gap between the two, so that a sudden shift, which no backtest has seen, is believed.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from statistics import median
 
-from pipewell.functions.sql import literal
+from pyspark.sql import DataFrame, Row
+
+from pipewell.functions.sql import literal, literals
 from pipewell.operators.aggregates import summarize
 from pipewell.plans.geography import CELL, CELL_DEG, yearly_cell_failures
+from pipewell.sources.scratch import stage
 
-# Each further year back counts this much less.
-_MEMORY = 0.8
-# The total changes at most by this share from one year to the next.
-_MAX_GROWTH = 0.08
+# The choices for how much less each further year back counts.
+_MEMORIES = (0.3, 0.6, 0.8, 0.9)
 
 
 def forecast(failures: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
     """Forecasts for the latest known year, as a test, and for the year after. Each uses only earlier years."""
     history = yearly_cell_failures(failures, cell_deg).selectExpr(
-        "*", "explode(array(latest_year, latest_year + 1)) AS forecast_year"
+        "*",
+        "posexplode(sequence(year, latest_year + 1)) AS (age, forecast_year)",
+        f"explode(array({literals(_MEMORIES)})) AS memory",
     )
     cells = summarize(
-        history.selectExpr("*", "forecast_year - year AS age"),
-        [*CELL, "forecast_year"],
+        history,
+        [*CELL, "memory", "forecast_year", "latest_year"],
         "sum(if(age = 1, n, 0)) AS previous_failures",
-        "sum(if(age = 0, n, 0)) FILTER (WHERE forecast_year = latest_year) AS actual_failures",
-        f"sum(n * pow({literal(_MEMORY)}, age)) FILTER (WHERE age > 0) AS remembered",
-        "sum(if(age BETWEEN 1 AND 3, n, 0)) AS recent",
-        "sum(if(age BETWEEN 4 AND 6, n, 0)) AS earlier",
+        "sum(if(age = 0, n, 0)) FILTER (WHERE forecast_year <= latest_year) AS actual_failures",
+        "sum(n * pow(memory, age)) FILTER (WHERE age > 0) AS remembered",
     ).where("remembered IS NOT NULL")
-    growth = "coalesce(cbrt(try_divide(sum(recent), sum(earlier))), 1)"
-    damped = f"least(greatest({growth}, {literal(1 - _MAX_GROWTH)}), {literal(1 + _MAX_GROWTH)})"
-    # One row for each of the two forecast years.
-    scales = summarize(cells, ["forecast_year"], f"sum(previous_failures) * {damped} / sum(remembered) AS scale")
-    return cells.join(F.broadcast(scales), "forecast_year").selectExpr(
-        *CELL, "forecast_year", "previous_failures", "actual_failures", "remembered * scale AS expected_failures"
-    )
+    # A window holds one row per map cell, so the globe bounds it.
+    in_year = "OVER (PARTITION BY memory, forecast_year)"
+    usual = f"remembered / sum(remembered) {in_year} * sum(previous_failures) {in_year}"
+    change = "double(actual_failures - previous_failures)"
+    cells = stage(cells.selectExpr("*", f"{usual} - previous_failures AS gap", f"{change} AS change"))
+    years = summarize(
+        cells,
+        ["memory", "forecast_year", "latest_year"],
+        "sum(gap * gap) AS gaps",
+        "sum(gap * change) AS agreement",
+        "sum(previous_failures) AS total",
+        "try_divide(sum(change * change), sum(actual_failures + previous_failures)) AS dispersion",
+    ).collect()
+
+    wanted = {row.forecast_year for row in years if row.forecast_year >= row.latest_year}
+    choices = {year: map(literal, _backtest(years, year)) for year in wanted}
+    cases = (f"if(forecast_year = {year} AND memory = {m}, {step}, NULL), " for year, (m, step) in choices.items())
+    expected = f"previous_failures + gap * coalesce({''.join(cases)}NULL) AS expected_failures"
+    forecasts = cells.selectExpr(*CELL, "forecast_year", "previous_failures", "actual_failures", expected)
+    return forecasts.where("expected_failures IS NOT NULL")
+
+
+def _backtest(years: list[Row], year: int) -> tuple[float, float]:
+    """The memory, and the share of the gap to close, that would have saved most squared error before that year."""
+
+    def trial(memory: float) -> tuple[float, float, float]:
+        earlier = [row for row in years if row.memory == memory and row.forecast_year < year]
+        (current,) = (row for row in years if row.memory == memory and row.forecast_year == year)
+        gaps, agreement = sum(row.gaps for row in earlier), sum(row.agreement for row in earlier)
+        if agreement <= 0 or not current.gaps:
+            return 0.0, memory, 0.0
+        step = min(agreement / gaps, 1.0)
+        noise = current.total * median(row.dispersion for row in earlier if row.dispersion is not None)
+        return step * (2 * agreement - step * gaps), memory, round(min(step, noise / current.gaps), 9)
+
+    return max(map(trial, _MEMORIES))[1:]
 
 
 def error_report(forecasts: DataFrame) -> DataFrame:

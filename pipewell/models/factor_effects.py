@@ -14,6 +14,7 @@ TERMS = {
     "steel_wet": "material = 'steel' AND environment = 'wet'",
     "permit_decades": "(year(permit_approval_date) - 2000) / 10",
 }
+_MAX_STEPS = 100
 
 
 def factor_effects(exposure: DataFrame, penalty: float = 0.0005) -> DataFrame:
@@ -46,7 +47,7 @@ def _minimise(inputs: np.ndarray, weights: np.ndarray, hits: np.ndarray, penalty
         return weights @ np.logaddexp(0, logits) - hits @ logits + penalties @ coefficients**2
 
     coefficients = np.zeros(inputs.shape[1])
-    for _ in range(100):
+    for _ in range(_MAX_STEPS):
         chances = np.exp(-np.logaddexp(0, -inputs @ coefficients))
         gradient = inputs.T @ (weights * chances - hits) + 2 * penalties * coefficients
         curvature = (inputs.T * (weights * chances * (1 - chances))) @ inputs + np.diag(2 * penalties)
@@ -54,6 +55,6 @@ def _minimise(inputs: np.ndarray, weights: np.ndarray, hits: np.ndarray, penalty
         while loss(coefficients - step) > loss(coefficients) + 1e-14:
             step /= 2
         coefficients -= step
-        if np.abs(step).max() < 1e-12:
-            break
-    return coefficients
+        if np.abs(step).max() < 1e-10:
+            return coefficients
+    raise ArithmeticError(f"The logistic regression did not converge in {_MAX_STEPS} steps")

@@ -1,8 +1,9 @@
 """Estimate wall thickness from material, diameter and pressure.
 
 Pipe is made in standard sizes, and within a size the wall needed grows in step with the pressure. So
-the model is a median per material and diameter, replaced by a straight line in pressure where one fits.
-Medians, and lines fitted only near them, ignore the absurd values that the registry holds.
+the model is a straight line in pressure for each material and diameter, shrunk towards the size's median
+the fewer rows it has and the less it explains. Every train row takes part, with a weight that fades
+with its distance from the medians, so the absurd values that the registry holds do no harm.
 """
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,11 @@ _TRAIN = "data_split = 'train'"
 # Ranks are right to one part in this many, which keeps the sketches that one task merges small.
 _ACCURACY = 1_000
 _MEDIAN_WALL = f"percentile_approx(double(known_mm), 0.5, {_ACCURACY})"
-# A line needs this many rows, and must explain this share of the variance, to replace its median.
-_LINE_MIN_ROWS = 20
-_LINE_MIN_R2 = 0.15
+# A line gets half its say with this many rows, and half again if it explains only this share of the variance.
+_HALF_TRUST_ROWS, _HALF_TRUST_R2 = 3, 0.1
+# A row has half its weight at twice or half the usual wall, and at four times the usual pressure.
+_WALL_WEIGHT = "1 / (1 + pow(greatest(known_mm / usual_mm, usual_mm / known_mm) / 2, 12))"
+_PRESSURE_WEIGHT = "1 / (1 + pow(pressure / usual_pressure / 4, 12))"
 
 
 def examples(segments: DataFrame) -> DataFrame:
@@ -40,18 +43,19 @@ def examples(segments: DataFrame) -> DataFrame:
 def _size_models(train: DataFrame) -> DataFrame:
     median_pressure = f"percentile_approx(pressure, 0.5, {_ACCURACY})"
     medians = stage(summarize(train, _SIZE, f"{_MEDIAN_WALL} AS usual_mm", f"{median_pressure} AS usual_pressure"))
-    typical = join_spread(train, medians, _SIZE).where(
-        "known_mm BETWEEN usual_mm / 2 AND usual_mm * 2 AND pressure <= 4 * usual_pressure"
+    weighed = join_spread(train, medians, _SIZE).selectExpr("*", f"{_WALL_WEIGHT} * {_PRESSURE_WEIGHT} AS weight")
+    terms = {"x": "pressure", "y": "known_mm", "xx": "pow(pressure, 2)", "yy": "pow(known_mm, 2)"}
+    terms["xy"] = "pressure * known_mm"
+    means = (f"sum(weight * {term}) / sum(weight) AS {name}" for name, term in terms.items())
+    moments = summarize(weighed, [*_SIZE, "usual_mm", "usual_pressure"], "sum(weight) AS n", *means)
+    # The small additions keep a size with one pressure, or one wall, from dividing rounding errors.
+    return moments.selectExpr(
+        *medians.columns,
+        "(xy - x * y) / (xx * (1 + 1e-9) - x * x) AS slope",
+        "y - slope * x AS intercept",
+        "slope * (xy - x * y) / (yy * (1 + 1e-9) - y * y) AS r2",
+        f"n / (n + {_HALF_TRUST_ROWS}) * r2 * r2 / (r2 * r2 + pow({_HALF_TRUST_R2}, 2)) AS trust",
     )
-    lines = summarize(
-        typical,
-        _SIZE,
-        "count(*) AS n",
-        "try_divide(pow(covar_pop(known_mm, pressure), 2), var_pop(known_mm) * var_pop(pressure)) AS r2",
-        "regr_slope(known_mm, pressure) AS slope",
-        "regr_intercept(known_mm, pressure) AS intercept",
-    ).where(f"n >= {_LINE_MIN_ROWS} AND r2 >= {_LINE_MIN_R2}")
-    return medians.join(lines.drop("n", "r2"), list(_SIZE), "left")
 
 
 def predict(rows: DataFrame) -> DataFrame:
@@ -67,10 +71,9 @@ def predict(rows: DataFrame) -> DataFrame:
         f"percentile_approx(CASE WHEN diameter > 0 THEN known_mm / diameter END, 0.5, {_ACCURACY}) AS ratio",
         f"percentile_approx(double(known_mm), array(0.01, 0.5, 0.99), {_ACCURACY}) AS walls",
     )
-    estimate = """CASE
-        WHEN slope IS NOT NULL AND pressure <= 4 * usual_pressure
-        THEN least(greatest(intercept + slope * pressure, usual_mm / 2), usual_mm * 2)
-        WHEN usual_mm IS NOT NULL THEN usual_mm
+    from_median = f"coalesce(trust * {_PRESSURE_WEIGHT} * (intercept + slope * pressure - usual_mm), 0)"
+    estimate = f"""CASE
+        WHEN usual_mm IS NOT NULL THEN least(greatest(usual_mm + {from_median}, usual_mm / 2), usual_mm * 2)
         WHEN ratio * diameter BETWEEN walls[0] / 2 AND walls[2] * 2 THEN ratio * diameter
         ELSE coalesce(walls[1], overall_mm) END"""
     sized = join_spread(rows, stage(_size_models(train)), _SIZE, "left")

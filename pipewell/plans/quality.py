@@ -137,9 +137,12 @@ def company_name_variants(names: DataFrame) -> DataFrame:
 def company_name_groups(variants: DataFrame, letters_per_edit: int = 6) -> DataFrame:
     """Each name that ``company_name_variants`` chains to others, with the most used name of its chain.
 
-    Short names lie close together by chance, so a pair counts only with ``letters_per_edit`` letters for each edit.
+    Short names lie close together by chance, so a pair joins a chain only with ``letters_per_edit`` letters for each
+    edit. A name that has only other pairs ``is_doubtful``: it gets the most used of itself and those names as a
+    suggestion, and its rows are not added to that name's group.
     """
-    pairs = stage(variants.where(f"least(length(name_a), length(name_b)) >= {letters_per_edit} * edit_distance"))
+    variants = stage(variants)
+    pairs = variants.where(f"least(length(name_a), length(name_b)) >= {letters_per_edit} * edit_distance")
     names = pairs.selectExpr("stack(2, name_a, rows_a, name_b, rows_b) AS (node, name_rows)").distinct()
     members = stage(connected_components(pairs.selectExpr("name_a AS source", "name_b AS target")).join(names, "node"))
     groups = summarize(
@@ -149,4 +152,10 @@ def company_name_groups(variants: DataFrame, letters_per_edit: int = 6) -> DataF
         "sum(name_rows) AS group_rows",
     )
     grouped = join_spread(members, groups, ["component"])
-    return grouped.selectExpr("node AS name", "canonical_name", "name_rows", "group_rows")
+    chained = grouped.selectExpr("node AS name", "canonical_name", "name_rows", "group_rows", "false AS is_doubtful")
+    ends = variants.selectExpr(
+        "stack(2, name_a, rows_a, name_b, rows_b) AS (node, name_rows)",
+        "least(struct(-rows_a AS rank, name_a AS name), struct(-rows_b AS rank, name_b AS name)) AS better",
+    )
+    alone = summarize(ends, ["node", "name_rows"], "min(better).name AS suggestion").join(members, "node", "left_anti")
+    return chained.union(alone.selectExpr("node", "suggestion", "name_rows", "name_rows", "true"))

@@ -9,6 +9,13 @@ WITH RECURSIVE pairs AS (
     SELECT chained.name, links.other FROM chained JOIN links ON links.name = chained.other
 )
 SELECT own.name, first(other ORDER BY member.n DESC, other) AS canonical_name, own.n AS name_rows,
-    sum(member.n)::BIGINT AS group_rows
+    sum(member.n)::BIGINT AS group_rows, false AS is_doubtful
 FROM chained JOIN folded_company_names own USING (name) JOIN folded_company_names member ON member.name = other
 GROUP BY ALL
+UNION ALL
+SELECT own.name, first(near.name ORDER BY near.n DESC, near.name), own.n, own.n, true
+FROM folded_company_names own
+JOIN company_name_variants ON own.name IN (name_a, name_b)
+JOIN folded_company_names near ON near.name IN (name_a, name_b)
+WHERE own.name NOT IN (SELECT name FROM links)
+GROUP BY ALL

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from pipewell.jobs import model_runs
-from pipewell.models import cell_forecast, exposure_model, wall_thickness
+from pipewell.models import cell_forecast, exposure_model, factor_effects, wall_thickness
 from pipewell.models.adjusted_trend import adjusted_trend
 from pipewell.plans import exposure, inspections, strict
 from pipewell.plans.facts import failure_facts, segment_facts
@@ -185,6 +185,19 @@ def test_the_forecast_beats_repeating_last_year(spark, data_root):
     assert ((expected - actual) ** 2).mean() < ((previous - actual) ** 2).mean()
 
 
+@pytest.mark.parametrize("is_noisy", [False, True], ids=["exact", "noisy"])
+@pytest.mark.parametrize("pattern", ["flat", "trending", "shifting"])
+def test_the_forecast_is_never_much_worse_than_repeating_last_year(spark, pattern, is_noisy):
+    years, sign = np.arange(12), np.resize([1, -1], (60, 1))
+    change = {"flat": 0 * years, "trending": 3 * years - 16, "shifting": 14 * (years >= 10)}[pattern]
+    counts = np.random.default_rng(5).poisson(20 + sign * change) if is_noisy else 20 + sign * change
+    rows = [(float(cell), date(2013 + year, 1, 1), int(n)) for (cell, year), n in np.ndenumerate(counts)]
+    failures = frame(spark, "lon double, detection_date date, n int", rows)
+    failures = failures.selectExpr("*", "true AS located", "1D AS lat", "explode(array_repeat(0, n))")
+    report = cell_forecast.error_report(cell_forecast.forecast(failures)).first()
+    assert report.test_rows == 60 and report.model_mse <= 1.25 * report.baseline_mse
+
+
 def test_a_forecast_does_not_see_its_own_year(spark):
     def forecast_for_2024(failures_in_2024: int) -> list:
         days = [date(year, 1, 1) for year in [2019, 2021, 2023, 2023] + [2024] * failures_in_2024]
@@ -194,6 +207,12 @@ def test_a_forecast_does_not_see_its_own_year(spark):
     assert forecast_for_2024(1) == forecast_for_2024(50)
 
 
+def trend_of(spark, rows: list[tuple]) -> pd.DataFrame:
+    schema = "company_key string, kind string, detection_date date, report_date date, loaded_at timestamp_ntz"
+    loaded = [(*row, datetime(2025, 1, 1)) for row in rows]
+    return adjusted_trend(frame(spark, schema, loaded)).toPandas().sort_values("period_start")
+
+
 @pytest.mark.parametrize("real_growth", [1, 2])
 def test_the_adjusted_trend_recovers_the_real_growth(spark, real_growth):
     # Made-up history: each decade one more company reports, and three times the share of leaks is found.
@@ -203,14 +222,45 @@ def test_the_adjusted_trend_recovers_the_real_growth(spark, real_growth):
             for kind, per_year in (("parted", 2), ("leak", 3**decade)):
                 for year in [*range(1980 + 10 * decade, 1990 + 10 * decade)] * per_year * real_growth**decade:
                     day = date(year, make.randint(1, 12), 1)
-                    rows.append((f"company{company}", kind, day, day, datetime(2025, 1, 1)))
-    schema = "company_key string, kind string, detection_date date, report_date date, loaded_at timestamp_ntz"
-    trend = adjusted_trend(frame(spark, schema, rows)).toPandas().sort_values("period_start")
+                    rows.append((f"company{company}", kind, day, day))
+    trend = trend_of(spark, rows)
     assert list(trend.adjusted_index) == pytest.approx([real_growth**decade for decade in range(4)])
     assert trend.observed_index.iloc[-1] == pytest.approx(29 * real_growth**3)
     assert trend.adjusted_low.iloc[-1] < real_growth**3 < trend.adjusted_high.iloc[-1] < trend.observed_index.iloc[-1]
 
 
+def test_the_adjusted_trend_allows_for_reports_that_take_three_years(spark):
+    days = [date(year, month, 1) for year in range(2000, 2025) for month in range(1, 13)]
+    rows = [("acme", "parted", day, day.replace(year=day.year + delay)) for day in days for delay in (0, 3)]
+    latest = trend_of(spark, [row for row in rows if row[3].year < 2025]).iloc[-1]
+    assert (latest.observed_index, latest.with_late_reports_index) == pytest.approx((0.7, 1), abs=0.01)
+
+
+@pytest.mark.parametrize("evident", [9, 10])
+def test_the_adjusted_trend_makes_its_allowances_however_few_the_failures(spark, evident):
+    days = [date(1990, 1, 1), date(2009, 1, 1)]
+    rows = [("acme", "parted", day, day) for day in days] * evident + [("acme", "leak", days[1], days[1])] * 50
+    latest = trend_of(spark, rows).iloc[-1]
+    assert (latest.adjusted_index, latest.rise_remaining) == pytest.approx((1, 0)) and latest.adjusted_high > 2
+
+
+def test_wall_estimates_change_little_with_one_more_row_or_an_absurd_one(spark):
+    def pipe(diameter: int, n: int, **values) -> dict:
+        measures = {"pipe_max_operating_pressure": str(2000 + 100 * n), "pipe_wall_thickness": str(3 + n / 10)}
+        return segment(99 * diameter + n, f"{diameter}-{n}x", pipe_outside_diameter=str(diameter), **measures | values)
+
+    rows = [pipe(diameter, n) for diameter, count in ((1, 19), (2, 20), (3, 20)) for n in range(count)]
+    rows += [pipe(3, 20, pipe_wall_thickness="9999"), *(pipe(size, 21, pipe_wall_thickness="") for size in (1, 2, 3))]
+    found = wall_thickness.predict(wall_thickness.examples(facts(spark, *rows))).where("data_split = 'missing'")
+    assert values_of(found, "predicted_mm") == pytest.approx([5.1] * 3, abs=0.2)
+
+
+def test_a_regression_that_does_not_converge_is_an_error(monkeypatch):
+    monkeypatch.setattr(factor_effects, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        factor_effects._minimise(np.array([[1.0, 0], [1, 1]]), np.array([0.5, 0.5]), np.array([0.1, 0.4]), 0.001)
+
+
 def test_each_threat_raises_the_integrity_score(spark):
     mild = dict(pipe_material="Polyethylene", operating_environment="Dry", h2s_content="0", approx_lat="10")
     worse = {
