@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from pipewell.functions.sql import literal
 from pipewell.operators.aggregates import summarize
 from pipewell.sources.filesystem import Folder
 from pipewell.sources.scratch import stage
@@ -21,6 +22,8 @@ _SPLIT = ["file_path", "split_start"]
 _EARLIER_SPLITS = """OVER (
     PARTITION BY file_name ORDER BY length(file_path), file_path, split_start
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+# Whole fields, then a quoted one without its closing quote. A quote opens a field only at the field's start.
+_ENDS_IN_QUOTES = literal(r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z')
 
 
 def archived_records(archive: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def assemble_records(lines: DataFrame, folder: str, multiline: bool = False) ->
         "file_name",
         "record_seq",
         r"if(endswith(text, '\r'), substring(text, 1, length(text) - 1), text) AS csv_text",
-        "record_seq = 1 AS is_header",
+        "record_seq = 1 AND may_be_header AS is_header",
     )
 
 
@@ -86,55 +89,90 @@ def _single_line_records(lines: DataFrame, file_name: str) -> DataFrame:
         "count(*) AS lines",
     ).selectExpr(*_SPLIT, "file_name", f"coalesce(sum(lines) {_EARLIER_SPLITS}, 0) - first_id AS shift")
     return lines.join(stage(splits), _SPLIT).selectExpr(
-        "file_name", "line_id + shift + 1 AS record_seq", "line AS text"
+        "file_name", "line_id + shift + 1 AS record_seq", "line AS text", "split_start = 0 AS may_be_header"
+    )
+
+
+def _with_earlier_quoting(steps: DataFrame, earlier: str) -> DataFrame:
+    """Add whether each step begins inside quotes, both if the first step does not and if it does.
+
+    A step says by ``from_outside`` and ``from_inside`` whether it ends inside quotes. So it keeps the state, flips
+    it or sets it, and the state is the one last set, flipped as often as it has been since.
+    """
+    flipped = f"count_if(from_outside AND NOT from_inside) {earlier} % 2 = 1"
+    last_set = f"last(if(from_outside = from_inside, from_outside <> flipped, NULL)) IGNORE NULLS {earlier}"
+    return (
+        steps.selectExpr("*", f"{flipped} AS flipped")
+        .selectExpr("*", f"{last_set} AS last_set")
+        .selectExpr(
+            "* EXCEPT (flipped, last_set)",
+            "coalesce(last_set, false) <> flipped AS quoted_if_outside",
+            "coalesce(last_set, true) <> flipped AS quoted_if_inside",
+        )
     )
 
 
 def _multiline_records(lines: DataFrame, file_name: str) -> DataFrame:
-    """A line starts a record if an even number of quotes comes before it in its file.
+    """A line starts a record unless it begins inside a quoted field.
 
-    A split cannot know whether it begins inside quotes, so it counts its record starts as if it did
-    not. If the earlier splits show that it does, exactly the other lines are the starts.
+    A split cannot know whether it begins inside quotes, so it works out its lines for both cases. The summaries of
+    the earlier splits then tell which case holds.
     """
-    so_far = "OVER (PARTITION BY file_path, split_start ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
+    in_split = "OVER (PARTITION BY file_path, split_start ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+    so_far = in_split.format("CURRENT ROW")
+    steps = lines.selectExpr(
+        "*",
+        f"""contains(line, '"') AND line RLIKE {_ENDS_IN_QUOTES} AS from_outside""",
+        f"""NOT contains(line, '"') OR concat('"', line) RLIKE {_ENDS_IN_QUOTES} AS from_inside""",
+    )
     lines = stage(
-        lines.selectExpr("*", """regexp_count(line, '"') AS quotes""")
-        .selectExpr("*", f"(sum(quotes) {so_far} - quotes) % 2 = 0 AS even_before")
-        .selectExpr("*", f"count(*) {so_far} AS line_no", f"count_if(even_before) {so_far} AS even_no")
+        _with_earlier_quoting(steps, in_split.format("1 PRECEDING")).selectExpr(
+            "*",
+            f"count(*) {so_far} AS line_no",
+            f"count_if(NOT quoted_if_outside) {so_far} AS starts_if_outside",
+            f"count_if(NOT quoted_if_inside) {so_far} AS starts_if_inside",
+        )
     )
+    splits = summarize(
+        lines,
+        _SPLIT,
+        f"{file_name} AS file_name",
+        "max(starts_if_outside) AS starts_if_outside",
+        "max(starts_if_inside) AS starts_if_inside",
+        "max_by(if(quoted_if_outside, from_inside, from_outside), line_no) AS ends_if_outside",
+        "max_by(if(quoted_if_inside, from_inside, from_outside), line_no) AS ends_if_inside",
+    ).withColumnsRenamed({"ends_if_outside": "from_outside", "ends_if_inside": "from_inside"})
+    starts = "if(in_quotes, starts_if_inside, starts_if_outside)"
     unclosed = "raise_error(concat('A quoted field is never closed in ', file_name))"
     splits = (
-        summarize(
-            lines,
-            _SPLIT,
-            f"{file_name} AS file_name",
-            "sum(quotes) AS quotes",
-            "max(line_no) AS lines",
-            "max(even_no) AS evens",
-        )
+        _with_earlier_quoting(splits, _EARLIER_SPLITS)
+        .selectExpr("*", f"count(*) {_EARLIER_SPLITS} AS split_no", "count(*) OVER (PARTITION BY file_name) AS splits")
         .selectExpr(
             "*",
-            f"""if(sum(quotes) OVER (PARTITION BY file_name) % 2 = 1, {unclosed},
-                coalesce(sum(quotes) {_EARLIER_SPLITS}, 0) % 2 = 1) AS in_quotes""",
+            f"""if(split_no = splits - 1 AND if(quoted_if_outside, from_inside, from_outside), {unclosed},
+                quoted_if_outside) AS in_quotes""",
         )
         .selectExpr(
             *_SPLIT,
             "file_name",
             "in_quotes",
-            f"count(*) {_EARLIER_SPLITS} AS split_no",
-            f"coalesce(sum(if(in_quotes, lines - evens, evens)) {_EARLIER_SPLITS}, 0) AS records_before",
+            "split_no",
+            f"coalesce(sum({starts}) {_EARLIER_SPLITS}, 0) AS records_before",
         )
     )
     numbered = lines.join(stage(splits), _SPLIT).selectExpr(
         "*",
-        "records_before + if(in_quotes, line_no - even_no, even_no) AS record_seq",
-        "even_before <> in_quotes AND quotes % 2 = 0 AS is_whole",
+        f"records_before + {starts} AS record_seq",
+        "NOT (if(in_quotes, quoted_if_inside, quoted_if_outside) OR from_outside) AS is_whole",
+    )
+    whole = numbered.where("is_whole").selectExpr(
+        "file_name", "record_seq", "line AS text", "split_start = 0 AS may_be_header"
     )
-    whole = numbered.where("is_whole").selectExpr("file_name", "record_seq", "line AS text")
     pieces = "sort_array(collect_list(struct(split_no, line_no, line)))"
     joined = summarize(
         numbered.where("NOT is_whole"),
         ["file_name", "record_seq"],
         rf"array_join({pieces}.line, '\n') AS text",
+        "true AS may_be_header",
     )
     return whole.unionByName(joined)
