@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pipewell import schemas
 from pipewell.errors import SchemaError, UnconvertibleValueError
-from pipewell.jobs import csv_export, raw_tables, risk_report, strict_tables, table_updates
+from pipewell.jobs import (
+    csv_export,
+    csv_inspection,
+    raw_tables,
+    reporting_catalog,
+    risk_report,
+    strict_tables,
+    table_updates,
+)
 from pipewell.plans import deliveries, exposure, geography, lenient, strict
 from pipewell.plans.facts import segment_facts
 from pipewell.queries.catalog import all_queries
@@ -37,30 +45,62 @@ def audit_files(spark: SparkSession, files: str, *, multiline: bool = False) ->
     return audit.orderBy((audit.short_records + audit.long_records).desc(), "file_name")
 
 
+def inspect_files(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """Look at any CSV file or folder: its ends, gaps and malformed records, column types and misfit values."""
+    reports = csv_inspection.inspect_delivery(spark, files, output)
+    reports["preview"].orderBy("side", "row_no").show(truncate=120)
+    columns = reports["missing_values"].join(reports["column_types"], "column_name").orderBy("column_no")
+    columns.show(columns.count(), truncate=40)
+    print(f"Records with too many fields: {reports['long_records'].count()}")
+    return reports["misfits"].orderBy("records", ascending=False)
+
+
 def export_csv(spark: SparkSession, segment_files: str, well_files: str, output: str) -> DataFrame:
     """Clean two folders of CSV files leniently, and export them with the company summary."""
     return csv_export.run_csv_export(spark, segment_files, well_files, output)
 
 
+def link_csv(
+    spark: SparkSession, segment_files: str, well_files: str, output: str, *, near_km: float = 1.0, far_km: float = 5.0
+) -> DataFrame:
+    """Clean two folders of CSV files leniently, and export each segment with the failures near it."""
+    return csv_export.run_csv_link(spark, segment_files, well_files, output, near_km, far_km)
+
+
 def load_wells(spark: SparkSession, well_files: str, raw_table: str) -> DataFrame:
     """Append new failure files to a raw text table."""
     return raw_tables.load_well_files(spark, well_files, raw_table)
 
 
 def rebuild(
-    spark: SparkSession, raw_segments: str, raw_wells: str, output: str, *, stop_at_bad_value: bool = False
+    spark: SparkSession,
+    raw_segments: str,
+    raw_wells: str,
+    output: str,
+    *,
+    segments_target: str | None = None,
+    wells_target: str | None = None,
+    caseless_keys: bool = False,
+    stop_at_bad_value: bool = False,
 ) -> DataFrame:
-    """Rebuild both typed tables from the raw ones."""
+    """Rebuild both typed tables from the raw ones, under the output folder or at the given targets."""
     return strict_tables.run_strict_rebuild(
         read_table(spark, raw_segments),
         read_table(spark, raw_wells),
-        segments_target=f"{output}/segments",
-        wells_target=f"{output}/wells",
+        segments_target=segments_target or f"{output}/segments",
+        wells_target=wells_target or f"{output}/wells",
         report_dir=f"{output}/reports",
         on_unconvertible="stop" if stop_at_bad_value else "quarantine",
+        key_collation=strict.CASELESS if caseless_keys else None,
     )
 
 
+def publish_catalog(spark: SparkSession, raw_segments: str, raw_wells: str, namespace: str, storage: str) -> DataFrame:
+    """Publish the typed tables and their lookups as catalog tables for a reporting tool."""
+    raw = read_table(spark, raw_segments), read_table(spark, raw_wells)
+    return reporting_catalog.publish_catalog(*raw, namespace, storage)
+
+
 def load_batch(spark: SparkSession, raw_segments: str, label: str, table: str) -> DataFrame:
     """Merge one batch of raw registry rows into an incrementally kept typed table."""
     target = table_updates.IncrementalCleanTable(spark, table, strict.SEGMENTS)
@@ -78,7 +118,7 @@ def amend(spark: SparkSession, typed_segments: str, amendments: str, table: str)
 
 def correct_depths(spark: SparkSession, typed_wells: str, corrections: str) -> DataFrame:
     """Update the stored typed failure table from depth corrections."""
-    return table_updates.backfill_depths(StoredTable(spark, typed_wells), read_table(spark, corrections))
+    return table_updates.backfill_depths(typed_wells, read_table(spark, corrections))
 
 
 def report(
@@ -86,12 +126,12 @@ def report(
     raw_segments: str,
     raw_wells: str,
     output: str,
-    run_id: str,
     *,
+    run_id: str | None = None,
     radius_km: float = exposure.RADIUS_KM,
     cell_deg: float = geography.CELL_DEG,
 ) -> DataFrame:
-    """Publish the risk dashboard's tables. Repeat a run id to resume that run."""
+    """Publish the risk dashboard's tables. A run on the same input, or with the same --run-id, resumes."""
     raw = read_table(spark, raw_segments), read_table(spark, raw_wells)
     return risk_report.run_risk_report(*raw, output, run_id, radius_km, cell_deg)
 
@@ -148,9 +188,12 @@ def _reports(spark: SparkSession, folder: str) -> DataFrame:
 _COMMANDS = (
     query,
     audit_files,
+    inspect_files,
     export_csv,
+    link_csv,
     load_wells,
     rebuild,
+    publish_catalog,
     load_batch,
     amend,
     correct_depths,
@@ -200,7 +243,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("pipewell").setLevel(logging.INFO)
     try:
         command(build_session(), **arguments).show(truncate=40)
-    except (SchemaError, UnconvertibleValueError, FileNotFoundError, AnalysisException) as error:
+    except (SchemaError, UnconvertibleValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         print(f"pipewell: {error}", file=sys.stderr)
         return 1
     return 0

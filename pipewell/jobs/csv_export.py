@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pipewell.operators.aggregates import stack_labelled
 from pipewell.operators.columns import require_columns
-from pipewell.operators.profiling import null_counts
-from pipewell.plans import lenient
+from pipewell.operators.profiling import fingerprint, null_counts
+from pipewell.plans import exposure, lenient
 from pipewell.plans.lenient import LenientProfile
 from pipewell.schemas import DATASETS
 from pipewell.session import side_by_side
 from pipewell.sources.csv_dataset import CsvDataset, read_csv
+from pipewell.sources.scratch import stage
 from pipewell.sources.tables import CsvExport, StoredTable
 
+_PROFILES = (lenient.SEGMENTS, lenient.WELLS)
+
 
 def open_delivery(spark: SparkSession, folder: str, profile: LenientProfile) -> CsvDataset:
     """Open a folder of CSV files and check that its header has what the profile needs."""
@@ -25,8 +28,9 @@ def open_delivery(spark: SparkSession, folder: str, profile: LenientProfile) ->
 def export_clean(dataset: CsvDataset, profile: LenientProfile, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Replace the export ``<dataset>_clean`` and its quarantine table, and return both as they read back."""
     spark, target = dataset.body.sparkSession, f"{output_dir}/{profile.dataset}_clean"
-    quarantine = StoredTable(spark, f"{target}_quarantine").replace(dataset.long_records())
-    return CsvExport(spark, target).replace(lenient.clean(dataset, profile)), quarantine
+    typed, too_long = lenient.typed_and_long_records(dataset, profile)
+    tables = CsvExport(spark, target), StoredTable(spark, f"{target}_quarantine")
+    return tuple(side_by_side(spark, StoredTable.replace, tables, (lenient.first_records(typed, profile), too_long)))
 
 
 def run_csv_export(spark: SparkSession, segments_dir: str, wells_dir: str, output_dir: str) -> DataFrame:
@@ -35,13 +39,12 @@ def run_csv_export(spark: SparkSession, segments_dir: str, wells_dir: str, outpu
     Returns one row per export, measured on what was written. The size and missing values of the inputs
     go to the table ``input_profile``.
     """
-    rules = (lenient.SEGMENTS, lenient.WELLS)
-    deliveries = side_by_side(spark, partial(open_delivery, spark), (segments_dir, wells_dir), rules)
+    deliveries = side_by_side(spark, partial(open_delivery, spark), (segments_dir, wells_dir), _PROFILES)
     missing = {name: null_counts(files.rows(keep=())) for name, files in zip(DATASETS, deliveries)}
     profile = StoredTable(spark, f"{output_dir}/input_profile").replace(stack_labelled("dataset", missing))
     records = dict(profile.where("column_no = 1").select("dataset", "row_count").collect())
 
-    exported = side_by_side(spark, partial(export_clean, output_dir=output_dir), deliveries, rules)
+    exported = side_by_side(spark, partial(export_clean, output_dir=output_dir), deliveries, _PROFILES)
     summary = {
         f"{name}_clean": _measure(export, records[name], quarantine.count())
         for name, (export, quarantine) in zip(DATASETS, exported)
@@ -52,6 +55,23 @@ def run_csv_export(spark: SparkSession, segments_dir: str, wells_dir: str, outpu
     return stack_labelled("export_name", summary | {"failures_by_company": _measure(companies, wells.count(), 0)})
 
 
+def run_csv_link(
+    spark: SparkSession, segments_dir: str, wells_dir: str, output_dir: str, near_km: float = 1.0, far_km: float = 5.0
+) -> DataFrame:
+    """Export both deliveries clean, and as ``segments_linked`` each segment with the failures within both radii.
+
+    Lenient cleaning keeps the coordinates as delivered, so distances well under a kilometre show.
+    """
+    if not 0 < near_km < far_km:
+        raise ValueError("The near radius must lie between 0 and the far one")
+    deliveries = side_by_side(spark, partial(open_delivery, spark), (segments_dir, wells_dir), _PROFILES)
+    (segments, _), (wells, _) = side_by_side(spark, partial(export_clean, output_dir=output_dir), deliveries, _PROFILES)
+    linked = stage(exposure.link_lenient(segments, wells, near_km, far_km))
+    if fingerprint(linked, "pipeline_id") != fingerprint(segments, "pipeline_id"):
+        raise RuntimeError("The linked rows are not one for each clean segment")
+    return CsvExport(spark, f"{output_dir}/segments_linked").replace(linked)
+
+
 def _measure(export: DataFrame, rows_in: int, rows_quarantined: int) -> DataFrame:
     return export.selectExpr(
         f"{rows_in}L AS rows_in",

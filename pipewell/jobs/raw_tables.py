@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pipewell.operators.updates import delete_matching
 from pipewell.plans import deliveries
 from pipewell.schemas import LOAD_COLUMNS
+from pipewell.sources.batch_table import BatchTable
 from pipewell.sources.csv_dataset import read_csv
 from pipewell.sources.scratch import stage
-from pipewell.sources.tables import StoredTable
+from pipewell.sources.tables import StoredTable, open_table
 
 
 def load_well_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
@@ -20,21 +21,21 @@ def load_well_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
     deliveries.require_well_layout(dataset)
     records = stage(deliveries.number_records(dataset.body))
     malformed = dataset.parse(records).where(f"field_count <> {len(dataset.columns)}").drop("record_seq", "parsed")
-    _append_new_files(StoredTable(spark, f"{target}_quarantine"), malformed)
-    table = StoredTable(spark, target)
+    _append_new_files(BatchTable(spark, f"{target}_quarantine"), malformed)
+    table = BatchTable(spark, target)
     last_seq = table.read().selectExpr("max(load_seq)").first()[0] if table.exists() else None
     stamped = deliveries.with_load_columns(records, after=last_seq or 0)
     _append_new_files(table, deliveries.raw_well_rows(dataset, stamped, (*LOAD_COLUMNS, "file_name", "record_no")))
     return table.read()
 
 
-def _append_new_files(table: StoredTable, rows: DataFrame) -> None:
+def _append_new_files(table: BatchTable, rows: DataFrame) -> None:
     table.append(delete_matching(rows, table.read(), ["file_name"]) if table.exists() else rows)
 
 
 def clone_table(raw: DataFrame, target: str) -> StoredTable:
     """Make a working copy of a raw table, unless that has been done. ``replace`` resets it later."""
-    copy = StoredTable(raw.sparkSession, target)
+    copy = open_table(raw.sparkSession, target)
     copy.create_like(raw)
     if copy.read().isEmpty():
         copy.append(raw)

@@ -1,15 +1,18 @@
 """The dashboard job: clean, link and analyse both datasets, and publish each result as a table."""
 
+import hashlib
 from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame
 
 from pipewell.jobs.strict_tables import assess_table
+from pipewell.operators.profiling import fingerprint
 from pipewell.plans import exposure, geography, inspections, risk_factors, strict, trends
 from pipewell.plans.facts import failure_facts, segment_facts
 from pipewell.plans.strict import StrictProfile
 from pipewell.session import side_by_side
+from pipewell.sources.scratch import stage
 from pipewell.sources.tables import StoredTable
 
 _DASHBOARD_COLUMNS = ("company_name", "material", "environment", "segment_length_km")
@@ -19,20 +22,20 @@ def run_risk_report(
     raw_segments: DataFrame,
     raw_wells: DataFrame,
     output_dir: str,
-    run_id: str,
+    run_id: str | None = None,
     radius_km: float = exposure.RADIUS_KM,
     cell_deg: float = geography.CELL_DEG,
 ) -> DataFrame:
     """Publish the dashboard's tables under ``output_dir`` and return its segment table.
 
-    ``run_id`` names this state of the inputs, such as their delivery date. Each table is labelled with
-    it and with the settings. Calling again with the same ones resumes: finished tables are read, not
-    computed. Anything else replaces them all.
+    ``run_id`` names this state of the inputs, such as their delivery date. By default it is a hash of
+    all their rows, which costs one scan. Each table is labelled with it and with the settings. Calling
+    again with the same ones resumes: finished tables are read, not computed. Anything else replaces them all.
     """
     spark = raw_segments.sparkSession
-    label = f"{run_id}-{radius_km:g}km-{cell_deg:g}deg"
-    raw_segments = strict.checked(raw_segments, strict.SEGMENTS, "load_seq")
-    raw_wells = strict.checked(raw_wells, strict.WELLS, "load_seq")
+    raw_segments = strict.checked_for_analysis(raw_segments, strict.SEGMENTS)
+    raw_wells = strict.checked_for_analysis(raw_wells, strict.WELLS)
+    label = f"{run_id or _content_id(raw_segments, raw_wells)}-{radius_km:g}km-{cell_deg:g}deg"
 
     def step(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = StoredTable(spark, f"{output_dir}/{name}")
@@ -46,8 +49,8 @@ def run_risk_report(
     segments, wells = side_by_side(spark, typed_table, (raw_segments, raw_wells), (strict.SEGMENTS, strict.WELLS))
     segments, failures = segment_facts(segments), failure_facts(wells)
 
-    linked = step("linked_segments", lambda: exposure.with_exposure(segments, failures, _DASHBOARD_COLUMNS, radius_km))
-    step("segment_exposure", lambda: exposure.linked_table(_checked_against(linked, segments)))
+    linked = step("linked_segments", lambda: _checked_link(segments, failures, radius_km))
+    step("segment_exposure", lambda: exposure.linked_table(linked))
     hotspots = step("failure_hotspots", lambda: geography.failure_hotspots(segments, failures, cell_deg))
     risk = step("risk_by_factor", lambda: risk_factors.risk_by_factor(linked))
     step("failure_trend", lambda: trends.failure_trend(failures))
@@ -55,10 +58,18 @@ def run_risk_report(
     return step("dashboard_segments", lambda: inspections.dashboard_segments(linked, risk, hotspots, cell_deg))
 
 
-def _checked_against(linked: DataFrame, segments: DataFrame) -> DataFrame:
-    """Stop if linking lost or repeated a segment. Comparing a count and a sum of id hashes needs no shuffle."""
-    fingerprint = ("count(*) AS n", "sum(CAST(xxhash64(segment_id) AS decimal(38,0))) AS ids")
-    found, expected = (table.selectExpr(*fingerprint).first() for table in (linked, segments))
+def _content_id(*tables: DataFrame) -> str:
+    # As JSON a row shows which of its values are null, which its hash would not.
+    def of_table(table: DataFrame) -> tuple[int, int]:
+        return fingerprint(table.selectExpr("to_json(struct(*)) AS row"), "row")
+
+    return hashlib.sha256(repr(side_by_side(tables[0].sparkSession, of_table, tables)).encode()).hexdigest()[:16]
+
+
+def _checked_link(segments: DataFrame, failures: DataFrame, radius_km: float) -> DataFrame:
+    """The linked table, unless linking lost or repeated a segment."""
+    linked = stage(exposure.with_exposure(segments, failures, _DASHBOARD_COLUMNS, radius_km))
+    found, expected = (fingerprint(table, "segment_id") for table in (linked, segments))
     if found != expected:
-        raise RuntimeError(f"The linked table's {found.n} rows are not the {expected.n} clean segments")
+        raise RuntimeError(f"The linked table's {found[0]} rows are not the {expected[0]} clean segments")
     return linked

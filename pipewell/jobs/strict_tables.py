@@ -1,6 +1,7 @@
-"""The table job: rebuild the typed tables from the raw ones."""
+"""The table job: rebuild the typed tables from the raw ones. A target is a folder or ``table:<name>``."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 from typing import Literal
 
@@ -14,7 +15,7 @@ from pipewell.plans.strict import StrictProfile
 from pipewell.schemas import DATASETS
 from pipewell.session import side_by_side
 from pipewell.sources.scratch import stage
-from pipewell.sources.tables import StoredTable
+from pipewell.sources.tables import StoredTable, open_table
 
 OnUnconvertible = Literal["quarantine", "stop"]
 
@@ -37,8 +38,8 @@ def assess_table(raw: DataFrame, profile: StrictProfile, on_unconvertible: OnUnc
 def publish(assessed: DataFrame, target: str) -> DataFrame:
     """Replace ``<target>_quarantine``, then the typed table, and return the typed table."""
     spark = assessed.sparkSession
-    StoredTable(spark, f"{target}_quarantine").replace(strict.quarantined(assessed))
-    return StoredTable(spark, target).replace(strict.accepted(assessed))
+    open_table(spark, f"{target}_quarantine").replace(strict.quarantined(assessed))
+    return open_table(spark, target).replace(strict.accepted(assessed))
 
 
 def rebuild_table(
@@ -55,14 +56,16 @@ def run_strict_rebuild(
     wells_target: str,
     report_dir: str,
     on_unconvertible: OnUnconvertible = "quarantine",
+    key_collation: str | None = None,
 ) -> DataFrame:
     """Rebuild both typed tables, and return how many rows each stage removed.
 
     Both inputs are checked and assessed before anything is published. The report folder gets the tables
-    ``repeated_keys``, ``schemas`` and ``row_accounting``.
+    ``repeated_keys``, ``schemas`` and ``row_accounting``. Keys compare exactly, or under a collation such as
+    ``strict.CASELESS``.
     """
     spark = raw_segments.sparkSession
-    profiles = (strict.SEGMENTS, strict.WELLS)
+    profiles = [replace(profile, key_collation=key_collation) for profile in (strict.SEGMENTS, strict.WELLS)]
     raw = [strict.checked(table, profile, "load_seq") for table, profile in zip((raw_segments, raw_wells), profiles)]
     assessed = side_by_side(spark, partial(assess_table, on_unconvertible=on_unconvertible), raw, profiles)
     typed = side_by_side(spark, publish, assessed, (segments_target, wells_target))
@@ -78,4 +81,4 @@ def run_strict_rebuild(
 
 def store_rejects(raw: DataFrame, profile: StrictProfile, target: str) -> DataFrame:
     """Store every dropped raw row, whole and with its reason, and return the stored rows."""
-    return StoredTable(raw.sparkSession, target).replace(cleaning_audits.rejected_rows(raw, profile))
+    return open_table(raw.sparkSession, target).replace(cleaning_audits.rejected_rows(raw, profile))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pipewell.plans import amendments, strict
 from pipewell.plans.strict import StrictProfile
-from pipewell.schemas import SEGMENT_KEY
+from pipewell.schemas import DEPTH_COLUMNS, SEGMENT_KEY, WELL_KEY
+from pipewell.sources.batch_table import BatchTable
 from pipewell.sources.keyed_table import MERGED_BATCHES, KeyedTable
-from pipewell.sources.tables import CATALOG_PREFIX, StoredTable, read_table
+from pipewell.sources.tables import CATALOG_PREFIX, open_table, read_table
 
 
 class IncrementalCleanTable:
@@ -44,7 +45,7 @@ class AmendedSegments:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, [SEGMENT_KEY], amendments.newest_first("amendment_id"))
+        self.table = KeyedTable(spark, path, [SEGMENT_KEY], ["issued_at", "amendment_id"], highest=True)
         self.quarantine = KeyedTable(spark, f"{path}_quarantine", ["amendment_id"], ["issued_at"])
 
     def start_from(self, clean_segments: DataFrame) -> None:
@@ -63,21 +64,50 @@ class AmendedSegments:
         return self.table.read().where("NOT withdrawn").drop("issued_at", "withdrawn")
 
 
+def _batches(spark: SparkSession, path: str) -> BatchTable | None:
+    """The merged batches at a path, if it holds a table that is kept by batches."""
+    if path.startswith(CATALOG_PREFIX):
+        return None
+    batches = BatchTable(spark, f"{path}/{MERGED_BATCHES}")
+    return batches if batches.exists() else None
+
+
+def _latest_corrections(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{path}/corrections", [WELL_KEY], ["issued_at", "correction_id"], highest=True)
+
+
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a typed segment table, whether it was rebuilt, loaded in batches or amended."""
-    if path.startswith(CATALOG_PREFIX) or not (batches := StoredTable(spark, f"{path}/{MERGED_BATCHES}")).exists():
+    if not (batches := _batches(spark, path)):
         return read_table(spark, path)
     if "withdrawn" in batches.schema().names:
         return AmendedSegments(spark, path).rows()
     return IncrementalCleanTable(spark, path, strict.SEGMENTS).rows()
 
 
-def backfill_depths(wells: StoredTable, corrections: DataFrame) -> DataFrame:
-    """Update a stored failure table from depth corrections, and return it."""
-    return wells.replace(amendments.apply_depth_corrections(wells.read(), corrections))
+def read_wells(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a typed failure table, whether it was rebuilt or is kept by batches."""
+    if not _batches(spark, path):
+        return read_table(spark, path)
+    wells, corrections = IncrementalCleanTable(spark, path, strict.WELLS).rows(), _latest_corrections(spark, path)
+    return amendments.apply_depth_corrections(wells, corrections.read()) if corrections.exists() else wells
+
+
+def backfill_depths(target: str, corrections: DataFrame) -> DataFrame:
+    """Update a stored failure table from depth corrections, and return it.
+
+    A table that is kept by batches stores the corrections beside them, and ``read_wells`` applies them. So they also
+    hold for wells that arrive later, and the stream that keeps the table can go on running.
+    """
+    spark = corrections.sparkSession
+    updated = amendments.apply_depth_corrections(read_wells(spark, target), corrections)
+    if not _batches(spark, target):
+        return open_table(spark, target).replace(updated)
+    _latest_corrections(spark, target).merge(corrections.select(WELL_KEY, "issued_at", "correction_id", *DEPTH_COLUMNS))
+    return read_wells(spark, target)
 
 
 def store_segment_history(clean_segments: DataFrame, feed: DataFrame, target: str) -> DataFrame:
     """Replace the table of dated segment versions, and return it."""
     changes = amendments.usable_changes(amendments.assess_amendments(feed))
-    return StoredTable(feed.sparkSession, target).replace(amendments.segment_history(clean_segments, changes))
+    return open_table(feed.sparkSession, target).replace(amendments.segment_history(clean_segments, changes))

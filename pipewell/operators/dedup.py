@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pipewell.functions.sql import quoted
 from pipewell.operators.aggregates import summarize
+from pipewell.operators.joins import join_null_safe
 from pipewell.operators.ordering import with_preceding
 
 
@@ -53,7 +54,8 @@ def number_within_key(
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Each row after its key's first, with its ``row_num`` and that first row's ``kept_<position>``."""
-    counted = with_preceding(df, keys, [position], rows_before=("sum", "1"), kept=("min", position))
+    repeated = join_null_safe(df, duplicate_keys(df, keys).drop("count_dup"), keys, "left_semi")
+    counted = with_preceding(repeated, keys, [position], rows_before=("sum", "1"), kept=("min", position))
     return counted.where("rows_before > 0").selectExpr(
         "* EXCEPT (rows_before, kept)", "rows_before + 1 AS row_num", f"kept AS kept_{position}"
     )

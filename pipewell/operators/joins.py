@@ -1,22 +1,20 @@
 """Equi-joins in which null is a key like any other and no key can overload a task."""
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewell.functions.sql import literals, quoted
+from pipewell.functions.sql import quoted
 from pipewell.operators.aggregates import summarize
-from pipewell.session import shuffle_partitions
+from pipewell.session import shuffle_partitions, side_by_side
+from pipewell.sources.scratch import stage
 
 ROWS_PER_TASK = 500_000
 ROWS_PER_TILE_SIDE = 2_000
 
-# Only the heaviest keys are split. Any other key holds under a thousandth of the rows and joins as is.
-_MAX_HOT_KEYS = 1_000
-_MAX_PARTS = 4_096
+# A table of crowded keys has two numbers per row. Beyond this many it is joined by a shuffle.
+_BROADCAST_KEYS = 1_000_000
 # About the least that a distinct row takes in Parquet. A table too small to crowd a task is not counted.
 _BYTES_PER_ROW = 8
 
@@ -41,9 +39,8 @@ def join_spread(
     count its keys, so it should be a stored or staged table. Its rows should be distinct, since the
     salt is a hash of the row: a random salt could change when a lost task is run again.
     """
-    cannot_crowd = _estimated_bytes(rows) <= rows_per_task * _BYTES_PER_ROW or _will_be_broadcast(lookup)
-    parts = {} if cannot_crowd else _parts_per_key(rows, keys, rows_per_task)
-    if not parts:
+    parts = None if _will_be_broadcast(lookup) else _parts_per_key(rows, keys, rows_per_task)
+    if parts is None:
         return join_null_safe(rows, lookup, keys, how)
     rows, lookup = _salt(rows, lookup, keys, parts, "_salt")
     return join_null_safe(rows, lookup, [*keys, "_salt"], how).drop("_salt")
@@ -57,9 +54,9 @@ def join_tiled(
     Such a key is salted on each side and its matches come from many tiles of even size. Both sides
     are read twice, as ``rows`` is in ``join_spread``.
     """
-    left_parts = _parts_per_key(left, keys, rows_per_side)
-    right_parts = _parts_per_key(right, keys, rows_per_side)
-    if not left_parts and not right_parts:
+    counted = side_by_side(left.sparkSession, lambda rows: _parts_per_key(rows, keys, rows_per_side), (left, right))
+    left_parts, right_parts = counted
+    if left_parts is None and right_parts is None:
         return join_null_safe(left, right, keys)
     left, right = _salt(left, right, keys, left_parts, "_left_salt")
     right, left = _salt(right, left, keys, right_parts, "_right_salt")
@@ -86,13 +83,16 @@ def _will_be_broadcast(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _parts_per_key(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> dict[int, list[int]]:
-    """The hashes of the crowded keys, grouped by the number of parts that they need."""
-    counts = summarize(rows, [f"{_key_hash(rows, keys)} AS key_hash"], "count(*) AS n")
-    parts = defaultdict(list)
-    for key_hash, n in counts.where(f"n > {rows_per_part}").orderBy(F.desc("n")).take(_MAX_HOT_KEYS):
-        parts[min(2 ** math.ceil(math.log2(n / rows_per_part)), _MAX_PARTS)].append(key_hash)
-    return parts
+def _parts_per_key(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame | None:
+    """The ``_key_hash`` of every crowded key with the number of ``_parts`` that it needs, if there are any."""
+    if _estimated_bytes(rows) <= rows_per_part * _BYTES_PER_ROW:
+        return None
+    needed = f"int(ceil(count(*) / {rows_per_part})) AS _parts"
+    parts = stage(summarize(rows, [f"{_key_hash(rows, keys)} AS _key_hash"], needed).where("_parts > 1"))
+    crowded = parts.count()
+    if not crowded:
+        return None
+    return F.broadcast(parts) if crowded <= _BROADCAST_KEYS else parts
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
@@ -102,13 +102,15 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
 
 
 def _salt(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], parts: dict[int, list[int]], name: str
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], parts: DataFrame | None, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row one of its key's salts, and each row of the other side all of them."""
-    key_hash = _key_hash(rows, keys)
-    cases = " ".join(f"WHEN {key_hash} IN ({literals(hashes)}) THEN {n}" for n, hashes in parts.items())
-    count = f"CASE {cases} ELSE 1 END" if parts else "1"
-    return (
-        rows.selectExpr("*", f"int(pmod(xxhash64(*), {count})) AS {name}"),
-        other.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS {name}"),
-    )
+    if parts is None:
+        return rows.selectExpr("*", f"0 AS {name}"), other.selectExpr("*", f"0 AS {name}")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.join(parts, F.expr(f"{_key_hash(rows, keys)} = _key_hash"), "left")
+        return counted.selectExpr("* EXCEPT (_key_hash, _parts)", f"{salt} AS {name}")
+
+    count = "coalesce(_parts, 1)"
+    return salted(rows, f"int(pmod(xxhash64(*), {count}))"), salted(other, f"explode(sequence(0, {count} - 1))")

@@ -15,10 +15,15 @@ _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
+def sort_keys(columns: Sequence[str], ascending: bool = True) -> list[Column]:
+    """The order of ``sort_rows``."""
+    direction = F.asc_nulls_last if ascending else F.desc_nulls_last
+    return [direction(quoted(name)) for name in columns]
+
+
 def sort_rows(df: DataFrame, columns: Sequence[str], ascending: bool = True) -> DataFrame:
     """Sort by the columns, with nulls last in either direction."""
-    direction = F.asc_nulls_last if ascending else F.desc_nulls_last
-    return df.orderBy(*(direction(quoted(name)) for name in columns))
+    return df.orderBy(*sort_keys(columns, ascending))
 
 
 def head(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
@@ -31,17 +36,17 @@ def tail(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     return sort_rows(sort_rows(df, order, ascending=False).limit(n), order)
 
 
-def add_row_id(df: DataFrame, position: str, name: str = "row_id", source: DataFrame | None = None) -> DataFrame:
+def add_row_id(df: DataFrame, position: str, name: str = "row_id") -> DataFrame:
     """Number the rows 1..n without gaps by ``position``, a unique, never-null integer column.
 
     The position's high bits name a block, and the block's high bits a region. A row's number is the
     count of rows in earlier regions, in earlier blocks of its region, and up to it in its block. However
     the positions are spread, none of those three windows can hold more than 2^22 rows. The counts read
-    only the position column, from ``source`` if that is a cheaper table with the same positions.
+    only the position column.
     """
     block = f"shiftright(bigint({quoted(position)}), {_BLOCK_BITS}) AS _block"
-    rows, counted = df.selectExpr("*", block), (source or df).selectExpr(block)
-    blocks = summarize(counted, ["_block"], f"shiftright(_block, {_BLOCK_BITS}) AS region", "count(*) AS n")
+    rows = df.selectExpr("*", block)
+    blocks = summarize(rows, ["_block"], f"shiftright(_block, {_BLOCK_BITS}) AS region", "count(*) AS n")
     regions = summarize(blocks, ["region"], "sum(n) AS n").selectExpr(
         "region", f"coalesce(sum(n) OVER (ORDER BY region {_EARLIER_ROWS}), 0) AS before_region"
     )

@@ -68,3 +68,10 @@ def audit_like(df: DataFrame, column: str, pattern: str) -> DataFrame:
 def audit_pattern(df: DataFrame, column: str, pattern: str) -> DataFrame:
     """The values, repeats included, of the rows that ``drop_not_matching`` would delete."""
     return df.where(f"NOT {wholly_matches(quoted(column), pattern)}").selectExpr(quoted(column))
+
+
+def fingerprint(df: DataFrame, *columns: str) -> tuple[int, int]:
+    """The number of rows and a sum of the columns' hashes: equal for equal rows in any order, from one scan."""
+    hashes = f"CAST(xxhash64({', '.join(map(quoted, columns))}) AS decimal(38,0))"
+    rows, total = df.selectExpr("count(*)", f"coalesce(sum({hashes}), 0)").first()
+    return rows, int(total) % 2**64

@@ -2,7 +2,8 @@
 
 A site is a distinct ``lat``, ``lon``. Callers first reduce their rows to sites, so any number of rows
 at one place costs one comparison, and with rounded coordinates an area holds a bounded number of sites.
-Space is cut into cubes around the unit sphere, and only sites in adjacent cubes are compared.
+Space is cut into cubes around the unit sphere, and only sites in adjacent cubes are compared. Where a cube can
+hold any number of rows, because coordinates are unrounded or a site has a row per day, crowded cubes are tiled.
 """
 
 import math
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pipewell.functions.geo import EARTH_RADIUS_KM, chord_for, great_circle_km, squared_chord, unit_vector
 from pipewell.functions.sql import literal
 from pipewell.operators.aggregates import summarize
+from pipewell.operators.joins import join_tiled
 from pipewell.session import shuffle_partitions
 
 SITE = ("lat", "lon")
@@ -23,6 +25,8 @@ NEAR_VECTOR = ("_near_x", "_near_y", "_near_z")
 CUBE = ("_i", "_j", "_k")
 
 _BROADCAST_TARGETS = 50_000
+# About 400 km, which gives the globe some 5,000 regions.
+_REGION_SIDE = 1 / 16
 
 
 def sites_of(df: DataFrame, *aggregates: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -48,36 +52,47 @@ def cube_of(vector: Sequence[str], side: float, names: Sequence[str] = CUBE) ->
     return [f"floor({part} / {literal(side)}) AS {name}" for part, name in zip(vector, names)]
 
 
+def _reached_cubes(vector: Sequence[str], reach: float, side: float) -> list[str]:
+    return [
+        f"""explode(sequence(
+            floor(({part} - {literal(reach)}) / {literal(side)}),
+            floor(({part} + {literal(reach)}) / {literal(side)}))) AS {name}"""
+        for part, name in zip(vector, CUBE)
+    ]
+
+
+def with_region(sites: DataFrame, radius_km: float = 0.0) -> DataFrame:
+    """Each site once for every ``region`` of the globe that lies within the radius, by which sites can be stored."""
+    cubes = _reached_cubes(unit_vector(*SITE), chord_for(radius_km) * (1 + 1e-9), _REGION_SIDE)
+    return sites.selectExpr("*", *cubes).selectExpr(*sites.columns, "int((_i * 128 + _j) * 128 + _k) AS region")
+
+
 def sites_within(
-    origins: DataFrame, targets: DataFrame, radius_km: float, most_targets: int | None = None
+    origins: DataFrame, targets: DataFrame, radius_km: float, most_targets: int | None = None, may_crowd: bool = False
 ) -> DataFrame:
     """Every pair of an origin site and a target site at most ``radius_km`` apart, once.
 
     A pair has the columns of both sides, the target's site as ``near_lat`` and ``near_lon``, and
     ``distance_km``. Each target is sent to up to eight cubes, so pass the smaller side as targets. If
     the caller has counted that there are few, at most ``most_targets``, the origins are not shuffled.
+    Pass ``may_crowd`` unless both sides are bare, rounded sites; both are then read twice.
     """
     if radius_km <= 0:
         raise ValueError("radius_km must be above 0")
     reach = chord_for(radius_km) * (1 + 1e-9)
     side = 2 * reach
-    reached_cubes = (
-        f"""explode(sequence(
-            floor(({part} - {literal(reach)}) / {literal(side)}),
-            floor(({part} + {literal(reach)}) / {literal(side)}))) AS {name}"""
-        for part, name in zip(NEAR_VECTOR, CUBE)
-    )
     left = with_vector(origins).selectExpr("*", *cube_of(VECTOR, side))
-    right = as_targets(targets).selectExpr("*", *reached_cubes)
+    right = as_targets(targets).selectExpr("*", *_reached_cubes(NEAR_VECTOR, reach, side))
     if most_targets is not None and most_targets <= _BROADCAST_TARGETS:
-        right = F.broadcast(right)
+        pairs = left.join(F.broadcast(right), list(CUBE))
+    elif may_crowd:
+        pairs = join_tiled(left, right, CUBE)
     else:
         # The comparisons far outweigh the input, so the task count is fixed instead of sized by input bytes.
         tasks = shuffle_partitions(origins.sparkSession)
-        left, right = left.repartition(tasks, *CUBE), right.repartition(tasks, *CUBE).hint("merge")
+        pairs = left.repartition(tasks, *CUBE).join(right.repartition(tasks, *CUBE).hint("merge"), list(CUBE))
     return (
-        left.join(right, list(CUBE))
-        .where(f"{squared_chord(VECTOR, NEAR_VECTOR)} <= {literal(reach**2)}")
+        pairs.where(f"{squared_chord(VECTOR, NEAR_VECTOR)} <= {literal(reach**2)}")
         .selectExpr(
             f"* EXCEPT ({', '.join(CUBE + VECTOR + NEAR_VECTOR)})",
             f"{great_circle_km(VECTOR, NEAR_VECTOR)} AS distance_km",

@@ -1,51 +1,70 @@
-"""Fewest steps from a set of start nodes along directed edges.
+"""Fewest steps from a set of start nodes along directed edges, by contracting the graph.
 
-A breadth-first search needs one Spark job per step, which is too slow for long chains. So each node
-also keeps one shortcut downstream and one upstream, whose length doubles with every pass. The first
-covers every path where flow only merges, the second where it only divides. Chains, rings, gathering
-trees and distribution trees thus take a number of passes that is logarithmic in the longest distance.
-A mesh takes more, along its plain edges: the search ends only when no edge can shorten any distance.
+A breadth-first search needs one Spark job per step, which is too slow for long lines. Here each pass takes out many
+nodes at once, no two of them adjacent: those whose distance is already certain, dead ends, and those that can be
+bridged without adding edges. Their incoming edges are put aside, and give their distances on the way back.
+
+Lines, rings and trees lose a constant share of their nodes in each pass, whatever their inlets and offtakes, so the
+passes are logarithmic in number and shrink in size. A dense mesh loses at least its next two steps in each pass.
 """
 
 from pyspark.sql import DataFrame
 
 from pipewell.operators.aggregates import summarize
-from pipewell.operators.joins import join_spread
-from pipewell.sources.scratch import stage, stage_all
+from pipewell.operators.joins import ROWS_PER_TASK, join_spread, join_tiled
+from pipewell.sources.scratch import release, scratch_scope, stage, stage_all
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` that the edges ``source`` to ``target`` reach from a start ``node``, with its ``hops``."""
-    edges, reached = stage_all(
-        edges.where("source <> target").select("source", "target").distinct(),
-        starts.selectExpr("node", "0L AS hops", "true AS improved").distinct(),
-    )
-    both_ways = edges.selectExpr("stack(2, true, source, target, false, target, source) AS (is_downstream, node, far)")
-    shortcuts = stage(summarize(both_ways, ["is_downstream", "node"], "min_by(far, xxhash64(node, far)) AS far"))
-    span, longest_path = 1, edges.count()
-    while not reached.where("improved").isEmpty():
-        # Around a ring shortcuts could double for ever, but no shortest path uses an edge twice.
-        longer = _doubled(shortcuts) if 2 * span <= longest_path else shortcuts.limit(0)
-        reached, shortcuts = stage_all(_advanced(reached, edges, shortcuts, span), longer)
-        span = min(2 * span, longest_path)
-    return reached.select("node", "hops")
-
-
-def _advanced(reached: DataFrame, edges: DataFrame, shortcuts: DataFrame, span: int) -> DataFrame:
-    """The distances after one more edge from each improved node and one shortcut from each reached node."""
-    known = reached.selectExpr("node AS source", "hops", "improved")
-    jumps = shortcuts.selectExpr("if(is_downstream, node, far) AS source", "if(is_downstream, far, node) AS target")
-    stepped = join_spread(edges, known.where("improved"), ["source"]).selectExpr("target", "hops + 1")
-    jumped = join_spread(jumps, known, ["source"]).selectExpr("target", f"hops + {span}")
-    return summarize(
-        reached.unionByName(stepped.union(jumped).toDF("node", "offered"), allowMissingColumns=True),
+    # An edge without a source is a known way from a start.
+    steps = edges.where("source <> target").selectExpr("source", "target", "1L AS hops")
+    graph = stage(steps.union(starts.selectExpr("NULL", "node", "0L")).distinct())
+    put_aside = []
+    while (nearest := graph.where("source IS NULL").selectExpr("min(hops)").first()[0]) is not None:
+        incoming, smaller = _contracted(graph, nearest, seed=len(put_aside))
+        release(graph)
+        put_aside.append(incoming)
+        graph = smaller
+
+    known = stage(graph.limit(0).selectExpr("max(source) AS source", "0L AS before"))
+    release(graph)
+    for incoming in reversed(put_aside):
+        settled = summarize(join_spread(incoming, known, ["source"]), ["target"], "min(before + hops)")
+        earlier, known = known, stage(known.union(settled))
+        release(earlier, incoming)
+    return known.where("source IS NOT NULL").toDF("node", "hops")
+
+
+def _contracted(graph: DataFrame, nearest: int, seed: int) -> list[DataFrame]:
+    """The incoming edges of the nodes that one pass takes out, and the graph that is left."""
+    ends = graph.selectExpr("source", "hops", "stack(2, source, true, target, false) AS (node, leaves)")
+    degrees = summarize(
+        ends.where("node IS NOT NULL"),
         ["node"],
-        "least(min(hops), min(offered)) AS hops",
-        "min(hops) IS NULL OR min(offered) < min(hops) AS improved",
+        "count_if(leaves) AS outs",
+        "count_if(NOT leaves) AS ins",
+        f"bool_or(source IS NULL AND hops <= {nearest + 1}) AS is_certain",
     )
+    kind = "CASE WHEN is_certain THEN 0 WHEN least(ins, outs) = 0 THEN 1 ELSE 2 END AS kind"
+    with scratch_scope() as keep:
+        removable = degrees.where("is_certain OR double(ins) * outs <= ins + outs")
+        claims = stage(removable.selectExpr("node", f"struct({kind}, xxhash64(node, {seed}) AS lot, node) AS mark"))
+        contests = _with_marks(graph, claims).where("source_mark IS NOT NULL AND target_mark.kind > 0")
+        losers = contests.selectExpr("if(source_mark < target_mark, target, source) AS node").distinct()
+        leaving = stage(claims.join(losers, "node", "left_anti").selectExpr("node", "mark.kind AS mark"))
+
+        marked = stage(_with_marks(graph, leaving).where("source IS NULL OR NOT target_mark <=> 0"))
+        incoming = marked.where("target_mark IS NOT NULL").select(graph.columns)
+        outgoing = marked.where("source_mark IS NOT NULL").selectExpr("source AS via", "target", "hops AS onward")
+        bridges = join_tiled(incoming.withColumnRenamed("target", "via"), outgoing, ["via"], ROWS_PER_TASK)
+        bridges = bridges.where("NOT source <=> target").selectExpr("source", "target", "hops + onward")
+        untouched = marked.where("source_mark IS NULL AND target_mark IS NULL").select(graph.columns)
+        smaller = summarize(untouched.union(bridges), ["source", "target"], "min(hops) AS hops")
+        return list(map(keep, stage_all(incoming, smaller)))
 
 
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Two shortcuts in a row as one. Shortcuts converge on hubs, hence the spread join."""
-    first, second = shortcuts.withColumnRenamed("far", "via"), shortcuts.withColumnRenamed("node", "via")
-    return join_spread(first, second, ["is_downstream", "via"]).where("node <> far").drop("via")
+def _with_marks(graph: DataFrame, marks: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        graph = join_spread(graph, marks.toDF(end, f"{end}_mark"), [end], "left")
+    return graph

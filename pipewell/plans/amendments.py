@@ -7,11 +7,14 @@ from pipewell.functions.sql import literal
 from pipewell.functions.text import fold_company, is_blank
 from pipewell.operators.aggregates import summarize
 from pipewell.operators.columns import add_column, require_columns
+from pipewell.operators.dedup import dedup_keep_first
 from pipewell.operators.ordering import with_preceding
 from pipewell.operators.updates import update_from
 from pipewell.plans import strict
+from pipewell.plans.exposure import with_exposure
+from pipewell.plans.facts import segment_facts
 from pipewell.schemas import DEPTH_COLUMNS, LOAD_COLUMNS, SEGMENT_KEY, WELL_KEY
-from pipewell.sources.scratch import stage_all
+from pipewell.sources.scratch import stage, stage_all
 
 _TRACKED = ("company_name", "segment_status", "pipe_max_operating_pressure_kpa")
 
@@ -113,3 +116,32 @@ def apply_depth_corrections(wells: DataFrame, corrections: DataFrame) -> DataFra
     depths = (f"{strict.WELLS.typed_value(name)} AS {name}" for name in DEPTH_COLUMNS)
     typed = corrections.selectExpr(WELL_KEY, "correction_id", "issued_at", *depths)
     return update_from(wells, typed, [WELL_KEY], [*DEPTH_COLUMNS, "correction_id"], newest_first("correction_id"))
+
+
+def exposure_changes(clean_segments: DataFrame, changes: DataFrame, failures: DataFrame) -> DataFrame:
+    """The segments that ``usable_changes`` bring near a failure or clear of all, and why. Others are not linked."""
+    winners = stage(dedup_keep_first(changes, [SEGMENT_KEY], newest_first("amendment_id")))
+    before = as_unamended(clean_segments).join(winners, SEGMENT_KEY, "left_semi")
+    sides = segment_facts(before.unionByName(winners, allowMissingColumns=True))
+    linked = with_exposure(sides, failures, ["amendment_id", "withdrawn", "located", "company_name"])
+    side = "struct(nearby_failures, located, company_name, nearest_km)"
+    pairs = summarize(
+        linked,
+        ["segment_id"],
+        "max(amendment_id) AS amendment_id",
+        f"max({side}) FILTER (WHERE amendment_id IS NULL) AS old",
+        f"max({side}) FILTER (WHERE amendment_id IS NOT NULL AND NOT withdrawn) AS new",
+    )
+    is_exposed = "coalesce(new.nearby_failures > 0, false)"
+    cause = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'withdrawn'
+        WHEN NOT old.located THEN 'location_gained' WHEN NOT new.located THEN 'location_lost' ELSE 'moved' END"""
+    return pairs.where(f"{is_exposed} <> coalesce(old.nearby_failures > 0, false)").selectExpr(
+        "segment_id",
+        f"if({is_exposed}, 'became_exposed', 'became_clear') AS change_kind",
+        f"{cause} AS cause",
+        "amendment_id",
+        f"if({is_exposed}, new, old).company_name AS company_name",
+        "old.nearby_failures AS failures_before",
+        "new.nearby_failures AS failures_after",
+        f"if({is_exposed}, new, old).nearest_km AS nearest_km",
+    )

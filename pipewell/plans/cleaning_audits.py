@@ -9,6 +9,7 @@ from pipewell.functions.text import is_blank, wholly_matches
 from pipewell.operators import columns, filters, profiling
 from pipewell.operators.aggregates import stack_labelled, summarize
 from pipewell.operators.dedup import dedup_keep_first, duplicate_keys, flag_first
+from pipewell.operators.joins import join_null_safe
 from pipewell.plans import lenient, strict
 from pipewell.plans.facts import SEGMENT_MEASURES
 from pipewell.plans.strict import StrictProfile
@@ -43,8 +44,20 @@ def _dated_segments(raw: DataFrame) -> DataFrame:
 
 
 def repeated_keys(raw: DataFrame, profile: StrictProfile) -> DataFrame:
-    """Each key with more than one raw row, and its number of rows."""
-    return duplicate_keys(raw, [profile.key]).toDF("key_value", "count_dup")
+    """Each key with more than one raw row, in its lowest spelling, and its number of rows."""
+    if not profile.key_collation:
+        return duplicate_keys(raw, [profile.key]).toDF("key_value", "count_dup")
+    counts = summarize(raw, [profile.compared_key], f"min({profile.key}) AS key_value", "count(*) AS count_dup")
+    return counts.where("count_dup > 1").select("key_value", "count_dup")
+
+
+def rows_behind_keys(raw: DataFrame, typed: DataFrame, profile: StrictProfile) -> DataFrame:
+    """For each typed row, how many raw rows have a key equal to its own, and in how many spellings."""
+    exact = summarize(raw, [profile.key], "count(*) AS n")
+    compared = f"{profile.compared_key} AS compared"
+    equal = summarize(exact, [compared], "sum(n) AS raw_rows", "count(*) AS spellings")
+    kept = typed.selectExpr("row_id", f"{profile.key} AS key_value", compared)
+    return join_null_safe(kept, equal, ["compared"]).drop("compared")
 
 
 def non_numeric_walls(raw: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 
 from pipewell.errors import SchemaError
 from pipewell.functions.csv_fields import count_fields, header_names
-from pipewell.functions.sql import literal
+from pipewell.functions.dates import parse_date_any
+from pipewell.functions.numbers import coerce_numeric
+from pipewell.functions.sql import literal, literals, quoted
 from pipewell.functions.text import missing_to_null
 from pipewell.operators.aggregates import stack_labelled, summarize
 from pipewell.operators.dedup import dedup_keep_first, number_within_key
 from pipewell.operators.joins import join_spread
 from pipewell.operators.ordering import head, tail
+from pipewell.plans.lenient import parse_well_date
 from pipewell.schemas import WELL_COLUMNS, WELL_CSV_HEADERS, WELL_KEY
 from pipewell.sources.csv_dataset import FILE_ORDER, CsvDataset
 
@@ -50,6 +53,45 @@ def preview(dataset: CsvDataset, n: int = 5) -> DataFrame:
     return stack_labelled("side", {"head": first, "tail": last})
 
 
+def value_kinds(rows: DataFrame) -> DataFrame:
+    """Each distinct ``value`` of each text column with its count ``n`` and its ``kind``: number, date, text or null."""
+    cells = rows.selectExpr(f"posexplode(array({', '.join(map(quoted, rows.columns))})) AS (place, value)")
+    kind = f"""CASE
+        WHEN {coerce_numeric("value")} IS NOT NULL THEN 'number'
+        WHEN coalesce({parse_date_any("value")}, {parse_well_date("value")}) IS NOT NULL THEN 'date'
+        WHEN value IS NOT NULL THEN 'text' END"""
+    # One null for each column, so that those of a delivery without records are listed too.
+    listed = rows.sparkSession.range(0, len(rows.columns), 1, 1).selectExpr("int(id)", "NULL", "0L")
+    counted = summarize(cells, ["place", "value"], "count(*) AS n").union(listed)
+    return counted.selectExpr(f"array({literals(rows.columns)})[place] AS column_name", "value", "n", f"{kind} AS kind")
+
+
+def suggest_types(values: DataFrame) -> DataFrame:
+    """Each column's commonest kind of ``value_kinds``, text and then number on a tie, and the values that misfit it."""
+    totals = (f"sum(if(kind = '{kind}', n, 0)) AS {kind}_values" for kind in ("number", "date", "text"))
+    others = (
+        f"""struct(count_if(kind <> '{kind}') AS distinct_misfits,
+            min_by(value, struct(-n, value)) FILTER (WHERE kind <> '{kind}') AS commonest_misfit) AS not_{kind}"""
+        for kind in ("number", "date")
+    )
+    suggested = """CASE WHEN text_values >= greatest(number_values, date_values) THEN 'text'
+        WHEN number_values >= date_values THEN 'number' ELSE 'date' END"""
+    misfit = "(CASE suggested_type WHEN 'number' THEN not_number WHEN 'date' THEN not_date END)"
+    return summarize(values, ["column_name"], *totals, *others).selectExpr(
+        "* EXCEPT (not_number, not_date)",
+        f"{suggested} AS suggested_type",
+        f"coalesce({misfit}.distinct_misfits, 0) AS distinct_misfits",
+        f"{misfit}.commonest_misfit AS commonest_misfit",
+    )
+
+
+def misfits(values: DataFrame, types: DataFrame) -> DataFrame:
+    """Each distinct value that would not convert to its column's suggested type, with its count."""
+    typed = types.where("suggested_type <> 'text'").select("column_name", "suggested_type")
+    unfit = join_spread(values, typed, ["column_name"]).where("kind <> suggested_type")
+    return unfit.selectExpr("column_name", "suggested_type", "value", "n AS records")
+
+
 def require_well_layout(dataset: CsvDataset) -> None:
     """Stop unless the files have exactly the failure list's columns, since fields are taken by position."""
     expected = list(WELL_CSV_HEADERS.values())

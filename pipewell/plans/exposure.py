@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewell.functions.sql import as_rows
+from pipewell.functions.geo import is_located
+from pipewell.functions.sql import as_rows, literal, literals, quoted
 from pipewell.operators.aggregates import summarize
 from pipewell.operators.dedup import first_rows
 from pipewell.operators.joins import join_spread, join_tiled
 from pipewell.operators.nearest import nearest_sites
-from pipewell.operators.proximity import NEAR_SITE, SITE, sites_of, sites_within
+from pipewell.operators.proximity import NEAR_SITE, SITE, sites_of, sites_within, with_region
 from pipewell.operators.sketches import distinct_sketch
 from pipewell.sources.scratch import stage, stage_all
 
@@ -64,6 +65,34 @@ def linked_table(exposure: DataFrame) -> DataFrame:
     )
 
 
+def link_lenient(segments: DataFrame, wells: DataFrame, near_km: float, far_km: float) -> DataFrame:
+    """Each leniently cleaned segment with its failed wells within two radii, and the nearest of them.
+
+    The nearest goes by whole metres and then by licence, null last.
+    """
+    located = is_located(*SITE)
+    first_well = "min(struct(licence_number IS NULL AS unnamed, licence_number, detection_date)) AS well"
+    segments, well_sites = stage_all(
+        segments.selectExpr("pipeline_id", f"{located} AS located", *SITE),
+        sites_of(wells.where(located), "count(*) AS n", first_well),
+    )
+    counts = {quoted(f"failures_{radius:g}km"): radius for radius in (near_km, far_km)}
+    per_site = summarize(
+        sites_within(sites_of(segments.where("located")), well_sites, far_km, may_crowd=True),
+        SITE,
+        *(f"sum(if(distance_km <= {literal(radius)}, n, 0)) AS {name}" for name, radius in counts.items()),
+        "min(struct(floor(distance_km * 1000 + 0.5D) AS metres, well)) AS nearest",
+    )
+    return join_spread(segments, per_site, SITE, "left").selectExpr(
+        "pipeline_id",
+        "located",
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
+        "nearest.metres AS nearest_m",
+        "nearest.well.licence_number AS nearest_licence",
+        "nearest.well.detection_date AS nearest_detection_date",
+    )
+
+
 def nearest_segments(segments: DataFrame, failures: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` segments closest to each located failure, by whole metres and then by id."""
     # Segments at one site tie on distance, so only the first k ids of a site can ever be chosen.
@@ -110,10 +139,10 @@ def exposure_since_permit(
     segments = _located(segments, "segment_id", "permit_approval_date AS day", *columns)
     detections = sites_of(failures, "count(*) AS n", "min(licence_number) AS licence", keys=["detection_date AS day"])
     segments, detections = stage_all(segments, detections)
-    nearby = sites_within(sites_of(segments), detections, radius_km).select(*SITE, "day", "n", "licence")
+    nearby = sites_within(sites_of(segments), detections, radius_km, may_crowd=True)
     permits = segments.selectExpr(*SITE, "day", "0L AS n", "true AS is_permit")
     timeline = summarize(
-        nearby.unionByName(permits, allowMissingColumns=True),
+        nearby.select(*SITE, "day", "n", "licence").unionByName(permits, allowMissingColumns=True),
         [*SITE, "day"],
         "sum(n) AS n",
         "min(licence) AS licence",
@@ -175,15 +204,21 @@ def wells_near_company(segments: DataFrame, failures: DataFrame, radius_km: floa
 
 
 def company_sites(segments: DataFrame) -> DataFrame:
-    """How many segments each company has at each site: the fixed side of the proximity alerts."""
-    return sites_of(segments, "count(*) AS segments", keys=["company_name"])
+    """How many segments each company has at each site, stored by region: the fixed side of the proximity alerts."""
+    owners = with_region(sites_of(segments, "count(*) AS segments", keys=["company_name"]))
+    return stage(owners.hint("rebalance", "region"), partition_by="region")
 
 
 def proximity_alerts(reports: DataFrame, owners: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
-    """One alert for each failure report and each company of ``company_sites`` with pipe in range."""
+    """One alert for each failure report and each company of ``company_sites`` with pipe in range.
+
+    Only the owners in the reports' regions are read. The globe bounds the list of those.
+    """
     reports = stage(_located(reports, "load_seq", "licence_number"))
+    regions = with_region(reports, radius_km).select("region").distinct().collect()
+    owners = owners.where(f"region IN ({literals(region for (region,) in regions)})" if regions else "false")
     in_range = summarize(
-        sites_within(owners, sites_of(reports), radius_km, most_targets=reports.count()),
+        sites_within(owners, sites_of(reports), radius_km, most_targets=reports.count(), may_crowd=True),
         ["near_lat AS lat", "near_lon AS lon", "company_name"],
         "sum(segments) AS segments",
         "min(distance_km) AS nearest_km",

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipewell.functions.sql import literal
-from pipewell.operators.aggregates import summarize, with_totals
+from pipewell.operators.aggregates import stack_labelled, summarize, with_totals
 from pipewell.operators.dedup import number_within_key
 from pipewell.operators.joins import join_spread
 from pipewell.operators.ordering import with_preceding
 from pipewell.operators.proximity import SITE, sites_of
 from pipewell.operators.zones import compact_zones
+from pipewell.plans.exposure import with_exposure
 from pipewell.plans.geography import CELL, CELL_DEG, map_cell
-from pipewell.plans.risk_factors import RISK_GROUP
+from pipewell.plans.risk_factors import RISK_GROUP, risk_by_factor
 from pipewell.sources.scratch import stage
 
 # Chosen by hand, not fitted: how much each threat counts, summing to 1.
@@ -68,6 +69,37 @@ def dashboard_segments(
     )
 
 
+def backtest(segments: DataFrame, failures: DataFrame, years: int = 5) -> DataFrame:
+    """Rank all segments as was possible ``years`` ago, and count by tenths those that a failure has hit since.
+
+    'priority' is the order of ``inspection_priority``, and 'proximity' the same without the risk of material and
+    environment. Without located failures there are no rows.
+    """
+    failures = stage(failures.where("located").selectExpr(*SITE, "year(detection_date) AS year"))
+    (latest,) = failures.selectExpr("max(year)").first()
+    is_later = f"year > {literal(latest)} - {years}"
+    since = with_exposure(segments.where(F.lit(latest is not None)), failures.where(is_later), RISK_GROUP)
+    outcomes = since.withColumnRenamed("exposed", "hit")
+    then = stage(with_exposure(outcomes, failures.where(f"NOT {is_later}"), [*RISK_GROUP, "hit"]).drop(*SITE))
+    strategies = {
+        "priority": _with_risk_ratio(then, risk_by_factor(then)),
+        "proximity": then.selectExpr("*", "1D AS risk_ratio"),
+    }
+    ranked = number_within_key(stack_labelled("strategy", strategies), ["strategy"], _priority_order(), "rank")
+    deciles = summarize(
+        ranked,
+        ["strategy", f"int(10 * (rank - 1) div {max(then.count(), 1)}) + 1 AS decile"],
+        "count(*) AS segments",
+        "count_if(hit) AS hit_segments",
+    )
+    hits = "sum(hit_segments) OVER (PARTITION BY strategy)"
+    return deciles.selectExpr(
+        "*",
+        f"try_divide(sum(hit_segments) OVER (PARTITION BY strategy ORDER BY decile), {hits}) AS captured_share",
+        f"try_divide(hit_segments / segments * sum(segments) OVER (PARTITION BY strategy), {hits}) AS lift",
+    )
+
+
 def company_plans(exposure: DataFrame, risk: DataFrame, one_in: int = 10) -> DataFrame:
     """For each company, its riskiest segments until they cover one part in ``one_in`` of its pipe length."""
     pipe = exposure.where("segment_length_km > 0 AND company_key IS NOT NULL")

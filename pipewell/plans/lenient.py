@@ -14,6 +14,7 @@ from pipewell.operators.aggregates import group_summary
 from pipewell.operators.columns import map_columns
 from pipewell.operators.dedup import dedup_keep_first
 from pipewell.sources.csv_dataset import FILE_ORDER, CsvDataset
+from pipewell.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ def _as_text(text: str) -> str:
     return text
 
 
-_well_date = partial(parse_dmy, pivot=69)
+parse_well_date = partial(parse_dmy, pivot=69)
 
 SEGMENTS = LenientProfile(
     dataset="segments",
@@ -66,9 +67,9 @@ WELLS = LenientProfile(
         "failure_bottom_depth_mkb": ("11.failure_depth_bottom_(mkb)", coerce_numeric),
         "lat": ("approx_lat", coerce_numeric),
         "lon": ("approx_lon", coerce_numeric),
-        "detection_date": ("06.detection_date", _well_date),
-        "report_date": ("07.report_date", _well_date),
-        "final_drill_date": ("16.final_drill_date", _well_date),
+        "detection_date": ("06.detection_date", parse_well_date),
+        "report_date": ("07.report_date", parse_well_date),
+        "final_drill_date": ("16.final_drill_date", parse_well_date),
     },
 )
 
@@ -79,14 +80,25 @@ def convert(rows: DataFrame, profile: LenientProfile, keep: Sequence[str]) -> Da
     return rows.selectExpr(*typed, *keep)
 
 
-def typed_records(dataset: CsvDataset, profile: LenientProfile) -> DataFrame:
-    """Every readable record, typed, with its file name and position."""
-    return convert(dataset.rows(profile.headers), profile, FILE_ORDER)
+def typed_and_long_records(dataset: CsvDataset, profile: LenientProfile) -> tuple[DataFrame, DataFrame]:
+    """The readable records, typed, and those with too many fields, all with their place. Each is parsed once."""
+    long_text = f"if(field_count > {len(dataset.columns)}, csv_text, NULL) AS csv_text"
+    values = dataset.values(profile.headers)
+    rows = dataset.parse(dataset.body).selectExpr(*FILE_ORDER, long_text, "field_count", *values)
+    about_record = (*FILE_ORDER, "csv_text", "field_count")
+    records = stage(convert(rows, profile, about_record))
+    typed = records.where("csv_text IS NULL").select(*profile.columns, *FILE_ORDER)
+    return typed, records.where("csv_text IS NOT NULL").select(*about_record)
+
+
+def first_records(typed: DataFrame, profile: LenientProfile) -> DataFrame:
+    """The first typed record of each key, by file name and then by position in the file."""
+    return dedup_keep_first(typed, [profile.key], FILE_ORDER).drop(*FILE_ORDER)
 
 
 def clean(dataset: CsvDataset, profile: LenientProfile) -> DataFrame:
-    """The first record of each key, by file name and then by position in the file."""
-    return dedup_keep_first(typed_records(dataset, profile), [profile.key], FILE_ORDER).drop(*FILE_ORDER)
+    """The first readable record of each key, typed."""
+    return first_records(convert(dataset.rows(profile.headers), profile, FILE_ORDER), profile)
 
 
 def clean_table(raw: DataFrame, profile: LenientProfile) -> DataFrame:

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 
 from pipewell.functions import dates
 from pipewell.functions.numbers import UNSIGNED, to_exact_number
-from pipewell.functions.sql import any_of, quoted
+from pipewell.functions.sql import any_of, literal, quoted
 from pipewell.functions.text import is_blank, null_unless_matches, replace_empty, wholly_matches
+from pipewell.operators.aggregates import summarize
 from pipewell.operators.columns import normalize_headers, require_columns, require_distinct
 from pipewell.operators.dedup import dedup_keep_first
 from pipewell.operators.ordering import add_row_id
-from pipewell.schemas import DEPTH_COLUMNS, SEGMENT_KEY, WELL_KEY
+from pipewell.schemas import DEPTH_COLUMNS, SEGMENT_COLUMNS, SEGMENT_KEY, WELL_COLUMNS, WELL_KEY
+
+# The collation under which keys that differ only in case or accents are equal.
+CASELESS = "UNICODE_CI_AI"
 
 
 @dataclass(frozen=True)
@@ -25,6 +29,7 @@ class StrictProfile:
 
     dataset: str
     key: str
+    raw_columns: tuple[str, ...]
     number_types: Mapping[str, str]
     date_columns: tuple[str, ...]
     date_shape: str
@@ -34,6 +39,12 @@ class StrictProfile:
     depth_columns: tuple[str, ...] = ()
     zero_if_empty: tuple[str, ...] = ()
     null_unless_unsigned: tuple[str, ...] = ()
+    key_collation: str | None = None
+
+    @property
+    def compared_key(self) -> str:
+        """The key as it is compared: exactly, or under the collation."""
+        return f"collate({self.key}, {literal(self.key_collation)})" if self.key_collation else self.key
 
     @property
     def converted_columns(self) -> tuple[str, ...]:
@@ -71,6 +82,7 @@ class StrictProfile:
 SEGMENTS = StrictProfile(
     dataset="segments",
     key=SEGMENT_KEY,
+    raw_columns=SEGMENT_COLUMNS,
     # The types of the clean segment table.
     number_types={
         "segment_length": "decimal(9,2)",
@@ -136,6 +148,7 @@ SEGMENTS = StrictProfile(
 WELLS = StrictProfile(
     dataset="wells",
     key=WELL_KEY,
+    raw_columns=WELL_COLUMNS,
     # The types of the clean failure table.
     number_types={
         "failure_top_depth_mkb": "decimal(10,2)",
@@ -165,6 +178,11 @@ def checked(raw: DataFrame, profile: StrictProfile, *also_needed: str) -> DataFr
     return raw
 
 
+def checked_for_analysis(raw: DataFrame, profile: StrictProfile) -> DataFrame:
+    """``checked``, also for the columns that cleaning only passes through to the analyses."""
+    return checked(raw, profile, "load_seq", *(name for name in profile.raw_columns if name not in profile.dropped))
+
+
 def with_verdict(raw: DataFrame, profile: StrictProfile) -> DataFrame:
     """Add the first rule that each ``checked`` row fails on its own, as ``reject_reason``; null if it passes."""
     unconvertible = any_of(
@@ -205,7 +223,8 @@ def assess(raw: DataFrame, profile: StrictProfile) -> DataFrame:
 
 def assess_first_rows(raw: DataFrame, profile: StrictProfile) -> DataFrame:
     """``assess`` for each key's first row. Converting before the shuffle makes it carry numbers, not text."""
-    return dedup_keep_first(assess(checked(raw, profile, "load_seq"), profile), [profile.key], ["load_seq"])
+    assessed = assess(checked(raw, profile, "load_seq"), profile)
+    return dedup_keep_first(assessed, [profile.key], ["load_seq"], profile.key_collation)
 
 
 def accepted(assessed: DataFrame) -> DataFrame:
@@ -235,8 +254,13 @@ def assess_positioned(raw: DataFrame, profile: StrictProfile) -> DataFrame:
 
 
 def assess_numbered(raw: DataFrame, profile: StrictProfile) -> DataFrame:
-    """``assess_first_rows`` as the typed tables store it: ``row_id`` counts all raw rows from 1."""
+    """``assess_first_rows`` as the typed tables store it: ``row_id`` counts all raw rows from 1.
+
+    Numbering and choosing read only two columns, so whole rows are shuffled at most once.
+    """
     raw = checked(raw, profile, "load_seq")
     assessed = assess_positioned(raw, profile)
-    firsts = dedup_keep_first(add_row_id(assessed, "load_seq", source=raw), [profile.key], ["load_seq"])
+    numbered = add_row_id(raw.select(profile.key, "load_seq"), "load_seq")
+    chosen = summarize(numbered, [profile.compared_key], "min(load_seq) AS load_seq", "min(row_id) AS row_id")
+    firsts = assessed.join(chosen.select("load_seq", "row_id"), "load_seq")
     return firsts.selectExpr(*("row_id" if name == "load_seq" else quoted(name) for name in assessed.columns))

@@ -1,20 +1,21 @@
 """From deliveries to clean tables."""
 
-import uuid
+import zlib
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipewell.jobs import csv_export, risk_report, strict_tables
+from pipewell.jobs import csv_export, reporting_catalog, risk_report, strict_tables
 from pipewell.operators.profiling import column_info
-from pipewell.plans import lenient, repairs, strict
+from pipewell.plans import cleaning_audits, lenient, repairs, strict
 from pipewell.plans.strict import StrictProfile
 from pipewell.queries import inputs
 from pipewell.session import side_by_side
 from pipewell.sources.csv_dataset import CsvDataset
 from pipewell.sources.csv_records import archived_records
 from pipewell.sources.scratch import stage
-from pipewell.sources.tables import scan_table
+from pipewell.sources.tables import read_table, scan_table
 
 
 def segments_lenient_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,11 +89,36 @@ def wells_repaired_century(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.repair_century(inputs.clean_wells(spark, data_dir))
 
 
-def risk_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish all tables of the risk dashboard afresh, and give its segment table."""
-    return risk_report.run_risk_report(
-        inputs.raw_segments(spark, data_dir),
-        inputs.raw_wells(spark, data_dir),
-        inputs.output_folder(spark, output_dir),
-        run_id=uuid.uuid4().hex,
-    )
+def risk_report_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Publish the tables of the risk dashboard that the folder lacks for this input, and give its segment table."""
+    raw = inputs.raw_segments(spark, data_dir), inputs.raw_wells(spark, data_dir)
+    return risk_report.run_risk_report(*raw, inputs.output_folder(spark, output_dir), run_id)
+
+
+def caseless_rebuild_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild both typed tables with keys that ignore case and accents, and count the raw rows behind each kept one."""
+    folder = inputs.output_folder(spark, output_dir)
+    raw = inputs.raw_segments(spark, data_dir), inputs.raw_wells(spark, data_dir)
+    targets = (f"{folder}/{name}" for name in ("segments", "wells", "reports"))
+    strict_tables.run_strict_rebuild(*raw, *targets, key_collation=strict.CASELESS)
+
+    def behind(raw: DataFrame, profile: StrictProfile) -> DataFrame:
+        typed = read_table(spark, f"{folder}/{profile.dataset}")
+        return cleaning_audits.rows_behind_keys(raw, typed, replace(profile, key_collation=strict.CASELESS))
+
+    return inputs.for_raw_tables(spark, data_dir, behind)
+
+
+def csv_link_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from both CSV deliveries to an export of each segment's failures within 1 km and 5 km, at full precision."""
+    folders = side_by_side(spark, partial(inputs.csv_folder, spark, data_dir), inputs.CSV_ARCHIVES)
+    return csv_export.run_csv_link(spark, *folders, inputs.output_folder(spark, output_dir))
+
+
+def reporting_catalog_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the typed tables and their company, cell and calendar lookups in a namespace named after the folder."""
+    folder = inputs.output_folder(spark, output_dir)
+    raw = inputs.raw_segments(spark, data_dir), inputs.raw_wells(spark, data_dir)
+    return reporting_catalog.publish_catalog(*raw, f"reporting_{zlib.crc32(folder.encode()):08x}", folder)

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipewell.jobs import raw_tables
+from pipewell.jobs import csv_inspection, raw_tables
+from pipewell.operators.aggregates import stack_labelled
 from pipewell.operators.profiling import null_counts
 from pipewell.plans import deliveries
 from pipewell.queries import inputs
-from pipewell.schemas import LOAD_COLUMNS
+from pipewell.schemas import DATASETS, LOAD_COLUMNS
+from pipewell.session import side_by_side
 from pipewell.sources.csv_dataset import CsvDataset
 from pipewell.sources.csv_records import archived_records
 from pipewell.sources.tables import scan_table
@@ -27,6 +29,17 @@ def preview_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.for_csv_archives(spark, data_dir, lambda records: deliveries.preview(CsvDataset(records)))
 
 
+def csv_inspection_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Suggest a type for each column of both deliveries from its values, and find those that would not convert."""
+    folder = inputs.output_folder(spark, output_dir)
+
+    def inspect(dataset: str, archive: str) -> DataFrame:
+        files = inputs.csv_folder(spark, data_dir, archive)
+        return csv_inspection.inspect_delivery(spark, files, f"{folder}/{dataset}")["column_types"]
+
+    return stack_labelled("dataset", dict(zip(DATASETS, side_by_side(spark, inspect, DATASETS, inputs.CSV_ARCHIVES))))
+
+
 def load_well_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the failure files into a raw text table, losing and changing nothing."""
     target = f"{inputs.output_folder(spark, output_dir)}/well_files_raw"

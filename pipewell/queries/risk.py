@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pipewell.jobs import model_runs
 from pipewell.models.factor_effects import factor_effects
 from pipewell.operators import sketches
+from pipewell.operators.proximity import SITE
 from pipewell.plans import exposure, inspections, risk_factors
 from pipewell.plans.facts import SEGMENT_MEASURES
 from pipewell.plans.risk_factors import FACTORS, RISK_GROUP
 from pipewell.queries import inputs
+from pipewell.schemas import WELL_KEY
 from pipewell.sources.scratch import stage
 
 
@@ -45,7 +47,7 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_nearby_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate by material how long segments stay clear of a nearby well failure."""
-    failures = inputs.failures(spark, data_dir)
+    failures = stage(inputs.failures(spark, data_dir).select(*SITE, WELL_KEY, "detection_date"))
     since_permit = exposure.exposure_since_permit(inputs.segments(spark, data_dir), failures, ["material"])
     return risk_factors.time_to_nearby_failure(since_permit, failures)
 
@@ -80,6 +82,11 @@ def inspection_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspections.inspection_priority(linked, risk_factors.risk_by_factor(linked))
 
 
+def inspection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether a ranking made five years earlier would have put first the segments near the next failures."""
+    return inspections.backtest(inputs.segments(spark, data_dir), inputs.failures(spark, data_dir))
+
+
 def inspection_plan_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each company an inspection list that covers the riskiest tenth of its pipe length."""
     linked = stage(inputs.exposure(spark, data_dir, *RISK_GROUP, "company_key", "segment_length_km"))

@@ -195,8 +195,9 @@ def first_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reports_by_licensee(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the reports by licensee, nulls last, and then in source order."""
-    return ordering.sort_rows(_wells(spark, data_dir, "licensee_name", WELL_KEY), ["licensee_name", "load_seq"])
+    """Sort the reports by licensee, nulls last, and then in source order, each with its position."""
+    reports, order = _wells(spark, data_dir, "licensee_name", WELL_KEY), ["licensee_name", "load_seq"]
+    return ordering.sort_rows(dedup.number_within_key(reports, [], ordering.sort_keys(order), "position"), order)
 
 
 def first_registry_rows(spark: SparkSession, data_dir: str) -> DataFrame:

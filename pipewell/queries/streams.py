@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pipewell import schemas
 from pipewell.plans import lenient, strict
 from pipewell.queries import inputs
-from pipewell.session import shuffle_partitions
 from pipewell.sources.csv_records import restore_files
 from pipewell.sources.scratch import scratch_folder
 from pipewell.sources.tables import scan_table
@@ -18,7 +17,6 @@ from pipewell.streaming.correction_match import match_corrections
 from pipewell.streaming.feeds import replay_table
 
 _FILE_WAVES = 3
-_ROWS_PER_STATE_PARTITION = 5_000
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +70,5 @@ def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each arriving report with the depth corrections issued for its well in the next 30 days."""
-    reports, corrections = inputs.raw_wells(spark, data_dir), inputs.correction_feed(spark, data_dir)
-    rows = reports.count() + corrections.count()
-    return match_corrections(
-        replay_table(reports, schemas.WELLS_RAW_SCHEMA),
-        replay_table(corrections, schemas.CORRECTIONS_SCHEMA),
-        inputs.output_folder(spark),
-        state_partitions=min(shuffle_partitions(spark), 2 + rows // _ROWS_PER_STATE_PARTITION),
-    )
+    corrections = replay_table(inputs.correction_feed(spark, data_dir), schemas.CORRECTIONS_SCHEMA)
+    return match_corrections(_reports(spark, data_dir), corrections, inputs.output_folder(spark))

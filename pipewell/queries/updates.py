@@ -5,10 +5,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from pipewell.jobs import raw_tables, strict_tables, table_updates
+from pipewell.operators.profiling import fingerprint
 from pipewell.plans import amendments, strict
 from pipewell.queries import inputs
 from pipewell.schemas import DEPTH_COLUMNS, WELL_KEY
-from pipewell.sources.tables import StoredTable
 
 _LOAD_BATCHES = 3
 
@@ -22,9 +22,8 @@ def clone_and_reload_table(spark: SparkSession, data_dir: str, output_dir: str |
 def backfill_depths(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the typed failure table, then give each well the depths of its latest correction."""
     target = f"{inputs.output_folder(spark, output_dir)}/wells"
-    wells = strict_tables.rebuild_table(inputs.raw_wells(spark, data_dir), strict.WELLS, target)
-    table = StoredTable(spark, target, wells.schema)
-    updated = table_updates.backfill_depths(table, inputs.correction_feed(spark, data_dir))
+    strict_tables.rebuild_table(inputs.raw_wells(spark, data_dir), strict.WELLS, target)
+    updated = table_updates.backfill_depths(target, inputs.correction_feed(spark, data_dir))
     return updated.select(WELL_KEY, *DEPTH_COLUMNS, "correction_id")
 
 
@@ -32,8 +31,9 @@ def segments_incremental_load(spark: SparkSession, data_dir: str, output_dir: st
     """Build the typed segment table batch by batch, in the order in which the raw rows arrived."""
     target = f"{inputs.output_folder(spark, output_dir)}/segments_incremental"
     table = table_updates.IncrementalCleanTable(spark, target, strict.SEGMENTS)
-    for label, batch in _by_arrival(inputs.raw_segments(spark, data_dir)).items():
-        table.apply(batch, label)
+    for span, batch in _by_arrival(inputs.raw_segments(spark, data_dir)).items():
+        # Rows may land late within a span that has been applied. They change the label, so it is merged again.
+        table.apply(batch, "{}-{}-{:x}".format(span, *fingerprint(batch, "load_seq")))
     return table.rows()
 
 
@@ -71,3 +71,10 @@ def segment_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the segments that changed hands each month, so that inspection duties can follow the pipe."""
     return amendments.ownership_transfers(segment_history(spark, data_dir))
+
+
+def exposure_after_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which segments the amendments bring near a well failure or clear of all, and why."""
+    changes = amendments.usable_changes(amendments.assess_amendments(inputs.amendment_feed(spark, data_dir)))
+    segments, failures = inputs.clean_segments(spark, data_dir), inputs.failures(spark, data_dir)
+    return amendments.exposure_changes(segments, changes, failures)

@@ -57,10 +57,12 @@ class CsvDataset:
     ) -> DataFrame:
         """The readable records in columns. Empty fields, absent fields and missing tokens are null."""
         columns = self.columns if columns is None else columns
-        values = (missing_to_null(field, missing_tokens) for field in self.fields(columns))
-        return self.readable_records().selectExpr(
-            *keep, *(f"{value} AS {quoted(name)}" for name, value in zip(columns, values))
-        )
+        return self.readable_records().selectExpr(*keep, *self.values(columns, missing_tokens))
+
+    def values(self, columns: Sequence[str], missing_tokens: Sequence[str] = MISSING_TOKENS) -> list[str]:
+        """``fields`` under their names, with null for the missing tokens too."""
+        fields = zip(self.fields(columns), columns)
+        return [f"{missing_to_null(field, missing_tokens)} AS {quoted(name)}" for field, name in fields]
 
 
 def read_csv(spark: SparkSession, folder: str, multiline: bool = False) -> CsvDataset:

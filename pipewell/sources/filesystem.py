@@ -13,9 +13,13 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._fs.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder does not exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
@@ -23,14 +27,36 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    def absolute(self) -> str:
+        """The full address without escapes, as Spark's readers and catalog take it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._fs.makeQualified(self._path).depth()
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def contains(self, name: str) -> bool:
         """Whether the relative path exists below the folder."""
         return self._fs.exists(self._path.suffix(f"/{name}"))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        stream = self._fs.open(self._path.suffix(f"/{name}"))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def move_to(self, destination: "Folder") -> None:
+        """Give the folder another path, which must be free."""
+        self._fs.mkdirs(destination._path.getParent())
+        if destination.exists() or not self._fs.rename(self._path, destination._path):
+            raise OSError(f"Cannot move {self.path} to {destination.path}")
+
 
 class OwnFolder(Folder):
     """A subfolder under a new random name. It can hold nobody else's files, so only it can be emptied."""
@@ -42,6 +68,17 @@ class OwnFolder(Folder):
         """Make the folder, empty. Spark's writer does that by itself."""
         self._fs.mkdirs(self._path)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file, which appears whole."""
+        draft = self._path.suffix(f"/{name}.draft")
+        stream = self._fs.create(draft)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if not self._fs.rename(draft, self._path.suffix(f"/{name}")):
+            raise OSError(f"Cannot write {name} in {self.path}")
+
     def move_entry(self, name: str, destination: "OwnFolder") -> None:
         """Move an entry into another folder, where it appears whole."""
         if not self._fs.rename(self._path.suffix(f"/{name}"), destination._path.suffix(f"/{name}")):

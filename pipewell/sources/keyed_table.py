@@ -2,23 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pipewell.functions.sql import quoted
 from pipewell.operators.dedup import dedup_keep_first
 from pipewell.operators.joins import join_null_safe
-from pipewell.sources.tables import StoredTable
+from pipewell.sources.batch_table import BatchTable
 
 MERGED_BATCHES = "merged_batches"
 
 
-class KeyedTable(StoredTable):
-    """Holds, for each key, the row that comes first in ``order`` among all rows ever merged.
+class KeyedTable(BatchTable):
+    """Holds, for each key, the row with the lowest ``order`` among all rows ever merged, or else the ``highest``.
 
-    That rule gives the same table for any batching, arrival order or redelivery. A merge therefore
-    writes only the batch's own winners and never reads the table, so its cost follows the batch size.
-    Readers settle the keys that recent batches touched, and after ``compact_after`` batches the settled
-    rows are written as one snapshot. To delete a key, merge a row that marks it as gone: the marker
-    has to stay, or a late older row would bring the key back.
+    Null is lowest. That rule gives the same table for any batching, arrival order or redelivery. A merge
+    therefore writes only the batch's own winners and never reads the table, so its cost follows the batch size,
+    and readers settle the keys that recent batches touched. To delete a key, merge a row that marks it as gone:
+    the marker has to stay, or a late older row would bring the key back.
     """
 
     def __init__(
@@ -26,29 +27,31 @@ class KeyedTable(StoredTable):
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        order: Sequence[str | Column],
-        compact_after: int = 16,
+        order: Sequence[str],
+        highest: bool = False,
+        merge_after: int = 6,
     ):
         # One level down, so that a plain reader of the path fails instead of taking unsettled batches for rows.
-        super().__init__(spark, f"{path}/{MERGED_BATCHES}")
-        self.keys = list(keys)
-        self.order = list(order)
-        self.compact_after = compact_after
+        super().__init__(spark, f"{path}/{MERGED_BATCHES}", merge_after)
+        self.keys, self.order, self.highest = list(keys), list(order), highest
 
     def merge(self, rows: DataFrame, label: str | None = None) -> None:
         """Apply one batch, wholly or not at all. A label that was applied before changes nothing."""
-        self.append(dedup_keep_first(rows, self.keys, self.order), label)
-        if len(self.folders()) > self.compact_after:
-            self.compact()
-
-    def read(self) -> DataFrame:
-        """The winning row of each key."""
-        folders = self.folders()
-        snapshot = self._read(folders[:1])
+        self.append(self._winners(rows), label)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        direction = F.desc if self.highest else F.asc
+        return dedup_keep_first(rows, self.keys, [direction(quoted(name)) for name in self.order])
+
+    def _combined(self, folders: list[str]) -> DataFrame:
+        """The oldest folder is the large one. It is read whole once, and once more for only its keys and order."""
+        base = self._read(folders[:1])
         if len(folders) == 1:
-            return snapshot
-        changes = self._read(folders[1:])
-        touched = changes.select(*self.keys)
-        contested = join_null_safe(snapshot, touched, self.keys, "left_semi").unionByName(changes)
-        untouched = join_null_safe(snapshot, touched, self.keys, "left_anti")
-        return untouched.unionByName(dedup_keep_first(contested, self.keys, self.order))
+            return base
+        changes = self._winners(self._read(folders[1:]))
+        key, place = (f"struct({', '.join(map(quoted, names))})" for names in (self.keys, self.order))
+        offers = changes.selectExpr(f"{key} AS _key", f"{place} AS _place")
+        is_beaten = f"_place {'>' if self.highest else '<'} {place}"
+        kept = base.join(offers, F.expr(f"{key} = _key AND {is_beaten}"), "left_anti")
+        defended = base.join(offers, F.expr(f"{key} = _key AND NOT {is_beaten}"), "left_semi").select(*self.keys)
+        return kept.unionByName(join_null_safe(changes, defended, self.keys, "left_anti"))

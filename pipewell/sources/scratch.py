@@ -45,12 +45,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, _application_folders[root], purpose)
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows now and return them as a scan, without their lineage."""
     folder = scratch_folder(df.sparkSession, "stage")
     if (scope := _staged_in_scope.get()) is not None:
         scope.append(folder)
-    df.write.parquet(folder.path)
+    df.write.parquet(folder.path, partitionBy=partition_by)
     staged = df.sparkSession.read.schema(df.schema).parquet(folder.path)
     _folder_of[staged] = folder
     return staged

@@ -1,29 +1,20 @@
-"""Parquet tables whose readers see a write wholly or not at all.
+"""Tables at one fixed path, which any tool can open, and whose readers see a replacement wholly or not at all.
 
-Spark's own overwrite deletes the old files first, so a stop leaves nothing and a table cannot be
-rewritten from itself. Here each write goes to a new numbered subfolder and counts only once Spark has
-put its ``_SUCCESS`` marker there. Nothing is deleted: ``superseded`` names the folders that a
-retention policy may expire. A table has one writer at a time.
+Spark's own overwrite deletes the old files first, so a stop leaves nothing and a table cannot be rewritten from
+itself. Here the new rows are written beside the table and, once complete, change places with the old ones. Those
+stay in ``_versions/<table>`` next to the table until their owner expires them. A table has one writer at a time.
 """
 
-import re
-from typing import NamedTuple
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pipewell.errors import SchemaError
-from pipewell.sources.filesystem import Folder
+from pipewell.sources.batch_table import BatchTable, by_position, checked_label
+from pipewell.sources.filesystem import Folder, OwnFolder
 
 CATALOG_PREFIX = "table:"
-_WRITE_NAME = re.compile(r"(\d{8})-(full|add)(?:-([\w.-]+))?")
-
-
-class _Write(NamedTuple):
-    name: str
-    number: int
-    is_full: bool
-    label: str | None
+_LABEL = "_label"
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,117 +23,121 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a ``StoredTable``, of plain Parquet files or, given ``table:<name>``, of a catalog table."""
+    """The rows of Parquet files, of a ``BatchTable`` or, given ``table:<name>``, of a catalog table."""
     if path.startswith(CATALOG_PREFIX):
         return spark.table(path.removeprefix(CATALOG_PREFIX))
-    stored = StoredTable(spark, path)
-    return stored.read() if stored.exists() else spark.read.parquet(path)
+    batches = BatchTable(spark, path)
+    return batches.read() if batches.exists() else spark.read.parquet(path)
+
+
+def open_table(spark: SparkSession, target: str) -> "StoredTable":
+    """The table to write for a path or for ``table:<name>``."""
+    if target.startswith(CATALOG_PREFIX):
+        return CatalogTable(spark, target.removeprefix(CATALOG_PREFIX))
+    return StoredTable(spark, target)
 
 
 class StoredTable:
-    """The newest complete replacement in a folder, plus the complete appends after it."""
+    """A plain folder of Parquet files."""
 
     file_format = "parquet"
     options: dict[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._folder = Folder(spark, self.path)
+        self._folder = Folder(spark, path)
+        self.path = self._folder.absolute()
+        self._versions = Folder(spark, "{0}/_versions/{2}".format(*self.path.rpartition("/")))
         self._schema = schema
-        self._complete: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._current_writes())
-
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows, oldest first, for tools that read the files."""
-        return [f"{self.path}/{write.name}" for write in self._current_writes()]
+        return self._current().contains("_SUCCESS")
 
     def superseded(self) -> list[str]:
-        """The folders, complete or not, that lie before the current content."""
-        current = self._current_writes()
-        first = current[0].number if current else 0
-        return [f"{self.path}/{write.name}" for write in self._writes() if write.number < first]
-
-    def labels(self) -> list[str]:
-        """The labels of all completed writes, oldest first: the record of what has been applied."""
-        return list(dict.fromkeys(write.label for write in self._writes() if write.label and self._is_complete(write)))
+        """The folders of earlier contents and of stopped writes, which a retention policy may expire."""
+        folders = (f"{self._versions.path}/{name}" for name in self._versions.names())
+        return [folder for folder in folders if folder != self._current().path]
 
     def current_label(self) -> str | None:
-        """The label of the latest completed write."""
-        writes = self._current_writes()
-        return writes[-1].label if writes else None
-
-    def schema(self) -> StructType:
-        """The stored columns, all nullable."""
-        return self._read(self.folders()[:1]).schema
+        """The label that the content was published with."""
+        current = self._current()
+        return current.read_text(_LABEL) if current.contains(_LABEL) else None
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self.folders())
+        if not self.exists():
+            raise FileNotFoundError(f"No complete table at {self.path}")
+        return self.spark.read.load(self._current().path, self.file_format, self._schema, **self.options)
 
     def replace(self, df: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``df``, which may read this table, its whole content. Returns the stored rows."""
-        return self._read([self._write(df, "full", label)])
+        moment = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+        fresh = OwnFolder(self.spark, self._versions.path, f"{moment}-new")
+        self._save(df, fresh.path, "error")
+        if label:
+            fresh.write_text(_LABEL, checked_label(label))
+        if self._folder.exists():
+            self._folder.move_to(Folder(self.spark, f"{self._versions.path}/{moment}-old"))
+        fresh.move_to(self._folder)
+        self._schema = df.schema
+        return self.spark.read.load(self.path, self.file_format, df.schema, **self.options)
 
     def create_like(self, source: DataFrame) -> None:
         """Create the table, empty and with the source's schema, unless it exists."""
         if not self.exists():
             self.replace(source.limit(0))
 
-    def append(self, df: DataFrame, label: str | None = None) -> None:
-        """Add rows, matching columns by position. A label that was applied before adds nothing."""
-        if label and any(write.label == label and self._is_complete(write) for write in self._writes()):
-            return
-        if self.exists():
-            stored = self._schema or self.schema()
-            if [kind for _, kind in df.dtypes] != [field.dataType.simpleString() for field in stored]:
-                raise SchemaError(
-                    f"Cannot append {df.schema.simpleString()} to {self.path}: "
-                    f"it holds {stored.simpleString()}"
-                )
-            df = df.toDF(*stored.names)
-        self._write(df, "add", label)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one folder. It keeps the latest label, so that batch stays applied."""
-        if len(self.folders()) > 1:
-            self.replace(self.read(), self.current_label())
-
-    def _writes(self) -> list[_Write]:
-        matches = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
-        return [_Write(match[0], int(match[1]), match[2] == "full", match[3]) for match in matches]
-
-    def _is_complete(self, write: _Write) -> bool:
-        if write.name not in self._complete and self._folder.contains(f"{write.name}/_SUCCESS"):
-            self._complete.add(write.name)
-        return write.name in self._complete
-
-    def _current_writes(self) -> list[_Write]:
-        current = []
-        for write in filter(self._is_complete, reversed(self._writes())):
-            current.append(write)
-            if write.is_full:
-                break
-        return current[::-1]
-
-    def _write(self, df: DataFrame, kind: str, label: str | None) -> str:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
-        if not _WRITE_NAME.fullmatch(name):
-            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        path = f"{self.path}/{name}"
-        writer = df.write.format(self.file_format).options(**self.options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        self._schema = df.schema
-        return path
+    def append(self, df: DataFrame) -> None:
+        """Add rows to the table, which must exist, matching columns by position."""
+        self._save(by_position(df, self.read().schema, self.path), self._current().path, "append")
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"No complete table at {self.path}")
-        return self.spark.read.load(folders, self.file_format, self._schema, **self.options)
+    def _save(self, df: DataFrame, path: str, mode: str) -> None:
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(path, self.file_format, mode, **self.options)
+
+    def _current(self) -> Folder:
+        """The table's folder or, after a stop between the two moves of a replacement, the new rows beside it."""
+        last = [] if self._folder.exists() else self._versions.names()[-2:]
+        if len(last) == 2 and last[0].startswith(last[1].replace("-old", "-new-")):
+            return Folder(self.spark, f"{self._versions.path}/{last[0]}")
+        return self._folder
+
+
+class CatalogTable(StoredTable):
+    """A stored table under a name in the session's catalog. It lies at ``path``, or in its database's folder.
+
+    It is registered as an external table, so that registering it anew never deletes files. For the same reason
+    a name that a managed table holds can be read and appended to, but not replaced.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, path: str | None = None):
+        database, _, table = name.rpartition(".")
+        if path is None:
+            described = spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}").collect()
+            path = f"{dict(described)['Location']}/{table.lower()}"
+        super().__init__(spark, path)
+        self.name = name
+
+    def exists(self) -> bool:
+        """Whether the catalog has the name."""
+        return self.spark.catalog.tableExists(self.name)
+
+    def read(self) -> DataFrame:
+        """The rows that the name gives."""
+        return self.spark.table(self.name)
+
+    def replace(self, df: DataFrame, label: str | None = None) -> DataFrame:
+        """Publish the rows at the path and under the name. Returns them as the name reads them back."""
+        if self.exists() and self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{self.name} is not an external table; drop it first or choose another name")
+        stored = super().replace(df, label)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        return self.spark.catalog.createTable(self.name, self.path, self.file_format, stored.schema)
+
+    def append(self, df: DataFrame) -> None:
+        """Add rows to the table, which must exist, matching columns by position."""
+        by_position(df, self.read().schema, self.name).write.insertInto(self.name)
 
 
 class CsvExport(StoredTable):

@@ -6,10 +6,10 @@ from pipewell.jobs.table_updates import AmendedSegments, IncrementalCleanTable
 from pipewell.plans import lenient
 from pipewell.plans.lenient import LenientProfile
 from pipewell.plans.strict import StrictProfile
+from pipewell.sources.batch_table import BatchTable
 from pipewell.sources.csv_dataset import FILE_ORDER, CsvDataset
 from pipewell.sources.csv_records import assemble_records, scan_lines
 from pipewell.sources.keyed_table import KeyedTable
-from pipewell.sources.tables import StoredTable
 from pipewell.streaming.feeds import for_each_batch, start_stream
 
 
@@ -26,13 +26,13 @@ def clean_arriving_files(
     A key's first record goes by file name and position, never by arrival, so a late file can replace rows.
     """
     table = cleaned_files(spark, profile, output_dir)
-    quarantine = StoredTable(spark, f"{output_dir}/clean_quarantine")
+    quarantine = BatchTable(spark, f"{output_dir}/clean_quarantine")
 
     def apply(lines: DataFrame, label: str) -> None:
         dataset = CsvDataset(assemble_records(lines, folder, profile.multiline))
         if dataset.columns:
-            rows = lenient.typed_records(dataset, profile)
-            quarantine.append(dataset.long_records(), label)
+            rows, too_long = lenient.typed_and_long_records(dataset, profile)
+            quarantine.append(too_long, label)
             table.merge(rows, label)
 
     start_stream(for_each_batch(scan_lines(spark.readStream, folder), apply), output_dir, every).awaitTermination()

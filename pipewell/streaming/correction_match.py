@@ -3,59 +3,66 @@
 from pyspark.sql import DataFrame
 
 from pipewell.operators.filters import drop_missing
+from pipewell.operators.joins import join_tiled
 from pipewell.schemas import WELL_KEY
-from pipewell.session import shuffle_partitions
-from pipewell.streaming.feeds import start_stream, state_on_disk
+from pipewell.session import side_by_side
+from pipewell.sources.batch_table import BatchTable
+from pipewell.sources.scratch import stage, stage_all
+from pipewell.streaming.feeds import for_each_batch, start_stream
+
+_REPORT = ("load_seq", WELL_KEY, "loaded_at")
+_CORRECTION = ("correction_id", WELL_KEY, "issued_at")
+_ROWS_PER_TILE_SIDE = 10_000
 
 
 def match_corrections(
-    reports: DataFrame,
-    corrections: DataFrame,
-    output_dir: str,
-    within_days: int = 30,
-    salts: int = 8,
-    state_partitions: int | None = None,
-    every: str | None = None,
+    reports: DataFrame, corrections: DataFrame, output_dir: str, within_days: int = 30, every: str | None = None
 ) -> DataFrame:
     """Pair each report with its well's corrections issued from its arrival to ``within_days`` later.
 
-    This is a stream-stream join, so either side may come first. Besides the licence, its key holds a time
-    slot and a salt: a correction meets only the reports of two slots, and a licence with very many reports
-    spreads over many tasks. ``within_days`` and ``salts`` must not change for an output folder.
+    Either side may come first, so each is stored, once and in three columns. A batch joins only its new rows to
+    the stored rows of the same licences, and only crowded licences are split. ``within_days`` must not change for
+    an output folder.
 
-    A report can never be declared unmatched for good, so the sink also logs each report by itself, and
-    the returned view shows that entry, with a null ``correction_id``, for as long as it has no match.
+    A report can never be declared unmatched for good. The returned view shows it with a null ``correction_id``
+    for as long as it has no match.
     """
     spark = reports.sparkSession
+    matches, *seen = (BatchTable(spark, f"{output_dir}/{name}") for name in ("matches", "reports", "corrections"))
+    seen_reports, seen_corrections = seen
+
+    def apply(batch: DataFrame, label: str) -> None:
+        batch = stage(batch.distinct())
+        new_reports = batch.where("load_seq IS NOT NULL").select(*_REPORT)
+        issued = batch.where("correction_id IS NOT NULL").select(*_CORRECTION)
+        if seen_reports.exists() and seen_corrections.exists():
+            old_reports, old_issued = stage_all(*(table.read().join(batch, WELL_KEY, "left_semi") for table in seen))
+            issued = issued.join(old_issued, "correction_id", "left_anti")
+            found = _matches(new_reports, issued.unionByName(old_issued), within_days)
+            found = found.union(_matches(old_reports, issued, within_days))
+        else:
+            found = _matches(new_reports, issued, within_days)
+        # The matches go first: they need both sides as they were, also when a stopped batch is repeated.
+        matches.append(found, label)
+        side_by_side(spark, lambda table, rows: table.append(rows, label), seen, (new_reports, issued))
+
+    both = reports.select(*_REPORT).unionByName(corrections.select(*_CORRECTION), allowMissingColumns=True)
+    start_stream(for_each_batch(drop_missing(both, [WELL_KEY]), apply), output_dir, every).awaitTermination()
+    matched = matches.read()
+    waiting = seen_reports.read().drop("loaded_at").join(matched.select("load_seq").distinct(), "load_seq", "left_anti")
+    return matched.unionByName(waiting, allowMissingColumns=True)
+
+
+def _matches(reports: DataFrame, corrections: DataFrame, within_days: int) -> DataFrame:
+    """Besides the licence the join key holds a time slot, so a correction meets only the reports of two slots."""
 
     def slot(moment: str) -> str:
         return f"floor(unix_date(CAST({moment} AS date)) / {within_days})"
 
-    reports = drop_missing(reports, [WELL_KEY]).selectExpr(
-        "load_seq",
-        WELL_KEY,
-        "loaded_at",
-        f"{slot('loaded_at')} AS slot",
-        f"int(pmod(xxhash64(load_seq), {salts})) AS salt",
-    )
-    issued = drop_missing(corrections, [WELL_KEY]).select("correction_id", WELL_KEY, "issued_at")
-    probes = issued.dropDuplicates(["correction_id"]).selectExpr(
-        "*",
-        f"explode(array({slot('issued_at')} - 1, {slot('issued_at')})) AS slot",
-        f"explode(sequence(0, {salts - 1})) AS salt",
-    )
-    matches = (
-        reports.join(probes, [WELL_KEY, "slot", "salt"])
+    probes = corrections.selectExpr("*", f"explode(array({slot('issued_at')} - 1, {slot('issued_at')})) AS slot")
+    slotted = reports.selectExpr("*", f"{slot('loaded_at')} AS slot")
+    return (
+        join_tiled(slotted, probes, [WELL_KEY, "slot"], _ROWS_PER_TILE_SIDE)
         .where(f"issued_at - loaded_at BETWEEN INTERVAL 0 DAYS AND INTERVAL {within_days} DAYS")
         .selectExpr("load_seq", WELL_KEY, "correction_id", "CAST(issued_at - loaded_at AS bigint) AS wait_seconds")
     )
-    log = matches.unionByName(reports.select("load_seq", WELL_KEY), allowMissingColumns=True)
-    path = f"{output_dir}/matches"
-    with state_on_disk(spark, state_partitions or shuffle_partitions(spark)):
-        query = start_stream(log.writeStream.format("parquet").option("path", path), output_dir, every)
-    query.awaitTermination()
-
-    stored = spark.read.schema(log.schema).parquet(path)
-    matched = stored.where("correction_id IS NOT NULL")
-    waiting = stored.where("correction_id IS NULL").join(matched.select("load_seq").distinct(), "load_seq", "left_anti")
-    return matched.unionByName(waiting)

@@ -1,46 +1,81 @@
 """Live summaries and alerts over the incoming raw rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pipewell.functions.numbers import coerce_numeric
 from pipewell.functions.text import is_blank, missing_to_null
 from pipewell.operators.aggregates import summarize
+from pipewell.operators.dedup import dedup_keep_first
+from pipewell.operators.joins import join_null_safe
 from pipewell.operators.proximity import SITE
-from pipewell.plans import exposure, lenient, strict
+from pipewell.plans import exposure, strict
 from pipewell.plans.facts import failure_facts
 from pipewell.schemas import SEGMENT_KEY, WELL_KEY
+from pipewell.sources.batch_table import BatchTable
 from pipewell.sources.keyed_table import KeyedTable
 from pipewell.sources.scratch import stage
-from pipewell.sources.tables import StoredTable
 from pipewell.streaming.feeds import for_each_batch, start_stream, state_on_disk
 
 # Each task reduces its rows to daily counts before the shuffle, so a few partitions suffice at any size.
 _DAY_PARTITIONS = 4
+_WELL_AS_TOTALS = ("company_name", "1L AS wells", "bigint(depth IS NOT NULL) AS depths", "depth AS depth_sum")
 
 
 def summarize_companies(reports: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Keep each company's count of failed wells and mean top depth current.
 
-    A late report can move a well to another company, so running totals would have to subtract, and
-    subtracting one absurd depth ruins a floating-point sum. The summary is instead taken afresh from a
-    four-column table of each well's first report.
+    A batch adds its new wells to their companies' totals, and writes only those companies. A late report can
+    take a well away from a company, and subtracting one absurd depth would ruin a floating-point sum, so such a
+    company is counted afresh from a four-column table of each well's first report.
     """
     spark = reports.sparkSession
     wells = KeyedTable(spark, f"{output_dir}/first_reports", [WELL_KEY], ["load_seq"])
-    summary = StoredTable(spark, f"{output_dir}/summary")
+    totals = _company_totals(spark, output_dir)
     typed = reports.selectExpr(
         "load_seq",
         f"{missing_to_null(WELL_KEY)} AS {WELL_KEY}",
         f"{missing_to_null('licensee_name')} AS company_name",
-        f"{coerce_numeric('failure_top_depth_mkb')} AS failure_top_depth_mkb",
+        f"{coerce_numeric('failure_top_depth_mkb')} AS depth",
     )
 
     def apply(batch: DataFrame, label: str) -> None:
-        wells.merge(batch, label)
-        summary.replace(lenient.failures_by_company(wells.read()), label)
+        firsts = stage(dedup_keep_first(batch, [WELL_KEY], ["load_seq"]))
+        parts = _touched_totals(firsts, wells, totals) if wells.exists() else firsts.selectExpr(*_WELL_AS_TOTALS)
+        sums = (f"sum({name}) AS {name}" for name in parts.columns[1:])
+        # The totals go first: they need the wells as they were, also when a stopped batch is repeated.
+        totals.append(summarize(parts, ["company_name"], *sums, f"{totals.next_number()}L AS batch"), label)
+        wells.append(firsts, label)
 
     start_stream(for_each_batch(typed, apply), output_dir, every).awaitTermination()
-    return summary.read()
+    return company_summary(spark, output_dir)
+
+
+def company_summary(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The summary that ``summarize_companies`` keeps, also for readers while it runs."""
+    current = _company_totals(spark, output_dir).read().where("company_name IS NOT NULL AND wells > 0")
+    mean = "try_divide(depth_sum, depths)"
+    return current.selectExpr("company_name", "wells AS failure_count", f"{mean} AS avg_top_depth")
+
+
+def _company_totals(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/summary", ["company_name"], ["batch"], highest=True)
+
+
+def _touched_totals(firsts: DataFrame, wells: KeyedTable, totals: KeyedTable) -> DataFrame:
+    """Rows that add up to the new totals of every company that gains or loses a well."""
+    stored = wells.read()
+    rivals = join_null_safe(stored, firsts.select(WELL_KEY), [WELL_KEY], "left_semi")
+    rivals = rivals.selectExpr(WELL_KEY, "load_seq AS rival_seq", "company_name AS loser")
+    contested = join_null_safe(firsts, rivals, [WELL_KEY], "left")
+    gained = stage(contested.where("rival_seq IS NULL OR load_seq < rival_seq"))
+    losers = gained.where("loser IS NOT NULL").selectExpr("loser AS company_name").distinct()
+    carried = totals.read().drop("batch").join(gained, "company_name", "left_semi")
+    parts = gained.selectExpr(*_WELL_AS_TOTALS)
+    if losers.isEmpty():
+        return parts.union(carried)
+    left = join_null_safe(stored.join(losers, "company_name", "left_semi"), gained.select(WELL_KEY), [WELL_KEY], "anti")
+    recounted = left.selectExpr(*_WELL_AS_TOTALS).union(losers.selectExpr("company_name", "0L", "0L", "0D"))
+    return parts.union(carried.join(losers, "company_name", "left_anti")).union(recounted)
 
 
 def watch_load_quality(raw_segments: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
@@ -55,7 +90,7 @@ def watch_load_quality(raw_segments: DataFrame, output_dir: str, every: str | No
         f"count_if({rules['no_date']}) AS no_date",
         f"count_if(NOT {rules['no_date']} AND {rules['date_shape']}) AS bad_date_shape",
     )
-    table = StoredTable(raw_segments.sparkSession, f"{output_dir}/daily_quality")
+    table = BatchTable(raw_segments.sparkSession, f"{output_dir}/daily_quality")
     with state_on_disk(raw_segments.sparkSession, _DAY_PARTITIONS):
         query = start_stream(for_each_batch(days, table.replace).outputMode("complete"), output_dir, every)
     query.awaitTermination()
@@ -71,7 +106,7 @@ def alert_nearby_companies(
 ) -> DataFrame:
     """For each valid report, append one alert per company with pipe in range. ``segments`` are fixed facts."""
     owners = stage(exposure.company_sites(segments))
-    alerts = StoredTable(reports.sparkSession, f"{output_dir}/alerts")
+    alerts = BatchTable(reports.sparkSession, f"{output_dir}/alerts")
 
     def apply(batch: DataFrame, label: str) -> None:
         alerts.append(exposure.proximity_alerts(batch, owners, radius_km), label)

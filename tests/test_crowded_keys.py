@@ -3,11 +3,15 @@
 import pytest
 
 from pipewell.operators import joins
+from pipewell.operators.proximity import sites_within
 from pipewell.queries.catalog import all_queries
 from pipewell.session import side_by_side
+from pipewell.sources.scratch import stage
 from tests.comparing import assert_equals_statement
+from tests.test_spatial import haversine_km
 
 QUERIES = [
+    "csv_link_run",
     "damaged_intervals",
     "duplicate_conflicts",
     "exposure_since_permit",
@@ -33,3 +37,22 @@ def test_results_do_not_depend_on_how_work_is_split(spark, awkward_dir, everythi
         assert_equals_statement(all_queries()[name](spark, awkward_dir), name, awkward_dir)
 
     side_by_side(spark, compare, QUERIES)
+
+
+def test_every_crowded_key_is_split_however_many_there_are(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(150_000).selectExpr("id", "id % 1500 AS key")
+    joined = joins.join_spread(rows, spark.range(1_500).toDF("key"), ["key"], rows_per_task=5)
+    per_task = joined.selectExpr("key", "spark_partition_id() AS task").groupBy("key", "task").count()
+    total, most = per_task.selectExpr("sum(count)", "max(count)").first()
+    assert total == 150_000 and most < 100
+
+
+def test_a_crowded_cube_is_compared_in_many_tasks(spark):
+    sites = spark.range(100).selectExpr("54.5D + id % 10 / 100 AS lat", "-115.5D + id div 10 / 100 AS lon")
+    daily = sites.selectExpr("*", "explode(sequence(1, 400)) AS day")
+    pairs = sites_within(sites.where("lat = 54.5 AND lon = -115.5"), stage(daily), 5, may_crowd=True)
+    per_task = [n for _, n in pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(per_task) == 400 * sum(haversine_km((54.5, -115.5), site) <= 5 for site in sites.collect())
+    assert max(per_task) < sum(per_task) / 2

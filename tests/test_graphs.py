@@ -54,14 +54,21 @@ def test_hops_through_chains_rings_and_branches(spark):
     assert values_of(found, "node", "hops") == sorted(breadth_first(edges, starts).items())
 
 
-@pytest.mark.parametrize("spur", [lambda n: (f"spur{n}", str(n)), lambda n: (str(n), f"spur{n}")], ids=["in", "out"])
-def test_a_long_line_with_spurs_takes_few_passes(spark, monkeypatch, spur):
-    edges = [edge for n in range(200) for edge in ((str(n), str(n + 1)), spur(n))]
-    advance = Mock(wraps=reachability._advanced)
-    monkeypatch.setattr(reachability, "_advanced", advance)
+def test_a_long_trunk_with_inlets_and_offtakes_takes_few_passes(spark, monkeypatch):
+    edges = [(str(n), str(n + 1)) for n in range(1_000)]
+    for n, side in product(range(1_000), "ab"):
+        edges += [(f"inlet{n}{side}", str(n)), (str(n), f"offtake{n}{side}"), (f"offtake{n}{side}", f"farm{n}{side}")]
+    contract = Mock(wraps=reachability._contracted)
+    monkeypatch.setattr(reachability, "_contracted", contract)
     found = reachability.shortest_hops(frame(spark, EDGES, edges), frame(spark, "node string", [("0",)]))
     assert values_of(found, "node", "hops") == sorted(breadth_first(edges, ["0"]).items())
-    assert advance.call_count <= 9
+    assert contract.call_count <= 20
+
+
+def test_hops_through_a_dense_mesh(spark):
+    edges = [(f"{layer}-{a}", f"{layer + 1}-{b}") for layer in range(4) for a, b in product(range(4), repeat=2)]
+    found = reachability.shortest_hops(frame(spark, EDGES, edges), frame(spark, "node string", [("0-0",)]))
+    assert values_of(found, "node", "hops") == sorted(breadth_first(edges, ["0-0"]).items())
 
 
 def edit_distance(a: str, b: str) -> int:

@@ -8,10 +8,11 @@ from pyspark.errors import AnalysisException
 
 from pipewell import cli, schemas
 from pipewell.errors import SchemaError, UnconvertibleValueError
-from pipewell.jobs import csv_export, raw_tables, risk_report, strict_tables, table_updates
+from pipewell.jobs import csv_export, raw_tables, reporting_catalog, risk_report, strict_tables, table_updates
 from pipewell.plans import amendments, exposure, strict, trends
+from pipewell.queries import cleaning, updates
 from pipewell.schemas import SEGMENT_KEY
-from pipewell.sources.tables import StoredTable, read_table
+from pipewell.sources.tables import read_table
 from tests import rows
 from tests.rows import amendment, frame, raw_segments, raw_wells, segment, values_of, well
 
@@ -109,6 +110,23 @@ def test_incremental_batches_settle_on_each_ids_lowest_position(spark, tmp_path)
         read_table(spark, str(tmp_path))
 
 
+def test_a_repeated_incremental_load_takes_rows_that_landed_late(spark, tmp_path):
+    first = [segment(n, str(n), loaded_at=day(n)) for n in (1, 5, 9)]
+    for registry in (first, [*first, segment(20, "late", loaded_at=day(5))]):
+        rows.write_parquet(tmp_path / "segments_raw.parquet", schemas.SEGMENTS_RAW_SCHEMA, registry)
+        loaded = updates.segments_incremental_load(spark, str(tmp_path), f"{tmp_path}/out")
+        assert values_of(loaded, "load_seq") == [row["load_seq"] for row in registry]
+
+
+def test_corrections_hold_on_a_table_that_batches_keep(spark, tmp_path):
+    table = table_updates.IncrementalCleanTable(spark, str(tmp_path), strict.WELLS)
+    table.apply(raw_wells(spark, well(1, "a"), well(2, "b")), "first")
+    feed = frame(spark, schemas.CORRECTIONS_SCHEMA, [rows.correction(8, "a", day(1)), rows.correction(9, "c", day(1))])
+    assert values_of(table_updates.backfill_depths(str(tmp_path), feed), "failure_top_depth_mkb") == [100, 200]
+    table.apply(raw_wells(spark, well(3, "c")), "second")
+    assert values_of(table_updates.read_wells(spark, str(tmp_path)), "correction_id") == [8, 9, None]
+
+
 def test_amendments_merge_once_and_unusable_ones_are_quarantined(spark, tmp_path):
     raw = raw_segments(spark, segment(1, "kept"), segment(2, "gone"))
     clean = strict.clean(raw.selectExpr("*", "'x' AS extra"), strict.SEGMENTS)
@@ -156,7 +174,7 @@ def test_corrections_apply_twice_without_change(spark, tmp_path):
     corrections = [rows.correction(9, "a", day(1)), rows.correction(1, "a", day(2), "7.005", "")]
     feed = frame(spark, schemas.CORRECTIONS_SCHEMA, corrections)
     for _ in range(2):
-        updated = table_updates.backfill_depths(StoredTable(spark, f"{tmp_path}/wells"), feed)
+        updated = table_updates.backfill_depths(f"{tmp_path}/wells", feed)
         assert updated.columns == [*typed.columns, "correction_id"]
         depths = values_of(updated, "correction_id", *schemas.DEPTH_COLUMNS)
         assert depths == [(1, Decimal("7.01"), None), (None, 100, 110)]
@@ -171,9 +189,10 @@ def test_the_risk_report_resumes_and_notices_new_settings(spark, tmp_path, monke
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(trends, "failure_trend", stop)
         risk_report.run_risk_report(*raw, str(tmp_path), "june")
+    finished = set(tmp_path.rglob("part-*"))
     resumed = risk_report.run_risk_report(*raw, str(tmp_path), "june")
     assert values_of(resumed, "priority_rank", "segment_id", "nearby_failures") == [(1, "near", 1), (2, "far", 0)]
-    assert {len(list(table.iterdir())) for table in tmp_path.iterdir()} == {1}
+    assert finished and finished < set(tmp_path.rglob("part-*"))
 
     wider = risk_report.run_risk_report(*raw, str(tmp_path), "june", radius_km=20)
     assert values_of(wider, "nearby_failures") == [1, 1]
@@ -185,7 +204,38 @@ def test_the_risk_report_stops_if_linking_loses_a_segment(spark, tmp_path, monke
     raw = raw_segments(spark, segment(1, "a"), segment(2, "b")), raw_wells(spark, well(1, "w"))
     with pytest.raises(RuntimeError, match="not the 2 clean segments"):
         risk_report.run_risk_report(*raw, str(tmp_path), "june")
-    assert not (tmp_path / "segment_exposure").exists()
+    assert not (tmp_path / "linked_segments").exists() and not (tmp_path / "segment_exposure").exists()
+
+
+def test_the_report_query_writes_again_only_for_changed_input(spark, tmp_path):
+    def report(latitude: str) -> tuple[list, set]:
+        registry = [segment(1, "a", approx_lat=latitude)]
+        rows.write_parquet(tmp_path / "segments_raw.parquet", schemas.SEGMENTS_RAW_SCHEMA, registry)
+        found = cleaning.risk_report_run(spark, str(tmp_path), f"{tmp_path}/out")
+        return values_of(found, "nearby_failures"), set((tmp_path / "out").rglob("*"))
+
+    rows.write_parquet(tmp_path / "well_failures_raw.parquet", schemas.WELLS_RAW_SCHEMA, [well(1, "w")])
+    assert report("54.5") == report("54.5")
+    assert report("10.5")[0] == [0]
+
+
+def test_a_missing_analysis_column_stops_a_job_before_any_write(spark, tmp_path):
+    raw = raw_segments(spark, segment(1, "a")).drop("pipe_material"), raw_wells(spark, well(1, "w"))
+    with pytest.raises(SchemaError, match="pipe_material"):
+        risk_report.run_risk_report(*raw, str(tmp_path))
+    with pytest.raises(SchemaError, match="pipe_material"):
+        reporting_catalog.publish_catalog(*raw, "unmade", str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_catalog_job_gives_the_same_lookups_by_name_and_by_path(spark, tmp_path):
+    permit = {"permit_approval_date": "1/7/2015"}
+    registry = raw_segments(spark, segment(1, "a", company_name="ACME.", **permit), segment(2, "b", **permit))
+    for _ in range(2):
+        reporting_catalog.publish_catalog(registry, raw_wells(spark, well(1, "w")), "dashboards", str(tmp_path))
+    assert spark.table("dashboards.companies").collect() == [("acme", "Acme")]
+    assert spark.read.parquet(f"{tmp_path}/cells").collect() == [(109, -231, 54.75, -115.25)]
+    assert values_of(spark.table("dashboards.calendar"), "year", "month", "decade") == [(2015, 1, 2010)] * 3
 
 
 def test_the_command_line(spark, tmp_path, capsys, monkeypatch):
@@ -202,3 +252,14 @@ def test_the_command_line(spark, tmp_path, capsys, monkeypatch):
     assert "segment_length = 'long'" in capsys.readouterr().err
     assert cli.main(["rebuild", f"{tmp_path}/nowhere", str(wells), f"{tmp_path}/out"]) == 1
     assert "nowhere" in capsys.readouterr().err
+
+
+def test_any_csv_file_can_be_inspected_from_the_command_line(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    records = ["1,5-Jan-85,", "2.5,2015-03-07,NA", "3,3/7/2015,", "x,12,", "x,,", "1,2,3,4"]
+    rows.write_csv(tmp_path / "any.csv", ["Size", "When", "Nothing"], records)
+    assert cli.main(["inspect-files", f"{tmp_path}/any.csv", f"{tmp_path}/out"]) == 0
+    assert "too many fields: 1" in capsys.readouterr().out
+    types = values_of(read_table(spark, f"{tmp_path}/out/column_types"), "column_name", "suggested_type")
+    assert types == [("nothing", "text"), ("size", "number"), ("when", "date")]
+    assert values_of(read_table(spark, f"{tmp_path}/out/misfits"), "value", "records") == [("12", 1), ("x", 2)]

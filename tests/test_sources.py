@@ -6,16 +6,20 @@ from datetime import date
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from pipewell.errors import SchemaError
+from pipewell.sources import batch_table
+from pipewell.sources.batch_table import BatchTable
 from pipewell.sources.csv_dataset import read_csv
 from pipewell.sources.csv_records import read_records
+from pipewell.sources.filesystem import OwnFolder
 from pipewell.sources.keyed_table import KeyedTable
 from pipewell.sources.scratch import scratch_folder, scratch_scope, stage
-from pipewell.sources.tables import CsvExport, StoredTable, read_table
+from pipewell.sources.tables import CsvExport, StoredTable, open_table, read_table
 from tests.rows import csv_record, frame, values_of, write_csv
 
 
@@ -65,6 +69,16 @@ def test_the_parts_of_a_file_go_by_number_and_may_cut_a_record(spark, tmp_path):
     assert found == [("a.csv", "1", "up\ndown"), ("a.csv", "2", "x")]
 
 
+@pytest.mark.parametrize("split_bytes", ["900", "1m"])
+def test_inch_marks_in_unquoted_fields_open_nothing(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    remarks = {40: '5" casing', 500: 'up\n"5"" down', 930: '7" liner', 990: 'a 4"'}
+    records = [csv_record([n, remarks[n]]) if n == 500 else f"{n},{remarks.get(n, 'ok')}" for n in range(1000)]
+    write_csv(tmp_path / "a.csv", ["id", "remarks"], records)
+    found = read_csv(spark, str(tmp_path), multiline=True).rows()
+    assert values_of(found, "record_seq", "remarks") == [(n + 2, remarks.get(n, "ok")) for n in range(1000)]
+
+
 def test_an_unclosed_quote_is_an_error(spark, tmp_path):
     write_csv(tmp_path / "a.csv", ["id", "text"], ['1,"never closed', "2,b"])
     with pytest.raises(SparkRuntimeException, match="never closed in a.csv"):
@@ -93,19 +107,43 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="stopped"):
         table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"))
-    (tmp_path / "00000007-full").mkdir()
     assert values_of(read_table(spark, str(tmp_path)), "id") == [0, 1]
 
     table.replace(table.read().selectExpr("id + 10 AS id"))
     assert values_of(read_table(spark, str(tmp_path)), "id") == [10, 11]
-    assert {"00000001-full", "00000007-full"} <= {Path(folder).name for folder in table.superseded()}
+    assert values_of(spark.read.parquet(table.superseded()[-1]), "id") == [0, 1]
+
+
+def test_a_plain_reader_sees_only_the_last_export_also_after_a_stop(spark, tmp_path, monkeypatch):
+    export = CsvExport(spark, f"{tmp_path}/export")
+    export.replace(spark.range(5))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(OwnFolder, "move_to", Mock(side_effect=InterruptedError))
+        export.replace(spark.range(3))
+    assert not (tmp_path / "export").exists() and values_of(export.read(), "id") == [0, 1, 2]
+    for _ in range(2):
+        export.replace(spark.range(2))
+        plain = spark.read.csv(f"{tmp_path}/export", header=True, recursiveFileLookup=True)
+        assert values_of(plain, "id") == ["0", "1"]
+
+
+def test_a_catalog_name_can_be_a_target(spark):
+    table = open_table(spark, "table:published")
+    table.replace(spark.range(3))
+    table.replace(table.read().selectExpr("id * 2 AS twice"))
+    table.append(spark.range(1))
+    for rows in (spark.table("published"), spark.read.parquet(table.path)):
+        assert values_of(rows, "twice") == [0, 0, 2, 4]
+    spark.range(1).write.saveAsTable("managed")
+    with pytest.raises(FileExistsError):
+        open_table(spark, "table:managed").replace(spark.range(2))
 
 
 def test_appends_go_by_position_and_apply_a_label_once(spark, tmp_path):
-    StoredTable(spark, str(tmp_path)).create_like(spark.range(5))
+    BatchTable(spark, str(tmp_path)).replace(spark.range(0))
     for label in ("monday", "monday", "tuesday"):
-        StoredTable(spark, str(tmp_path)).append(spark.range(1).toDF("other_name"), label)
-    table = StoredTable(spark, str(tmp_path))
+        BatchTable(spark, str(tmp_path)).append(spark.range(1).toDF("other_name"), label)
+    table = BatchTable(spark, str(tmp_path))
     assert values_of(table.read(), "id") == [0, 0]
     assert table.labels() == ["monday", "tuesday"]
     with pytest.raises(SchemaError):
@@ -118,7 +156,7 @@ def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, tmp_path):
     batches = [[("a", 5), (None, 6), ("b", 7)], [("a", 9), (None, 2)], [("b", 1), ("c", 8), ("b", 3)], [("a", 4)]]
     expected = {}
     for batch in batches:
-        table = KeyedTable(spark, str(tmp_path), ["key"], ["position"], compact_after=2)
+        table = KeyedTable(spark, str(tmp_path), ["key"], ["position"], merge_after=2)
         table.merge(frame(spark, "key string, position int", batch))
         for key, position in batch:
             expected[key] = min(position, expected.get(key, position))
@@ -126,6 +164,26 @@ def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, tmp_path):
         assert len(table.folders()) <= 2
 
 
+def test_small_batches_leave_a_large_base_alone_and_do_not_pile_up(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["batch"], highest=True)
+    table.merge(spark.range(100_000).selectExpr("id", "0 AS batch"))
+    (base,) = table.folders()
+    for number in range(1, 41):
+        table.merge(spark.range(number, number + 2, 1, 1).selectExpr("id", f"{number} AS batch"), f"batch-{number}")
+        assert table.folders()[0] == base and len(list(Path(table.path).iterdir())) <= 16
+    assert table.labels() == [f"batch-{number}" for number in range(1, 41)]
+    assert table.read().selectExpr("count(*)", "sum(batch)").first() == (100_000, sum(range(41)) + 40)
+
+
+def test_folders_of_an_earlier_run_are_put_aside_and_not_removed(spark, tmp_path, monkeypatch):
+    BatchTable(spark, str(tmp_path)).append(spark.range(2))
+    monkeypatch.setattr(batch_table, "_made_here", {})
+    for _ in range(3):
+        BatchTable(spark, str(tmp_path)).replace(spark.range(1))
+    (kept,) = (tmp_path / "_superseded").iterdir()
+    assert values_of(spark.read.parquet(str(kept)), "id") == [0, 1]
+
+
 def test_a_scope_removes_only_what_was_staged_in_it(spark):
     outside = stage(spark.range(3))
     with scratch_scope():

@@ -110,6 +110,16 @@ def test_a_late_report_moves_a_well_to_another_company(reports, output):
     assert list(map(tuple, monitors.summarize_companies(reports.stream, output).collect())) == [("New", 2, 200.0)]
 
 
+def test_a_batch_writes_only_the_companies_that_it_touches(spark, reports, output):
+    reports.deliver(well(1, "a", licensee_name="Idle"), well(2, "b"), well(3, "c", licensee_name="Repeats"))
+    monitors.summarize_companies(reports.stream, output)
+    reports.deliver(well(4, "d", failure_top_depth_mkb="200"), well(5, "c", licensee_name="Repeats"))
+    summary = monitors.summarize_companies(reports.stream, output)
+    assert values_of(summary, *summary.columns) == [("Acme", 2, 150.0), ("Idle", 1, 100.0), ("Repeats", 1, 100.0)]
+    last_batch = max(Path(output, "summary/merged_batches").iterdir())
+    assert values_of(spark.read.parquet(str(last_batch)), "company_name") == ["Acme"]
+
+
 def test_each_alert_is_stored_once(spark, reports, output):
     registry = raw_segments(spark, segment(1, "a"), segment(2, "b"), segment(3, "c", company_name=None))
     segments = segment_facts(strict.clean(registry, strict.SEGMENTS))
@@ -145,3 +155,4 @@ def test_either_side_of_a_match_may_come_first(spark, tmp_path, reports, output)
     matches = match_corrections(reports.stream, corrections.stream, output)
     stored = values_of(matches, "load_seq", "correction_id", "wait_seconds")
     assert stored == [(1, 2, 30 * 86_400), (2, None, None), (3, 1, 1)]
+    assert values_of(read_table(spark, f"{output}/corrections"), "correction_id") == [1, 2, 3]
