@@ -9,13 +9,14 @@ A range stands for the first point of all its units, and it is given up unsplit
 every component of the signature. So the work grows with the logarithm of a count, not with the count.
 """
 
+import hashlib
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pipewell.llm.arrays import GOLDEN, NON_BLANK, SpanHasher, Words, changes, mix, offsets_of, spread
+from pipewell.llm.arrays import GOLDEN, SpanHasher, Words, changes, mix, offsets_of, spread
 
 _FINGERPRINT = np.uint64(0xFFFFFFFF)
 _NO_POINT = np.uint64(np.float32(np.inf).view(np.uint32)) << np.uint64(32)
@@ -44,13 +45,15 @@ class Bags(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, width: int, hasher: SpanHasher) -> Bags:
-    """Count the runs of ``width`` lower-cased words. A shorter text, even an empty one, is one shingle."""
-    words = Words(pc.utf8_lower(texts), NON_BLANK)
+    """Count the runs of ``width`` lower-cased words. A shorter text is one shingle: its words, or else its bytes."""
+    words = Words(pc.utf8_lower(texts))
     per_text = np.maximum(words.counts - width + 1, 1)
     text, first = np.repeat(np.arange(len(texts)), per_text), spread(words.offsets[:-1], per_text)
     word_hashes = hasher.spans(words.data, words.starts, words.ends + 1)
     shingle = hasher.spans(word_hashes, first, first + np.minimum(words.counts, width)[text])
     bounds = offsets_of(per_text).tolist()
+    for wordless in np.flatnonzero(words.counts == 0):
+        shingle[bounds[wordless]] = int.from_bytes(hashlib.md5(texts[wordless].as_buffer()).digest()[:8], "little")
     for low, high in zip(bounds, bounds[1:]):
         shingle[low:high].sort()
     distinct = np.flatnonzero(changes(text, shingle))

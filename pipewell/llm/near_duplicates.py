@@ -47,9 +47,10 @@ class Similarity:
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id``, with ``cluster_id``, the lowest id in its group, and the group's ``cluster_size``.
 
-    Texts are linked if the weighted Jaccard similarity of their shingles of lower-cased, blank-separated words
-    reaches the threshold, and a group is all that links connect. Texts too short for a shingle are linked only if
-    their words are equal, so null, empty and blank texts form one group. Texts of any length are used whole.
+    Texts are linked if the weighted Jaccard similarity of their shingles reaches the threshold, and a group is all
+    that links connect. Case, spacing and ASCII punctuation do not matter. Texts too short for a shingle are linked
+    only if their words are equal, and texts without words only if they are equal, with null as empty. Texts of any
+    length are used whole.
 
     Rows that share an id are one document, compared by the first of their texts in sort order. A row without an id
     is grouped like any other; a group without any id has a null ``cluster_id``. No rows give no rows.

@@ -1,5 +1,6 @@
 """Signatures estimate weighted Jaccard similarity, and groups equal those of comparing all pairs."""
 
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -14,7 +15,7 @@ from tests.llm.corpora import documents, edited, in_order, odd_rows, prose
 
 
 def bag(text):
-    words = (text or "").lower().split()
+    words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower()) or [text or ""]
     return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
 
 
@@ -52,7 +53,7 @@ def test_groups_equal_all_pairs_also_in_crowded_buckets(spark):
     texts += [f"{passage} {prose(100 + seed, 6 + seed % 25)}" for seed in range(60)]
     for seed in range(12):
         texts.append(edited(texts[-1], 500 + seed, 2))
-    texts += [base.upper(), "a b c d e " * 10, "a b c d e " * 12, "a b c d e " * 40, "one two", "One  two", "two one"]
+    texts += [base.upper(), "a b c d e " * 10, "a b c d e " * 12, "a b c d e " * 40, "one two", "One, two!", "?", "!", "two one"]
     texts += [prose(3, 84), f"{prose(3, 84)} {prose(4, 20)}", prose(5, 84), f"{prose(5, 84)} {prose(6, 21)}"]
     expected = all_pairs_groups(texts)
     assert expected[-4:] == [len(texts) - 4] * 2 + [len(texts) - 2, len(texts) - 1]
@@ -63,8 +64,8 @@ def test_groups_equal_all_pairs_also_in_crowded_buckets(spark):
 
 def test_odd_rows_have_their_groups(spark):
     found = near_duplicate_groups(documents(spark, odd_rows())).collect()
-    empty = [(doc_id, 900, 4) for doc_id in (900, 901, 902, None)]
-    others = [(903, 903, 1), *[(904, 904, 2), (905, 905, 2)] * 2, (None, None, 1), (-1, -1, 1)]
+    empty = [(doc_id, 900, 3) for doc_id in (900, 901, None)]
+    others = [(902, 902, 1), (903, 903, 1), *[(904, 904, 2), (905, 905, 2)] * 2, (None, None, 1), (-1, -1, 1)]
     assert in_order(found) == in_order(empty + others)
 
 
@@ -72,7 +73,7 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, [*odd_rows(), (7, edited(prose(903, 40_000), 1, 50))])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([-1, 7, 900, 904, 905, None])
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([-1, 7, 900, 902, 904, 905, None])
 
 
 def test_no_rows_give_no_rows(spark):

@@ -30,12 +30,13 @@ def folder(tmp_path):
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, folder):
     docs, kept = documents(spark, ROWS), {}
+    docs.write.parquet(f"{folder}/documents.parquet")
     for name, apply in corpus_pipeline.STAGES:
         assert docs.dtypes == documents(spark, []).dtypes
         docs = stage(apply(spark, docs, folder))
         kept[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
     assert kept["toxicity"] == Counter(row[0] for row in ROWS[1:])
-    assert kept["near_duplicates"] == Counter([2, 4, 900, 903, 904, 905, None, -1])
+    assert kept["near_duplicates"] == Counter([2, 4, 900, 902, 903, 904, 905, None, -1])
     assert kept["decontamination"] == kept["near_duplicates"] - Counter([4])
     assert kept["mixing"][904] == 3 and kept["token_output"] == kept["mixing"]
 
