@@ -1,8 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which holds
-``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever their names. Null and
-empty texts are clean and are copies of each other, so one of them is left. No documents give no rows.
+``benchmark`` and the ``documents`` that ``labels`` describes. All but the last return the columns that they were
+given, whatever their names. Texts of any length are used whole. Null and empty texts are clean and are copies of each
+other, so one of them is left. Rows without an id are treated like the others. No documents give no rows.
 
     spark-submit corpus_pipeline.py DATA_FOLDER TOKEN_FOLDER
 """
