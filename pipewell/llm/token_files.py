@@ -9,6 +9,7 @@ Tasks write shards through PyArrow's file systems: a shared mount, HDFS, S3 or G
 name, and only the attempt that Spark commits gets into the index, so a lost executor leaves at most an unused file.
 """
 
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -34,7 +35,9 @@ MAGIC = b"TOKBITS"
 
 _BLOCK_TEXT_BYTES = 2 << 20
 _CACHED_WORDS = 500_000
-_ENCODED_AT_ONCE = 2_000
+_TEXTS_AT_ONCE = 64
+_WORDS_AT_ONCE = 200
+_WORD_MARK = " \x01 "
 
 
 class Encoder:
@@ -59,6 +62,8 @@ class Encoder:
     @property
     def _tokenizer(self) -> Tokenizer:
         if self._loaded is None:
+            # A task has one core, and the library's own threads would only take those of other tasks.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._loaded = Tokenizer.from_str(self._definition)
             self._loaded.no_truncation()
             self._loaded.no_padding()
@@ -66,8 +71,8 @@ class Encoder:
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         each = []
-        for low in range(0, len(texts), _ENCODED_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast(texts[low : low + _ENCODED_AT_ONCE], add_special_tokens=False)
+        for low in range(0, len(texts), _TEXTS_AT_ONCE):
+            encodings = self._tokenizer.encode_batch_fast(texts[low : low + _TEXTS_AT_ONCE], add_special_tokens=False)
             each += [encoding.ids for encoding in encodings]
         return np.fromiter(chain.from_iterable(each), np.uint32), offsets_of(np.fromiter(map(len, each), np.int64))
 
@@ -77,17 +82,30 @@ class Encoder:
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         pieces = list(map(self._known.get, distinct))
         missing = [place for place, piece in enumerate(pieces) if piece is None]
-        ids, offsets = self._encode_whole([distinct[place] for place in missing])
-        data, edges = ids.tobytes(), (offsets * ids.itemsize).tolist()
-        for place, low, high in zip(missing, edges, edges[1:]):
-            pieces[place] = data[low:high]
+        for place, piece in zip(missing, self._encode_new([distinct[place] for place in missing])):
+            pieces[place] = piece
         self._known.update((distinct[place], pieces[place]) for place in missing[: _CACHED_WORDS - len(self._known)])
 
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // ids.itemsize
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // np.uint32().itemsize
         word = encoded.indices.to_numpy()
         ids = np.frombuffer(b"".join(pieces), np.uint32)[spread(offsets_of(lengths)[word], lengths[word])]
         return ids, offsets_of(lengths[word])[words.offsets]
 
+    def _encode_new(self, words: list[str]) -> Iterator[bytes]:
+        """A call costs more than a word, so many go in one text with marks between, unless they hold the mark's id."""
+        mark = self._encode_whole([_WORD_MARK])[0]
+        for low in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[low : low + _WORDS_AT_ONCE]
+            ids = self._encode_whole([_WORD_MARK.join([*some, ""])])[0]
+            ends = np.flatnonzero(ids == mark) if len(mark) == 1 else ()
+            if len(ends) == len(some):
+                starts = np.append(0, ends[:-1] + 1)
+            else:
+                ids, starts = self._encode_whole(some)
+                ends = starts[1:]
+            data = ids.tobytes()
+            yield from (data[a:b] for a, b in zip((starts * ids.itemsize).tolist(), (ends * ids.itemsize).tolist()))
+
 
 def write_tokens(docs: DataFrame, path: str, encoder: Encoder) -> DataFrame:
     """Write the texts' ids in ascending order of ``doc_id`` to a new or empty folder, and return the index.

@@ -14,7 +14,7 @@ from pipewell.llm.bit_packing import bits_for, pack, unpack
 from pipewell.llm.token_files import Encoder, read_ids, read_tokens, write_tokens
 from tests.llm.corpora import documents, odd_rows, prose
 
-EDGE_PIECES = [*" \t\n\x0b\x1c\x85\xa0\u0301Σ'", "'s", "<|endoftext|>"]
+EDGE_PIECES = [*" \x01\t\n\x0b\x1c\x85\xa0\u0301Σ'", "'s", "<|endoftext|>"]
 
 
 def tokenizer_file(name):
