@@ -86,9 +86,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """All occurrences of each maximal repeat: its ``repeat_id`` and ``length``, then ``doc_id`` and ``start``.
 
-    A repeat is reported in overlapping parts where its home changes, as when it runs into a more common passage,
-    and window by window in a crowded home. Every part lists all its occurrences, and together they cover what
-    ``remove_repeats`` removes. Odd rows are treated as there.
+    A repeat that holds a more common passage may be reported as that passage and the parts on either side. Every
+    group lists all its occurrences, and together they cover what ``remove_repeats`` removes. Odd rows are treated
+    as there.
     """
 
     def scan(batches):
@@ -107,12 +107,29 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: in
     regions = _regions(docs, min_length, shard_bytes)
     whole = _by_shard(regions.where("NOT crowded")).mapInArrow(scan, f"{_DOC}, start long, end long, digest binary")
     windows = in_groups(_windows(regions.where("crowded"), min_length), ["digest"], "count(*) AS n", having="n > 1")
-    occurrences = whole.unionByName(windows.drop("n")).distinct()
+    occurrences = _chained(stage_and_free(whole.unionByName(windows.drop("n")).distinct()))
     return occurrences.join(docs.selectExpr(document_key("text"), DOC_ID), "doc").selectExpr(
-        "lower(hex(digest)) AS repeat_id", "end - start AS length", "doc_id", "start"
+        "lower(hex(digest)) AS repeat_id", "length", "doc_id", "start"
     )
 
 
+def _chained(occurrences: DataFrame) -> DataFrame:
+    """Join the parts of a repeat that lay in different homes or shards: they overlap, and their occurrences line up."""
+    placed = in_groups(occurrences, ["digest"], "min(struct(doc, start, end)) AS first")
+    layout = "struct(first.doc, bit_xor(xxhash64(doc, start - first.start))) AS layout"
+    parts = summarize(placed, ["first"], "min(digest) AS digest", layout).select("first.*", "digest", "layout")
+    # One layout lies in one document, which bounds these windows.
+    along = "OVER (PARTITION BY layout ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+    opened = parts.selectExpr("*", f"start > max(end) {along.format('1 PRECEDING')} AS opens")
+    chains = summarize(
+        opened.selectExpr("*", f"count_if(opens) {along.format('CURRENT ROW')} AS chain"),
+        ["layout", "chain"],
+        "min_by(digest, struct(start, end)) AS digest",
+        "max(end) - min(start) AS length",
+    )
+    return occurrences.join(stage_and_free(chains.select("digest", "length")), "digest")
+
+
 def _regions(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
     """The stretches of text that may repeat: ``doc``, ``start``, ``bytes``, ``shard`` and whether it is ``crowded``."""
     texts = docs.selectExpr(document_key("text"), TEXT)

@@ -76,16 +76,13 @@ def test_very_long_repeats_go_whole(spark):
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 500])
-def test_every_group_lists_all_occurrences_of_its_string(spark, shard_bytes):
+def test_a_passage_is_one_group_with_all_its_occurrences(spark, shard_bytes):
     passage = prose(1, 60)
     texts = [f"{prose(10 + seed, 5)}{seed}{passage}{seed}" for seed in range(6)]
     groups = defaultdict(set)
     for row in repeat_groups(documents(spark, enumerate(texts)), shard_bytes=shard_bytes).collect():
         groups[row.repeat_id].add((row.doc_id, texts[row.doc_id].encode()[row.start : row.start + row.length]))
-    assert len(groups) == (1 if shard_bytes > 500 else len(passage.encode()) - 199)
-    for occurrences in groups.values():
-        (string,) = {string for _, string in occurrences}
-        assert len(occurrences) == 6 and string in passage.encode()
+    assert list(groups.values()) == [{(doc_id, passage.encode()) for doc_id in range(6)}]
 
 
 def test_no_rows_give_no_rows(spark):
