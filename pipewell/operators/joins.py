@@ -13,8 +13,8 @@ from pipewell.sources.scratch import stage
 ROWS_PER_TASK = 500_000
 ROWS_PER_TILE_SIDE = 2_000
 
-# A table of crowded keys has two numbers per row. Beyond this many it is joined by a shuffle.
-_BROADCAST_KEYS = 1_000_000
+# More crowded keys than this are kept in a table, which Spark broadcasts only if it is under its own size limit.
+_COLLECTED_KEYS = 1_000
 # About the least that a distinct row takes in Parquet. A table too small to crowd a task is not counted.
 _BYTES_PER_ROW = 8
 
@@ -88,11 +88,13 @@ def _parts_per_key(rows: DataFrame, keys: Sequence[str], rows_per_part: int) ->
     if _estimated_bytes(rows) <= rows_per_part * _BYTES_PER_ROW:
         return None
     needed = f"int(ceil(count(*) / {rows_per_part})) AS _parts"
-    parts = stage(summarize(rows, [f"{_key_hash(rows, keys)} AS _key_hash"], needed).where("_parts > 1"))
-    crowded = parts.count()
-    if not crowded:
+    parts = summarize(rows, [f"{_key_hash(rows, keys)} AS _key_hash"], needed).where("_parts > 1")
+    first = parts.limit(_COLLECTED_KEYS + 1).toArrow()
+    if not len(first):
         return None
-    return F.broadcast(parts) if crowded <= _BROADCAST_KEYS else parts
+    if len(first) <= _COLLECTED_KEYS:
+        return F.broadcast(rows.sparkSession.createDataFrame(first))
+    return stage(parts)
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:

@@ -52,6 +52,15 @@ def with_exposure(
     )
 
 
+def exposure_counts(
+    segments: DataFrame, failures: DataFrame, factors: Sequence[str], radius_km: float = RADIUS_KM
+) -> DataFrame:
+    """The number ``n`` of segments per site and factors, and whether they are ``exposed``, for callers that count."""
+    groups, failure_sites = stage_all(summarize(segments, [*SITE, *factors], "count(*) AS n"), sites_of(failures))
+    reached = sites_of(sites_within(sites_of(groups), failure_sites, radius_km)).selectExpr("*", "true AS exposed")
+    return join_spread(groups, reached, SITE, "left").fillna({"exposed": False})
+
+
 def linked_table(exposure: DataFrame) -> DataFrame:
     """The columns of the published linked table."""
     return exposure.selectExpr(

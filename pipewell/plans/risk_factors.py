@@ -21,9 +21,13 @@ RISK_GROUP = ("material", "environment")
 FACTORS = ("material", "environment", "substance", "status", "permit_decade")
 
 
-def risk_by_factor(exposure: DataFrame, factors: tuple[str, str] = RISK_GROUP) -> DataFrame:
-    """The exposed share by each of two factors and by both, and its ratio to the overall share."""
-    groups = summarize(exposure, factors, "count(*) AS segments", "count_if(exposed) AS exposed_segments")
+def risk_by_factor(exposure: DataFrame, factors: tuple[str, str] = RISK_GROUP, weight: str = "1") -> DataFrame:
+    """The exposed share by each of two factors and by both, and its ratio to the overall share.
+
+    ``weight`` is the number of segments that a row stands for.
+    """
+    totals = f"sum({weight}) AS segments", f"sum(if(exposed, {weight}, 0)) AS exposed_segments"
+    groups = summarize(exposure, factors, *totals)
     levels = as_rows(
         {"factor_level": literal(level)} | {name: name if level in (name, "both") else "NULL" for name in factors}
         for level in (*factors, "both")
@@ -39,18 +43,19 @@ def risk_by_factor(exposure: DataFrame, factors: tuple[str, str] = RISK_GROUP) -
     )
 
 
-def steel_odds(exposure: DataFrame, critical_z: float = 1.96) -> DataFrame:
+def steel_odds(exposure: DataFrame, critical_z: float = 1.96, weight: str = "1") -> DataFrame:
     """Steel's odds of exposure against other known materials, per environment and pooled.
 
     The interval is Woolf's. The pooled ratio is Mantel-Haenszel's, which holds environment fixed.
+    ``weight`` is the number of segments that a row stands for.
     """
     tables = summarize(
         exposure.where("material <> 'unknown'"),
         ["environment"],
-        "count_if(material = 'steel' AND exposed) AS steel_exposed",
-        "count_if(material = 'steel' AND NOT exposed) AS steel_clear",
-        "count_if(material <> 'steel' AND exposed) AS other_exposed",
-        "count_if(material <> 'steel' AND NOT exposed) AS other_clear",
+        f"sum(if(material = 'steel' AND exposed, {weight}, 0)) AS steel_exposed",
+        f"sum(if(material = 'steel' AND NOT exposed, {weight}, 0)) AS steel_clear",
+        f"sum(if(material <> 'steel' AND exposed, {weight}, 0)) AS other_exposed",
+        f"sum(if(material <> 'steel' AND NOT exposed, {weight}, 0)) AS other_clear",
     )
     a, b, c, d = (f"double({name})" for name in tables.columns[1:])
     n = f"({a} + {b} + {c} + {d})"

@@ -27,12 +27,15 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare exposure across materials, operating environments and their combinations."""
-    return risk_factors.risk_by_factor(inputs.exposure(spark, data_dir, *RISK_GROUP))
+    counts = exposure.exposure_counts(inputs.segments(spark, data_dir), inputs.failures(spark, data_dir), RISK_GROUP)
+    return risk_factors.risk_by_factor(counts, weight="n")
 
 
 def steel_odds_by_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether steel is more exposed than other materials, within each environment and overall."""
-    return risk_factors.steel_odds(inputs.located_exposure(spark, data_dir, *RISK_GROUP))
+    located = inputs.segments(spark, data_dir).where("located")
+    counts = exposure.exposure_counts(located, inputs.failures(spark, data_dir), RISK_GROUP)
+    return risk_factors.steel_odds(counts, weight="n")
 
 
 def factor_association(spark: SparkSession, data_dir: str) -> DataFrame:
