@@ -52,7 +52,7 @@ _DETECTORS = [
     _Detector("credential", "Bearer |: Basic ", r"(?:Bearer|: Basic) +(?![a-z]+\b[^-.])([A-Za-z0-9+/_.=~-]+)", 12),
 ]
 # Variables, templates and calls name a secret without giving it away.
-_REFERENCE = re.compile(r"\$[{(]|\$[A-Z_]+$|\{\{|%\(|<.*>$|[A-Za-z_.]+[(\[]|[a-z_]+(?:\.[A-Za-z_]+)+$")
+_INDIRECT = re.compile(r"\$[{(]|\$[A-Z_]+$|\{\{|%\(|<.*>$|[A-Za-z_.]+[(\[]|[a-z_]+(?:\.[A-Za-z_]+)+$")
 
 
 def find_secrets(docs: DataFrame, min_bits: float = MIN_BITS, words: Sequence[str] = COMMON_WORDS) -> DataFrame:
@@ -72,7 +72,7 @@ def find_secrets(docs: DataFrame, min_bits: float = MIN_BITS, words: Sequence[st
         for kind, _, pattern, min_length in detectors:
             for match in re.finditer(pattern, text, re.ASCII):
                 value, span = match[match.lastindex], match.span(match.lastindex)
-                if len(value) < min_length or kind == "credential" and (span in seen or _REFERENCE.match(value)):
+                if len(value) < min_length or kind == "credential" and (span in seen or _INDIRECT.match(value)):
                     continue
                 seen.add(span)
                 bits, parts = model.cheapest(value)
