@@ -92,7 +92,7 @@ def _with_templates(keyed: DataFrame, tree: TemplateTree) -> DataFrame:
         .distinct()
     )
     templates = stage_and_free(_generalise(variants, tree.similarity))
-    parsed = lines.join(templates, ["leaf", "shape"], "left")
+    parsed = lines.join(templates, "shape", "left")
     return stage_and_free(parsed.selectExpr("doc", "line", "leaf", "coalesce(template_id, shape) AS template_id"))
 
 
@@ -103,19 +103,18 @@ def _generalise(variants: DataFrame, similarity: float) -> DataFrame:
     support is what ``similarity`` of its tokens reach, and a token with at most half of that is a variable field.
     """
     cells = variants.selectExpr("leaf", "shape", "split(masked, ' ') AS tokens").selectExpr(
-        "leaf", "shape", "size(tokens) AS width", "posexplode(tokens) AS (position, token)"
+        "leaf",
+        "shape",
+        f"greatest(int(ceil(size(tokens) * {literal(similarity)} - 1e-9)), 1) AS needed",
+        "posexplode(tokens) AS (position, token)",
     )
+    cells = cells.selectExpr("shape", "needed", "xxhash64(leaf, position, token) AS cell", "token = '<*>' AS is_field")
     shared = summarize(
-        in_groups(cells, ["leaf", "position", "token"], "count(*) AS support", having="support > 1"),
-        ["leaf", "shape", "width"],
-        "sort_array(collect_list(struct(position, token, support))) AS cells",
-        f"greatest(int(ceil(width * {literal(similarity)} - 1e-9)), 1) AS needed",
+        in_groups(cells, ["cell"], "count(*) AS support", having="support > 1"),
+        ["shape", "needed"],
+        "collect_list(struct(cell, support, is_field)) AS cells",
     ).where("size(cells) >= needed")
     # A generator computes the value once. A plain column would be inlined into the lambda and sorted for each cell.
-    constant = shared.selectExpr("*", "explode(slice(sort_array(cells.support, false), needed, 1)) AS own").selectExpr(
-        "leaf", "shape", "width", "filter(cells, cell -> 2 * cell.support > own) AS constants"
-    )
-    gap = "cell.position - if(i = 0, 0, constants[i - 1].position + 1)"
-    body = f"array_join(transform(constants, (cell, i) -> repeat('<*> ', {gap}) || cell.token), ' ')"
-    tail = "repeat(' <*>', width - 1 - element_at(constants, -1).position)"
-    return constant.selectExpr("leaf", "shape", f"xxhash64({body} || {tail}) AS template_id")
+    judged = shared.selectExpr("*", "explode(slice(sort_array(cells.support, false), needed, 1)) AS own")
+    constants = "filter(cells, each -> 2 * each.support > own AND NOT each.is_field).cell"
+    return judged.selectExpr("shape", f"xxhash64(sort_array({constants})) AS template_id")
