@@ -5,7 +5,8 @@ Three allowances are made in turn, and each gives an index of failures per year,
 1. Late reports. The last months lack reports that are still to come, so each failure is weighted by
    the inverse of the share of reports that usually arrive within the time it has had.
 2. Better detection. A parted or collapsed casing is noticed in any era, while finding a leak depends
-   on testing. So only the growth in those evident failures is taken as real.
+   on testing. So only the growth in those evident failures is taken as real. Their share is read
+   from one trend through all periods, so that chance in a thin first period does not scale all later ones.
 3. Wider reporting. Companies that start to report add failures without anything getting worse. So the
    growth between two periods is measured on the companies that reported before both, and chained.
 
@@ -83,10 +84,28 @@ def adjusted_trend(failures: DataFrame, years: int = 10) -> DataFrame:
         cohorts,
         ["period_start"],
         *totals,
-        "sum(if(since < period_start, evident, 0)) AS panel_as_earlier",
-        "sum(if(since < before, evident, 0)) AS panel_as_later",
+        "sum(if(since < period_start, completed, 0)) AS panel_as_earlier",
+        "sum(if(since < before, completed, 0)) AS panel_as_later",
+    )
+    return _indexes(_with_evident_trend(periods), years)
+
+
+def _with_evident_trend(periods: DataFrame) -> DataFrame:
+    """Fit a line to the log-odds that a failure is evident, weighing each period by its precision."""
+    every = "OVER ()"
+    return (
+        periods.selectExpr(
+            "*",
+            "greatest(evident, 0.5) AS seen",
+            "greatest(completed - evident, 0.5) AS tested",
+            "1 / (1 / seen + 1 / tested) AS weight",
+        )
+        .selectExpr("*", f"sum(weight) {every} AS weights", f"sum(weight * period_start) {every} AS moment")
+        .selectExpr("*", "period_start - moment / weights AS elapsed", "weight * ln(seen / tested) AS odds")
+        .selectExpr("*", f"greatest(sum(weight * elapsed * elapsed) {every}, 1e-6) AS spread")
+        .selectExpr("*", f"sum(odds) {every} / weights + elapsed * sum(odds * elapsed) {every} / spread AS line")
+        .selectExpr("*", "1 / (1 + exp(-line)) AS share")
     )
-    return _indexes(periods, years)
 
 
 def _indexes(periods: DataFrame, years: int) -> DataFrame:
@@ -98,19 +117,23 @@ def _indexes(periods: DataFrame, years: int) -> DataFrame:
     def log_growth(count: str) -> str:
         return f"ln({count} / years / lag({count} / years) {in_order})"
 
-    evident, later, earlier = "greatest(evident, 0.5)", "panel_as_later", f"lag(panel_as_earlier) {in_order}"
-    at_common_growth = f"{earlier} * {evident} / lag({evident}) {in_order}"
+    def since_first(value: str) -> str:
+        return f"({value} - first({value}) {in_order})"
+
+    evident, later, earlier = "(seen + tested) * share", "panel_as_later", f"lag(panel_as_earlier) {in_order}"
+    at_common_growth = f"{earlier} * completed / lag(completed) {in_order}"
     steps = {
         "observed_index": log_growth("failures"),
         "with_late_reports_index": log_growth("completed"),
         "evident_only_index": log_growth(evident),
         "adjusted_index": f"{log_growth(evident)} + ln(greatest({later}, 0.5) / greatest({at_common_growth}, 0.5))",
     }
-    # Chance in the periods between cancels along the chain. That leaves the Poisson error of its two ends, and in
-    # each step what the panel's counts vary more than everyone's.
-    panel_variance = f"""if({later} + {earlier} > 0, 1 / greatest({later}, 0.5) - 1 / {evident}
-        + 1 / greatest({earlier}, 0.5) - 1 / lag({evident}) {in_order}, 0) AS panel_variance"""
-    variance = f"1 / first({evident}) {in_order} + 1 / {evident} + sum(panel_variance) {in_order}"
+    # Chance in the periods between cancels along the chain. That leaves the Poisson error of its two ends, the
+    # error of the line, and in each step what the panel's counts vary more than everyone's.
+    panel_variance = f"""if({later} + {earlier} > 0, 1 / greatest({later}, 0.5) - 1 / completed
+        + 1 / greatest({earlier}, 0.5) - 1 / lag(completed) {in_order}, 0) AS panel_variance"""
+    variance = f"""1 / first(failures) {in_order} + 1 / failures + sum(panel_variance) {in_order}
+        + pow({since_first("(1 - share) * elapsed")}, 2) / spread + pow({since_first("share")}, 2) / weights"""
     margin = f"if(lag(period_start) {in_order} IS NULL, 1, exp(1.96 * sqrt({variance}))) AS margin"
     own = ("period_start", "years", "failures")
     return (
