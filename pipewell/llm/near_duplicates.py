@@ -4,7 +4,7 @@ Every two documents that share a band's bucket end in one group if they are simi
 listed, however large the bucket:
 
 1. Documents with the same bag are joined at once, and only one of them goes on.
-2. Each member of a bucket is checked against the bucket's pivot. That settles nearly all groups of copies.
+2. Each member of a bucket is checked against its most central one, the pivot. That settles most groups of copies.
 3. Buckets may still hold several groups, mostly because of boilerplate. A member drops out if too little of it
    occurs in any other group to reach the threshold.
 4. The members that remain are compared in tiles of bounded size, leaving out pairs already in one group.
@@ -75,7 +75,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
             summarize(sketches, ["bag_a", "bag_b"], "min(node) AS node", "first(bands) AS bands", "count(*) AS copies")
         )
         originals = distinct.where("copies > 1").selectExpr("bag_a", "bag_b", "node AS target")
-        copies = sketches.join(originals, ["bag_a", "bag_b"]).selectExpr("node AS source", "target")
+        copies = sketches.join(stage_and_free(originals), ["bag_a", "bag_b"]).selectExpr("node AS source", "target")
         components = connected_components(copies.union(_near_links(distinct, texts, similarity)))
         members = sketches.join(components, "node", "left")
         members = keep(stage_and_free(members.selectExpr("node", "doc_id", "coalesce(component, node) AS component")))
@@ -110,12 +110,13 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
 def _near_links(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough verified links between different bags to connect all similar members of each bucket."""
     banded = distinct.selectExpr("node", "explode(bands) AS bucket")
-    # One order for all bands, so that a document meets the same few pivots again and again.
-    pivot = "min_by(node, xxhash64(node)) AS pivot"
-    shared = stage_and_free(in_groups(banded, ["bucket"], pivot, "count(*) AS members", having="members > 1"))
+    shared = stage_and_free(in_groups(banded, ["bucket"], "count(*) AS members", having="members > 1"))
+    ranked = stage_and_free(in_groups(shared, ["node"], "sum(members) AS centrality"))
     sets = stage_and_free(_shingle_sets(texts, shared, similarity))
 
-    spokes = shared.where("node <> pivot")
+    # An original shares more buckets than its edited copies do. One order for all bands keeps the pivots few.
+    pivot = "max_by(node, struct(centrality, node)) AS pivot"
+    spokes = in_groups(ranked, ["bucket"], pivot).where("node <> pivot")
     compared = (
         spokes.select("node", "pivot")
         .distinct()
@@ -134,7 +135,7 @@ def _near_links(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -
     if mixed.isEmpty():
         return links
     hopeful = _sharing_enough(mixed.select("node", "star").distinct().join(sets, "node"), similarity.threshold)
-    remaining = stage_and_free(mixed.join(hopeful, "node"))
+    remaining = _within_reach(stage_and_free(mixed.join(hopeful, "node")), least_share)
     return links.union(_tile_links(remaining, sets, least_share, similarity.block_shingles))
 
 
@@ -143,10 +144,20 @@ def _shared_by_stars(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _sharing_enough(sets: DataFrame, threshold: float) -> DataFrame:
-    """The nodes, with their ``weight``, of which other stars hold at least the threshold's share."""
+    """The nodes of whose ``weight`` at least the threshold's share is ``shared`` with other stars."""
     elements = sets.selectExpr("node", "star", "size(shingles) AS weight", "explode(shingles) AS shingle")
     counted = summarize(_shared_by_stars(elements, "shingle"), ["node", "weight"], "count(*) AS shared")
-    return counted.where(f"shared >= {literal(threshold - _SLACK)} * weight").select("node", "weight")
+    return counted.where(f"shared >= {literal(threshold - _SLACK)} * weight")
+
+
+def _within_reach(members: DataFrame, least_share: float) -> DataFrame:
+    """The members that share enough for the shortest text of their bucket.
+
+    A group of copies fills a bucket in every band, so buckets with the same first member are merged.
+    """
+    bounded = in_groups(members, ["bucket"], "min(weight) AS shortest", "min(node) AS first_member")
+    reaching = bounded.where(f"shared >= {literal(least_share)} * (weight + shortest)")
+    return stage_and_free(reaching.selectExpr("first_member AS bucket", "node", "star", "weight").distinct())
 
 
 def _tile_links(members: DataFrame, sets: DataFrame, least_share: float, block_shingles: int) -> DataFrame:

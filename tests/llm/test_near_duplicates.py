@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pipewell.llm import near_duplicates
 from pipewell.llm.arrays import SpanHasher, mix
 from pipewell.llm.bag_minhash import Bags, shingle_bags, signatures
 from pipewell.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -53,7 +54,8 @@ def test_groups_equal_all_pairs_also_in_crowded_buckets(spark):
     texts += [f"{passage} {prose(100 + seed, 6 + seed % 25)}" for seed in range(60)]
     for seed in range(12):
         texts.append(edited(texts[-1], 500 + seed, 2))
-    texts += [base.upper(), "a b c d e " * 10, "a b c d e " * 12, "a b c d e " * 40, "one two", "One, two!", "?", "!", "two one"]
+    texts += [base.upper(), "a b c d e " * 10, "a b c d e " * 12, "a b c d e " * 40]
+    texts += ["one two", "One, two!", "?", "!", "two one"]
     texts += [prose(3, 84), f"{prose(3, 84)} {prose(4, 20)}", prose(5, 84), f"{prose(5, 84)} {prose(6, 21)}"]
     expected = all_pairs_groups(texts)
     assert expected[-4:] == [len(texts) - 4] * 2 + [len(texts) - 2, len(texts) - 1]
@@ -62,6 +64,20 @@ def test_groups_equal_all_pairs_also_in_crowded_buckets(spark):
     assert sorted(found.collect()) == [(doc_id, group, expected.count(group)) for doc_id, group in enumerate(expected)]
 
 
+def test_many_copies_around_the_threshold_need_no_tiles(spark, monkeypatch):
+    tile_links, stars_left = near_duplicates._tile_links, []
+
+    def counting(members, *settings):
+        stars_left.append(members.select("star").distinct().count())
+        return tile_links(members, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", counting)
+    texts = [*(edited(prose(1, 200), seed, 4 + seed % 2) for seed in range(300)), prose(1, 200)]
+    found = sorted(near_duplicate_groups(documents(spark, enumerate(texts))).collect())
+    assert [row.cluster_id for row in found] == all_pairs_groups(texts)
+    assert stars_left == [1]
+
+
 def test_odd_rows_have_their_groups(spark):
     found = near_duplicate_groups(documents(spark, odd_rows())).collect()
     empty = [(doc_id, 900, 3) for doc_id in (900, 901, None)]
