@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pipewell.functions.sql import literals
 from pipewell.llm.credentials import SHAPE_KINDS, find_secrets
 from pipewell.llm.decontamination import benchmark_overlap
+from pipewell.llm.encoding import Encoder
 from pipewell.llm.licenses import find_licenses
 from pipewell.llm.line_templates import drop_template_lines
 from pipewell.llm.mixing import mixing_plan
 from pipewell.llm.near_duplicates import near_duplicate_groups
 from pipewell.llm.neighbours import nearest_neighbours
 from pipewell.llm.repeats import remove_repeats
-from pipewell.llm.token_files import Encoder, read_tokens, write_tokens
+from pipewell.llm.token_files import read_tokens, write_tokens
 from pipewell.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pipewell.sources.scratch import scratch_folder
 from pipewell.sources.tables import scan_table

@@ -9,22 +9,20 @@ Tasks write shards through PyArrow's file systems: a shared mount, HDFS, S3 or G
 name, and only the attempt that Spark commits gets into the index, so a lost executor leaves at most an unused file.
 """
 
-import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
-from pipewell.llm.arrays import NON_BLANK, Words, changes, offsets_of, slices, spread
-from pipewell.llm.bit_packing import GROUP, bits_for, pack, unpack
+from pipewell.llm.arrays import changes, slices
+from pipewell.llm.bit_packing import GROUP, pack, unpack
+from pipewell.llm.encoding import Encoder
 from pipewell.llm.frames import DOC_ID, TEXT, broadcast_with_code, stage_and_free
 from pipewell.operators.aggregates import summarize
 from pipewell.session import shuffle_partitions
@@ -34,77 +32,6 @@ from pipewell.sources.scratch import release
 MAGIC = b"TOKBITS"
 
 _BLOCK_TEXT_BYTES = 2 << 20
-_CACHED_WORDS = 500_000
-_TEXTS_AT_ONCE = 64
-_WORDS_AT_ONCE = 200
-_WORD_MARK = " \x01 "
-
-
-class Encoder:
-    """A file of the ``tokenizers`` library, and the id that ends each document.
-
-    Pass ``by_word`` if the tokenizer drops white space and never joins text across it. Each worker then remembers
-    the ids of the words that it has seen, which gives the same ids several times faster.
-    """
-
-    def __init__(self, tokenizer_file: str, end_id: int, by_word: bool = False):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._end_id, self._by_word = end_id, by_word
-        self._loaded: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
-        self.bits = bits_for(max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values()) + 1)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and their offsets."""
-        ids, offsets = self._encode_words(texts) if self._by_word else self._encode_whole(texts.to_pylist())
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
-
-    @property
-    def _tokenizer(self) -> Tokenizer:
-        if self._loaded is None:
-            # A task has one core, and the library's own threads would only take those of other tasks.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._loaded = Tokenizer.from_str(self._definition)
-            self._loaded.no_truncation()
-            self._loaded.no_padding()
-        return self._loaded
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        each = []
-        for low in range(0, len(texts), _TEXTS_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast(texts[low : low + _TEXTS_AT_ONCE], add_special_tokens=False)
-            each += [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(each), np.uint32), offsets_of(np.fromiter(map(len, each), np.int64))
-
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts, NON_BLANK)
-        encoded = words.strings().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        pieces = list(map(self._known.get, distinct))
-        missing = [place for place, piece in enumerate(pieces) if piece is None]
-        for place, piece in zip(missing, self._encode_new([distinct[place] for place in missing])):
-            pieces[place] = piece
-        self._known.update((distinct[place], pieces[place]) for place in missing[: _CACHED_WORDS - len(self._known)])
-
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // np.uint32().itemsize
-        word = encoded.indices.to_numpy()
-        ids = np.frombuffer(b"".join(pieces), np.uint32)[spread(offsets_of(lengths)[word], lengths[word])]
-        return ids, offsets_of(lengths[word])[words.offsets]
-
-    def _encode_new(self, words: list[str]) -> Iterator[bytes]:
-        """A call costs more than a word, so many go in one text with marks between, unless they hold the mark's id."""
-        mark = self._encode_whole([_WORD_MARK])[0]
-        for low in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[low : low + _WORDS_AT_ONCE]
-            ids = self._encode_whole([_WORD_MARK.join([*some, ""])])[0]
-            ends = np.flatnonzero(ids == mark) if len(mark) == 1 else ()
-            if len(ends) == len(some):
-                starts = np.append(0, ends[:-1] + 1)
-            else:
-                ids, starts = self._encode_whole(some)
-                ends = starts[1:]
-            data = ids.tobytes()
-            yield from (data[a:b] for a, b in zip((starts * ids.itemsize).tolist(), (ends * ids.itemsize).tolist()))
 
 
 def write_tokens(docs: DataFrame, path: str, encoder: Encoder) -> DataFrame:

@@ -10,8 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from pipewell.llm import encoding
 from pipewell.llm.bit_packing import bits_for, pack, unpack
-from pipewell.llm.token_files import Encoder, read_ids, read_tokens, write_tokens
+from pipewell.llm.encoding import Encoder
+from pipewell.llm.token_files import read_ids, read_tokens, write_tokens
 from tests.llm.corpora import documents, odd_rows, prose
 
 EDGE_PIECES = [*" \x01\t\n\x0b\x1c\x85\xa0\u0301Σ'", "'s", "<|endoftext|>"]
@@ -47,6 +49,12 @@ def test_remembering_words_changes_no_id(encoders, texts):
     assert by_word == whole
 
 
+def test_a_full_word_memory_changes_no_id(encoders, monkeypatch):
+    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 0)
+    for texts in (pa.array([prose(seed, 500), prose(1, 500)]) for seed in range(3)):
+        assert np.array_equal(*(each.encode(texts)[0] for each in encoders))
+
+
 @pytest.mark.parametrize(
     "name, end_id, by_word", [("word_bpe_49k.json", 2, True), ("byte_bpe_50k.json", 70_000, False)]
 )
