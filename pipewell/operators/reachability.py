@@ -6,28 +6,41 @@ bridged without adding edges. Their incoming edges are put aside, and give their
 
 Lines, rings and trees lose a constant share of their nodes in each pass, whatever their inlets and offtakes, so the
 passes are logarithmic in number and shrink in size. A dense mesh loses at least its next two steps in each pass.
+A pass costs several jobs however little is left, so the last, bounded remainder is searched within a task.
 """
 
+import heapq
+import math
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pipewell.operators.aggregates import summarize
 from pipewell.operators.joins import ROWS_PER_TASK, join_spread, join_tiled
 from pipewell.sources.scratch import release, scratch_scope, stage, stage_all
 
+REMAINDER_EDGES = 250_000
+
 
-def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each ``node`` that the edges ``source`` to ``target`` reach from a start ``node``, with its ``hops``."""
+def shortest_hops(edges: DataFrame, starts: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+    """Each ``node`` that the edges ``source`` to ``target`` reach from a start ``node``, with its ``hops``.
+
+    The passes go on until one leaves at most ``remainder_edges``. That number does not change the result.
+    """
     # An edge without a source is a known way from a start.
     steps = edges.where("source <> target").selectExpr("source", "target", "1L AS hops")
     graph = stage(steps.union(starts.selectExpr("NULL", "node", "0L")).distinct())
-    put_aside = []
-    while (nearest := graph.where("source IS NULL").selectExpr("min(hops)").first()[0]) is not None:
+    put_aside, size, nearest = [], math.inf, 0
+    while size > remainder_edges and nearest is not None:
         incoming, smaller = _contracted(graph, nearest, seed=len(put_aside))
         release(graph)
         put_aside.append(incoming)
         graph = smaller
+        size, nearest = summarize(graph, [], "count(*)", "min(hops) FILTER (WHERE source IS NULL)").first()
 
-    known = stage(graph.limit(0).selectExpr("max(source) AS source", "0L AS before"))
+    origin = graph.limit(0).selectExpr("max(source) AS source", "0L AS before")
+    known = stage(origin if nearest is None else origin.union(_searched(graph)))
     release(graph)
     for incoming in reversed(put_aside):
         settled = summarize(join_spread(incoming, known, ["source"]), ["target"], "min(before + hops)")
@@ -68,3 +81,23 @@ def _with_marks(graph: DataFrame, marks: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         graph = join_spread(graph, marks.toDF(end, f"{end}_mark"), [end], "left")
     return graph
+
+
+def _searched(remainder: DataFrame) -> DataFrame:
+    """The distance of each node that a graph of bounded size reaches, by Dijkstra's algorithm."""
+
+    # Nested so that it travels with the task, and workers need not have this package installed.
+    def search(batches):
+        graph, onward = pa.Table.from_batches(batches), defaultdict(list)
+        for source, target, hops in zip(*graph.to_pydict().values()):
+            onward[source].append((hops, target))
+        queue, settled = sorted(onward[None]), {}
+        while queue:
+            before, node = heapq.heappop(queue)
+            if node not in settled:
+                settled[node] = before
+                for hops, target in onward[node]:
+                    heapq.heappush(queue, (before + hops, target))
+        yield pa.record_batch([list(settled), list(settled.values())], schema=graph.drop_columns("source").schema)
+
+    return remainder.repartition(1).mapInArrow(search, remainder.drop("source").schema)

@@ -47,11 +47,22 @@ def test_components(spark, edges_per_shard):
     assert values_of(found, "node", "component") == sorted(expected.items())
 
 
-def test_hops_through_chains_rings_and_branches(spark):
+def hops_from(spark, edges: list[tuple], starts: list, remainder_edges: int) -> list[tuple]:
+    tables = frame(spark, EDGES, edges), frame(spark, "node string", zip(starts))
+    return values_of(reachability.shortest_hops(*tables, remainder_edges), "node", "hops")
+
+
+@pytest.mark.parametrize("remainder_edges", [0, 150, 10_000])
+def test_hops_through_chains_rings_and_branches(spark, remainder_edges):
     edges = tangled_edges()
     starts = [edges[0][0], edges[200][0], "r3", "h1", "x1", "x2", "x3", "self", "alone"]
-    found = reachability.shortest_hops(frame(spark, EDGES, edges), frame(spark, "node string", zip(starts)))
-    assert values_of(found, "node", "hops") == sorted(breadth_first(edges, starts).items())
+    assert hops_from(spark, edges, starts, remainder_edges) == sorted(breadth_first(edges, starts).items())
+
+
+@pytest.mark.parametrize("starts", [[], ["alone"]])
+def test_edges_that_no_start_reaches_are_never_gathered(spark, monkeypatch, starts):
+    monkeypatch.delattr(reachability, "_searched")
+    assert hops_from(spark, tangled_edges(), starts, 10) == [(start, 0) for start in starts]
 
 
 def test_a_long_trunk_with_inlets_and_offtakes_takes_few_passes(spark, monkeypatch):
@@ -60,15 +71,14 @@ def test_a_long_trunk_with_inlets_and_offtakes_takes_few_passes(spark, monkeypat
         edges += [(f"inlet{n}{side}", str(n)), (str(n), f"offtake{n}{side}"), (f"offtake{n}{side}", f"farm{n}{side}")]
     contract = Mock(wraps=reachability._contracted)
     monkeypatch.setattr(reachability, "_contracted", contract)
-    found = reachability.shortest_hops(frame(spark, EDGES, edges), frame(spark, "node string", [("0",)]))
-    assert values_of(found, "node", "hops") == sorted(breadth_first(edges, ["0"]).items())
+    assert hops_from(spark, edges, ["0"], remainder_edges=0) == sorted(breadth_first(edges, ["0"]).items())
     assert contract.call_count <= 20
 
 
-def test_hops_through_a_dense_mesh(spark):
+@pytest.mark.parametrize("remainder_edges", [0, 100])
+def test_hops_through_a_dense_mesh(spark, remainder_edges):
     edges = [(f"{layer}-{a}", f"{layer + 1}-{b}") for layer in range(4) for a, b in product(range(4), repeat=2)]
-    found = reachability.shortest_hops(frame(spark, EDGES, edges), frame(spark, "node string", [("0-0",)]))
-    assert values_of(found, "node", "hops") == sorted(breadth_first(edges, ["0-0"]).items())
+    assert hops_from(spark, edges, ["0-0"], remainder_edges) == sorted(breadth_first(edges, ["0-0"]).items())
 
 
 def edit_distance(a: str, b: str) -> int:
