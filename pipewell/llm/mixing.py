@@ -50,12 +50,20 @@ def mixing_plan(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The whole rows of ``docs``, each as often as ``mixing_plan`` says. Copies keep their id."""
-    # Repeated rows have one key, so they divide their copies evenly.
-    wanted = summarize(_plan(docs, recipe), ["doc"], "sum(copies) AS copies", "count(*) AS twins").where("copies > 0")
-    rows = docs.selectExpr("struct(*) AS row", _KEY).join(wanted, "doc")
-    numbered = rows.selectExpr("*", "row_number() OVER (PARTITION BY doc ORDER BY twins) AS twin")
-    own_copies = "int(copies * twin div twins - copies * (twin - 1) div twins)"
-    return numbered.selectExpr("row", f"explode(array_repeat(0, {own_copies}))").select("row.*")
+    wanted = summarize(_plan(docs, recipe), ["doc"], "sum(copies) AS copies", "count(*) AS twins")
+    wanted, rows = stage(wanted.where("copies > 0")), docs.selectExpr("struct(*) AS row", _KEY)
+    taken = rows.join(wanted.where("twins = 1"), "doc").select("row", "copies")
+    if not (repeated := wanted.where("twins > 1")).isEmpty():
+        taken = taken.union(_divided_evenly(rows.join(repeated, "doc")))
+    return taken.selectExpr("row", "explode(array_repeat(0, int(copies)))").select("row.*")
+
+
+def _divided_evenly(repeated: DataFrame) -> DataFrame:
+    """Each ``row`` with its own share of the ``copies`` of its key. However often it repeats, no task gets them all."""
+    # Staged, so that the arbitrary order is fixed before anything depends on it.
+    ordered = stage(repeated.withColumn("place", F.monotonically_increasing_id()))
+    numbered = with_preceding(ordered, ["doc"], ["place"], twin=("sum", "1"))
+    return numbered.selectExpr("row", "copies div twins + int(twin < copies % twins) AS copies")
 
 
 def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:

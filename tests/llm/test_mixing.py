@@ -58,5 +58,15 @@ def test_odd_rows_are_emitted_whole_as_often_as_planned(spark):
     assert Counter(row.doc_id for row in mix.collect()) == planned
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(None, "two words", "a")] * 1_000 + [(doc_id, "two words", "b") for doc_id in range(2_000)]
+    mix = mix_sources(documents(spark, rows), Recipe({"a": 1, "b": 1}))
+    placed = mix.selectExpr("doc_id", "spark_partition_id() AS task").collect()
+    per_task = Counter(row.task for row in placed if row.doc_id is None)
+    assert len(placed) == 3_000 and per_task.total() == 1_500
+    assert len(per_task) >= 3
+
+
 def test_no_rows_give_no_rows(spark):
     assert mix_sources(documents(spark, [])).collect() == []
