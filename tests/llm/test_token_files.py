@@ -1,5 +1,6 @@
 """Packed ids come back exactly as the tokenizer gave them."""
 
+import multiprocessing
 import os
 from pathlib import Path
 
@@ -8,12 +9,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from pipewell.llm import encoding
 from pipewell.llm.bit_packing import bits_for, pack, unpack
 from pipewell.llm.encoding import Encoder
 from pipewell.llm.token_files import read_ids, read_tokens, write_tokens
+from pipewell.session import build_session
 from tests.llm.corpora import documents, odd_rows, prose
 
 EDGE_PIECES = [*" \x01\t\n\x0b\x1c\x85\xa0\u0301Σ'", "'s", "<|endoftext|>"]
@@ -81,6 +84,38 @@ def test_files_give_back_every_row_in_order(spark, configure, tmp_path, name, en
     assert middle.tolist() == next(row[3] for row in expected if row[0] == 903)[1_001:1_006]
 
 
+def write_with_dying_workers(rows, path):
+    """Export in a session that retries tasks. Each first attempt dies once it has opened its shard."""
+
+    class Mortal(Encoder):
+        def encode(self, texts):
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return super().encode(texts)
+
+    settings = {
+        "spark.master": "local[2, 3]",
+        "spark.log.level": "OFF",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with build_session("dying-workers", settings) as spark:
+        write_tokens(documents(spark, rows), path, Mortal(tokenizer_file("word_bpe_49k.json"), 2))
+
+
+def test_shards_of_lost_attempts_are_never_read(spark, tmp_path, encoders):
+    texts = [prose(doc_id, 20) for doc_id in range(60)]
+    arguments = list(enumerate(texts)), str(tmp_path)
+    export = multiprocessing.get_context("spawn").Process(target=write_with_dying_workers, args=arguments, daemon=True)
+    export.start()
+    export.join(300)
+    assert export.exitcode == 0 and len(list(tmp_path.glob("*.bin"))) == 6
+    found = read_tokens(spark, str(tmp_path)).orderBy("doc_id").collect()
+    ids, offsets = encoders[1].encode(pa.array(texts))
+    assert [row.start for row in found] == offsets[:-1].tolist()
+    assert b"".join(row.ids for row in found) == ids.astype("<u4").tobytes()
+
+
 def test_no_rows_give_an_empty_dataset_that_is_not_overwritten(spark, tmp_path, encoders):
     write_tokens(documents(spark, []), str(tmp_path), encoders[0])
     assert read_tokens(spark, str(tmp_path)).collect() == []
