@@ -58,6 +58,15 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each run of ``width`` values."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that half-open spans cover, in order. Spans that touch are one run."""
     order = np.argsort(starts, kind="stable")

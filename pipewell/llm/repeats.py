@@ -7,8 +7,8 @@ One suffix array cannot span a cluster, so Spark brings all occurrences of a pas
 2. An anchor that occurs once cannot repeat. Any other chooses one of its places as its home. A run of windows with
    one home is a region, and only regions are shuffled, to their home.
 3. Each task builds a suffix array over whole homes and scans it for maximal repeats.
-4. A crowded home is cut into shards. Each shard finds its own repeats and passes on each distinct window once, so
-   repeats across shards are found from a small remainder.
+4. A crowded home is cut into shards. Each shard finds its own repeats and passes on each distinct window once.
+   Longer anchors rule out most of those, so repeats across shards are found from a small remainder.
 
 Rows need ``doc_id`` and ``text``. Positions count UTF-8 bytes from 0, and ends are exclusive.
 """
@@ -29,12 +29,14 @@ from pipewell.llm.arrays import (
     merge_span_lists,
     merge_spans,
     slices,
+    sliding_minimum,
     spread,
     substrings,
 )
 from pipewell.llm.frames import DOC_ID, TEXT, document_key, in_groups, stage_and_free
 from pipewell.llm.suffix_array import SuffixArray
 from pipewell.operators.aggregates import summarize
+from pipewell.session import shuffle_partitions
 from pipewell.sources.scratch import release, scratch_scope
 
 MIN_LENGTH = 200
@@ -58,10 +60,12 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
     """
 
     def scan(batches):
-        for regions, index in _suffix_arrays(batches):
-            repeats = index.maximal_repeats(min_length)
-            covered = _spans(regions, index, *merge_spans(repeats.positions, repeats.positions + repeats.longest))
-            yield covered.append_column("bytes", pa.nulls(len(covered), pa.binary()))
+        for regions in _whole_shards(batches):
+            regions, copies = _fold_copies(regions)
+            index = SuffixArray(regions["bytes"])
+            positions, lengths = index.longest_repeats(min_length)
+            for covered in (copies, _spans(regions, index, *merge_spans(positions, positions + lengths))):
+                yield covered.append_column("bytes", pa.nulls(len(covered), pa.binary()))
             crowded = regions["crowded"].to_numpy(zero_copy_only=False)
             if crowded.any():
                 windows = index.distinct_windows(min_length).astype(np.int64)
@@ -73,10 +77,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
     with scratch_scope() as keep:
         regions = _by_shard(_regions(docs, min_length, shard_bytes))
         found = stage_and_free(regions.mapInArrow(scan, f"{_DOC}, start long, end long, bytes binary"))
-        across_shards = _windows(found.where("bytes IS NOT NULL"), min_length).selectExpr(
-            "*", "count(*) OVER (PARTITION BY digest) AS shards"
-        )
-        spans = found.where("bytes IS NULL").unionByName(across_shards.where("shards > 1"), allowMissingColumns=True)
+        spans, remainder = found.where("bytes IS NULL").drop("bytes"), found.where("bytes IS NOT NULL")
+        if not remainder.isEmpty():
+            spans = spans.unionByName(_across_shards(remainder, min_length))
         spans = keep(stage_and_free(summarize(spans, ["doc"], "collect_set(struct(start, end)) AS spans")))
     marked = docs.selectExpr(document_key("text"), DOC_ID, TEXT).join(spans, "doc", "left").drop("doc")
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -92,7 +95,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: in
     """
 
     def scan(batches):
-        for regions, index in _suffix_arrays(batches):
+        for regions in _whole_shards(batches):
+            index = SuffixArray(regions["bytes"])
             repeats = index.maximal_repeats(min_length)
             counts = repeats.high - repeats.low
             for first, last in even_ranges(counts, _WORK_BYTES):
@@ -133,8 +137,37 @@ def _chained(occurrences: DataFrame) -> DataFrame:
 def _regions(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
     """The stretches of text that may repeat: ``doc``, ``start``, ``bytes``, ``shard`` and whether it is ``crowded``."""
     texts = docs.selectExpr(document_key("text"), TEXT)
+    regions = _with_shared_anchors(texts, min_length, max(min_length // 3, min(min_length, 8)))
+    sizes = summarize(regions, ["home"], f"ceil(sum(length(bytes)) / {shard_bytes}) AS shards")
+    return regions.join(stage_and_free(sizes.where("shards > 1")), "home", "left").selectExpr(
+        "doc",
+        "start",
+        "bytes",
+        "xxhash64(home, pmod(xxhash64(doc, start), shards)) AS shard",
+        "shards IS NOT NULL AS crowded",
+    )
+
+
+def _across_shards(remainder: DataFrame, min_length: int) -> DataFrame:
+    """The windows that more than one shard passed on.
+
+    Most of the others differ from a common passage by a word or two. An anchor nearly as long as the window holds
+    that difference, so they drop out before each window becomes a row.
+    """
+    texts = remainder.selectExpr("struct(doc, start) AS doc", "bytes AS text")
+    shared = _with_shared_anchors(texts, min_length, min_length - min_length // 10)
+    windows = _windows(shared.selectExpr("doc.doc", "doc.start + start AS start", "bytes"), min_length)
+    counted = windows.selectExpr("*", "count(*) OVER (PARTITION BY digest) AS shards")
+    return counted.where("shards > 1").select("doc", "start", "end")
+
+
+def _with_shared_anchors(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
+    """The stretches of windows whose anchor occurs twice: ``doc``, ``start``, ``home`` and ``bytes``."""
+    doc = f"doc {dict(texts.dtypes)['doc']}"
     anchors = stage_and_free(
-        texts.mapInArrow(lambda batches: _anchor(batches, min_length), f"{_DOC}, start int, windows int, anchor long")
+        texts.mapInArrow(
+            lambda batches: _anchor(batches, min_length, anchor_length), f"{doc}, start int, windows int, anchor long"
+        )
     )
     home = f"min(xxhash64(doc, start div {_BLOCK_BYTES})) AS home"
     shared = in_groups(anchors, ["anchor"], home, "count(*) AS n", having="n > 1")
@@ -145,23 +178,16 @@ def _regions(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
     twice = texts.selectExpr("*", "row_number() OVER (PARTITION BY doc ORDER BY doc) AS copy").where("copy <= 2")
     regions = stage_and_free(
         twice.join(runs, "doc").mapInArrow(
-            lambda batches: _cut_regions(batches, min_length), f"{_DOC}, start long, home long, bytes binary"
+            lambda batches: _cut_regions(batches, min_length), f"{doc}, start long, home long, bytes binary"
         )
     )
     release(runs)
-    sizes = summarize(regions, ["home"], f"ceil(sum(length(bytes)) / {shard_bytes}) AS shards")
-    return regions.join(stage_and_free(sizes.where("shards > 1")), "home", "left").selectExpr(
-        "doc",
-        "start",
-        "bytes",
-        "xxhash64(home, pmod(xxhash64(doc, start), shards)) AS shard",
-        "shards IS NOT NULL AS crowded",
-    )
+    return regions
 
 
-def _anchor(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
+def _anchor(batches: Iterable[pa.RecordBatch], min_length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
     """One row for each run of consecutive windows with the same anchor, and two if the anchor recurs within it."""
-    hasher, anchor_length = SpanHasher(), max(min_length // 3, min(min_length, 8))
+    hasher = SpanHasher()
     for batch in slices(batches, limit=_WORK_BYTES):
         batch = batch.filter(byte_lengths(batch["text"]) >= min_length)
         if not len(batch):
@@ -172,7 +198,7 @@ def _anchor(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[pa.R
         cuts = np.concatenate([past_windows, *blocks])
         for low in range(0, past_windows[-1], _WORK_BYTES):
             hashes = hasher.windows(data[low : low + _WORK_BYTES + min_length - 1], anchor_length)
-            least = _sliding_minimum(hashes, min_length - anchor_length + 1)
+            least = sliding_minimum(hashes, min_length - anchor_length + 1)
             opens = changes(least)
             opens[cuts[(cuts >= low) & (cuts < low + len(least))] - low] = True
             first = np.flatnonzero(opens)
@@ -188,14 +214,6 @@ def _anchor(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[pa.R
             yield pa.record_batch(runs).take(np.repeat(np.arange(len(first)), copies))
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values, reach = np.minimum(values[:-step], values[step:]), reach + step
-    return values
-
-
 def _cut_regions(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, offsets = joined_bytes(batch["text"])
@@ -210,21 +228,30 @@ def _cut_regions(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator
 
 
 def _by_shard(regions: DataFrame) -> DataFrame:
-    return regions.repartition("shard").sortWithinPartitions("shard")
+    # A fixed task count stops Spark from merging tasks because repeated text, though slow to index, compresses well.
+    return regions.repartition(shuffle_partitions(regions.sparkSession), "shard").sortWithinPartitions("shard")
 
 
-def _suffix_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, SuffixArray]]:
-    """Index a few whole shards at a time. Different homes share no window, so they do not disturb each other."""
+def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few whole shards at a time. Different homes share no window, so they do not disturb each other in an index."""
     unfinished = []
     for batch in batches:
         batch = pa.concat_batches([*unfinished, batch])
         first = np.flatnonzero(changes(batch["shard"].to_numpy()))
         for low, high in even_ranges(np.add.reduceat(byte_lengths(batch["bytes"]), first)[:-1], _WORK_BYTES):
-            regions = batch[first[low] : first[high]]
-            yield regions, SuffixArray(regions["bytes"])
+            yield batch[first[low] : first[high]]
         unfinished = [batch[first[-1] :]]
-    for regions in unfinished:
-        yield regions, SuffixArray(regions["bytes"])
+    yield from unfinished
+
+
+def _fold_copies(regions: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """One region for each distinct content, which is all that an index needs, and the spans of those with a copy."""
+    contents = regions["bytes"].dictionary_encode().indices.to_numpy()
+    _, first, counts = np.unique(contents, return_index=True, return_counts=True)
+    copies = regions.filter(counts[contents] > 1)
+    start = copies["start"].to_numpy()
+    spans = pa.record_batch({"doc": copies["doc"], "start": start, "end": start + byte_lengths(copies["bytes"])})
+    return regions.take(first), spans
 
 
 def _spans(regions: pa.RecordBatch, index: SuffixArray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:

@@ -8,23 +8,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from pipewell.llm.arrays import changes, joined_bytes
+from pipewell.llm.arrays import GOLDEN, changes, joined_bytes, sliding_minimum
 
 # No UTF-8 text holds this byte.
 _END = 0xFF
 _FIRST_BYTES = np.array([(1 << 64) - (1 << (56 - 8 * extra)) for extra in range(8)], np.uint64)
 _BYTE_STEPS = np.array([1 << (8 * byte) for byte in range(8)], np.uint64)
 _COMPARED_AT_ONCE = 1 << 18
+_HEAD_BYTES = 16
 
 
 class Repeats(NamedTuple):
-    """Maximal repeats. Repeat ``i`` has ``length[i]`` bytes and occurs at ``positions[low[i]:high[i]]``.
-
-    ``longest`` has the length of the longest repeat that starts at each of the positions.
-    """
+    """Maximal repeats. Repeat ``i`` has ``length[i]`` bytes and occurs at ``positions[low[i]:high[i]]``."""
 
     positions: np.ndarray
-    longest: np.ndarray
     length: np.ndarray
     low: np.ndarray
     high: np.ndarray
@@ -50,30 +47,31 @@ class SuffixArray:
         An interval of suffixes with a common prefix cannot be extended to the right. A stack visits these nested
         intervals bottom-up, and reports those whose suffixes do not all follow the same byte.
         """
-        deep = self.common >= min_length
-        outermost = np.cumsum(~deep)
-        diverse = np.zeros(outermost[-1] + 1, bool)
-        diverse[outermost[deep & self._left_differs]] = True
-        # Where an outermost interval has one left extension, so has every interval in it.
-        entries = np.flatnonzero(diverse[outermost])
-        depths, differs = (self.common[entries] * deep[entries]).tolist(), self._left_differs[entries].tolist()
-
-        found, longest, unclaimed = [], [0] * len(entries), []
-        stack, last_difference = [(0, 0)], 0
-        for entry, (depth, differ) in enumerate(zip([*depths, 0], [*differs, False])):
+        positions, depths, differs = self._diverse_intervals(min_length)
+        found, stack, last_difference = [], [(0, 0)], 0
+        for entry, (depth, differ) in enumerate(zip([*depths.tolist(), 0], [*differs.tolist(), False])):
             low = entry - 1
             while depth < stack[-1][0]:
                 length, low = stack.pop()
                 if last_difference > low:
                     found += length, low, entry
-                    while unclaimed and unclaimed[-1] >= low:
-                        longest[unclaimed.pop()] = length
             if depth > stack[-1][0]:
                 stack.append((depth, low))
             if differ:
                 last_difference = entry
-            unclaimed.append(entry)
-        return Repeats(self.order[entries], np.array(longest, np.int64), *np.array(found, np.int64).reshape(-1, 3).T)
+        return Repeats(positions, *np.array(found, np.int64).reshape(-1, 3).T)
+
+    def longest_repeats(self, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each position at which one of ``maximal_repeats`` starts, and the length of the longest that does.
+
+        That is the innermost interval around a suffix that reaches a suffix following another byte. Its depth is the
+        least common prefix on the way there, so one scan in each direction finds it without listing the intervals.
+        """
+        positions, depths, differs = self._diverse_intervals(min_length)
+        upwards = _running_minimum(depths, differs)
+        downwards = _running_minimum(np.roll(depths, -1)[::-1], np.roll(differs, -1)[::-1])[::-1]
+        longest = np.maximum(upwards, downwards)
+        return positions[longest > 0], longest[longest > 0]
 
     def distinct_windows(self, length: int) -> np.ndarray:
         """The first position of each distinct string of that length."""
@@ -85,24 +83,37 @@ class SuffixArray:
         strings = np.searchsorted(self.offsets, positions, side="right") - 1
         return strings, positions - self.offsets[strings]
 
+    def _diverse_intervals(self, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The suffixes that may start a maximal repeat: position, common prefix, and whether the byte before is new."""
+        deep = self.common >= min_length
+        outermost = np.cumsum(~deep)
+        diverse = np.zeros(outermost[-1] + 1, bool)
+        diverse[outermost[deep & self._left_differs]] = True
+        # Where an outermost interval has one left extension, so has every interval in it.
+        entries = np.flatnonzero(diverse[outermost])
+        return self.order[entries], self.common[entries] * deep[entries], self._left_differs[entries]
+
     def _sort(self) -> np.ndarray:
-        """Prefix doubling from eight bytes, in which only suffixes that still tie take part."""
-        order = np.argsort(self._words).astype(np.int32)
-        slots, rank = np.arange(len(order), dtype=np.int32), np.empty(len(order), np.int32)
-        suffixes, keys, depth = order, self._words[order], 8
-        while True:
-            opens = changes(keys)
-            ranks = np.maximum.accumulate(slots * opens)
-            order[slots], rank[suffixes] = suffixes, ranks
-            tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
-            if not len(tied):
-                return order
-            slots, suffixes = slots[tied], suffixes[tied]
-            ended = self._remaining.take(suffixes) < depth
-            following = np.where(ended, suffixes, rank.take(suffixes + depth, mode="clip"))
-            keys = ranks[tied].astype(np.int64) << 32 | following
-            by_key = np.argsort(keys, kind="stable")
-            suffixes, keys, depth = suffixes[by_key], keys[by_key], 2 * depth
+        """Suffixes with equal heads are in the order of their landmarks, so only those need prefix doubling."""
+        positions, ends = np.arange(len(self._words)), self.offsets[1:] - 1
+        by_word = np.argsort(self._words)
+        words = _ranks(by_word, self._words[by_word])
+        heads = _ranks(*_sort_pairs(words, words[positions + np.minimum(self._remaining, 8)]))
+        heads[ends] += np.arange(len(ends))
+
+        landmarks = positions + self._steps_to_landmarks()
+        is_landmark = np.zeros(len(positions), bool)
+        is_landmark[landmarks] = True
+        chosen, following = np.flatnonzero(is_landmark), (np.cumsum(is_landmark) - 1)[landmarks]
+        return _sort_pairs(heads, _rank_chains(heads[chosen], following[chosen])[following])[0]
+
+    def _steps_to_landmarks(self) -> np.ndarray:
+        """How far on each suffix has the three bytes of its head with the least hash, or its end if the head has it."""
+        hashes = ((self._words >> np.uint64(40)) * GOLDEN).view(np.int64)
+        positions = np.arange(len(hashes))
+        placed = np.append(hashes >> 32 << 32 | positions, np.zeros(_HEAD_BYTES - 3, np.int64))
+        least = sliding_minimum(placed[1:], _HEAD_BYTES - 3) & 0xFFFFFFFF
+        return np.where(self._remaining < _HEAD_BYTES, self._remaining, least - positions)
 
     def _common_prefixes(self) -> np.ndarray:
         """Two neighbours that follow the same byte share one byte less than the suffixes before them do."""
@@ -127,3 +138,42 @@ class SuffixArray:
             pairs = pairs[(first == 0) & (matched[pairs] < limit[pairs])]
             width = max(1, min(2 * width, _COMPARED_AT_ONCE // max(len(pairs), 1)))
         return np.minimum(matched, limit)
+
+
+def _sort_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of pairs of ranks, and a key for each pair in that order."""
+    bits = len(high).bit_length()
+    keys = high << bits | low
+    if 3 * bits > 63:
+        order = np.argsort(keys)
+        return order, keys[order]
+    # Sorting numbers that carry their own position is several times faster than argsort.
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    return packed & ((1 << bits) - 1), packed >> bits
+
+
+def _ranks(order: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(changes(sorted_keys)) - 1
+    return ranks
+
+
+def _rank_chains(symbols: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Rank chains that end in symbols of their own by prefix doubling, in which only those that still tie take part."""
+    chains = np.argsort(symbols)
+    keys, slots, rank = symbols[chains], np.arange(len(chains)), np.empty(len(chains), np.int64)
+    while True:
+        opens = changes(keys)
+        rank[chains] = ranks = np.maximum.accumulate(slots * opens)
+        tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
+        if not len(tied):
+            return rank
+        slots, chains = slots[tied], chains[tied]
+        keys = ranks[tied] << 32 | rank[following[chains]]
+        by_key = np.argsort(keys, kind="stable")
+        chains, keys, following = chains[by_key], keys[by_key], following[following]
+
+
+def _running_minimum(values: np.ndarray, restarts: np.ndarray) -> np.ndarray:
+    lowered = np.cumsum(restarts, dtype=np.int64) << 32
+    return np.minimum.accumulate(values - lowered) + lowered

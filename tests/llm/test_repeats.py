@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pipewell.llm import repeats as repeats_module
 from pipewell.llm.repeats import remove_repeats, repeat_groups
 from pipewell.llm.suffix_array import SuffixArray
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose
@@ -57,6 +58,38 @@ def test_the_interval_scan_gives_each_maximal_repeat_with_all_occurrences(parts,
     assert Counter(found) == Counter(brute_force_repeats(strings, min_length))
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.text("ab\0", max_size=24), st.integers(1, 4)), min_size=1, max_size=4), st.integers(1, 20))
+def test_suffixes_are_sorted_and_know_their_longest_repeat(parts, min_length):
+    index = SuffixArray(pa.array([text.encode() * times for text, times in parts + parts[:1]]))
+    data = index.data.tobytes()
+    assert index.order.tolist() == sorted(range(len(data)), key=lambda at: data[at : data.index(0xFF, at) + 1])
+    repeats, longest = index.maximal_repeats(min_length), {}
+    for length, low, high in sorted(zip(repeats.length, repeats.low, repeats.high)):
+        longest |= dict.fromkeys(repeats.positions[low:high], length)
+    assert dict(zip(*index.longest_repeats(min_length))) == longest
+
+
+def test_an_index_may_hold_megabytes():
+    text = ",".join(map(str, range(200_000))).encode()
+    positions, lengths = SuffixArray(pa.array([text, text[1_000:]])).longest_repeats(200)
+    assert sorted(zip(positions, lengths)) == [(1_000, len(text) - 1_000), (len(text) + 1, len(text) - 1_000)]
+
+
+def test_few_windows_of_a_crowd_of_near_copies_become_rows(spark, monkeypatch):
+    base, windows, counts = prose(1, 300).split(" "), repeats_module._windows, []
+    rows = [(n, " ".join([*base[:n], prose(n + 2, 1).upper(), *base[n:]])) for n in range(len(base))]
+    rows += [(-n, " ".join(base)) for n in range(1, 20)]
+
+    def counted(*arguments):
+        counts.append(windows(*arguments).count())
+        return windows(*arguments)
+
+    monkeypatch.setattr(repeats_module, "_windows", counted)
+    assert removal(spark, rows, 200, 200_000) == in_order(brute_force_removal(rows, 200))
+    assert 0 < sum(counts) < 60 * len(rows)
+
+
 @pytest.mark.parametrize("min_length, shard_bytes", [(200, 1 << 20), (200, 700), (12, 5_000)])
 def test_removal_equals_counting_every_window(spark, min_length, shard_bytes):
     passage, base = prose(1, 50), prose(2, 150)
