@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pipewell.functions.sql import literals
-from pipewell.llm.credentials import SHAPE_KINDS, find_secrets
+from pipewell.llm.credentials import KINDS, SHAPE_KINDS, find_secrets
 from pipewell.llm.decontamination import benchmark_overlap
 from pipewell.llm.encoding import Encoder
 from pipewell.llm.licenses import find_licenses
@@ -113,13 +113,20 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of those that are known by their shape."""
+    """Where each document holds secrets, with counts and a digest of those that are known by their shape.
+
+    The span of a shape is its whole match, so that of an assignment begins with the name.
+    """
 
     def listed(findings: str) -> str:
         return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
 
-    by_shape = f"filter(findings, f -> f.kind IN ({literals(SHAPE_KINDS)}))"
-    return find_secrets(scan_table(spark, data_dir, "documents")).selectExpr(
+    is_shape = f"f.kind IN ({literals(SHAPE_KINDS)})"
+    by_shape = f"filter(findings, f -> {is_shape})"
+    start, rank = f"if({is_shape}, f.match_start, f.start)", f"array_position(array({literals(KINDS)}), f.kind)"
+    spans = f"sort_array(transform(findings, f -> struct({start} AS start, {rank} AS rank, f.end, f.kind)))"
+    found = find_secrets(scan_table(spark, data_dir, "documents"))
+    return found.selectExpr("doc_id", f"{spans} AS findings").selectExpr(
         "doc_id",
         *(f"bigint(size(filter(findings, f -> f.kind = '{kind}'))) AS n_{kind}" for kind in SHAPE_KINDS),
         f"sha2({listed(by_shape)}, 256) AS base_sha256",

@@ -67,7 +67,7 @@ def test_benchmark_leaks(spark, folder):
 def test_secret_spans(spark, folder, texts):
     for row, text in zip(sorted(queries.secret_spans(spark, folder).collect()), texts, strict=True):
         found = [
-            [(m.start(1), f"{kind}:{m.start(1)}:{m.end()}") for m in re.finditer(shape, text or "") if len(m[1]) >= n]
+            [(m.start(), f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(shape, text or "") if len(m[1]) >= n]
             for kind, shape, n in SECRETS
         ]
         spans = [span for _, span in sorted(sum(found, []), key=lambda pair: pair[0])]
@@ -75,6 +75,19 @@ def test_secret_spans(spark, folder, texts):
         assert set(spans) <= set(row.spans.split(","))
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    # The secrets are made up for the test.
+    cases = {
+        f'😀 Token = "{"0f" * 16}"': ("assign:2:43,hex:11:43", ""),
+        "secret=k8Tq2mZp$4wX": ("assign:0:15", ",credential:7:19"),
+        "passwd=short my_api_key: AKIAMADEUP0TEST0KEY": ("assign:16:44,access:25:44", ""),
+    }
+    pq.write_table(pa.table({"doc_id": range(len(cases)), "text": list(cases)}), tmp_path / "documents.parquet")
+    found = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    expected = [(sha256(base.encode()), base + added) for base, added in cases.values()]
+    assert [(row.base_sha256, row.spans) for row in found] == expected
+
+
 def test_license_labels(spark, folder, texts):
     for row, own in zip(sorted(queries.license_labels(spark, folder).collect()), map(words, texts), strict=True):
         phrases = zip(PHRASES, map(words, PHRASES.values()))
