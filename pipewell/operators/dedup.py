@@ -10,6 +10,9 @@ from pipewell.operators.aggregates import summarize
 from pipewell.operators.joins import join_null_safe
 from pipewell.operators.ordering import with_preceding
 
+# 4 MB of bits, which let through about 2 in 100 other keys when three million keys repeat.
+_FILTER_WORDS = 1 << 19
+
 
 def first_rows(df: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], n: int) -> DataFrame:
     """The first ``n`` rows of each key, for a small ``n``.
@@ -32,6 +35,22 @@ def dedup_keep_first(
     return first_rows(df, groups, order, 1)
 
 
+def split_unique(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are sure to be alone with their key, and the rest: all rows of repeated keys and a few others.
+
+    Only hashes of the keys are shuffled. Those that repeat set bits in a Bloom filter of bounded size, which is
+    broadcast. The fuller it is, the more single rows are among the rest.
+    """
+    hashed = df.selectExpr("*", f"xxhash64({', '.join(map(quoted, keys))}) AS _hash")
+    word = f"pmod(_hash, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 46, 52))
+    words = summarize(duplicate_keys(hashed, ["_hash"]), [f"{word} AS _word"], f"bit_or({bits}) AS _bits")
+    probed = hashed.join(F.broadcast(words), F.expr(f"{word} = _word"), "left")
+    missing = f"(({bits}) & ~coalesce(_bits, 0L))"
+    unique, rest = (probed.where(f"{missing} {test} 0").drop("_hash", "_word", "_bits") for test in ("<>", "="))
+    return unique, rest
+
+
 def flag_first(df: DataFrame, keys: Sequence[str], position: str, name: str = "is_first") -> DataFrame:
     """Keep every row and mark each key's first. The join is on the unique position, so it has no skew."""
     firsts = summarize(df, list(map(quoted, keys)), f"min({position}) AS {position}")

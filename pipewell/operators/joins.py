@@ -32,18 +32,23 @@ def join_spread(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """``join_null_safe`` for rows that may crowd on a few keys and a lookup with few rows per key.
 
     Crowded keys are salted, and only their lookup rows are repeated. ``rows`` is read twice, first to
     count its keys, so it should be a stored or staged table. Its rows should be distinct, since the
     salt is a hash of the row: a random salt could change when a lost task is run again.
+
+    Turn ``may_broadcast`` off if a side holds arrays. Spark sizes an array as one element, and would take a large
+    table for a small one.
     """
-    parts = None if _will_be_broadcast(lookup) else _parts_per_key(rows, keys, rows_per_task)
-    if parts is None:
-        return join_null_safe(rows, lookup, keys, how)
-    rows, lookup = _salt(rows, lookup, keys, parts, "_salt")
-    return join_null_safe(rows, lookup, [*keys, "_salt"], how).drop("_salt")
+    parts = None if may_broadcast and _will_be_broadcast(lookup) else _parts_per_key(rows, keys, rows_per_task)
+    salt = []
+    if parts is not None:
+        salt = ["_salt"]
+        rows, lookup = _salt(rows, lookup, keys, parts, *salt)
+    return join_null_safe(rows, lookup if may_broadcast else lookup.hint("merge"), [*keys, *salt], how).drop(*salt)
 
 
 def join_tiled(

@@ -10,6 +10,7 @@ from pipewell.functions.text import fold_company, fold_key, is_blank, value_shap
 from pipewell.operators.aggregates import constant_rows, summarize
 from pipewell.operators.columns import text_columns
 from pipewell.operators.components import connected_components
+from pipewell.operators.dedup import dedup_keep_first, split_unique
 from pipewell.operators.joins import join_spread
 from pipewell.operators.near_spellings import near_spellings
 from pipewell.operators.quantiles import exact_quantiles
@@ -57,14 +58,12 @@ def duplicate_conflicts(raw: DataFrame, key: str) -> DataFrame:
     Repeated keys are found from the key column alone, and only their rows are compared.
     """
     compared = [name for name in text_columns(raw) if name != key]
-    rows = raw.where(f"NOT {is_blank(key)}").selectExpr(
-        key, "load_seq", f"array({', '.join(map(quoted, compared))}) AS cells"
-    )
-    repeated = summarize(rows, [key], "min(load_seq) AS first_seq", "count(*) AS n").where("n > 1").drop("n")
-    rows = stage(join_spread(rows, repeated, [key]))
-    firsts = rows.where("load_seq = first_seq").selectExpr(key, "cells AS first_cells")
+    _, rows = split_unique(raw.where(f"NOT {is_blank(key)}"), [key])
+    rows = stage(rows.selectExpr(key, "load_seq", f"array({', '.join(map(quoted, compared))}) AS cells"))
+    firsts = dedup_keep_first(rows, [key], ["load_seq"]).toDF(key, "first_seq", "first_cells")
     differences = (
-        join_spread(rows.where("load_seq > first_seq"), firsts, [key])
+        join_spread(rows, firsts, [key], may_broadcast=False)
+        .where("load_seq > first_seq")
         .selectExpr(key, "first_cells", "posexplode(cells) AS (position, cell)")
         .where("NOT (cell <=> first_cells[position])")
     )
