@@ -52,10 +52,16 @@ def split_unique(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFra
 
 
 def flag_first(df: DataFrame, keys: Sequence[str], position: str, name: str = "is_first") -> DataFrame:
-    """Keep every row and mark each key's first. The join is on the unique position, so it has no skew."""
-    firsts = summarize(df, list(map(quoted, keys)), f"min({position}) AS {position}")
-    flagged = df.join(firsts.selectExpr(position, f"true AS {name}"), position, "left")
-    return flagged.selectExpr(*map(quoted, df.columns), f"{name} IS NOT NULL AS {name}")
+    """Keep every row and mark each key's first.
+
+    Only rows whose key may repeat are shuffled. The join is on the unique position, so it has no skew.
+    """
+    unique, rest = split_unique(df, keys)
+    firsts = summarize(rest, list(map(quoted, keys)), f"min({position}) AS {position}")
+    flagged = rest.join(firsts.selectExpr(position, f"true AS {name}").hint("merge"), position, "left")
+    return unique.selectExpr("*", f"{position} IS NOT NULL AS {name}").unionByName(
+        flagged.selectExpr(*map(quoted, df.columns), f"{name} IS NOT NULL AS {name}")
+    )
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

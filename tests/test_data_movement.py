@@ -3,9 +3,10 @@
 import pytest
 
 from pipewell.operators import dedup
-from pipewell.plans import quality
+from pipewell.plans import cleaning_audits, quality, strict
+from pipewell.schemas import SEGMENT_KEY
 from pipewell.sources.scratch import stage
-from tests.rows import values_of
+from tests.rows import raw_segments, segment, values_of
 
 ROWS = 20_000
 
@@ -40,3 +41,15 @@ def test_conflicts_are_counted_without_broadcasting_rows(spark):
     conflicts = quality.duplicate_conflicts(stage(raw), "key")
     assert [row for row in conflicts.collect() if row.differing_rows] == [("note", *[ROWS // 2] * 3)]
     assert exchanges(conflicts, "Exchange") and not exchanges(conflicts, "BroadcastExchange")
+
+
+def test_rejects_are_found_without_shuffling_the_rows_of_unique_keys(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    varied = spark.range(ROWS).selectExpr(
+        "id AS load_seq", f"string(greatest(id, 2)) AS {SEGMENT_KEY}", "if(id IN (2, 7), '', '1') AS licence_number"
+    )
+    raw = stage(varied.crossJoin(raw_segments(spark, segment(1, "1")).drop(*varied.columns).hint("broadcast")))
+    rejects = cleaning_audits.rejected_rows(raw, strict.SEGMENTS)
+    reasons = sorted((row.load_seq, row.reason) for row in rejects.collect())
+    assert reasons == [(1, "duplicate"), (2, "duplicate"), (7, "no_licence")]
+    assert 0 < sum(size for _, size in exchanges(rejects, "Exchange")) < 100 * ROWS
