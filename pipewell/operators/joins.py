@@ -43,7 +43,7 @@ def join_spread(
     Turn ``may_broadcast`` off if a side holds arrays. Spark sizes an array as one element, and would take a large
     table for a small one.
     """
-    parts = None if may_broadcast and _will_be_broadcast(lookup) else _parts_per_key(rows, keys, rows_per_task)
+    parts = None if may_broadcast and will_be_broadcast(lookup) else _parts_per_key(rows, keys, rows_per_task)
     salt = []
     if parts is not None:
         salt = ["_salt"]
@@ -83,7 +83,7 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _will_be_broadcast(df: DataFrame) -> bool:
+def will_be_broadcast(df: DataFrame) -> bool:
     """Whether the table is under Spark's own size limit for a broadcast, so that nothing is shuffled by key."""
     return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

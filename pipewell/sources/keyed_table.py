@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewell.functions.sql import quoted
-from pipewell.operators.dedup import dedup_keep_first
-from pipewell.operators.joins import join_null_safe
+from pipewell.operators.dedup import dedup_keep_first, split_unique
+from pipewell.operators.joins import join_null_safe, will_be_broadcast
 from pipewell.sources.batch_table import BatchTable
 
 MERGED_BATCHES = "merged_batches"
@@ -39,16 +39,29 @@ class KeyedTable(BatchTable):
         """Apply one batch, wholly or not at all. A label that was applied before changes nothing."""
         self.append(self._winners(rows), label)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def _winners(self, rows: DataFrame, *ties: str) -> DataFrame:
         direction = F.desc if self.highest else F.asc
-        return dedup_keep_first(rows, self.keys, [direction(quoted(name)) for name in self.order])
+        return dedup_keep_first(rows, self.keys, [*(direction(quoted(name)) for name in self.order), *ties])
 
     def _combined(self, folders: list[str]) -> DataFrame:
-        """The oldest folder is the large one. It is read whole once, and once more for only its keys and order."""
+        """A row of the oldest folder stays unless a later one beats it."""
         base = self._read(folders[:1])
         if len(folders) == 1:
             return base
-        changes = self._winners(self._read(folders[1:]))
+        changes = self._read(folders[1:])
+        # Judged on whole files, since Spark takes the keys of a wide table for a far smaller share than they are.
+        if will_be_broadcast(changes):
+            return self._with_few_changes(base, self._winners(changes))
+        return self._with_many_changes(base, changes)
+
+    def _with_many_changes(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Only the rows whose key may be in several folders are shuffled."""
+        rows = base.selectExpr("*", "false AS _is_change").unionByName(changes.selectExpr("*", "true AS _is_change"))
+        settled, contested = split_unique(rows, self.keys)
+        return settled.unionByName(self._winners(contested, "_is_change")).drop("_is_change")
+
+    def _with_few_changes(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The base is not shuffled. It is read whole once, and once more for only its keys and order."""
         key, place = (f"struct({', '.join(map(quoted, names))})" for names in (self.keys, self.order))
         offers = changes.selectExpr(f"{key} AS _key", f"{place} AS _place")
         is_beaten = f"_place {'>' if self.highest else '<'} {place}"

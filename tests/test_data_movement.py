@@ -5,6 +5,7 @@ import pytest
 from pipewell.operators import dedup
 from pipewell.plans import cleaning_audits, quality, strict
 from pipewell.schemas import SEGMENT_KEY
+from pipewell.sources.keyed_table import KeyedTable
 from pipewell.sources.scratch import stage
 from tests.rows import raw_segments, segment, values_of
 
@@ -53,3 +54,18 @@ def test_rejects_are_found_without_shuffling_the_rows_of_unique_keys(spark, conf
     reasons = sorted((row.load_seq, row.reason) for row in rejects.collect())
     assert reasons == [(1, "duplicate"), (2, "duplicate"), (7, "no_licence")]
     assert 0 < sum(size for _, size in exchanges(rejects, "Exchange")) < 100 * ROWS
+
+
+@pytest.mark.parametrize("highest, winners", [(False, [0, 0, 1, 2]), (True, [0, 2, 0, 0])])
+def test_large_batches_are_settled_without_broadcasting_their_keys(spark, configure, tmp_path, highest, winners):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["position"], highest)
+    blanks = [f"string(NULL) AS column_{number}" for number in range(60)]
+    for batch, positions in enumerate(["5, 1, 7, 3", "5, 2, NULL, 2", "5, 3, 7, 1"]):
+        key = f"nullif(if(id < 4, id, id + {batch * ROWS}), 1) AS key"
+        position = f"get(array({positions}), int(id)) AS position"
+        table.merge(spark.range(ROWS).selectExpr("id", key, position, f"{batch} AS batch", *blanks))
+    current = table.read().select("id", "batch")
+    found = sorted(current.collect())
+    assert found == [*enumerate(winners), *((number, batch) for number in range(4, ROWS) for batch in range(3))]
+    assert max(rows for rows, _ in exchanges(current, "BroadcastExchange")) <= len(winners)
