Read permit timelines in the task that makes them

Symptom: exposure_since_permit wrote and read 388 MB of shuffle for 78 MB of input.
Evidence: 265 MB of that was 6.9 million timeline rows, shuffled once to be summed by day, which removed 0.1% of them, and again for the windows; joining the result back to the segments took 48 MB more.
Fix: Segments go to the task that already holds their cube's pairs, where one sorted window reads the timeline. The task count follows the counted load. Crowded cubes are still tiled and joined back, with one shuffle of their timelines instead of two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 977 -> 562 s, shuffle 4.73 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.58 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 604 -> 144 MB; at 6 GB of input CPU 3900 -> 2460 s, shuffle 28.55 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.51 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 894 -> 604 s, shuffle 4.73 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.58 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 144 MB.

@@ -7,7 +7,7 @@ hold any number of rows, because coordinates are unrounded or a site has a row p
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pipewell.functions.sql import literal
 from pipewell.operators.aggregates import summarize
 from pipewell.operators.joins import join_tiled
 from pipewell.session import shuffle_partitions
+from pipewell.sources.scratch import stage
 
 SITE = ("lat", "lon")
 NEAR_SITE = ("near_lat", "near_lon")
@@ -27,6 +28,10 @@ CUBE = ("_i", "_j", "_k")
 _BROADCAST_TARGETS = 50_000
 # About 400 km, which gives the globe some 5,000 regions.
 _REGION_SIDE = 1 / 16
+# A target meets the origins in a square of four radii a side, and matches those in a circle of one radius.
+_MATCHING_SHARE = math.pi / 16
+# The rows and pairs that a task holds when it keeps the pairs of its cubes.
+_LOAD_PER_TASK = 200_000
 
 
 def sites_of(df: DataFrame, *aggregates: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -67,8 +72,45 @@ def with_region(sites: DataFrame, radius_km: float = 0.0) -> DataFrame:
     return sites.selectExpr("*", *cubes).selectExpr(*sites.columns, "int((_i * 128 + _j) * 128 + _k) AS region")
 
 
+def _reach(radius_km: float) -> float:
+    if radius_km <= 0:
+        raise ValueError("radius_km must be above 0")
+    return chord_for(radius_km) * (1 + 1e-9)
+
+
+def with_cube(sites: DataFrame, radius_km: float) -> DataFrame:
+    """Add the cube in which ``sites_within`` finds the pairs of each origin."""
+    return sites.selectExpr("*", *cube_of(unit_vector(*SITE), 2 * _reach(radius_km)))
+
+
+def _sent_to_cubes(targets: DataFrame, reach: float) -> DataFrame:
+    return as_targets(targets).selectExpr("*", *_reached_cubes(NEAR_VECTOR, reach, 2 * reach))
+
+
+def size_cubes(origins: DataFrame, targets: DataFrame, radius_km: float) -> tuple[DataFrame, int]:
+    """The cubes with too many rows and pairs for one task, and the number of tasks that the others need.
+
+    Each origin stands for ``weight`` rows.
+    """
+    sent = _sent_to_cubes(targets, _reach(radius_km)).selectExpr(*CUBE, "true AS is_target")
+    rows = with_cube(origins, radius_km).select(*CUBE, "weight").unionByName(sent, allowMissingColumns=True)
+    load = f"sum(coalesce(weight, 1)) + {literal(_MATCHING_SHARE)} * count(weight) * count(is_target)"
+    cubes = stage(summarize(rows, CUBE, f"{load} AS load", f"{load} > {_LOAD_PER_TASK} AS is_crowded"))
+    any_crowded, rest = cubes.selectExpr("bool_or(is_crowded)", "sum(load) FILTER (WHERE NOT is_crowded)").first()
+    crowded = cubes.where("is_crowded").select(*CUBE)
+    tasks = max(shuffle_partitions(origins.sparkSession), math.ceil((rest or 0) / _LOAD_PER_TASK))
+    # Spark leaves out the joins with a table that it knows to be empty.
+    return stage(crowded) if any_crowded else crowded.limit(0), tasks
+
+
 def sites_within(
-    origins: DataFrame, targets: DataFrame, radius_km: float, most_targets: int | None = None, may_crowd: bool = False
+    origins: DataFrame,
+    targets: DataFrame,
+    radius_km: float,
+    most_targets: int | None = None,
+    may_crowd: bool = False,
+    in_cubes: Callable[[DataFrame], DataFrame] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every pair of an origin site and a target site at most ``radius_km`` apart, once.
 
@@ -76,27 +118,27 @@ def sites_within(
     ``distance_km``. Each target is sent to up to eight cubes, so pass the smaller side as targets. If
     the caller has counted that there are few, at most ``most_targets``, the origins are not shuffled.
     Pass ``may_crowd`` unless both sides are bare, rounded sites; both are then read twice.
+
+    ``in_cubes`` filters rows by their cube. Only those cubes are then searched, and each pair keeps its own.
+    Unless they are broadcast or tiled, the cubes are dealt to ``tasks`` tasks, by default those of any shuffle.
     """
-    if radius_km <= 0:
-        raise ValueError("radius_km must be above 0")
-    reach = chord_for(radius_km) * (1 + 1e-9)
-    side = 2 * reach
-    left = with_vector(origins).selectExpr("*", *cube_of(VECTOR, side))
-    right = as_targets(targets).selectExpr("*", *_reached_cubes(NEAR_VECTOR, reach, side))
+    reach = _reach(radius_km)
+    left = with_vector(origins).selectExpr("*", *cube_of(VECTOR, 2 * reach))
+    right = _sent_to_cubes(targets, reach)
+    if in_cubes:
+        left, right = in_cubes(left), in_cubes(right)
     if most_targets is not None and most_targets <= _BROADCAST_TARGETS:
         pairs = left.join(F.broadcast(right), list(CUBE))
     elif may_crowd:
         pairs = join_tiled(left, right, CUBE)
     else:
         # The comparisons far outweigh the input, so the task count is fixed instead of sized by input bytes.
-        tasks = shuffle_partitions(origins.sparkSession)
+        tasks = tasks or shuffle_partitions(origins.sparkSession)
         pairs = left.repartition(tasks, *CUBE).join(right.repartition(tasks, *CUBE).hint("merge"), list(CUBE))
+    working = VECTOR + NEAR_VECTOR + (() if in_cubes else CUBE)
     return (
         pairs.where(f"{squared_chord(VECTOR, NEAR_VECTOR)} <= {literal(reach**2)}")
-        .selectExpr(
-            f"* EXCEPT ({', '.join(CUBE + VECTOR + NEAR_VECTOR)})",
-            f"{great_circle_km(VECTOR, NEAR_VECTOR)} AS distance_km",
-        )
+        .selectExpr(f"* EXCEPT ({', '.join(working)})", f"{great_circle_km(VECTOR, NEAR_VECTOR)} AS distance_km")
         .where(f"distance_km <= {literal(radius_km)}")
     )
 

@@ -6,6 +6,7 @@ Everything is worked out between distinct sites and only then given back to rows
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,16 @@ from pipewell.operators.aggregates import summarize
 from pipewell.operators.dedup import first_rows
 from pipewell.operators.joins import join_spread, join_tiled
 from pipewell.operators.nearest import nearest_sites
-from pipewell.operators.proximity import NEAR_SITE, SITE, sites_of, sites_within, with_region
+from pipewell.operators.proximity import (
+    CUBE,
+    NEAR_SITE,
+    SITE,
+    sites_of,
+    sites_within,
+    size_cubes,
+    with_cube,
+    with_region,
+)
 from pipewell.operators.sketches import distinct_sketch
 from pipewell.sources.scratch import stage, stage_all
 
@@ -141,36 +151,45 @@ def exposure_since_permit(
 ) -> DataFrame:
     """Each located segment's nearby failures, split at its permit date.
 
-    This is an as-of join. Each site gets one timeline, with a row for every day on which a segment there
-    was permitted or a failure nearby was detected. Windows read it forwards and backwards, so permits
-    are never paired with failures, and the calendar bounds the size of a window.
+    This is an as-of join. Each site gets one timeline of its permits and of the days on which a site nearby had
+    failures. A window reads it, so permits are never paired with failures. The timelines far outweigh the input,
+    so they are read in the task that made them. Only those of crowded cubes are dealt out by site. They hold each
+    permit day once, so that the calendar and the sites in range bound the size of a window.
     """
     segments = _located(segments, "segment_id", "permit_approval_date AS day", *columns)
     detections = sites_of(failures, "count(*) AS n", "min(licence_number) AS licence", keys=["detection_date AS day"])
     segments, detections = stage_all(segments, detections)
-    nearby = sites_within(sites_of(segments), detections, radius_km, may_crowd=True)
-    permits = segments.selectExpr(*SITE, "day", "0L AS n", "true AS is_permit")
-    timeline = summarize(
-        nearby.select(*SITE, "day", "n", "licence").unionByName(permits, allowMissingColumns=True),
-        [*SITE, "day"],
-        "sum(n) AS n",
-        "min(licence) AS licence",
-        "bool_or(is_permit) AS is_permit",
-    )
-    before = "OVER (PARTITION BY lat, lon ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    since = "OVER (PARTITION BY lat, lon ORDER BY day DESC ROWS UNBOUNDED PRECEDING)"
-    split = timeline.selectExpr(
-        *SITE,
-        "day",
-        "is_permit",
+    sites = stage(sites_of(segments, "count(*) AS weight"))
+    crowded, tasks = size_cubes(sites, detections, radius_km)
+    in_sparse, in_crowded = (partial(join_spread, lookup=crowded, keys=CUBE, how=how) for how in ("anti", "semi"))
+    segments = with_cube(segments, radius_km)
+
+    # The segments are partitioned as the pairs are, so the window over their union takes no shuffle.
+    nearby = sites_within(sites, detections, radius_km, in_cubes=in_sparse, tasks=tasks)
+    sparse = _split_at_permits(in_sparse(segments).repartition(tasks, *CUBE), nearby, [*SITE, *CUBE])
+
+    nearby = sites_within(sites, detections, radius_km, may_crowd=True, in_cubes=in_crowded)
+    per_day = _split_at_permits(sites_of(in_crowded(segments), keys=["day"]), nearby, SITE)
+    dense = join_spread(in_crowded(segments), per_day, [*SITE, "day"])
+    return sparse.unionByName(dense).drop(*SITE, *CUBE).withColumnRenamed("day", "permit_approval_date")
+
+
+def _split_at_permits(permits: DataFrame, nearby: DataFrame, site: Sequence[str]) -> DataFrame:
+    """Each permit with the ``nearby`` failures of its site before its ``day``, and from that day on."""
+    detections = nearby.selectExpr(*site, "day", "day AS detected", "n", "licence")
+    # A permit has neither licence nor count, so it comes before the failures of its own day.
+    timeline = f"PARTITION BY {', '.join(site)} ORDER BY day, licence, n"
+    before = f"OVER ({timeline} ROWS UNBOUNDED PRECEDING)"
+    whole = f"OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    split = permits.unionByName(detections, allowMissingColumns=True).selectExpr(
+        "*",
         f"coalesce(sum(n) {before}, 0) AS failures_before",
-        f"sum(n) {since} AS failures_since",
-        f"max(if(n > 0, day, NULL)) {before} AS last_before",
-        f"min(if(n > 0, day, NULL)) {since} AS first_since",
-        f"last(licence) IGNORE NULLS {since} AS first_licence",
-    ).where("is_permit")
-    joined = join_spread(segments, split, [*SITE, "day"]).drop(*SITE, "is_permit")
-    return joined.withColumnRenamed("day", "permit_approval_date")
+        f"coalesce(sum(n) {whole}, 0) - coalesce(sum(n) {before}, 0) AS failures_since",
+        f"max(detected) {before} AS last_before",
+        f"lead(detected) IGNORE NULLS OVER ({timeline}) AS first_since",
+        f"lead(licence) IGNORE NULLS OVER ({timeline}) AS first_licence",
+    )
+    return split.where("n IS NULL").drop("detected", "n", "licence")
 
 
 def company_scorecard(segments: DataFrame, failures: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pipewell.operators import joins
+from pipewell.operators import joins, proximity
 from pipewell.operators.proximity import sites_within
 from pipewell.queries.catalog import all_queries
 from pipewell.session import side_by_side
@@ -28,6 +28,7 @@ def everything_is_large(configure, monkeypatch):
     count_parts = joins._parts_per_key
     monkeypatch.setattr(joins, "_parts_per_key", lambda rows, keys, _: count_parts(rows, keys, 6))
     monkeypatch.setattr(joins, "_BYTES_PER_ROW", 0)
+    monkeypatch.setattr(proximity, "_LOAD_PER_TASK", 6)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
