Keep vectors and unused licences out of the distance join's shuffle

Symptom: time_to_nearby_failure wrote and read 275 MB of shuffle for 78 MB of input, and still 92 MB once its timelines stayed in place.
Evidence: The two sides of the distance join took 27 MB of the 92. Each row carried a unit vector that follows from its coordinates, and each failure a licence that the curves never use but that the timeline was sorted by.
Fix: Vectors are worked out after the shuffle. The timeline is ordered without the licence, so Spark prunes it where first_licence is not used.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 746 -> 520 s, shuffle 3.31 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.55 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 604 -> 134 MB; at 6 GB of input CPU 3044 -> 1740 s, shuffle 20.12 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.31 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 822 -> 555 s, shuffle 3.31 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.55 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 604 -> 134 MB.

@@ -134,7 +134,10 @@ def sites_within(
     else:
         # The comparisons far outweigh the input, so the task count is fixed instead of sized by input bytes.
         tasks = tasks or shuffle_partitions(origins.sparkSession)
-        pairs = left.repartition(tasks, *CUBE).join(right.repartition(tasks, *CUBE).hint("merge"), list(CUBE))
+        # A vector takes more room than its site and hardly compresses, so it is worked out again after the shuffle.
+        left = with_vector(left.drop(*VECTOR).repartition(tasks, *CUBE))
+        right = with_vector(right.drop(*NEAR_VECTOR).repartition(tasks, *CUBE), NEAR_SITE, NEAR_VECTOR)
+        pairs = left.join(right.hint("merge"), list(CUBE))
     working = VECTOR + NEAR_VECTOR + (() if in_cubes else CUBE)
     return (
         pairs.where(f"{squared_chord(VECTOR, NEAR_VECTOR)} <= {literal(reach**2)}")

@@ -177,19 +177,21 @@ def exposure_since_permit(
 def _split_at_permits(permits: DataFrame, nearby: DataFrame, site: Sequence[str]) -> DataFrame:
     """Each permit with the ``nearby`` failures of its site before its ``day``, and from that day on."""
     detections = nearby.selectExpr(*site, "day", "day AS detected", "n", "licence")
-    # A permit has neither licence nor count, so it comes before the failures of its own day.
-    timeline = f"PARTITION BY {', '.join(site)} ORDER BY day, licence, n"
-    before = f"OVER ({timeline} ROWS UNBOUNDED PRECEDING)"
+    # Read backwards, a permit, which has no count, comes after the failures of its own day. The licence is no part
+    # of the order, so that Spark can leave it out for callers that do not use it.
+    timeline = f"PARTITION BY {', '.join(site)} ORDER BY day DESC, n DESC"
+    since = f"OVER ({timeline} ROWS UNBOUNDED PRECEDING)"
     whole = f"OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     split = permits.unionByName(detections, allowMissingColumns=True).selectExpr(
         "*",
-        f"coalesce(sum(n) {before}, 0) AS failures_before",
-        f"coalesce(sum(n) {whole}, 0) - coalesce(sum(n) {before}, 0) AS failures_since",
-        f"max(detected) {before} AS last_before",
-        f"lead(detected) IGNORE NULLS OVER ({timeline}) AS first_since",
-        f"lead(licence) IGNORE NULLS OVER ({timeline}) AS first_licence",
+        f"coalesce(sum(n) {whole}, 0) - coalesce(sum(n) {since}, 0) AS failures_before",
+        f"coalesce(sum(n) {since}, 0) AS failures_since",
+        f"lead(detected) IGNORE NULLS OVER ({timeline}) AS last_before",
+        f"min(detected) {since} AS first_since",
     )
-    return split.where("n IS NULL").drop("detected", "n", "licence")
+    # In a step of its own the struct is built after the sort, and does not widen the sorted rows.
+    first_licence = f"(min(if(licence IS NULL, NULL, struct(day, licence))) {since}).licence AS first_licence"
+    return split.selectExpr("*", first_licence).where("n IS NULL").drop("detected", "n", "licence")
 
 
 def company_scorecard(segments: DataFrame, failures: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from pipewell.plans import strict
-from pipewell.queries import failures, inputs, links, quality
+from pipewell.queries import failures, inputs, links, quality, risk
 
 
 def plan_of(df, mode: str = "formatted") -> str:
@@ -44,3 +44,10 @@ def test_the_row_rules_are_short_enough_for_the_jvm_to_compile(spark, sample_dir
 @pytest.mark.parametrize("query", [inputs.exposure, links.exposure_since_permit, links.nearest_segments])
 def test_distance_joins_are_equi_joins_inside_the_jvm(spark, sample_dir, query):
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan_of(query(spark, sample_dir)))
+
+
+def test_survival_curves_shuffle_neither_pairs_nor_vectors_nor_licences(spark, sample_dir):
+    plan = plan_of(risk.time_to_nearby_failure(spark, sample_dir))
+    shuffled = set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput .*", plan))))
+    assert {"lat", "near_lat", "material"} <= shuffled
+    assert not shuffled & {"detected", "_x", "_near_x", "licence", "segment_id"}

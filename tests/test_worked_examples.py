@@ -112,6 +112,14 @@ def test_survival_allows_for_young_segments(run):
     assert_same_rows(found.drop("material").collect(), expected)
 
 
+def test_survival_keeps_a_null_id_and_material_and_counts_a_repeated_id_once(run):
+    unnamed = {schemas.SEGMENT_KEY: None, "pipe_material": None, "permit_approval_date": "1/5/2015"}
+    segments = [unnamed, unnamed, unnamed | FAR | {schemas.SEGMENT_KEY: "far"}]
+    found = run(risk.time_to_nearby_failure, segments, [{"detection_date": "5-Jan-15"}])
+    assert_same_rows(found.drop("material").collect(), [(0, 2, 1, 1, 0.5)])
+    assert not run(risk.time_to_nearby_failure, segments).collect()
+
+
 def test_name_groups_chain_long_names_and_flag_short_ones(run):
     names = ["Northstar"] * 3 + ["Northstor", "Nordhstor", "Nordhstorr"] + ["Apex"] * 2 + ["Apx", "Unrelated Oil"]
     found = run(quality.company_name_groups, [{"company_name": name} for name in names])
