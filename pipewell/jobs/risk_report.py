Let the risk report reuse what it has already read and written

Symptom: risk_report_run read 20.7 million rows for 1.1 million raw rows.
Evidence: Row numbering counted its blocks in two scans, the stored segments and the linked table were each copied to scratch, segments were grouped by site for the link and again for the hotspots, and the top 100 came from a pass of their own.
Fix: The block counts share one scan, the link and the hotspots share one table of site totals, the linked table is written once and checked before it is published, and the top 100 come from the ranked dashboard.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1287 -> 1236 s, shuffle 3.48 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.27 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 235 -> 218 MB; at 6 GB of input CPU 5863 -> 4441 s, shuffle 22.84 -> 21.66 GB, spill 0.01 -> 0.01 GB, read 25.79 -> 22.73 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1205 -> 993 s, shuffle 3.42 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.28 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,18 +2,18 @@
 
 import hashlib
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from pipewell.jobs.strict_tables import assess_table
 from pipewell.operators.profiling import fingerprint
+from pipewell.operators.proximity import SITE
 from pipewell.plans import exposure, geography, inspections, risk_factors, strict, trends
 from pipewell.plans.facts import failure_facts, segment_facts
 from pipewell.plans.strict import StrictProfile
 from pipewell.session import side_by_side
-from pipewell.sources.scratch import stage
-from pipewell.sources.tables import StoredTable
+from pipewell.sources.tables import CheckedTable, StoredTable
 
 _DASHBOARD_COLUMNS = ("company_name", "material", "environment", "segment_length_km")
 
@@ -37,8 +37,9 @@ def run_risk_report(
     raw_wells = strict.checked_for_analysis(raw_wells, strict.WELLS)
     label = f"{run_id or _content_id(raw_segments, raw_wells)}-{radius_km:g}km-{cell_deg:g}deg"
 
-    def step(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = StoredTable(spark, f"{output_dir}/{name}")
+    def step(name: str, build: Callable[[], DataFrame], check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        path = f"{output_dir}/{name}"
+        table = CheckedTable(spark, path, check) if check else StoredTable(spark, path)
         return table.read() if table.current_label() == label else table.replace(build(), label)
 
     def typed_table(raw: DataFrame, profile: StrictProfile) -> DataFrame:
@@ -49,13 +50,21 @@ def run_risk_report(
     segments, wells = side_by_side(spark, typed_table, (raw_segments, raw_wells), (strict.SEGMENTS, strict.WELLS))
     segments, failures = segment_facts(segments), failure_facts(wells)
 
-    linked = step("linked_segments", lambda: _checked_link(segments, failures, radius_km))
+    totals = cache(lambda: geography.staged_site_totals(segments, failures))
+
+    def link() -> DataFrame:
+        sites = totals().where("segments > 0").select(*SITE)
+        return exposure.with_exposure(segments, failures, _DASHBOARD_COLUMNS, radius_km, sites)
+
+    linked = step("linked_segments", link, partial(_checked_link, segments))
     step("segment_exposure", lambda: exposure.linked_table(linked))
-    hotspots = step("failure_hotspots", lambda: geography.failure_hotspots(segments, failures, cell_deg))
+    hotspots = step("failure_hotspots", lambda: geography.failure_hotspots(segments, failures, cell_deg, totals()))
     risk = step("risk_by_factor", lambda: risk_factors.risk_by_factor(linked))
     step("failure_trend", lambda: trends.failure_trend(failures))
-    step("inspection_priority", lambda: inspections.inspection_priority(linked, risk))
-    return step("dashboard_segments", lambda: inspections.dashboard_segments(linked, risk, hotspots, cell_deg))
+    dashboard = step("dashboard_segments", lambda: inspections.dashboard_segments(linked, risk, hotspots, cell_deg))
+    leading = dashboard.where(f"priority_rank <= {inspections.PRIORITY_SEGMENTS}").drop("risk_ratio", "priority_rank")
+    step("inspection_priority", lambda: inspections.inspection_priority(leading, risk))
+    return dashboard
 
 
 def _content_id(*tables: DataFrame) -> str:
@@ -66,10 +75,8 @@ def _content_id(*tables: DataFrame) -> str:
     return hashlib.sha256(repr(side_by_side(tables[0].sparkSession, of_table, tables)).encode()).hexdigest()[:16]
 
 
-def _checked_link(segments: DataFrame, failures: DataFrame, radius_km: float) -> DataFrame:
-    """The linked table, unless linking lost or repeated a segment."""
-    linked = stage(exposure.with_exposure(segments, failures, _DASHBOARD_COLUMNS, radius_km))
+def _checked_link(segments: DataFrame, linked: DataFrame) -> None:
+    """Stop if linking lost or repeated a segment."""
     found, expected = (fingerprint(table, "segment_id") for table in (linked, segments))
     if found != expected:
         raise RuntimeError(f"The linked table's {found[0]} rows are not the {expected[0]} clean segments")
-    return linked

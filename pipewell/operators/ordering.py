@@ -47,6 +47,8 @@ def add_row_id(df: DataFrame, position: str, name: str = "row_id") -> DataFrame:
     block = f"shiftright(bigint({quoted(position)}), {_BLOCK_BITS}) AS _block"
     rows = df.selectExpr("*", block)
     blocks = summarize(rows, ["_block"], f"shiftright(_block, {_BLOCK_BITS}) AS region", "count(*) AS n")
+    # The joins would add this filter to only one use of the counts. With it on both, they share one scan.
+    blocks = blocks.where("_block IS NOT NULL AND region IS NOT NULL")
     regions = summarize(blocks, ["region"], "sum(n) AS n").selectExpr(
         "region", f"coalesce(sum(n) OVER (ORDER BY region {_EARLIER_ROWS}), 0) AS before_region"
     )

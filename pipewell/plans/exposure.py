@@ -51,11 +51,23 @@ def link_nearby(segments: DataFrame, failures: DataFrame, radius_km: float = RAD
 
 
 def with_exposure(
-    segments: DataFrame, failures: DataFrame, columns: Sequence[str] = (), radius_km: float = RADIUS_KM
+    segments: DataFrame,
+    failures: DataFrame,
+    columns: Sequence[str] = (),
+    radius_km: float = RADIUS_KM,
+    sites: DataFrame | None = None,
 ) -> DataFrame:
-    """Each segment's id, site and named columns, with ``nearby_failures``, ``nearest_km`` and ``exposed``."""
-    segments, failure_sites = stage_all(segments.selectExpr("segment_id", *SITE, *columns), _failure_sites(failures))
-    site_pairs = sites_within(sites_of(segments), failure_sites, radius_km)
+    """Each segment's id, site and named columns, with ``nearby_failures``, ``nearest_km`` and ``exposed``.
+
+    A caller that has stored the segments can pass their ``sites``. They are then not copied or reduced again.
+    """
+    segments, failure_sites = segments.selectExpr("segment_id", *SITE, *columns), _failure_sites(failures)
+    if sites is None:
+        segments, failure_sites = stage_all(segments, failure_sites)
+        sites = sites_of(segments)
+    else:
+        (failure_sites,) = stage_all(failure_sites)
+    site_pairs = sites_within(sites, failure_sites, radius_km)
     per_site = summarize(site_pairs, SITE, "sum(n) AS n", "min(distance_km) AS nearest_km")
     return join_spread(segments, per_site, SITE, "left").selectExpr(
         *segments.columns, "coalesce(n, 0) AS nearby_failures", "nearest_km", "n IS NOT NULL AS exposed"

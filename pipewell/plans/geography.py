@@ -28,10 +28,20 @@ def _site_totals(segments: DataFrame, failures: DataFrame) -> DataFrame:
     return sites_of(rows, "sum(failure) AS failures", "sum(1 - failure) AS segments", "sum(km) AS km")
 
 
-def failure_hotspots(segments: DataFrame, failures: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
-    """Failures, segments and failures per 100 km of pipe in each map cell that has either."""
+def staged_site_totals(segments: DataFrame, failures: DataFrame) -> DataFrame:
+    """The ``failures``, ``segments`` and ``km`` of pipe at each site, computed once for several analyses."""
+    return stage(_site_totals(segments, failures))
+
+
+def failure_hotspots(
+    segments: DataFrame, failures: DataFrame, cell_deg: float = CELL_DEG, totals: DataFrame | None = None
+) -> DataFrame:
+    """Failures, segments and failures per 100 km of pipe in each map cell that has either.
+
+    A caller that has the tables' ``staged_site_totals`` can pass them as ``totals``.
+    """
     return summarize(
-        _site_totals(segments, failures),
+        _site_totals(segments, failures) if totals is None else totals,
         map_cell(cell_deg),
         "sum(failures) AS failures",
         "sum(segments) AS segments",

@@ -15,6 +15,7 @@ from pipewell.plans.geography import CELL, CELL_DEG, map_cell
 from pipewell.plans.risk_factors import RISK_GROUP, risk_by_factor
 from pipewell.sources.scratch import stage
 
+PRIORITY_SEGMENTS = 100
 # Chosen by hand, not fitted: how much each threat counts, summing to 1.
 SCORE_WEIGHTS = {"material": 0.20, "service": 0.20, "stress": 0.15, "age": 0.15, "failures": 0.30}
 # How prone a material is to degrade in service, and how corrosive an environment is, from 0 to 1.
@@ -40,7 +41,7 @@ def _with_risk_ratio(exposure: DataFrame, risk: DataFrame, factors: tuple[str, s
 
 
 def inspection_priority(
-    exposure: DataFrame, risk: DataFrame, k: int = 100, factors: tuple[str, str] = RISK_GROUP
+    exposure: DataFrame, risk: DataFrame, k: int = PRIORITY_SEGMENTS, factors: tuple[str, str] = RISK_GROUP
 ) -> DataFrame:
     """The ``k`` segments to inspect first: riskiest group of ``risk_by_factor``, then most failures nearby."""
     order = _priority_order()

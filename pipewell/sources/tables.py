@@ -5,6 +5,7 @@ itself. Here the new rows are written beside the table and, once complete, chang
 stay in ``_versions/<table>`` next to the table until their owner expires them. A table has one writer at a time.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +105,18 @@ class StoredTable:
         return self._folder
 
 
+class CheckedTable(StoredTable):
+    """A stored table whose replacement is given to ``check`` once written. If that raises, the old rows stay."""
+
+    def __init__(self, spark: SparkSession, path: str, check: Callable[[DataFrame], None]):
+        super().__init__(spark, path)
+        self._check = check
+
+    def _save(self, df: DataFrame, path: str, mode: str) -> None:
+        super()._save(df, path, mode)
+        self._check(self.spark.read.load(path, self.file_format, df.schema, **self.options))
+
+
 class CatalogTable(StoredTable):
     """A stored table under a name in the session's catalog. It lies at ``path``, or in its database's folder.
 
